@@ -61,7 +61,7 @@ def fetch_measures(
     return (
         found.withColumn("_stat_id", F.col(lookup)["stat_id"])
         .drop(lookup)
-        .join(rows, ["team_id", "_stat_id"], "left")
+        .join(rows.hint("merge"), ["team_id", "_stat_id"], "left")
         .drop("_stat_id")
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkside.features.catalogue import FEATURE_NAMES, FEATURES, STREAK_VALUES
-from rinkside.functions.documents import parse_exactly, to_bigint, to_double
+from rinkside.functions.documents import once, parse_exactly, to_bigint, to_double
 
 _FROM_TEXT = {"bigint": to_bigint, "double": to_double}
 
@@ -45,12 +45,12 @@ def with_features(snapshots: DataFrame, names: Sequence[str] = FEATURE_NAMES) ->
     )
 
     values = {key: f"coalesce(_clean.{key}, _text.{key})" for key in keys if keys[key] == "string"}
-    repaired = {}
+    repaired = []
     for data_type, convert in _FROM_TEXT.items():
         same_type = [key for key in keys if keys[key] == data_type]
         texts = F.expr(f"array({', '.join(f'_text.{key}' for key in same_type)})")
         converted = F.transform(texts.cast("array<string>"), convert)
-        repaired[f"_{data_type}"] = F.when(F.col("_text").isNotNull(), converted)
+        repaired.append(F.when(F.col("_text").isNotNull(), converted).alias(f"_{data_type}"))
         for index, key in enumerate(same_type):
             number = f"coalesce(_clean.{key}, _{data_type}[{index}], 0)"
             finite = f"if(abs({number}) < double('infinity'), {number}, 0)"
@@ -62,10 +62,8 @@ def with_features(snapshots: DataFrame, names: Sequence[str] = FEATURE_NAMES) ->
         for name in names
         if name not in keys
     }
-    # Filters are not pushed below a generator, where each would parse the text over again.
-    sealed = F.struct("_clean", "_text", *(value.alias(name) for name, value in repaired.items()))
     return (
-        parsed.select(*others, F.inline(F.array(sealed)))
+        parsed.select(*others, once(F.col("_clean"), F.col("_text"), *repaired))
         .selectExpr(*others, *(f"{sql} AS {key}" for key, sql in values.items()))
         .withColumns(streaks)
         .selectExpr(*others, *names)

@@ -9,7 +9,7 @@ from rinkside.functions.documents import top_level_keys
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 # A quantile's rank is off by at most the number of rows divided by this.
-QUANTILE_ACCURACY = 1000
+QUANTILE_ACCURACY = 200
 
 
 def layouts(snapshots: DataFrame) -> DataFrame:

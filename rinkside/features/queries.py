@@ -16,7 +16,7 @@ from rinkside.features.matrix import with_features
 from rinkside.features.sides import at_default_cutoff, by_side, rest_comparison, side_by_side
 from rinkside.measures import ADDED_LATER, RANKS, SPLIT_TOTALS
 from rinkside.operators.asof import Lookup
-from rinkside.session import concurrently, materialize, spread
+from rinkside.session import spread
 from rinkside.sources.warehouse import Warehouse
 from rinkside.tables import FEATURE_SNAPSHOTS, GAMES, OUTCOMES, SNAPSHOT_REQUESTS, TEAM_STATS
 
@@ -165,16 +165,7 @@ def check_snapshot_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_requested_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots upserted for the valid requests; the other requests are quarantined."""
-    warehouse = Warehouse(spark, data_dir)
-    judged = snapshots.judge_requests(warehouse.read(SNAPSHOT_REQUESTS), warehouse.read(GAMES))
-    targets = snapshots.requested_targets(judged, warehouse.read(FEATURE_SNAPSHOTS))
-    built, _ = concurrently(
-        spark,
-        [
-            lambda: snapshots.rebuild(warehouse, targets, NOW),
-            lambda: warehouse.write(snapshots.REFUSED_REQUESTS, judged.where("verdict != 'ok'")),
-        ],
-    )
+    built = snapshots.serve_requests(Warehouse(spark, data_dir), NOW)
     shown = both_sides(["points", "rest_days", "roll_pts"])
     return built.select(*EXAMPLE_KEY, "action", *shown, "created_at")
 
@@ -183,11 +174,7 @@ def refresh_changed_snapshots(
     spark: SparkSession, data_dir: str, previous_build: datetime = PREVIOUS_BUILD
 ) -> DataFrame:
     """The snapshots rebuilt because standings that they rest on arrived after the last build."""
-    warehouse = Warehouse(spark, data_dir)
-    targets = snapshots.changed_targets(
-        at_default_cutoff(warehouse.read(GAMES)), warehouse.read(TEAM_STATS), previous_build
-    )
-    built = snapshots.rebuild(warehouse, materialize(targets), NOW)
+    built = snapshots.refresh_changed(Warehouse(spark, data_dir), previous_build, NOW)
     return built.select(*EXAMPLE_KEY, *both_sides(["changed", "points", "roll_pts"]))
 
 

@@ -34,7 +34,9 @@ def _parse(text: Column, fields: Mapping[str, str], *, allow_mismatch: bool) ->
 
     def is_acceptable(parsed: Column) -> Column:
         whole = (F.size(parsed["pair"]) == 2) & F.get(parsed["pair"], 1)[_END].isNotNull()
-        return whole if allow_mismatch else whole & parsed[_MISMATCH].isNull()
+        flawless = parsed[_MISMATCH].isNull()
+        # The parser steps over some syntax errors as if they were mismatches, so look again.
+        return whole & (flawless | is_object(text)) if allow_mismatch else whole & flawless
 
     # Going through a one-item array binds the result, so that the text is parsed only once.
     accepted = F.filter(F.array(F.from_json(wrapped, schema, _OPTIONS)), is_acceptable)
@@ -91,6 +93,14 @@ def parse_exactly(text: Column, fields: Mapping[str, str]) -> Column:
     return _parse(text, fields, allow_mismatch=False)
 
 
+def once(*parsed: Column) -> Column:
+    """Select named columns such that a later filter on them does not parse the text again.
+
+    Spark pushes a filter below a projection by copying its expressions, but not below a generator.
+    """
+    return F.inline(F.array(F.struct(*parsed)))
+
+
 def is_object(text: Column) -> Column:
     """Whether the whole text is one valid JSON object; false for null."""
     return parse_exactly(text, {}).isNotNull()

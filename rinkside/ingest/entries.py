@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkside.functions.documents import parse_object, typed
+from rinkside.functions.documents import once, parse_object, typed
 from rinkside.session import concurrently, materialize, spread
 from rinkside.sources.warehouse import Warehouse
 from rinkside.tables import Table
@@ -35,14 +35,17 @@ def quarantine_of(table: Table) -> Table:
     )
 
 
+def from_endpoint(responses: DataFrame, endpoint: str) -> DataFrame:
+    return spread(responses.where(F.col("endpoint") == endpoint))
+
+
 def split_entries(responses: DataFrame, endpoint: str, schema: Mapping, items: Column) -> DataFrame:
     """One row per entry of an endpoint's responses, with its `entry_no` and `raw` text.
 
     `items` lists the entries' texts, given the body parsed by `schema` as `document`.
     """
-    documents = spread(responses.where(F.col("endpoint") == endpoint)).withColumn(
-        "document", parse_object(F.col("body"), schema)
-    )
+    document = parse_object(F.col("body"), schema)
+    documents = from_endpoint(responses, endpoint).withColumn("document", document)
 
     def entry(raw: Column, number: Column) -> Column:
         return F.struct(number.alias("entry_no"), raw.alias("raw"))
@@ -57,7 +60,7 @@ def split_entries(responses: DataFrame, endpoint: str, schema: Mapping, items: C
 
 def parse_entries(entries: DataFrame, schema: Mapping) -> DataFrame:
     """Add each entry's declared fields: as they were `sent`, and typed as `entry`."""
-    sent = entries.withColumn("sent", parse_object(F.col("raw"), schema))
+    sent = entries.select("*", once(parse_object(F.col("raw"), schema).alias("sent")))
     return sent.withColumn("entry", typed("sent", schema))
 
 

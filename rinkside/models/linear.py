@@ -19,8 +19,8 @@ MODELS_PER_PASS = 4096
 
 def linear_probability() -> Column:
     """The probability of a row that has `features`, `bias` and `slopes`."""
-    terms = (f"features[{index}] * slopes[{index}]" for index in range(len(FEATURE_NAMES)))
-    return sigmoid(F.expr(f"bias + {' + '.join(terms)}"))
+    terms = F.zip_with("features", "slopes", lambda value, slope: value * slope)
+    return sigmoid(F.aggregate(terms, F.col("bias"), lambda total, term: total + term))
 
 
 def folded_literal(bias: float, slopes: Sequence[float]) -> list[Column]:

@@ -19,16 +19,13 @@ from rinkside.models.boosted import fit_boosted
 from rinkside.models.examples import load_examples, split_in_time
 from rinkside.models.forecast import forecast_upcoming
 from rinkside.models.logistic import fit_logistic, ranked_coefficients
-from rinkside.models.params import FULL_GRID, Grid, read_params, resolve_params
+from rinkside.models.params import FULL_GRID, SIZE_GRID, Grid, read_params, resolve_params
 from rinkside.operators.metrics import PROBABILITY
 from rinkside.session import concurrently, materialize, spread
 from rinkside.sources.warehouse import Warehouse
 from rinkside.tables import FEATURE_SNAPSHOTS, MODEL_RUNS, TUNING_SCORES
 from rinkside.tracking import performance
 
-# A search of only the ensemble's size: nine settings from three fits per fold.
-SIZE_GRID: Grid = {"n_estimators": (25, 50, 100), "max_depth": (2, 3, 4)}
-
 _SCORED = (*EXAMPLE_KEY, "home_win", PROBABILITY)
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkside.features.catalogue import FEATURE_GROUPS, FEATURE_NAMES
@@ -108,17 +108,14 @@ def learning_curve(
             *(F.col(figure).alias(f"{name}_{figure}") for figure in ("games", "log_loss", "auc")),
         )
 
-    is_best = F.row_number().over(Window.orderBy(F.desc("val_auc"), "boost_round")) == 1
-    return (
-        curve(training, "train")
-        .join(curve(validation, "val"), "boost_round")
-        .select(
-            "boost_round",
-            "train_games",
-            "val_games",
-            *(f"{name}_{figure}" for name in ("train", "val") for figure in ("log_loss", "auc")),
-            is_best.alias("is_best"),
-        )
+    curves = materialize(curve(training, "train").join(curve(validation, "val"), "boost_round"))
+    best = curves.orderBy(F.desc("val_auc"), "boost_round").first()["boost_round"]
+    return curves.select(
+        "boost_round",
+        "train_games",
+        "val_games",
+        *(f"{name}_{figure}" for name in ("train", "val") for figure in ("log_loss", "auc")),
+        (F.col("boost_round") == best).alias("is_best"),
     )
 
 
@@ -147,7 +144,8 @@ def ablate_groups(training: DataFrame, validation: DataFrame) -> DataFrame:
     )
     scored = validation.select("*", F.inline(F.array(*variants)))
     key = ["dropped_group", "feature_count"]
-    scores = evaluate(scored.withColumn(PROBABILITY, linear_probability()), key)
-    with_all = F.max(F.when(F.col("dropped_group") == "none", F.col("log_loss")))
-    change = F.col("log_loss") - with_all.over(Window.partitionBy())
-    return scores.select(*key, "log_loss", "auc", change.alias("log_loss_change"))
+    scores = materialize(evaluate(scored.withColumn(PROBABILITY, linear_probability()), key))
+    with_all = scores.where(F.col("dropped_group") == "none").select("log_loss").scalar()
+    return scores.select(*key, "log_loss", "auc").withColumn(
+        "log_loss_change", F.col("log_loss") - with_all
+    )

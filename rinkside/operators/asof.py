@@ -68,7 +68,9 @@ def as_of_join(
     answers = days.withColumns(carried).where("_asked").select(by, "_day", *carried)
 
     found = {name: _choose(lookup, F.col(at), day) for name, lookup in lookups.items()}
-    return probes.join(answers, [by, "_day"], "left").withColumns(found).drop("_day", *carried)
+    # The answers grow with the probes; Spark's estimate of their size is far too low to go by.
+    joined = probes.join(answers.hint("merge"), [by, "_day"], "left")
+    return joined.withColumns(found).drop("_day", *carried)
 
 
 def _choose(lookup: Lookup, at: Column, day: str) -> Column:

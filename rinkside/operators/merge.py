@@ -59,15 +59,13 @@ def insert_missing(
     return first_per_key(_stack(stored, incoming), key, ["_incoming", *order]).drop("_incoming")
 
 
-def fill_ids(rows: DataFrame, column: str, key: Sequence[str], after: Column) -> DataFrame:
-    """Give the rows whose `column` is null unique ids above `after`.
+def allot_ids(rows: DataFrame, key: Sequence[str], after: Column) -> DataFrame:
+    """The distinct keys of `rows`, each with a `new_id` of its own above `after`.
 
-    Rows are hashed by their unique key into lanes that count independently, and the lanes' counts
-    are interleaved. Ids therefore have gaps, but need no global order and come out the same when
-    a task is run again.
+    Keys are hashed into lanes that count independently, and the lanes' counts are interleaved.
+    Ids therefore have gaps, but need no global order and come out the same when a task is run
+    again.
     """
     lane = F.pmod(F.xxhash64(*key), F.lit(ID_LANES))
     turn = F.row_number().over(Window.partitionBy(lane).orderBy(*key)).cast("bigint") - 1
-    missing = F.col(column).isNull()
-    numbered = rows.where(missing).withColumn(column, after + 1 + turn * ID_LANES + lane)
-    return rows.where(~missing).unionByName(numbered)
+    return rows.select(*key).distinct().withColumn("new_id", after + 1 + turn * ID_LANES + lane)

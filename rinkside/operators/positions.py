@@ -1,39 +1,40 @@
 """Row numbers and ranks over groups too large for one task."""
 
+from collections import Counter
 from collections.abc import Sequence
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rinkside.session import materialize
+from rinkside.session import local_frame, materialize
 
 
 def with_position(rows: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Add `position`, counting from 0 by the unique `order`, and `group_size`, per group `by`.
 
-    The rows are sorted into ranges, each range numbers its own rows, and only one count per range
-    and group is summed in order. The ranges are checkpointed, so a lost executor cannot make two
-    reads disagree about where they begin.
+    This is for a few very large groups. The rows are sorted into ranges that each number their
+    own rows, and only one count per range and group is collected to work out the offsets. The
+    ranges are checkpointed, so a lost executor cannot make two reads disagree about them.
     """
     ranged = materialize(
         rows.repartitionByRange(*by, *order)
         .sortWithinPartitions(*by, *order)
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    group = Window.partitionBy(*by)
-    through_range = F.sum("_rows").over(group.orderBy("_range"))
-    shifts = (
-        ranged.groupBy(*by, "_range")
-        .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
-        .select(
-            *by,
-            "_range",
-            (through_range - F.col("_rows") - F.col("_first")).alias("_shift"),
-            F.sum("_rows").over(group).alias("group_size"),
-        )
+    counts = ranged.groupBy("_range", *by).agg(F.count("*"), F.min("_serial")).collect()
+    sizes, shifts = Counter(), {}
+    for number, *group, count, first_serial in sorted(counts, key=itemgetter(0)):
+        shifts[number, tuple(group)] = sizes[tuple(group)] - first_serial
+        sizes[tuple(group)] += count
+
+    offsets = local_frame(
+        rows.sparkSession,
+        ((number, *group, shift, sizes[group]) for (number, group), shift in shifts.items()),
+        f"{ranged.select('_range', *by).schema.toDDL()}, _shift bigint, group_size bigint",
     )
     return (
-        ranged.join(shifts, [*by, "_range"])
+        ranged.join(offsets, ["_range", *by])
         .withColumn("position", F.col("_serial") + F.col("_shift"))
         .drop("_range", "_serial", "_shift")
     )

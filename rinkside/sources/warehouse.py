@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkside.functions.dates import timestamp
-from rinkside.operators.merge import fill_ids, insert_missing, upsert
-from rinkside.session import local_frame, materialize, new_run_folder
+from rinkside.operators.merge import allot_ids, insert_missing, upsert
+from rinkside.session import local_frame, materialize, new_run_folder, tune_planner
 from rinkside.sources.folders import VersionedFolder, glob
 from rinkside.tables import Table
 
@@ -26,6 +26,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
         if not glob(spark, data_dir):
             raise FileNotFoundError(f"no such data folder: {data_dir}")
+        tune_planner(spark)
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.output_dir = (output_dir or new_run_folder(spark)).rstrip("/")
@@ -87,7 +88,8 @@ class Warehouse:
             merged = upsert(affected, rows, table.key, table.version, table.kept)
         if table.serial is not None:
             highest = stored.agg(F.coalesce(F.max(table.serial), F.lit(0))).scalar()
-            merged = fill_ids(merged, table.serial, table.key, highest)
+            merged = merged.join(allot_ids(rows, table.key, highest), list(table.key), "left")
+            merged = merged.withColumn(table.serial, F.coalesce(table.serial, "new_id"))
         self.write(table, merged)
 
     def _scan(self, table: Table, paths: Iterable[str]) -> DataFrame:

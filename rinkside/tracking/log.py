@@ -1,12 +1,13 @@
 """The prediction log, and which of its rows count towards a model's record."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkside.functions.dates import timestamp
-from rinkside.operators.merge import last_per_key
+from rinkside.operators.metrics import PROBABILITY
 from rinkside.sources.warehouse import Warehouse
 from rinkside.tables import FORECASTS, GAMES, OUTCOMES, PREDICTIONS
 
@@ -16,7 +17,7 @@ PREDICTION_ORDER = ("predicted_at", "prediction_id")
 
 def has_probability() -> Column:
     """False for a probability that is null, NaN or out of range."""
-    return F.col("home_win_probability").between(0, 1)
+    return F.col(PROBABILITY).between(0, 1)
 
 
 def decided_games(warehouse: Warehouse) -> DataFrame:
@@ -38,13 +39,19 @@ def eligible(predictions: DataFrame, games: DataFrame) -> DataFrame:
     return joined.where(F.col("predicted_at") < F.col("game_date"))
 
 
+def _last_eligible(predictions: DataFrame, games: DataFrame, order: Sequence[str]) -> DataFrame:
+    # An aggregation, unlike a window, still collapses a hot game map-side if its join is split.
+    last = F.max(F.struct(*order, PROBABILITY))[PROBABILITY].alias(PROBABILITY)
+    about_game = (F.any_value(name).alias(name) for name in games.columns if name != "game_id")
+    return eligible(predictions, games).groupBy(*COUNTED_KEY).agg(last, *about_game)
+
+
 def counted_predictions(warehouse: Warehouse, games: DataFrame | None = None) -> DataFrame:
     """Each model's last eligible prediction for each of `games`, by default all decided ones."""
     games = decided_games(warehouse) if games is None else games
-    return last_per_key(eligible(warehouse.read(PREDICTIONS), games), COUNTED_KEY, PREDICTION_ORDER)
+    return _last_eligible(warehouse.read(PREDICTIONS), games, PREDICTION_ORDER)
 
 
 def counted_forecasts(warehouse: Warehouse, games: DataFrame) -> DataFrame:
     """Likewise for the forecasts that this library wrote: the one from the latest snapshot."""
-    order = ("predicted_at", "as_of_ts_utc")
-    return last_per_key(eligible(warehouse.read(FORECASTS), games), COUNTED_KEY, order)
+    return _last_eligible(warehouse.read(FORECASTS), games, ("predicted_at", "as_of_ts_utc"))
