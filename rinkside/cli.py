@@ -30,12 +30,7 @@ from rinkside.streaming.feeds import follow_feed
 from rinkside.streaming.runner import Pace
 from rinkside.tables import API_RESPONSES, GAMES, OUTCOMES, TEAM_STATS
 from rinkside.tracking import performance
-from rinkside.tracking.log import (
-    counted_forecasts,
-    counted_predictions,
-    decided_games,
-    in_last_days,
-)
+from rinkside.tracking.log import counted_forecasts, counted_predictions, in_last_days
 
 
 def _now(args: Namespace) -> datetime:
@@ -123,9 +118,9 @@ def _daily(warehouse: Warehouse, args: Namespace) -> None:
 
 def _track(warehouse: Warehouse, args: Namespace) -> None:
     """Report how recent predictions and forecasts fared."""
-    games = in_last_days(decided_games(warehouse), args.days, _now(args))
+    games = in_last_days(warehouse.read(GAMES), args.days, _now(args))
     logged, own = counted_predictions(warehouse, games), counted_forecasts(warehouse, games)
-    counted = materialize(logged.unionByName(own))
+    counted = materialize(logged.unionByName(own, allowMissingColumns=True))
     report("Scores", evaluate(counted, ["model_id"]), order_by=["model_id"])
     report("Calibration", performance.by_confidence(counted), ["model_id", "confidence_bin"])
     report("Most confident", performance.most_confident(counted, args.top), ["model_id", "place"])

@@ -36,8 +36,11 @@ def starts_before(moment: datetime) -> Column:
 def labelled_snapshots(warehouse: Warehouse, snapshots: DataFrame | None = None) -> DataFrame:
     """The examples: every snapshot of a regular-season game that has an outcome."""
     snapshots = warehouse.read(FEATURE_SNAPSHOTS) if snapshots is None else snapshots
-    labels = regular_games(warehouse.read(GAMES)).join(warehouse.read(OUTCOMES), "game_id")
-    return snapshots.join(labels, "game_id").select(*_MODELING_COLUMNS)
+    return (
+        snapshots.join(regular_games(warehouse.read(GAMES)), "game_id")
+        .join(warehouse.read(OUTCOMES), "game_id")
+        .select(*_MODELING_COLUMNS)
+    )
 
 
 def publish_modeling_view(warehouse: Warehouse) -> DataFrame:
@@ -61,10 +64,10 @@ def write_modeling_split(warehouse: Warehouse, train_before: datetime) -> None:
 def upcoming_snapshots(warehouse: Warehouse, now: datetime) -> DataFrame:
     """Every snapshot of a regular-season game that starts after `now` and has no outcome."""
     future = regular_games(warehouse.read(GAMES)).where(F.col("game_date") > timestamp(now))
-    unplayed = future.join(warehouse.read(OUTCOMES), "game_id", "left_anti")
     return (
         warehouse.read(FEATURE_SNAPSHOTS)
-        .join(unplayed, "game_id")
+        .join(future, "game_id")
+        .join(warehouse.read(OUTCOMES), "game_id", "left_anti")
         .select(
             *EXAMPLE_KEY,
             "season",

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkside.functions.dates import next_cutoff_day
+from rinkside.functions.dates import midnight, next_cutoff_day
 from rinkside.measures import RATES
 from rinkside.operators.asof import Lookup, as_of_join
 from rinkside.operators.merge import last_per_key
@@ -83,8 +83,8 @@ def find_known_standings(
     sides: DataFrame, team_stats: DataFrame, columns: Sequence[str] = ()
 ) -> DataFrame:
     """Add `known`: the last row that had really been loaded before each noon cutoff."""
-    visible_from = F.greatest("stat_date", next_cutoff_day(F.col("created_at")))
-    history = team_stats.select("team_id", *STANDINGS_ORDER, *columns, visible_from.alias("visible"))
+    visible = F.greatest("stat_date", next_cutoff_day(F.col("created_at"))).alias("visible")
+    history = team_stats.select("team_id", *STANDINGS_ORDER, *columns, visible)
     return as_of_join(
         sides,
         history,
@@ -98,6 +98,9 @@ def find_known_standings(
 
 def on_cutoff_day(sides: DataFrame, team_stats: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The sides whose team has standings dated exactly the cutoff's day, with their `columns`."""
-    key = ["team_id", "stat_date"]
-    daily = last_per_key(team_stats, key, LOAD_ORDER).select(*key, *columns)
-    return sides.withColumn("stat_date", F.col("cutoff").cast("date")).join(daily, key)
+    daily = last_per_key(team_stats, ["team_id", "stat_date"], LOAD_ORDER)
+    # On a key of its own the join gets its own shuffle, without which a hot day cannot be split.
+    day = midnight(F.col("stat_date")).alias("_day")
+    daily = daily.select("team_id", day, "stat_date", *columns)
+    asked = sides.withColumn("_day", midnight(F.col("cutoff")))
+    return asked.join(daily, ["team_id", "_day"]).drop("_day")

@@ -35,7 +35,7 @@ def with_features(snapshots: DataFrame, names: Sequence[str] = FEATURE_NAMES) ->
     features drop the fraction.
 
     Nearly every snapshot has well-typed values and is parsed straight into numbers. Only the rest
-    are parsed a second time, as text, and converted value by value, which takes three times as long.
+    are parsed a second time, as text, and converted value by value, which is much slower.
     """
     keys = _keys_behind(names)
     text = F.col("feature_json")

@@ -56,9 +56,8 @@ def training_shift(examples: DataFrame, is_training: Column) -> DataFrame:
     return (
         catalogue_frame(examples.sparkSession)
         .join(moments, "feature_index", "left")
-        .select(
-            "feature", "feature_group", "train_mean", "train_scale", "val_mean", shift.alias("shift")
-        )
+        .select("feature", "feature_group", "train_mean", "train_scale", "val_mean")
+        .withColumn("shift", shift)
     )
 
 

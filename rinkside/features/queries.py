@@ -111,7 +111,8 @@ def rest_days(spark: SparkSession, data_dir: str) -> DataFrame:
     sides, team_stats = _sides_and_standings(spark, data_dir)
     found = lookups.find_standings_day(sides, team_stats)
     rested = found.withColumn("rest_days", F.datediff("cutoff", "recent.stat_date"))
-    return side_by_side(rested, ["game_id", "cutoff"], ["rest_days"]).select("*", *rest_comparison())
+    games = side_by_side(rested, ["game_id", "cutoff"], ["rest_days"])
+    return games.select("*", *rest_comparison())
 
 
 def rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,4 +233,5 @@ def feature_group_profile(
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's range and estimated quantiles per season."""
     warehouse = Warehouse(spark, data_dir)
-    return profile.season_quantiles(spread(warehouse.read(FEATURE_SNAPSHOTS)), warehouse.read(GAMES))
+    stored = spread(warehouse.read(FEATURE_SNAPSHOTS))
+    return profile.season_quantiles(stored, warehouse.read(GAMES))

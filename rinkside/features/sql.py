@@ -25,7 +25,8 @@ def _sides(targets: str = DEFAULT_TARGETS, key: str = "game_id") -> str:
 
 
 def _as_of(alias: str, condition: str, rows: str = "true") -> str:
-    return f"ASOF LEFT JOIN ({last_loads(rows)}) {alias} ON s.team_id = {alias}.team_id AND {condition}"
+    same_team = f"s.team_id = {alias}.team_id"
+    return f"ASOF LEFT JOIN ({last_loads(rows)}) {alias} ON {same_team} AND {condition}"
 
 
 _RECENT = _as_of("r", "cutoff > r.since")
@@ -87,9 +88,12 @@ SELECT game_id, side, s.team_id, cutoff, stat_id, stat_date, COLUMNS('_sequence$
 FROM ({_sides()}) s {_RECENT}
 """
 
+_LAGGED_TOTALS = ", ".join(
+    f"if(stat_id IS NULL, NULL, {_total('o', name)}) AS {name}" for name in FORM_TOTALS.values()
+)
 LAGGED_STANDINGS = f"""
 SELECT game_id, side, s.team_id, lag_cutoff, stat_id, stat_date,
-       {", ".join(f"if(stat_id IS NULL, NULL, {_total('o', m)}) AS {m}" for m in FORM_TOTALS.values())}
+       {_LAGGED_TOTALS}
 FROM ({_sides()}) s {_OLD}
 """
 
@@ -163,7 +167,9 @@ SELECT game_id, side, team_id, count(scored)::INTEGER AS games,
 FROM (
     SELECT s.*, scored, conceded FROM ({_sides()}) s
     LEFT JOIN ({TEAM_RESULTS}) h ON s.team_id = h.team_id AND h.game_date < s.cutoff
-    QUALIFY row_number() OVER (PARTITION BY s.game_id, side ORDER BY game_date DESC, h.game_id DESC) <= 10
+    QUALIFY row_number() OVER (
+        PARTITION BY s.game_id, side ORDER BY game_date DESC, h.game_id DESC
+    ) <= 10
 ) GROUP BY game_id, side, team_id
 """
 
@@ -223,7 +229,9 @@ WITH sides AS (
     FROM ({_sides()}) s {_RECENT} {_OLD}
     {_as_of("r0", "cutoff > r0.since", _SEEN)} {_as_of("o0", "lag_cutoff >= o0.since", _SEEN)}
 ),
-changes AS (SELECT game_id, {per_side(changed="bool_or(changed AND side = '$')")} FROM sides GROUP BY ALL)
+changes AS (
+    SELECT game_id, {per_side(changed="bool_or(changed AND side = '$')")} FROM sides GROUP BY ALL
+)
 SELECT game_id, cutoff AS as_of_ts_utc, home_changed, away_changed,
        {per_side(points="$.points", roll_pts="$.roll_pts")}
 FROM {matchups()} JOIN changes USING (game_id) WHERE home_changed OR away_changed
@@ -245,7 +253,8 @@ def streak(code: str, count: str) -> str:
 def _feature(name: str) -> str:
     if name.endswith("_streak"):
         return streak(f"(feature_json ->> '$.{name}_code')", _number(f"{name}_count"))
-    return _number(name) if FEATURES[name].data_type == "double" else f"trunc({_number(name)})::BIGINT"
+    is_whole = FEATURES[name].data_type == "bigint"
+    return f"trunc({_number(name)})::BIGINT" if is_whole else _number(name)
 
 
 FLAT_MATRIX = f"""
@@ -258,7 +267,8 @@ SELECT game_id, as_of_ts_utc, unnest({list(FEATURES)}) AS feature,
 FROM ({FLAT_MATRIX})
 """
 CATALOGUE = f"""
-FROM (VALUES {", ".join(str((f.name, f.group)) for f in FEATURES.values())}) c(feature, feature_group)
+FROM (VALUES {", ".join(str((f.name, f.group)) for f in FEATURES.values())})
+     c(feature, feature_group)
 """
 
 _PACKED_MATRIX = per_side(
@@ -298,7 +308,8 @@ WHERE game_type = 'REGULAR'
 
 IS_TRAINING = f"game_date < TIMESTAMP '{TRAIN_BEFORE}'"
 MODELING_SPLIT = f"""
-SELECT game_id, as_of_ts_utc, season, game_date, home_win, if({IS_TRAINING}, 'train', 'val') AS split
+SELECT game_id, as_of_ts_utc, season, game_date, home_win,
+       if({IS_TRAINING}, 'train', 'val') AS split
 FROM ({MODELING_DATASET})
 """
 
@@ -329,10 +340,13 @@ FROM (
 
 FEATURE_PROFILE = f"""
 SELECT feature, feature_group, avg(value) FILTER ({IS_TRAINING}) AS train_mean,
-       if(count(DISTINCT value) FILTER ({IS_TRAINING}) = 1, 1, stddev_pop(value) FILTER ({IS_TRAINING}))
-           AS train_scale,
-       avg(value) FILTER (NOT {IS_TRAINING}) AS val_mean, (val_mean - train_mean) / train_scale AS shift
+       CASE WHEN count(DISTINCT value) FILTER ({IS_TRAINING}) = 1 THEN 1
+            ELSE stddev_pop(value) FILTER ({IS_TRAINING}) END AS train_scale,
+       avg(value) FILTER (NOT {IS_TRAINING}) AS val_mean,
+       (val_mean - train_mean) / train_scale AS shift
 FROM ({CATALOGUE})
-LEFT JOIN (FROM ({FEATURE_VALUES}) JOIN ({MODELING_DATASET}) USING (game_id, as_of_ts_utc)) USING (feature)
+LEFT JOIN (
+    FROM ({FEATURE_VALUES}) JOIN ({MODELING_DATASET}) USING (game_id, as_of_ts_utc)
+) USING (feature)
 GROUP BY feature, feature_group
 """

@@ -11,11 +11,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkside.functions.documents import once, parse_object, typed
+from rinkside.functions.documents import is_object, once, parse_object, typed
 from rinkside.session import concurrently, materialize, spread
 from rinkside.sources.warehouse import Warehouse
 from rinkside.tables import Table
 
+ENDPOINTS = ("standings", "schedule", "boxscore", "roster")
 BAD_BODY = 0
 
 
@@ -31,7 +32,8 @@ def quarantine_of(table: Table) -> Table:
             "fetched_at": "timestamp_ntz",
             "raw": "string",
         },
-        key=("response_id", "entry_no"),
+        key=("fetched_at", "response_id", "entry_no"),
+        period="fetched_at",
     )
 
 
@@ -97,6 +99,13 @@ def verdict(
     return [origin.alias("origin"), F.col("endpoint"), F.col("raw"), reason.alias("reason")]
 
 
+def check_bodies(responses: DataFrame) -> DataFrame:
+    """Checked entries for just the bodies that cannot be read, whatever their endpoint."""
+    unreadable = responses.where(~is_object(F.col("body"))).withColumnRenamed("body", "raw")
+    never = F.lit(False)
+    return unreadable.withColumn("entry_no", F.lit(BAD_BODY)).select(verdict(never, never))
+
+
 def refused(checked: DataFrame) -> DataFrame:
     """The refused entries, as quarantine rows."""
     return checked.where(F.col("reason").isNotNull()).select(

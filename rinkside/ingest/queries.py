@@ -6,10 +6,11 @@ Those that write do so into a new folder under `spark.checkpoint.dir` and return
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rinkside.defaults import NOW, SEASON
 from rinkside.ingest import cache, outcomes, rosters, schedule, standings
-from rinkside.ingest.entries import quarantine_of, refused
+from rinkside.ingest.entries import ENDPOINTS, check_bodies, quarantine_of, refused
 from rinkside.reporting import report
 from rinkside.sources.warehouse import Warehouse
 from rinkside.tables import API_RESPONSES, GAMES, OUTCOMES, ROSTERS, TEAM_CODES, TEAM_STATS, TEAMS
@@ -59,6 +60,7 @@ def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         schedule.check_games(responses, warehouse.read(TEAMS)),
         outcomes.check_outcomes(responses, team_codes),
         rosters.check_players(responses, team_codes),
+        check_bodies(responses.where(~F.col("endpoint").isin(*ENDPOINTS))),
     ]
     table = quarantine_of(API_RESPONSES)
     warehouse.merge(table, reduce(DataFrame.union, map(refused, checked)))

@@ -34,7 +34,9 @@ def _measure(name: str) -> str:
 
 _DOCUMENTS = """
 SELECT *, CASE WHEN json_type(parsed) = 'OBJECT' THEN parsed END AS document
-FROM (SELECT DISTINCT *, CASE WHEN json_valid(body) THEN body END::JSON AS parsed FROM api_responses)
+FROM (
+    SELECT DISTINCT *, CASE WHEN json_valid(body) THEN body END::JSON AS parsed FROM api_responses
+)
 """
 
 
@@ -48,6 +50,7 @@ def _entries(endpoint: str, *lists: str) -> str:
 
 _ARRIVAL = "request_date, fetched_at, response_id, entry_no"
 _NEWEST_FIRST = "fetched_at DESC, response_id DESC, entry_no DESC"
+_LATEST_DAY_FIRST = f"request_date DESC, {_NEWEST_FIRST}"
 _NAMES = "team_name, team_abbrev, conference, division"
 
 _STANDINGS_ENTRIES = f"""
@@ -136,7 +139,7 @@ def _upserted(table: str, key: str, columns: str, accepted: str, newest_first: s
 
 def merged_teams(requests: str) -> str:
     accepted = f"FROM ({_STANDINGS_ENTRIES}) WHERE is_named AND team_id IS NOT NULL AND {requests}"
-    return _upserted("main.teams", "team_id", _NAMES, accepted, f"request_date DESC, {_NEWEST_FIRST}")
+    return _upserted("main.teams", "team_id", _NAMES, accepted, _LATEST_DAY_FIRST)
 
 
 def merged_games(requests: str) -> str:
@@ -145,7 +148,7 @@ def merged_games(requests: str) -> str:
         "venue, game_date"
     )
     accepted = f"FROM ({_SCHEDULE_ENTRIES}) WHERE reason IS NULL AND {requests}"
-    return _upserted("main.games", "game_id", columns, accepted, f"request_date DESC, {_NEWEST_FIRST}")
+    return _upserted("main.games", "game_id", columns, accepted, _LATEST_DAY_FIRST)
 
 
 def merged_outcomes(games: str) -> str:
@@ -159,7 +162,9 @@ def merged_outcomes(games: str) -> str:
 
 _LAST_LOADS = """
 FROM main.team_stats
-QUALIFY row_number() OVER (PARTITION BY team_id, stat_date ORDER BY created_at DESC, stat_id DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY team_id, stat_date ORDER BY created_at DESC, stat_id DESC
+) = 1
 """
 
 
@@ -195,14 +200,18 @@ MERGED_GAMES = merged_games("request_date IS NOT NULL")
 MERGED_OUTCOMES = merged_outcomes("true")
 MERGED_STANDINGS = f"SELECT {_PACKED} FROM ({merged_team_stats('request_date IS NOT NULL')})"
 
-_PLAYER = "team_id, player_id, first_name, last_name, jersey, height, weight, dominant_hand, position_code"
+_PLAYER = """
+team_id, player_id, first_name, last_name, jersey, height, weight, dominant_hand, position_code
+"""
 MERGED_ROSTERS = f"""
 SELECT {_PLAYER} FROM rosters
 QUALIFY row_number() OVER (PARTITION BY team_id, player_id ORDER BY roster_id) = 1
 UNION ALL
 SELECT {_PLAYER} FROM ({_ROSTER_ENTRIES}) ANTI JOIN rosters USING (team_id, player_id)
 WHERE reason IS NULL
-QUALIFY row_number() OVER (PARTITION BY team_id, player_id ORDER BY fetched_at, response_id, entry_no) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY team_id, player_id ORDER BY fetched_at, response_id, entry_no
+) = 1
 """
 
 REFUSED_ITEMS = " UNION ALL ".join(
@@ -255,7 +264,8 @@ SELECT {_CACHE_KEY}, * FROM (
     SELECT endpoint, '/v1/' || endpoint || '/' || day::DATE AS request_path,
            '{{"league": ' || league_id || '}}' AS request_params
     FROM (SELECT DISTINCT league_id FROM team_codes WHERE league_id IS NOT NULL),
-         generate_series(DATE '{SEASON.first_day}', DATE '{SEASON.last_day}', INTERVAL 1 DAY) d(day),
+         generate_series(DATE '{SEASON.first_day}', DATE '{SEASON.last_day}', INTERVAL 1 DAY)
+             d(day),
          (VALUES ('standings'), ('schedule')) e(endpoint)
     UNION ALL
     SELECT 'boxscore', '/v1/gamecenter/' || game_id || '/boxscore', '{{}}'

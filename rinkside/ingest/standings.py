@@ -122,10 +122,11 @@ def field_coverage(responses: DataFrame) -> DataFrame:
     """
     fields = list(FEED_FIELDS.values())
     sent = F.from_json("raw", ", ".join(f"{field} variant" for field in fields))
-    letters = F.transform(
-        F.expr(f"array({', '.join(f'sent.{field}' for field in fields)})"),
-        lambda value: F.when(value.isNull(), "a").when(F.is_variant_null(value), "n").otherwise("p"),
-    )
+
+    def letter_for(value: Column) -> Column:
+        return F.when(value.isNull(), "a").when(F.is_variant_null(value), "n").otherwise("p")
+
+    letters = F.transform(F.array(*(f"sent.{field}" for field in fields)), letter_for)
     patterns = (
         _listed(responses)
         .where((F.col("entry_no") > 0) & F.col("raw").startswith("{"))

@@ -53,7 +53,8 @@ def rolling(examples: DataFrame, params: BoostingParams = CALIBRATED_PARAMS) ->
     positioned, rows = in_time_order(examples)
     splits = [split for split in rolling_splits(rows, overlapping=True) if split.end <= rows]
     scored = _score_splits(positioned, splits, partial(fit_calibrated, params=params))
-    return evaluate(scored.where("role = 'test'"), _SPLIT_KEY).selectExpr(*_SPLIT_KEY, *_TEST_SCORES)
+    scores = evaluate(scored.where("role = 'test'"), _SPLIT_KEY)
+    return scores.selectExpr(*_SPLIT_KEY, *_TEST_SCORES)
 
 
 def walk_forward(examples: DataFrame, params: BoostingParams = CALIBRATED_PARAMS) -> DataFrame:

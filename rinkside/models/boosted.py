@@ -112,7 +112,9 @@ def _estimator(params: BoostingParams, rows: int) -> GBTClassifier:
     )
 
 
-def fit_boosted(examples: DataFrame, params: BoostingParams = DEFAULT_PARAMS) -> BoostedModel | None:
+def fit_boosted(
+    examples: DataFrame, params: BoostingParams = DEFAULT_PARAMS
+) -> BoostedModel | None:
     """Fit all of `params.n_estimators` trees; None unless both labels occur."""
     labels = count_labels(examples)
     if labels.rarer == 0:

@@ -39,7 +39,8 @@ def fold_saved_models(model_runs: DataFrame) -> DataFrame:
     listed = F.coalesce("features", F.array())
 
     def slope(term: Column) -> Column:
-        return F.coalesce(term["weight"], zero) / F.when(term["spread"] != 0, term["spread"]).otherwise(1)
+        spread = F.when(term["spread"] != 0, term["spread"]).otherwise(1)
+        return F.coalesce(term["weight"], zero) / spread
 
     def slope_of(name: Column) -> Column:
         matching = F.filter(listed, lambda term: term["name"] == name)

@@ -74,7 +74,7 @@ class _Fit:
         return self.weights + self.step
 
     def advance(self, hessian: np.ndarray, gradient: np.ndarray, loss: float) -> None:
-        """Given the sums at the trial weights, move there if they are better, else halve the step."""
+        """Move to the trial weights if the sums there are better; else halve the step."""
         penalized = np.append(np.ones(len(FEATURE_NAMES)), 0.0)
         objective = loss + (penalized * self.trial**2).sum() / 2
         if not objective <= self.objective * (1 + TOLERANCE):
@@ -146,4 +146,5 @@ def _loss_sums(
         .agg(Summarizer.sum(array_to_vector(F.col("sums"))))
         .collect()
     )
-    return np.array([sums.toArray() for _, sums in sorted(totals, key=lambda row: row[0])]).reshape(shape)
+    by_line = dict(totals)
+    return np.array([by_line[line].toArray() for line in range(len(by_line))]).reshape(shape)

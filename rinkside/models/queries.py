@@ -7,7 +7,7 @@ folder under `spark.checkpoint.dir`.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkside.defaults import NOW, TRAIN_BEFORE
@@ -21,7 +21,7 @@ from rinkside.models.forecast import forecast_upcoming
 from rinkside.models.logistic import fit_logistic, ranked_coefficients
 from rinkside.models.params import FULL_GRID, SIZE_GRID, Grid, read_params, resolve_params
 from rinkside.operators.metrics import PROBABILITY
-from rinkside.session import concurrently, materialize, spread
+from rinkside.session import materialize, spread
 from rinkside.sources.warehouse import Warehouse
 from rinkside.tables import FEATURE_SNAPSHOTS, MODEL_RUNS, TUNING_SCORES
 from rinkside.tracking import performance
@@ -47,7 +47,7 @@ def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training examples' roles in five folds that train on the past and test on what follows."""
+    """The training examples in five folds that train on the past and test on what follows."""
     positioned, rows = splits.in_time_order(_training_labels(spark, data_dir))
     return splits.with_roles(positioned, splits.expanding_folds(rows), "fold").select(
         "fold", *EXAMPLE_KEY, F.col("position").alias("row_index"), "role"
@@ -181,14 +181,7 @@ def tuning_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     settings = leaderboard.setting_scores(leaderboard.fit_results(warehouse.read(TUNING_SCORES)))
     ranked = materialize(leaderboard.with_score_rank(materialize(settings.drop("folds"))))
-    place = F.row_number().over(Window.partitionBy("run_id").orderBy(*leaderboard.RANK_ORDER))
-    best = ranked.withColumn("place", place).where(F.col("place") <= leaderboard.TOP_SETTINGS)
-
-    def write(name: str, rows: DataFrame) -> None:
-        path = warehouse.folder(name).next_version()
-        rows.orderBy(*leaderboard.RANK_ORDER).write.csv(path, header=True)
-
-    concurrently(spark, [lambda: write("leaderboard", ranked), lambda: write("best_settings", best)])
+    leaderboard.write_ranking(warehouse, ranked)
     return ranked
 
 

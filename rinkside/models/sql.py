@@ -1,4 +1,4 @@
-"""What the modelling queries that fit nothing return, in DuckDB SQL for the tests to compare with."""
+"""What the modelling queries that fit nothing return, stated in DuckDB SQL for the tests."""
 
 from dataclasses import asdict
 
@@ -28,7 +28,8 @@ WITH placed AS (
 )
 SELECT split::INTEGER AS split, count(*) FILTER (NOT tests) AS train_games,
        count(*) FILTER (tests) AS test_games, test_games = t AS complete,
-       arg_min(game_date, place) AS train_from, arg_min(game_date, place) FILTER (tests) AS test_from,
+       arg_min(game_date, place) AS train_from,
+       arg_min(game_date, place) FILTER (tests) AS test_from,
        arg_min(game_id, place) FILTER (tests) AS first_test_game_id,
        count(*) FILTER (tests AND home_win) AS test_home_wins
 FROM placed WHERE place >= 0 AND n >= 5 GROUP BY split, t
@@ -58,7 +59,8 @@ FROM (
 
 BEST_PARAMS = f"""
 SELECT run_id, {_PARAMETERS}, mean_test_neg_log_loss AS neg_log_loss, mean_test_roc_auc AS roc_auc,
-       mean_test_accuracy AS accuracy, count(*) OVER (PARTITION BY run_id) AS n_parameter_combinations
+       mean_test_accuracy AS accuracy,
+       count(*) OVER (PARTITION BY run_id) AS n_parameter_combinations
 FROM ({LEADERBOARD})
 QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY score_rank, {_PARAMETERS}) = 1
 """
@@ -69,7 +71,10 @@ _GRID = ", ".join(
 )
 PENDING_FITS = f"""
 SELECT run_id, {_PARAMETERS}, fold, count(score_id) AS failed_attempts
-FROM (FROM (SELECT DISTINCT run_id FROM tuning_scores), {_GRID}, (SELECT unnest([0, 1, 2, 3, 4]) AS fold))
+FROM (
+    FROM (SELECT DISTINCT run_id FROM tuning_scores), {_GRID},
+         (SELECT unnest([0, 1, 2, 3, 4]) AS fold)
+)
 LEFT JOIN tuning_scores USING (run_id, {_PARAMETERS}, fold)
 GROUP BY ALL HAVING count(*) FILTER ({_SUCCEEDED}) = 0
 """
@@ -82,10 +87,15 @@ def _parameter(name: str, default: float) -> str:
     return f"trunc({value})::INTEGER" if PARAMETER_TYPES[name] == "int" else value
 
 
+_RESOLVED = ", ".join(
+    f"{_parameter(name, default)} AS {name}" for name, default in asdict(DEFAULT_PARAMS).items()
+)
 RESOLVED_PARAMS = f"""
 SELECT model_id, coalesce(len(json_keys(config, '$.best_params')) > 0, false) AS tuned,
-       {", ".join(f"{_parameter(n, default)} AS {n}" for n, default in asdict(DEFAULT_PARAMS).items())}
-FROM (SELECT *, CASE WHEN json_valid(config_json) THEN config_json END::JSON AS config FROM model_runs)
+       {_RESOLVED}
+FROM (
+    SELECT *, CASE WHEN json_valid(config_json) THEN config_json END::JSON AS config FROM model_runs
+)
 """
 
 _TERMS = "SELECT model_id, unnest(features, recursive := true) FROM model_runs"

@@ -68,7 +68,8 @@ def train_boosted(
         aucs = [auc for _, auc in sorted(curve.collect()) if auc is not None]
         model = model.first(best_stage(aucs) or model.trees)
         importances = fitted_importances(training.sparkSession, model)
-        report("Most and least important features", importances.where("band != 'middle'"), ["place"])
+        extremes = importances.where(F.col("band") != "middle")
+        report("Most and least important features", extremes, order_by=["place"])
     return _validated("Boosted trees", model, validation)
 
 

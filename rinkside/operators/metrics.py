@@ -92,7 +92,8 @@ def estimate_auc(scored: DataFrame, by: Sequence[str], tolerance: float) -> Data
         .agg(*_class_counts())
         .withColumn("_pairs", F.col("_wins") * (F.col("_losses") / 2))
     )
-    estimates = materialize(_over_bands(bands, by, _share_of_pairs(F.col("_pairs")).alias("_error")))
+    error = _share_of_pairs(F.col("_pairs")).alias("_error")
+    estimates = materialize(_over_bands(bands, by, error))
     too_coarse = F.coalesce(F.col("_error") > tolerance, F.lit(False))
     columns = [*by, "games", "home_wins", "auc"]
     redo = estimates.where(too_coarse).select(*by)

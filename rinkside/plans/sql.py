@@ -28,17 +28,18 @@ team_stats AS MATERIALIZED (
 BACKFILL_PREVIEW = f"""
 SELECT step, item_no::INTEGER AS item_no, item, total, greatest(total - shown, 0) AS remaining
 FROM (
-    SELECT 'standings' AS step, row_number() OVER (PARTITION BY isodow(day) <= 5 ORDER BY day) AS item_no,
+    SELECT 'standings' AS step,
+           row_number() OVER (PARTITION BY isodow(day) <= 5 ORDER BY day) AS item_no,
            day::DATE::VARCHAR AS item, count(*) OVER () AS total, 5 AS shown
     FROM generate_series(DATE '{SEASON.first_day}', DATE '{SEASON.last_day}', INTERVAL 1 DAY) d(day)
     QUALIFY isodow(day) <= 5
     UNION ALL
-    SELECT 'snapshots', row_number() OVER (ORDER BY game_date, game_id) AS item_no, game_id::VARCHAR,
-           count(*) OVER (), 10
+    SELECT 'snapshots', row_number() OVER (ORDER BY game_date, game_id) AS item_no,
+           game_id::VARCHAR, count(*) OVER (), 10
     FROM games WHERE {_IN_SEASON} QUALIFY item_no <= 10
     UNION ALL
-    SELECT 'labels', row_number() OVER (ORDER BY game_date, game_id) AS item_no, game_id::VARCHAR,
-           count(*) OVER (), 5
+    SELECT 'labels', row_number() OVER (ORDER BY game_date, game_id) AS item_no,
+           game_id::VARCHAR, count(*) OVER (), 5
     FROM games WHERE {_IN_SEASON} AND status IN ('OFF', 'FINAL') QUALIFY item_no <= 5
 )
 """

@@ -85,7 +85,8 @@ def audit_snapshots(snapshots: DataFrame, games: DataFrame, team_stats: DataFram
     expected = side_by_side(found.withColumns(due), ["snapshot_id", "after_start"], list(due))
 
     audited = both_sides(AUDITED_MEASURES)
-    held = with_features(spread(snapshots.select("snapshot_id", "game_id", "feature_json")), audited)
+    stored = spread(snapshots.select("snapshot_id", "game_id", "feature_json"))
+    held = with_features(stored, audited)
     differing = sum((F.col(name) != F.col(f"{name}_due")).cast("int") for name in audited)
     verdict = (
         F.when(F.col("after_start").isNull(), "unknown_game")

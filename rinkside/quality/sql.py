@@ -117,7 +117,8 @@ SELECT game_id,
        CASE WHEN g.game_id IS NULL THEN 'no_game'
             WHEN o.game_id IS NULL THEN if(status IN ('OFF', 'FINAL'), 'no_outcome', NULL)
             WHEN status NOT IN ('OFF', 'FINAL') THEN 'not_completed'
-            WHEN (home_id, away_id) != (home_team_id, away_team_id) THEN 'teams_differ' END AS problem,
+            WHEN (home_id, away_id) != (home_team_id, away_team_id) THEN 'teams_differ'
+       END AS problem,
        season, status, home_win
 FROM games g FULL JOIN outcomes o USING (game_id) WHERE problem IS NOT NULL
 """
@@ -130,7 +131,8 @@ FROM ({last_loads()}) s
 LEFT JOIN ({TEAM_RESULTS}) r ON s.team_id = r.team_id
  AND game_date::DATE BETWEEN make_date(year(stat_date - INTERVAL 6 MONTH), 7, 1) AND stat_date
 GROUP BY ALL
-HAVING coalesce(games_played != counted_games OR wins != counted_wins OR goals_for != counted_goals, true)
+HAVING (games_played = counted_games AND wins = counted_wins AND goals_for = counted_goals)
+       IS NOT TRUE
 """
 
 SNAPSHOT_AUDIT = f"""

@@ -8,6 +8,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+# Write options that ask for the completion marker even on a cluster that has turned it off.
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, sorted."""

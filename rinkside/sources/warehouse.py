@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rinkside.functions.dates import timestamp
 from rinkside.operators.merge import allot_ids, insert_missing, upsert
 from rinkside.session import local_frame, materialize, new_run_folder, tune_planner
-from rinkside.sources.folders import VersionedFolder, glob
+from rinkside.sources.folders import MARK_COMPLETE, VersionedFolder, glob
 from rinkside.tables import Table
 
 PERIOD = "period"
@@ -59,12 +59,11 @@ class Warehouse:
     def write(self, table: Table, rows: DataFrame) -> None:
         """Replace the table, all or nothing; of a partitioned table, the periods in `rows`."""
         rows = rows.select(*table.columns)
-        path = self.folder(table.name).next_version()
-        if table.period is None:
-            rows.write.parquet(path)
-        else:
-            rows = rows.withColumn(PERIOD, _period(table)).hint("rebalance", PERIOD)
-            rows.write.partitionBy(PERIOD).parquet(path)
+        writer = rows.write
+        if table.period is not None:
+            filed = rows.withColumn(PERIOD, _period(table)).hint("rebalance", PERIOD)
+            writer = filed.write.partitionBy(PERIOD)
+        writer.options(**MARK_COMPLETE).parquet(self.folder(table.name).next_version())
 
     def merge(self, table: Table, rows: DataFrame, now: datetime | None = None) -> None:
         """Merge rows into a table by its rules, stamping them with `now` if it keeps such times.

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from rinkside.features.datasets import EXAMPLE_KEY
 from rinkside.features.matrix import with_feature_array
+from rinkside.functions.dates import midnight
 from rinkside.functions.probability import forecast_columns
 from rinkside.models.linear import fold_saved_models, folded_literal, linear_probability
 from rinkside.session import local_frame, materialize
 from rinkside.sources.warehouse import Warehouse
 from rinkside.streaming.runner import CATCH_UP, Pace, for_each_batch, run
-from rinkside.tables import FEATURE_SNAPSHOTS, MODEL_RUNS, PREDICTIONS, Table
-from rinkside.tracking.log import COUNTED_KEY, PREDICTION_ORDER, decided_games, eligible
+from rinkside.tables import FEATURE_SNAPSHOTS, GAMES, MODEL_RUNS, OUTCOMES, PREDICTIONS, Table
+from rinkside.tracking.log import COUNTED_KEY, PREDICTION_ORDER, last_before_start
 from rinkside.tracking.performance import daily_scores
 
 SCORED_SNAPSHOTS = "scored_snapshots"
@@ -63,23 +64,24 @@ def score_arriving_snapshots(warehouse: Warehouse, pace: Pace = CATCH_UP) -> Dat
         )
     )
     path = f"{warehouse.output_dir}/{SCORED_SNAPSHOTS}"
-    run(warehouse, SCORED_SNAPSHOTS, forecasts.writeStream.format("parquet").option("path", path), pace)
+    sink = forecasts.writeStream.format("parquet").option("path", path)
+    run(warehouse, SCORED_SNAPSHOTS, sink, pace)
     return spark.read.schema(_SCORED_SCHEMA).parquet(path)
 
 
 def follow_scoreboard(warehouse: Warehouse, pace: Pace = CATCH_UP) -> None:
     """Keep each model's daily scores; a newer prediction replaces the older one's contribution.
 
-    The days that a batch touches are recounted from the predictions that count, rather than
-    adjusted, so neither a replay nor a repeated row can count twice.
+    The days from the earliest that a batch touches are recounted, rather than adjusted, so neither
+    a replay nor a repeated row can count twice.
     """
 
     def apply(predictions: DataFrame) -> None:
-        arrived = materialize(eligible(predictions, decided_games(warehouse)))
+        games, outcomes = warehouse.read(GAMES), warehouse.read(OUTCOMES)
+        arrived = materialize(last_before_start(predictions, games, outcomes))
         warehouse.merge(COUNTED_PREDICTIONS, arrived)
-        game_day = F.col("game_date").cast("date").alias("game_day")
-        touched = arrived.select("model_id", game_day).distinct()
-        counted = warehouse.read(COUNTED_PREDICTIONS).select("*", game_day)
-        warehouse.merge(SCOREBOARD, daily_scores(counted.join(touched, touched.columns, "semi")))
+        since = arrived.select(midnight(F.min("game_date"))).scalar()
+        counted = warehouse.read(COUNTED_PREDICTIONS).where(F.col("game_date") >= since)
+        warehouse.merge(SCOREBOARD, daily_scores(counted))
 
     for_each_batch(warehouse, SCOREBOARD.name, PREDICTIONS, apply, pace)

@@ -5,8 +5,8 @@ from rinkside.models.sql import STORED_MODEL_FORECASTS
 from rinkside.tracking.sql import COUNTED
 
 CURRENT_STANDINGS = f"""
-SELECT team_id, stat_id, stat_date, games_played, points, league_sequence, streak_code, streak_count,
-       {streak("streak_code", "coalesce(streak_count, 0)")} AS streak
+SELECT team_id, stat_id, stat_date, games_played, points, league_sequence, streak_code,
+       streak_count, {streak("streak_code", "coalesce(streak_count, 0)")} AS streak
 FROM team_stats
 QUALIFY row_number() OVER (
     PARTITION BY team_id ORDER BY stat_date DESC, created_at DESC, stat_id DESC

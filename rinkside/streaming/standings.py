@@ -54,7 +54,8 @@ def follow_snapshots(warehouse: Warehouse, clock: Clock, pace: Pace = CATCH_UP)
         standings = warehouse.read(STREAMED_STANDINGS)
         targets = at_default_cutoff(warehouse.read(GAMES))
         if warehouse.is_written(LIVE_SNAPSHOTS):
-            targets = materialize(_affected(targets, standings, loads, warehouse.read(LIVE_SNAPSHOTS)))
+            stored = warehouse.read(LIVE_SNAPSHOTS)
+            targets = materialize(_affected(targets, standings, loads, stored))
         built = materialize(build_snapshots(targets, standings))
         warehouse.merge(LIVE_SNAPSHOTS, encode(built), clock())
 

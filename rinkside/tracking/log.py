@@ -14,44 +14,49 @@ from rinkside.tables import FORECASTS, GAMES, OUTCOMES, PREDICTIONS
 COUNTED_KEY = ("model_id", "game_id")
 PREDICTION_ORDER = ("predicted_at", "prediction_id")
 
+_GAME_DETAILS = ("season", "game_date", "home_team_name", "away_team_name")
+
 
 def has_probability() -> Column:
     """False for a probability that is null, NaN or out of range."""
     return F.col(PROBABILITY).between(0, 1)
 
 
-def decided_games(warehouse: Warehouse) -> DataFrame:
-    """The games that have an outcome, with `home_win`."""
-    games = warehouse.read(GAMES).join(warehouse.read(OUTCOMES), "game_id")
-    return games.select(
-        "game_id", "season", "game_date", "home_team_name", "away_team_name", "home_win"
-    )
-
-
 def in_last_days(games: DataFrame, days: int, now: datetime) -> DataFrame:
     start = F.col("game_date")
     return games.where((start >= timestamp(now - timedelta(days=days))) & (start < timestamp(now)))
 
 
-def eligible(predictions: DataFrame, games: DataFrame) -> DataFrame:
-    """The usable predictions that were made before one of `games` started, with their game."""
-    joined = predictions.where(has_probability()).join(games, "game_id")
-    return joined.where(F.col("predicted_at") < F.col("game_date"))
-
-
-def _last_eligible(predictions: DataFrame, games: DataFrame, order: Sequence[str]) -> DataFrame:
-    # An aggregation, unlike a window, still collapses a hot game map-side if its join is split.
-    last = F.max(F.struct(*order, PROBABILITY))[PROBABILITY].alias(PROBABILITY)
-    about_game = (F.any_value(name).alias(name) for name in games.columns if name != "game_id")
-    return eligible(predictions, games).groupBy(*COUNTED_KEY).agg(last, *about_game)
+def last_before_start(
+    predictions: DataFrame,
+    games: DataFrame,
+    outcomes: DataFrame,
+    order: Sequence[str] = PREDICTION_ORDER,
+) -> DataFrame:
+    """Per model and decided game, the last usable prediction made before the start.
+
+    Rows also have their game's details and `home_win`. The log meets `games` directly and is then
+    aggregated, so that Spark can split a much-predicted game and collapse its pieces map-side.
+    """
+    last = F.max(F.struct(*order, PROBABILITY)).alias("last")
+    return (
+        predictions.where(has_probability())
+        .join(games.select("game_id", *_GAME_DETAILS), "game_id")
+        .where(F.col("predicted_at") < F.col("game_date"))
+        .groupBy(*COUNTED_KEY)
+        .agg(last, *(F.any_value(name).alias(name) for name in _GAME_DETAILS))
+        .join(outcomes.select("game_id", "home_win"), "game_id")
+        .select(*COUNTED_KEY, "last.*", *_GAME_DETAILS, "home_win")
+    )
 
 
 def counted_predictions(warehouse: Warehouse, games: DataFrame | None = None) -> DataFrame:
-    """Each model's last eligible prediction for each of `games`, by default all decided ones."""
-    games = decided_games(warehouse) if games is None else games
-    return _last_eligible(warehouse.read(PREDICTIONS), games, PREDICTION_ORDER)
+    """The logged predictions that count for `games`, by default for all games."""
+    games = warehouse.read(GAMES) if games is None else games
+    return last_before_start(warehouse.read(PREDICTIONS), games, warehouse.read(OUTCOMES))
 
 
 def counted_forecasts(warehouse: Warehouse, games: DataFrame) -> DataFrame:
-    """Likewise for the forecasts that this library wrote: the one from the latest snapshot."""
-    return _last_eligible(warehouse.read(FORECASTS), games, ("predicted_at", "as_of_ts_utc"))
+    """Likewise for the forecasts that this library wrote; the latest snapshot's breaks a tie."""
+    order = ("predicted_at", "as_of_ts_utc")
+    return last_before_start(warehouse.read(FORECASTS), games, warehouse.read(OUTCOMES), order)

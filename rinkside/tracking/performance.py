@@ -35,7 +35,8 @@ def by_month(scored: DataFrame, *by: str) -> DataFrame:
 
 def with_mean_accuracy(periods: DataFrame) -> DataFrame:
     """Add each model's `mean_accuracy`, in which every period weighs the same."""
-    return periods.withColumn("mean_accuracy", F.avg("accuracy").over(Window.partitionBy("model_id")))
+    of_model = Window.partitionBy("model_id")
+    return periods.withColumn("mean_accuracy", F.avg("accuracy").over(of_model))
 
 
 def by_confidence(counted: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ from rinkside.functions.probability import calibrate, forecast_columns
 from rinkside.operators.metrics import PROBABILITY, estimate_auc, evaluate
 from rinkside.operators.sigmoid import fit_sigmoids
 from rinkside.sources.warehouse import Warehouse
-from rinkside.tables import MODEL_RUNS, PREDICTIONS
+from rinkside.tables import GAMES, MODEL_RUNS, PREDICTIONS
 from rinkside.tracking import performance
-from rinkside.tracking.log import counted_predictions, decided_games, has_probability, in_last_days
+from rinkside.tracking.log import counted_predictions, has_probability, in_last_days
 from rinkside.tracking.performance import RECENT_DAYS, SCORES, TOP_PREDICTIONS
 
 AUC_TOLERANCE = 0.005
@@ -24,7 +24,7 @@ def _counted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _counted_recently(spark: SparkSession, data_dir: str, days: int, now: datetime) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
-    return counted_predictions(warehouse, in_last_days(decided_games(warehouse), days, now))
+    return counted_predictions(warehouse, in_last_days(warehouse.read(GAMES), days, now))
 
 
 def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

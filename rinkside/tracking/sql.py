@@ -3,12 +3,15 @@
 from rinkside.defaults import NOW
 
 COUNTED = """
-SELECT *, home_win_probability AS p, (p > 0.5) = home_win AS correct, 2 * abs(p - 0.5) AS confidence,
+SELECT *, home_win_probability AS p, (p > 0.5) = home_win AS correct,
+       2 * abs(p - 0.5) AS confidence,
        -ln(least(greatest(if(home_win, p, 1 - p), pow(2, -52)), 1 - pow(2, -52))) AS loss,
        game_date::DATE AS game_day, month(game_date)::INTEGER AS game_month
 FROM predictions JOIN games USING (game_id) JOIN outcomes USING (game_id)
 WHERE predicted_at < game_date AND home_win_probability BETWEEN 0 AND 1
-QUALIFY row_number() OVER (PARTITION BY model_id, game_id ORDER BY predicted_at DESC, prediction_id DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY model_id, game_id ORDER BY predicted_at DESC, prediction_id DESC
+) = 1
 """
 _RECENT = f"""
 FROM ({COUNTED})
@@ -20,7 +23,7 @@ def _scores(key: str, counted: str = COUNTED) -> str:
     """The AUC comes from the home wins' rank sum, ties sharing their mean rank."""
     return f"""
     SELECT {key}, count(*) AS games, avg(correct::INTEGER) AS accuracy, avg(loss) AS log_loss,
-           (sum(mid_rank) FILTER (home_win) / count(*) FILTER (home_win) - (count_if(home_win) + 1) / 2)
+           (avg(mid_rank) FILTER (home_win) - (count(*) FILTER (home_win) + 1) / 2)
                / nullif(count(*) FILTER (NOT home_win), 0) AS auc,
            avg(home_win::INTEGER) AS always_home_accuracy
     FROM (
@@ -33,12 +36,15 @@ def _scores(key: str, counted: str = COUNTED) -> str:
 
 def _by_period(period: str, more_games_than: int) -> str:
     return f"""
-    SELECT * EXCLUDE (always_home_accuracy), avg(accuracy) OVER (PARTITION BY model_id) AS mean_accuracy
+    SELECT * EXCLUDE (always_home_accuracy),
+           avg(accuracy) OVER (PARTITION BY model_id) AS mean_accuracy
     FROM ({_scores(f"model_id, {period}")}) WHERE games > {more_games_than}
     """
 
 
-MODEL_SCORES = f"SELECT *, accuracy - always_home_accuracy AS improvement FROM ({_scores('model_id')})"
+MODEL_SCORES = f"""
+SELECT *, accuracy - always_home_accuracy AS improvement FROM ({_scores("model_id")})
+"""
 RECENT_SCORES = _scores("model_id", _RECENT)
 SCORES_BY_SEASON = _by_period("season", 0)
 SCORES_BY_MONTH = _by_period("game_month", 50)
@@ -52,7 +58,8 @@ FROM ({COUNTED}) GROUP BY ALL
 
 MOST_CONFIDENT = f"""
 SELECT model_id,
-       row_number() OVER (PARTITION BY model_id ORDER BY confidence DESC, game_id)::INTEGER AS place,
+       row_number() OVER (PARTITION BY model_id ORDER BY confidence DESC, game_id)::INTEGER
+           AS place,
        game_id, home_team_name AS home_team, away_team_name AS away_team, home_win_probability,
        confidence AS prediction_confidence, home_win, correct
 FROM ({_RECENT}) QUALIFY place <= 20

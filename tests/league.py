@@ -84,7 +84,9 @@ def prediction(model_id: int, game_id: int, probability: float | None, made: str
     return {**key, "predicted_at": at(made), "home_win_probability": probability}
 
 
-def response(endpoint: str, body: dict | str | None, fetched: str = "2025-01-25", **changes) -> dict:
+def response(
+    endpoint: str, body: dict | str | None, fetched: str = "2025-01-25", **changes
+) -> dict:
     return {
         "response_id": next(_ids),
         "endpoint": endpoint,
@@ -128,7 +130,7 @@ def boxscore(home_score, away_score, state: str = "OFF", home_code: str = "AAA")
 
 
 def labelled_games(number: int, first_start: str, first_id: int = 0) -> dict[str, list[dict]]:
-    """Games with snapshots and outcomes in which the team with the better goal rate tends to win."""
+    """Games with snapshots and outcomes; the team with the better goal rate tends to win."""
     draw = random.Random(first_id)
     rows = {"games": [], "outcomes": [], "feature_snapshots": []}
     for index in range(number):

@@ -19,6 +19,7 @@ from tests.league import at, game, land, outcome, snapshot, standing, values
 NOW = at("2025-02-01")
 # Its cutoff is noon on November 21, and its lagged cutoff noon on November 1.
 GAME = game(1, "2024-11-22 19:00")
+LAST_FOUR = {"l10_games_played": 4, "l10_points": 5, "l10_goal_diff": -2}
 
 
 def features_of(spark, *texts):
@@ -35,7 +36,7 @@ def test_the_catalogue_has_97_features_in_ten_groups():
 @pytest.mark.parametrize(
     ("recent", "old_day", "expected"),
     [
-        ({"l10_games_played": 4, "l10_points": 5, "l10_goal_diff": -2}, "11-01", ("l10", 5, None, -0.5)),
+        (LAST_FOUR, "11-01", ("l10", 5, None, -0.5)),
         ({"l10_games_played": 0}, "11-01", ("delta", -70, 0, -6 / 38)),
         ({"wins": 40, "losses": 3}, "11-01", ("delta", -70, 0, -6.0)),
         ({"wins": None}, "11-01", ("delta", -70, 0, None)),
@@ -43,7 +44,7 @@ def test_the_catalogue_has_97_features_in_ten_groups():
     ],
 )
 def test_form_uses_the_best_source_there_is(spark, data_dir, recent, old_day, expected):
-    totals = {"points": 10, "wins": 4, "losses": 1, "goal_diff": 3, "goal_diff_pct": Decimal("0.75")}
+    totals = dict(points=10, wins=4, losses=1, goal_diff=3, goal_diff_pct=Decimal("0.75"))
     old = standing(1, f"2024-{old_day}", points=80, wins=40, losses=3, goal_diff=9)
     land(data_dir, games=[GAME], team_stats=[standing(1, "2024-11-21", **totals | recent), old])
     form = queries.rolling_form(spark, data_dir)
@@ -100,7 +101,8 @@ def test_legacy_snapshots_shift_the_regulation_wins(warehouse_with, legacy, expe
 
 
 def test_requests_are_served_once_or_quarantined(warehouse_with):
-    asked = [(1, "11-21"), (1, "11-21"), (1, "11-21 00:01"), (1, "11-22 19:00"), (2, "11-21"), (1, None)]
+    valid = [(1, "11-21"), (1, "11-21"), (1, "11-21 00:01")]
+    asked = [*valid, (1, "11-22 19:00"), (2, "11-21"), (1, None)]
     warehouse = warehouse_with(
         games=[GAME],
         team_stats=[standing(1, "2024-11-19", points=1), standing(1, "2024-11-21", points=2)],
@@ -130,11 +132,12 @@ def test_feature_values_are_numbers_or_zero(spark):
         '"3.9"': (3, 3.9),
         '"1e2"': (100, 100.0),
         "9007199254740993": (9007199254740993, 9007199254740992.0),
-        **dict.fromkeys(["null", '""', '"n/a"', '"NaN"', '"Infinity"', '"1d"', '"0x1p3"'], (0, 0.0)),
-        **dict.fromkeys(["true", "[1]", '{"rest_diff": 1}', "1e999"], (0, 0.0)),
+        **dict.fromkeys(['""', '"n/a"', '"NaN"', '"Infinity"', '"1d"', '"0x1p3"'], (0, 0.0)),
+        **dict.fromkeys(["null", "true", "[1]", '{"rest_diff": 1}', "1e999"], (0, 0.0)),
     }
     texts = (f'{{"rest_diff": {sent}, "home_points": {sent}, "b2b_home": 1}}' for sent in cases)
-    assert [(row.rest_diff, row.home_points, row.b2b_home) for row in features_of(spark, *texts)] == [
+    rows = features_of(spark, *texts)
+    assert [(row.rest_diff, row.home_points, row.b2b_home) for row in rows] == [
         (*expected, 1) for expected in cases.values()
     ]
 
@@ -146,7 +149,8 @@ def test_text_that_is_no_json_object_has_only_zero_features(spark):
 
 
 def test_streaks_are_signed_by_their_code(spark):
-    cases = {("W", 5): 5, ("L", "4"): -4, ("SOW", 2.5): 1.25, ("w", 5): 0, ("L", None): 0, (1, 5): 0}
+    cases = {("W", 5): 5, ("L", "4"): -4, ("SOW", 2.5): 1.25}
+    cases |= dict.fromkeys([("w", 5), ("L", None), (1, 5)], 0)
     texts = (json.dumps({"away_streak_code": code, "away_streak_count": n}) for code, n in cases)
     assert [row.away_streak for row in features_of(spark, *texts)] == list(cases.values())
 

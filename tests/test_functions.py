@@ -29,14 +29,15 @@ def is_json_object(text):
 
 def damaged_documents():
     """A made-up document, cut off or corrupted on purpose in a few thousand ways."""
-    whole = '{"n": 12, "team": {"code": "A\\"B", "id": 3}, "items": [{"x": 1.5}, null], "z": [true]}'
+    whole = '{"n": 12, "team": {"code": "A\\"B", "id": 3}, "items": [{"x": 1.5}, null], "z": true}'
     draw = random.Random(1)
     texts = [whole[:end] for end in range(len(whole) + 1)]
     texts += [whole + tail for tail in (" \n", "x", "{}", ",{}", "]", "}", ',"a":1', "]}")]
     texts += ["null", "[]", f"[{whole}]", '"{}"', "{'n': 1}", '{"n": NaN}', '{"n": 1, "n": 2}']
     for _ in range(4000):
         start = draw.randrange(len(whole))
-        texts.append(whole[:start] + draw.choice('{}[]",:\\x1 \t') + whole[start + draw.randrange(3) :])
+        noise, end = draw.choice('{}[]",:\\x1 \t'), start + draw.randrange(3)
+        texts.append(whole[:start] + noise + whole[end:])
     return texts
 
 
@@ -48,7 +49,8 @@ def damaged_documents():
 def test_exactly_the_whole_json_objects_are_parsed(spark, schema):
     texts = damaged_documents()
     parsed = apply(spark, lambda text: documents.parse_object(text, schema).isNotNull(), texts)
-    assert [text for text, ok in zip(texts, parsed, strict=True) if ok != is_json_object(text)] == []
+    verdicts = zip(texts, parsed, strict=True)
+    assert [text for text, accepted in verdicts if accepted != is_json_object(text)] == []
 
 
 @pytest.mark.parametrize(
@@ -91,7 +93,9 @@ def test_instants_need_a_zone_and_become_utc(spark):
 
 def test_the_cutoff_is_noon_on_the_day_before(spark):
     starts = [at("2024-03-11 00:00"), at("2024-03-11 23:59"), at("2024-03-01 12:00")]
-    cutoffs = apply(spark, lambda s: dates.iso_utc(dates.default_cutoff(s)), starts, "timestamp_ntz")
+    cutoffs = apply(
+        spark, lambda start: dates.iso_utc(dates.default_cutoff(start)), starts, "timestamp_ntz"
+    )
     assert cutoffs == ["2024-03-10T12:00:00+00:00"] * 2 + ["2024-02-29T12:00:00+00:00"]
 
 

@@ -95,7 +95,11 @@ def test_the_last_fetch_updates_a_day_and_keeps_its_identity(warehouse_with):
         return response("standings", {"standings": entries}, fetched)
 
     warehouse = warehouse_with(
-        api_responses=[fetch("2025-01-28", 5, 6), fetch("2025-01-27", 4), fetch("2025-01-29", None)],
+        api_responses=[
+            fetch("2025-01-28", 5, 6),
+            fetch("2025-01-27", 4),
+            fetch("2025-01-29", None),
+        ],
         team_codes=TEAM_CODES,
         team_stats=[
             standing(1, "2024-10-15", stat_id=9, created_at=at("2024-10-16")),
@@ -109,7 +113,8 @@ def test_the_last_fetch_updates_a_day_and_keeps_its_identity(warehouse_with):
 def test_teams_come_from_the_latest_october_15(warehouse_with):
     def listed(request_date, fetched, *codes):
         entries = [standings_entry(code, divisionName=request_date, wins=None) for code in codes]
-        return response("standings", {"standings": entries}, fetched, request_date=day(request_date))
+        body = {"standings": entries}
+        return response("standings", body, fetched, request_date=day(request_date))
 
     landed = [
         listed("2024-10-15", "2025-01-22", "AAA"),
@@ -194,7 +199,11 @@ def test_rosters_only_gain_players_and_the_first_entry_wins(warehouse_with):
         return {"id": player_id, **names, "sweaterNumber": jersey, "positionCode": "D", **fields}
 
     document = {
-        "goalies": [player(2, 30), player(3, 31, shootsCatches="B"), player(4, 1, positionCode="X")],
+        "goalies": [
+            player(2, 30),
+            player(3, 31, shootsCatches="B"),
+            player(4, 1, positionCode="X"),
+        ],
         "forwards": [player(1, 10), player(2, 20)],
     }
     warehouse = warehouse_with(

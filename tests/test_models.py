@@ -27,7 +27,6 @@ from rinkside.models.params import (
 from rinkside.operators.metrics import evaluate
 from rinkside.sources.warehouse import Warehouse
 from rinkside.tables import FEATURE_SNAPSHOTS, MODEL_RUNS
-from tests.comparing import assert_same_rows
 from tests.league import at, labelled_games, land, snapshot, values
 
 SMALL = BoostingParams(n_estimators=5, max_depth=2, learning_rate=0.3)
@@ -109,7 +108,8 @@ def test_only_the_group_with_the_signal_matters(both_sets):
     rows = {row.dropped_group: row for row in training.ablate_groups(*both_sets).collect()}
     baseline = evaluate(training.train_logistic(*both_sets).validation).first()
     assert len(rows) == 11
-    assert (rows["none"].log_loss, rows["none"].auc) == pytest.approx((baseline.log_loss, baseline.auc))
+    assert rows["none"].log_loss == pytest.approx(baseline.log_loss)
+    assert rows["none"].auc == pytest.approx(baseline.auc)
     assert rows["season_overview"].feature_count == 89
     assert rows["season_overview"].log_loss_change > 0.2
     assert rows["streaks"].log_loss_change == pytest.approx(0, abs=1e-9)
@@ -229,9 +229,12 @@ def test_a_search_ranks_saves_and_resumes(spark, both_sets, warehouse_with, monk
     tuning.search(warehouse, *both_sets, NOW, grid)
 
     fitted = []
-    monkeypatch.setattr(
-        tuning, "fit_boosted", lambda rows, params: fitted.append(params) or fit_boosted(rows, params)
-    )
+
+    def recorded_fit(rows, params):
+        fitted.append(params)
+        return fit_boosted(rows, params)
+
+    monkeypatch.setattr(tuning, "fit_boosted", recorded_fit)
     tuned = tuning.search(warehouse, *both_sets, NOW, grid | {"max_depth": (1, 2)})
     assert fitted == [replace(SMALL, max_depth=1)] * 5 + [tuned.params]
 
@@ -275,8 +278,9 @@ def test_saved_models_are_lined_up_with_todays_features(warehouse_with, models_p
         {"name": "rest_diff", "center": 1.0, "spread": None, "weight": 0.25},
         {"name": "home_points", "center": 5.0, "spread": 1.0, "weight": None},
     ]
+    features = {"rest_diff": 3, "home_points": 9, "retired": 7}
     warehouse = warehouse_with(
-        feature_snapshots=[snapshot(1, "2024-01-01", {"rest_diff": 3, "home_points": 9, "retired": 7})],
+        feature_snapshots=[snapshot(1, "2024-01-01", features)],
         model_runs=[
             {"model_id": 1, "model_kind": "logistic", "intercept": None, "features": terms},
             {"model_id": 2, "model_kind": "logistic", "intercept": -2.0, "features": None},
@@ -285,5 +289,6 @@ def test_saved_models_are_lined_up_with_todays_features(warehouse_with, models_p
     )
     rows = with_feature_array(warehouse.read(FEATURE_SNAPSHOTS))
     models = linear.fold_saved_models(warehouse.read(MODEL_RUNS))
-    scored = dict(values(linear.score_with_each(rows, models, models_per_pass), "model_id", "probability"))
+    forecasts = linear.score_with_each(rows, models, models_per_pass)
+    scored = dict(values(forecasts, "model_id", "probability"))
     assert scored == pytest.approx({1: 1 / (1 + math.exp(-1.5)), 2: 1 / (1 + math.exp(2))})

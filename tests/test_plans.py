@@ -101,7 +101,8 @@ def test_the_daily_run_forecasts_new_games_once(warehouse):
     chances = dict(values(forecasts, "game_id", "home_win_probability"))
     assert chances.keys() == {STRONG_AT_HOME, WEAK_AT_HOME}
     assert chances[STRONG_AT_HOME] > 0.5 > chances[WEAK_AT_HOME]
-    assert values(warehouse.read(FORECASTS), "game_id", "home_win_probability") == [*chances.items()]
+    recorded = values(warehouse.read(FORECASTS), "game_id", "home_win_probability")
+    assert recorded == list(chances.items())
 
 
 def test_nothing_is_trained_without_upcoming_games(warehouse, monkeypatch):

@@ -8,7 +8,10 @@ from tests.league import day, game, land, outcome, snapshot, standing, team, val
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
-        ('{"bb": null, "é": 1, "ccc": {"a": 1}, "a": 1, "a": 2, "dddd": 1, "B": 1}', (6, "B,a,é,bb,ccc")),
+        (
+            '{"bb": null, "é": 1, "ccc": {"a": 1}, "a": 1, "a": 2, "dddd": 1, "B": 1}',
+            (6, "B,a,é,bb,ccc"),
+        ),
         ("{}", (0, "")),
         ("[1]", (None, None)),
     ],
@@ -98,4 +101,5 @@ def test_coverage_of_small_months_is_exact(spark, test_data):
         "count(DISTINCT (team_id, stat_date)) FROM team_stats GROUP BY ALL",
         data_dir,
     )
-    assert sorted(queries.approx_standings_coverage(spark, str(data_dir)).collect()) == sorted(exact)
+    estimates = queries.approx_standings_coverage(spark, str(data_dir)).collect()
+    assert sorted(estimates) == sorted(exact)

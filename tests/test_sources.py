@@ -61,8 +61,10 @@ def test_later_merges_rewrite_only_the_periods_that_they_touch(spark, warehouse_
     changes = new_snapshots(spark, (3, "2024-12-01", "renewed"), (4, "2025-01-05", "new"))
     warehouse.merge(FEATURE_SNAPSHOTS, changes, NOW)
 
-    assert newest_periods(warehouse, FEATURE_SNAPSHOTS) == ["period=2024-10-01", "period=2025-01-01"]
-    *kept, added = values(warehouse.read(FEATURE_SNAPSHOTS), "snapshot_id", "feature_json", "created_at")
+    rewritten = newest_periods(warehouse, FEATURE_SNAPSHOTS)
+    assert rewritten == ["period=2024-10-01", "period=2025-01-01"]
+    merged = warehouse.read(FEATURE_SNAPSHOTS)
+    *kept, added = values(merged, "snapshot_id", "feature_json", "created_at")
     assert kept == [(1, "old", None), (2, "neighbour", None), (3, "renewed", NOW)]
     assert added[0] > 3 and added[1:] == ("new", NOW)
 

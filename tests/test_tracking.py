@@ -23,7 +23,10 @@ def test_the_last_usable_prediction_before_the_start_counts(warehouse_with):
         predictions=log + log,
     )
     counted = counted_predictions(warehouse)
-    assert values(counted, "model_id", "game_id", "home_win_probability") == [(1, 1, 0.3), (2, 1, 1)]
+    assert values(counted, "model_id", "game_id", "home_win_probability") == [
+        (1, 1, 0.3),
+        (2, 1, 1.0),
+    ]
 
 
 def test_a_month_needs_more_than_fifty_games(spark, data_dir):
@@ -40,7 +43,9 @@ def test_a_month_needs_more_than_fifty_games(spark, data_dir):
 
 def test_estimated_season_aucs_are_close_to_the_exact_ones(spark, test_data):
     data_dir = test_data / "sf0.01"
-    _, exact = run_sql(f"SELECT model_id, season, games, auc FROM ({sql.SCORES_BY_SEASON})", data_dir)
+    _, exact = run_sql(
+        f"SELECT model_id, season, games, auc FROM ({sql.SCORES_BY_SEASON})", data_dir
+    )
     estimates = queries.approx_model_auc(spark, str(data_dir)).drop("home_wins").collect()
     assert {row[:3]: row[3] for row in estimates} == pytest.approx(
         {row[:3]: row[3] for row in exact}, abs=queries.AUC_TOLERANCE
