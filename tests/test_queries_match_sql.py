@@ -2,7 +2,6 @@
 
 import pytest
 
-from rinkside import tables
 from rinkside.features import queries as features
 from rinkside.features import sql as features_sql
 from rinkside.ingest import queries as ingest
@@ -19,6 +18,7 @@ from rinkside.tracking import queries as tracking
 from rinkside.tracking import sql as tracking_sql
 from tests.comparing import assert_matches_sql
 from tests.league import land
+from tests.roughen import NEVER_NULL, roughen
 
 SQL_BY_QUERY = {
     plans.season_backfill: plans_sql.BACKFILLED_SEASON,
@@ -94,14 +94,25 @@ SQL_BY_QUERY = {
 every_query = pytest.mark.parametrize("query", SQL_BY_QUERY, ids=lambda query: query.__name__)
 
 
+@pytest.fixture(scope="module")
+def rough_dir(spark, test_data, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("rough"))
+    roughen(test_data / "sf0.001", folder, seed=1)
+    return folder
+
+
 @every_query
 def test_query_matches_its_sql(spark, test_data, query):
     data_dir = str(test_data / "sf0.01")
     assert_matches_sql(query(spark, data_dir), SQL_BY_QUERY[query], data_dir)
 
 
+@every_query
+def test_query_matches_its_sql_on_corrupted_tables(spark, rough_dir, many_partitions, query):
+    assert_matches_sql(query(spark, rough_dir), SQL_BY_QUERY[query], rough_dir)
+
+
 @every_query
 def test_query_matches_its_sql_on_empty_tables(spark, data_dir, query):
-    known = (table for table in vars(tables).values() if isinstance(table, tables.Table))
-    land(data_dir, **{table.name: [] for table in known})
+    land(data_dir, **{table: [] for table in NEVER_NULL})
     assert_matches_sql(query(spark, data_dir), SQL_BY_QUERY[query], data_dir)
