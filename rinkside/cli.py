@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rinkside.defaults import TRAIN_BEFORE
 from rinkside.features.datasets import write_modeling_split
+from rinkside.features.snapshots import refresh_changed, serve_requests
 from rinkside.ingest.rosters import merge_rosters
 from rinkside.models import backtest, training, tuning
 from rinkside.models.examples import load_examples, split_in_time
@@ -79,6 +80,16 @@ def _rosters(warehouse: Warehouse, args: Namespace) -> None:
     merge_rosters(warehouse, warehouse.read(API_RESPONSES), _now(args))
 
 
+def _refresh(warehouse: Warehouse, args: Namespace) -> None:
+    """Rebuild the snapshots whose standings have changed."""
+    log.info("Rebuilt %d snapshots", refresh_changed(warehouse, args.since, _now(args)).count())
+
+
+def _requests(warehouse: Warehouse, args: Namespace) -> None:
+    """Build the snapshots that callers have requested."""
+    report("Requested snapshots", serve_requests(warehouse, _now(args)).groupBy("action").count())
+
+
 def _split(warehouse: Warehouse, args: Namespace) -> None:
     """Write the training and validation tables."""
     write_modeling_split(warehouse, args.train_before)
@@ -165,6 +176,9 @@ def _parser() -> ArgumentParser:
     for flag in ("--skip-standings", "--skip-snapshots", "--skip-labels", "--dry-run"):
         options.add_argument(flag, action="store_true")
     command("rosters", _rosters)
+    options = command("refresh", _refresh)
+    options.add_argument("--since", type=moment, required=True, help="the time of the last build")
+    command("requests", _requests)
     command("split", _split)
     command("train", _train).add_argument("model", choices=("logistic", "boosted", "calibrated"))
     options = command("tune", _tune)

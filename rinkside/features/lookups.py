@@ -46,7 +46,7 @@ def find_standings(
 def fetch_measures(
     found: DataFrame, team_stats: DataFrame, lookup: str, measures: Sequence[str]
 ) -> DataFrame:
-    """Widen the struct that a lookup found to `stat_id`, `stat_date` and `measures`.
+    """Widen the struct that a lookup found by that row's `measures`.
 
     For more than a few measures this is cheaper than carrying them through the lookup, because
     they are shuffled once. Rates become doubles.
@@ -55,7 +55,7 @@ def fetch_measures(
     rows = team_stats.selectExpr(
         "team_id",
         "stat_id AS _stat_id",
-        f"struct(stat_id, stat_date, {', '.join(values)}) AS {lookup}",
+        f"struct(stat_id, stat_date, created_at, {', '.join(values)}) AS {lookup}",
     )
     # The team is part of the key so that sides without a row do not pile up under null.
     return (

@@ -50,7 +50,7 @@ def standings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     sides, team_stats = _sides_and_standings(spark, data_dir)
     found = lookups.find_standings(sides, team_stats, {"recent": lookups.CURRENT})
     found = lookups.fetch_measures(found, team_stats, "recent", CONTEXT_MEASURES)
-    return found.select("game_id", "side", "team_id", "cutoff", "recent.*")
+    return found.select("game_id", "side", "team_id", "cutoff", "recent.*").drop("created_at")
 
 
 def standings_lagged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +59,8 @@ def standings_lagged(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = list(FORM_TOTALS.values())
     found = lookups.find_standings(sides, team_stats, {"old": lookups.LAGGED})
     found = lookups.fetch_measures(found, team_stats.fillna(0, ADDED_LATER), "old", measures)
-    lag_cutoff = F.col("cutoff") - F.make_dt_interval(F.lit(lookups.FORM_DAYS))
-    return found.select("game_id", "side", "team_id", lag_cutoff.alias("lag_cutoff"), "old.*")
+    lag_cutoff = F.expr(f"cutoff - INTERVAL {lookups.FORM_DAYS} DAYS AS lag_cutoff")
+    return found.select("game_id", "side", "team_id", lag_cutoff, "old.*").drop("created_at")
 
 
 def standings_on_cutoff_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,14 +117,14 @@ def rest_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each side of each game, its recent form and the source that it was taken from."""
-    return form.with_form(*_sides_and_standings(spark, data_dir)).select(
+    return form.recent_form(*_sides_and_standings(spark, data_dir)).select(
         "game_id", "side", "branch", *FORM_TOTALS, "roll_goal_diff_pct", *FORM_RANKS
     )
 
 
 def rolling_form_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where form falls back on season totals, the regulation wins now and in old snapshots."""
-    sides = form.with_form(*_sides_and_standings(spark, data_dir))
+    sides = form.recent_form(*_sides_and_standings(spark, data_dir))
     legacy = form.legacy_totals()
     differs = ~F.array(*legacy).eqNullSafe(F.array(*legacy.values()))
     return sides.where(F.col("branch").isin("season", "delta")).select(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rinkside.features.catalogue import SIDES
@@ -39,6 +39,12 @@ def side_by_side(sides: DataFrame, key: Sequence[str], columns: Sequence[str]) -
     )
 
 
+def games_where(sides: DataFrame, condition: Column) -> DataFrame:
+    """Both sides of each game and cutoff for which either side meets the condition."""
+    either = F.bool_or(condition).over(Window.partitionBy("game_id", "cutoff"))
+    return sides.withColumn("_either", either).where("_either").drop("_either")
+
+
 def rest_comparison() -> list[Column]:
     """`rest_diff` and the back-to-back flags from both sides' rest days; unknown rest is 0."""
     rest = {side: F.coalesce(f"{side}_rest_days", F.lit(0)) for side in SIDES}

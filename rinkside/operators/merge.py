@@ -38,11 +38,14 @@ def upsert(
 ) -> DataFrame:
     """Insert new keys and update stored ones, leaving one row per key.
 
-    The row with the greatest `version` gives the values, an incoming one on a tie. The `kept`
-    columns stay as first stored, even where null. Either side may repeat keys; repeated stored
-    rows are replayed in the order of `kept`.
+    An incoming row gives the values unless the stored one has a `version` that is at least as
+    great, so late and replayed rows change nothing. The `kept` columns stay as first stored, even
+    where null. Either side may repeat keys; repeated stored rows count in the order of `kept`.
     """
-    merged = last_per_key(_stack(stored, incoming), key, [*version, "_incoming", *kept])
+    is_versioned = F.col(version[0]).isNotNull() if version else F.lit(False)
+    wins_tie = F.col("_incoming") != is_versioned
+    best_first = [*map(F.desc, version), wins_tie.desc(), *map(F.desc, kept)]
+    merged = first_per_key(_stack(stored, incoming), key, best_first)
     if kept:
         originals = stored.groupBy(*key).agg(F.min(F.struct(*kept)).alias("_original"))
         original = F.coalesce("_original", F.struct(*kept))

@@ -43,11 +43,15 @@ class Warehouse:
         folder = self.folder(table.name)
         latest = folder.latest()
         if latest is None:
-            return self._scan(table, glob(self.spark, f"{self.data_dir}/{table.name}.parquet"))
+            return self.landed(table)
         if table.period is None:
             return self._scan(table, [latest])
         return self._scan(table, folder.latest_partitions(PERIOD).values())
 
+    def landed(self, table: Table) -> DataFrame:
+        """The files of an input table that have landed so far, whatever has been written since."""
+        return self._scan(table, glob(self.spark, f"{self.data_dir}/{table.name}.parquet"))
+
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The files of an input table, as they land."""
         reader = self.spark.readStream.schema(table.schema)

@@ -1,19 +1,14 @@
 """The loaders as streams. They end with the same tables as in batch, in any order of arrival."""
 
-from collections.abc import Callable
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 
 from rinkside.ingest.outcomes import merge_outcomes
 from rinkside.ingest.schedule import merge_schedule
 from rinkside.ingest.standings import merge_standings
 from rinkside.sources.warehouse import Warehouse
-from rinkside.streaming.runner import CATCH_UP, Pace, for_each_batch
+from rinkside.streaming.runner import CATCH_UP, Clock, Pace, for_each_batch
 from rinkside.tables import API_RESPONSES, GAMES, OUTCOMES, TEAM_STATS, Table
 
-Clock = Callable[[], datetime]
-
 _LOADERS = {
     TEAM_STATS.name: merge_standings,
     GAMES.name: merge_schedule,

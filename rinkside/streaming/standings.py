@@ -2,17 +2,18 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkside.features.lookups import CURRENT, LAGGED, LOAD_ORDER, STANDINGS_ORDER, find_standings
+from rinkside.features.form import locate_rows
+from rinkside.features.lookups import STANDINGS_ORDER
 from rinkside.features.matrix import streak_value
-from rinkside.features.sides import at_default_cutoff, by_side
-from rinkside.features.snapshots import build_snapshots, encode
+from rinkside.features.sides import at_default_cutoff, by_side, games_where
+from rinkside.features.snapshots import assemble, encode, fetch_inputs
+from rinkside.functions.dates import midnight
 from rinkside.session import local_frame, materialize
 from rinkside.sources.warehouse import Warehouse
-from rinkside.streaming.feeds import Clock
-from rinkside.streaming.runner import CATCH_UP, Pace, for_each_batch
+from rinkside.streaming.runner import CATCH_UP, Clock, Pace, for_each_batch
 from rinkside.tables import FEATURE_SNAPSHOTS, GAMES, TEAM_STATS, Table
 
 _SHOWN = ("games_played", "points", "league_sequence", "streak_code", "streak_count")
@@ -26,12 +27,11 @@ CURRENT_STANDINGS = Table(
     key=("team_id",),
     version=STANDINGS_ORDER,
 )
-# The last load of each team and day that the stream has delivered so far.
-STREAMED_STANDINGS = replace(
-    TEAM_STATS, name="streamed_standings", version=LOAD_ORDER, kept=(), serial=None
-)
 LIVE_SNAPSHOTS = replace(FEATURE_SNAPSHOTS, name="live_snapshots")
 
+_SIDE_KEY = ["game_id", "cutoff", "side", "team_id"]
+_ROWS = ("recent", "old")
+
 
 def follow_current_standings(warehouse: Warehouse, pace: Pace = CATCH_UP) -> None:
     """Keep one row per team: the last load of its newest day."""
@@ -46,39 +46,60 @@ def follow_current_standings(warehouse: Warehouse, pace: Pace = CATCH_UP) -> Non
 def follow_snapshots(warehouse: Warehouse, clock: Clock, pace: Pace = CATCH_UP) -> None:
     """Keep every game's snapshot in `live_snapshots` equal to a full rebuild.
 
-    After each batch, only the games that rest on one of its rows or have no snapshot are built.
+    Each side's two standings rows are kept in `snapshot_inputs`. A batch is compared with those
+    rather than with the whole log, and only for the games after its earliest day. The games for
+    which it brings a newer row are rebuilt.
     """
+    nothing = local_frame(warehouse.spark, [], TEAM_STATS.schema)
+    columns = dict(_look_up(_all_sides(warehouse), nothing).dtypes)
+    inputs = Table("snapshot_inputs", columns, key=("game_id", "cutoff", "side"), period="cutoff")
 
     def apply(loads: DataFrame) -> None:
-        warehouse.merge(STREAMED_STANDINGS, loads)
-        standings = warehouse.read(STREAMED_STANDINGS)
-        targets = at_default_cutoff(warehouse.read(GAMES))
-        if warehouse.is_written(LIVE_SNAPSHOTS):
-            stored = warehouse.read(LIVE_SNAPSHOTS)
-            targets = materialize(_affected(targets, standings, loads, stored))
-        built = materialize(build_snapshots(targets, standings))
-        warehouse.merge(LIVE_SNAPSHOTS, encode(built), clock())
+        if warehouse.is_written(inputs):
+            changed = materialize(_changed_inputs(warehouse, warehouse.read(inputs), loads))
+        else:
+            changed = materialize(_look_up(_all_sides(warehouse), loads))
+        # In this order, a stop in between makes the replayed batch find the same games.
+        warehouse.merge(LIVE_SNAPSHOTS, encode(assemble(changed)), clock())
+        warehouse.merge(inputs, changed)
 
     for_each_batch(warehouse, LIVE_SNAPSHOTS.name, TEAM_STATS, apply, pace)
-    if not warehouse.is_written(LIVE_SNAPSHOTS):
-        apply(local_frame(warehouse.spark, [], TEAM_STATS.schema))
+    if not warehouse.is_written(inputs):
+        apply(nothing)
 
 
-def _affected(
-    targets: DataFrame, standings: DataFrame, loads: DataFrame, built: DataFrame
-) -> DataFrame:
-    """The targets that are not built, or whose current or lagged row is one of `loads`.
+def _all_sides(warehouse: Warehouse) -> DataFrame:
+    return by_side(at_default_cutoff(warehouse.read(GAMES)))
 
-    This looks only at the standings after the batch, so a replayed batch finds the same games.
-    """
-    arrived = loads.select("stat_id").distinct().withColumn("arrived", F.lit(True))
-    found = find_standings(
-        by_side(targets),
-        standings.join(arrived, "stat_id", "left"),
-        {"recent": CURRENT, "old": LAGGED},
-        ["arrived"],
+
+def _look_up(sides: DataFrame, team_stats: DataFrame) -> DataFrame:
+    return fetch_inputs(locate_rows(sides, team_stats), team_stats)
+
+
+def _changed_inputs(warehouse: Warehouse, held: DataFrame, loads: DataFrame) -> DataFrame:
+    """The inputs of the games for which `loads` has newer rows, and of newly scheduled games."""
+    in_reach = F.col("cutoff") > loads.select(midnight(F.min("stat_date"))).scalar()
+    offered = _look_up(held.where(in_reach).select(_SIDE_KEY), loads).select(
+        *_SIDE_KEY, *(F.col(row).alias(f"offered_{row}") for row in _ROWS)
     )
-    key = ["game_id", "cutoff"]
-    outdated = found.where("recent.arrived OR old.arrived").select(key)
-    current = built.select("game_id", F.col("as_of_ts_utc").alias("cutoff"))
-    return targets.join(current.join(outdated, key, "left_anti"), key, "left_anti")
+
+    def is_superseded(row: str) -> Column:
+        def rank(name: str) -> Column:
+            return F.struct(*(F.col(name)[field].alias(field) for field in STANDINGS_ORDER))
+
+        return rank(f"offered_{row}") > rank(row)
+
+    compared = held.where(in_reach).join(offered, _SIDE_KEY)
+    newer = {
+        row: F.when(is_superseded(row), F.col(f"offered_{row}")).otherwise(F.col(row))
+        for row in _ROWS
+    }
+    outdated = games_where(compared, is_superseded("recent") | is_superseded("old"))
+    changed = outdated.withColumns(newer).select(held.columns)
+
+    sides, target = _all_sides(warehouse), ["game_id", "cutoff"]
+    new_games = materialize(sides.join(held, _SIDE_KEY, "left_anti").select(target))
+    if new_games.isEmpty():
+        return changed
+    from_log = _look_up(sides.join(new_games, target, "left_semi"), warehouse.landed(TEAM_STATS))
+    return changed.join(new_games, target, "left_anti").unionByName(from_log)

@@ -16,7 +16,7 @@ class Table:
     """A table's declared schema and merge rules. All times are UTC without a zone.
 
     key: the columns that identify a row.
-    version: of two rows for a key, the one that is greater here wins; on a tie, the newer write.
+    version: a stored row that has these columns filled is replaced only by a greater one.
     kept: columns that an update leaves alone. They also order a key's repeated stored rows.
     serial: a surrogate id that inserted rows are given.
     insert_only: a key's first row wins and is never updated.
@@ -102,7 +102,7 @@ TEAM_STATS = Table(
         "team_id": "bigint",
         **_TEAM_NAMES,
         **MEASURES,
-        "created_at": "timestamp_ntz",
+        **_AUDIT,
         **_ORIGIN,
     },
     key=("team_id", "stat_date"),
@@ -194,7 +194,6 @@ FORECASTS = Table(
         "home_win_probability": "double",
     },
     key=("model_id", "game_id", "as_of_ts_utc"),
-    version=("predicted_at",),
     period="as_of_ts_utc",
 )
 

@@ -9,12 +9,30 @@ from rinkside.features import queries
 from rinkside.features.catalogue import FEATURE_GROUPS, FEATURE_NAMES, FEATURES, SNAPSHOT_KEYS
 from rinkside.features.matrix import align_features, with_features
 from rinkside.features.sides import at_default_cutoff
-from rinkside.features.snapshots import REFUSED_REQUESTS, build_snapshots, rebuild, serve_requests
+from rinkside.features.snapshots import (
+    REFUSED_REQUESTS,
+    build_snapshots,
+    rebuild,
+    refresh_changed,
+    serve_requests,
+)
 from rinkside.features.sql import FEATURE_VALUES
+from rinkside.ingest.standings import merge_standings
 from rinkside.session import local_frame
-from rinkside.tables import FEATURE_SNAPSHOTS, GAMES, TEAM_STATS
+from rinkside.tables import API_RESPONSES, FEATURE_SNAPSHOTS, GAMES, TEAM_STATS
 from tests.comparing import run_sql
-from tests.league import at, game, land, outcome, snapshot, standing, values
+from tests.league import (
+    TEAM_CODES,
+    at,
+    game,
+    land,
+    outcome,
+    response,
+    snapshot,
+    standing,
+    standings_entry,
+    values,
+)
 
 NOW = at("2025-02-01")
 # Its cutoff is noon on November 21, and its lagged cutoff noon on November 1.
@@ -125,6 +143,24 @@ def test_requests_are_served_once_or_quarantined(warehouse_with):
     ]
 
 
+def test_a_refresh_notices_a_correction_that_kept_the_rows_identity(warehouse_with):
+    correction = response("standings", {"standings": [standings_entry("BBB", points=5)]})
+    warehouse = warehouse_with(
+        games=[GAME, game(2, "2024-11-22", away=3)],
+        team_stats=[standing(team_id, "2024-10-15", points=1) for team_id in (1, 2, 3)],
+        team_codes=TEAM_CODES,
+        api_responses=[correction],
+    )
+    for loaded_at in ("2025-01-26", "2025-01-30"):
+        merge_standings(warehouse, warehouse.read(API_RESPONSES), at(loaded_at))
+    refreshed = refresh_changed(warehouse, at("2025-01-26"), NOW)
+    assert values(refreshed, "game_id", "home_changed", "away_changed", "away_points") == [
+        (1, False, True, 5)
+    ]
+    assert refresh_changed(warehouse, at("2025-01-27"), NOW).isEmpty()
+    assert values(warehouse.read(FEATURE_SNAPSHOTS), "game_id") == [(1,)]
+
+
 def test_feature_values_are_numbers_or_zero(spark):
     cases = {
         "3": (3, 3.0),

@@ -106,6 +106,17 @@ def test_a_correction_rebuilds_only_the_snapshots_that_rest_on_it(warehouse_with
     assert len(built) == 5
 
 
+def test_a_game_scheduled_later_sees_the_standings_that_came_before(warehouse_with):
+    for game_id, team_id in ((1, 1), (2, 2)):
+        warehouse = warehouse_with(
+            games=[game(game_id, "2024-11-01")],
+            team_stats=[standing(team_id, "2024-10-02", points=10 * team_id)],
+        )
+        standings.follow_snapshots(warehouse, lambda: NOW)
+    figures = decode_counts(both_sides(["points"]))
+    assert warehouse.read(standings.LIVE_SNAPSHOTS).select(figures).collect() == [(10, 20)] * 2
+
+
 def test_each_arriving_snapshot_is_scored_exactly_once(deliver, source):
     def stream(warehouse):
         return scores.score_arriving_snapshots(warehouse, FILE_BY_FILE)
