@@ -64,7 +64,7 @@ def training_shift(examples: DataFrame, is_training: Column) -> DataFrame:
 def season_quantiles(snapshots: DataFrame, games: DataFrame) -> DataFrame:
     """Per season and feature, the exact range and estimated quantiles.
 
-    Each task keeps one sketch per season and feature; rows are never multiplied or shuffled.
+    Each task keeps one sketch per season and feature, and only the sketches are merged by season.
     """
     seasons = snapshots.join(games, "game_id").select("season", "feature_json")
     levels = ", ".join(map(str, QUANTILES.values()))

@@ -70,6 +70,14 @@ def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.select("response_id", "entry_no", "endpoint", "reason")
 
 
+def announced_only_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The games that the feed has announced but that the daily schedule load would miss."""
+    warehouse = Warehouse(spark, data_dir)
+    return schedule.announced_only(
+        warehouse.read(API_RESPONSES), warehouse.read(TEAMS), warehouse.read(GAMES)
+    )
+
+
 def standings_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the feed omits each standings field, and so how often a default stands in."""
     return standings.field_coverage(Warehouse(spark, data_dir).read(API_RESPONSES))

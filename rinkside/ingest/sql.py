@@ -66,31 +66,37 @@ FROM (
 ) LEFT JOIN team_codes USING (team_abbrev)
 """
 
-_SCHEDULE_ENTRIES = rf"""
-SELECT *,
-       CASE WHEN game_id IS NULL OR type_code + home_team_id + away_team_id IS NULL
-                 OR season || status || home_team_name || away_team_name || start IS NULL
-            THEN 'missing_field'
-            WHEN home_team_id NOT IN (SELECT team_id FROM teams)
-                 OR away_team_id NOT IN (SELECT team_id FROM teams) THEN 'unknown_team'
-            WHEN game_date IS NULL OR home_team_id = away_team_id THEN 'bad_value' END AS reason
-FROM (
-    SELECT {_ARRIVAL}, {_whole("id", "BIGINT")} AS game_id, {_whole("season")}::VARCHAR AS season,
-           {_whole("homeTeam.id", "BIGINT")} AS home_team_id,
-           {_whole("awayTeam.id", "BIGINT")} AS away_team_id,
-           {_text("homeTeam.abbrev")} AS home_team_name,
-           {_text("awayTeam.abbrev")} AS away_team_name,
-           {_text("gameState")} AS status, {_whole("gameType")} AS type_code,
-           CASE type_code WHEN 1 THEN 'PRESEASON' WHEN 2 THEN 'REGULAR' ELSE 'POSTSEASON' END
-               AS game_type,
-           if(json_exists(entry, '$.venue.default'), {_text("venue.default")}, '') AS venue,
-           {_text("startTimeUTC")} AS start,
-           CASE WHEN regexp_matches(start, 'T.*(Z|[+-]\d\d:\d\d)$')
-                THEN make_timestamp(epoch_us(TRY_CAST(start AS TIMESTAMPTZ))) END AS game_date
-    FROM ({_entries("schedule", "gameWeek[0].games")})
-)
-WHERE coalesce(home_team_id % 100, 0) < 60 AND coalesce(away_team_id % 100, 0) <= 60
-"""
+
+def _schedule_entries(days: str) -> str:
+    return rf"""
+    SELECT *,
+           CASE WHEN game_id IS NULL OR type_code + home_team_id + away_team_id IS NULL
+                     OR season || status || home_team_name || away_team_name || start IS NULL
+                THEN 'missing_field'
+                WHEN home_team_id NOT IN (SELECT team_id FROM teams)
+                     OR away_team_id NOT IN (SELECT team_id FROM teams) THEN 'unknown_team'
+                WHEN game_date IS NULL OR home_team_id = away_team_id THEN 'bad_value' END AS reason
+    FROM (
+        SELECT {_ARRIVAL}, {_whole("id", "BIGINT")} AS game_id,
+               {_whole("season")}::VARCHAR AS season,
+               {_whole("homeTeam.id", "BIGINT")} AS home_team_id,
+               {_whole("awayTeam.id", "BIGINT")} AS away_team_id,
+               {_text("homeTeam.abbrev")} AS home_team_name,
+               {_text("awayTeam.abbrev")} AS away_team_name,
+               {_text("gameState")} AS status, {_whole("gameType")} AS type_code,
+               CASE type_code WHEN 1 THEN 'PRESEASON' WHEN 2 THEN 'REGULAR' ELSE 'POSTSEASON' END
+                   AS game_type,
+               if(json_exists(entry, '$.venue.default'), {_text("venue.default")}, '') AS venue,
+               {_text("startTimeUTC")} AS start,
+               CASE WHEN regexp_matches(start, 'T.*(Z|[+-]\d\d:\d\d)$')
+                    THEN make_timestamp(epoch_us(TRY_CAST(start AS TIMESTAMPTZ))) END AS game_date
+        FROM ({_entries("schedule", f"gameWeek[{days}].games")})
+    )
+    WHERE coalesce(home_team_id % 100, 0) < 60 AND coalesce(away_team_id % 100, 0) <= 60
+    """
+
+
+_SCHEDULE_ENTRIES = _schedule_entries("0")
 
 _BOXSCORE_ENTRIES = f"""
 SELECT b.*, h.team_id AS home_id, a.team_id AS away_id, home_score > away_score AS home_win,
@@ -214,6 +220,16 @@ QUALIFY row_number() OVER (
 ) = 1
 """
 
+_ACCEPTED = "reason IS NULL AND request_date IS NOT NULL"
+ANNOUNCED_ONLY_GAMES = f"""
+SELECT game_id, season, home_team_id, away_team_id, status, game_type, game_date
+FROM ({_schedule_entries("*")})
+ANTI JOIN games USING (game_id)
+ANTI JOIN (FROM ({_SCHEDULE_ENTRIES}) WHERE {_ACCEPTED}) USING (game_id)
+WHERE {_ACCEPTED}
+QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY {_LATEST_DAY_FIRST}) = 1
+"""
+
 REFUSED_ITEMS = " UNION ALL ".join(
     [
         "SELECT response_id, 0 AS entry_no, endpoint, 'bad_body' AS reason "

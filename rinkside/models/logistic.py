@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkside.features.catalogue import FEATURE_NAMES
+from rinkside.models.examples import count_labels
 from rinkside.models.linear import folded_literal, linear_probability
 from rinkside.operators.metrics import PROBABILITY
 from rinkside.session import local_frame
@@ -98,9 +99,9 @@ def fit_feature_sets(
     examples: DataFrame, feature_sets: Sequence[Sequence[str]]
 ) -> list[LogisticModel]:
     """One model per set of features, with 0 for all others; none unless both labels occur."""
-    moments = Summarizer.metrics("mean", "variance", "min", "max", "count")
-    if examples.select("home_win").distinct().count() < 2:
+    if count_labels(examples).rarer == 0:
         return []
+    moments = Summarizer.metrics("mean", "variance", "min", "max", "count")
     (summary,) = examples.select(moments.summary(array_to_vector("features"))).first()
     center, rows = summary["mean"].toArray(), summary["count"]
     varies = summary["min"].toArray() < summary["max"].toArray()

@@ -17,6 +17,15 @@ Grid = Mapping[str, Sequence[float]]
 
 @dataclass(frozen=True)
 class BoostingParams:
+    """One setting of the boosted trees; the values here are the untuned defaults.
+
+    colsample_bytree, subsample: the shares of features and of examples that are sampled.
+    gamma: the least gain for which a node is split.
+    min_child_weight: the least summed curvature of the loss in a leaf.
+    n_estimators, max_depth, learning_rate: the trees' number, depth and weight.
+    reg_alpha, reg_lambda: the L1 and L2 penalties on leaf values that saved configs carry.
+    """
+
     colsample_bytree: float = 1.0
     gamma: float = 0.0
     learning_rate: float = 0.05

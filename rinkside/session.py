@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A backfill generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 # These change how queries run, never what they return.
@@ -74,7 +76,7 @@ def spread(scan: DataFrame) -> DataFrame:
     never shuffled for this.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
+    if scan.rdd.getNumPartitions() >= cores:
         return scan
     return scan.repartition(cores)
 

@@ -30,6 +30,7 @@ SQL_BY_QUERY = {
     ingest.load_outcomes: ingest_sql.MERGED_OUTCOMES,
     ingest.load_rosters: ingest_sql.MERGED_ROSTERS,
     ingest.ingest_quarantine: ingest_sql.REFUSED_ITEMS,
+    ingest.announced_only_games: ingest_sql.ANNOUNCED_ONLY_GAMES,
     ingest.standings_field_coverage: ingest_sql.FIELD_COVERAGE,
     ingest.compact_team_stats: ingest_sql.COMPACTED_STANDINGS,
     ingest.response_cache_index: ingest_sql.CACHE_INDEX,
