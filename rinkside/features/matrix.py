@@ -1,6 +1,6 @@
 """From stored snapshot JSON to the typed, null-free features that models read."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,46 +28,46 @@ def _keys_behind(names: Sequence[str]) -> dict[str, str]:
     return keys
 
 
-def with_features(snapshots: DataFrame, names: Sequence[str] = FEATURE_NAMES) -> DataFrame:
-    """Replace `feature_json`, and any column named like a feature, by one column per feature.
-
-    A JSON number, or a string that holds one, gives its value; anything else gives 0. Whole-number
-    features drop the fraction.
+def _read_keys(snapshots: DataFrame, keys: Mapping[str, str], others: Sequence[str]) -> DataFrame:
+    """The columns `others`, and each key of `feature_json` in its type, with 0 for no number.
 
-    Nearly every snapshot has well-typed values and is parsed straight into numbers. Only the rest
-    are parsed a second time, as text, and converted value by value, which is much slower.
+    Nearly every snapshot has well-typed values and is parsed straight into numbers, as `_clean`.
+    Only the rest are parsed again as `_text` and converted value by value, which is much slower.
     """
-    keys = _keys_behind(names)
     text = F.col("feature_json")
-    as_text = parse_exactly(text, dict.fromkeys(keys, "string"))
-    parsed = snapshots.withColumn("_clean", parse_exactly(text, keys)).withColumn(
-        "_text", F.when(F.col("_clean").isNull(), as_text)
-    )
+    as_text = F.when(F.col("_clean").isNull(), parse_exactly(text, dict.fromkeys(keys, "string")))
+    parsed = snapshots.withColumn("_clean", parse_exactly(text, keys)).withColumn("_text", as_text)
 
     values = {key: f"coalesce(_clean.{key}, _text.{key})" for key in keys if keys[key] == "string"}
-    repaired = []
+    converted = []
     for data_type, convert in _FROM_TEXT.items():
         same_type = [key for key in keys if keys[key] == data_type]
         texts = F.expr(f"array({', '.join(f'_text.{key}' for key in same_type)})")
-        converted = F.transform(texts.cast("array<string>"), convert)
-        repaired.append(F.when(F.col("_text").isNotNull(), converted).alias(f"_{data_type}"))
+        numbers = F.transform(texts.cast("array<string>"), convert)
+        converted.append(F.when(F.col("_text").isNotNull(), numbers).alias(f"_{data_type}s"))
         for index, key in enumerate(same_type):
-            number = f"coalesce(_clean.{key}, _{data_type}[{index}], 0)"
+            number = f"coalesce(_clean.{key}, _{data_type}s[{index}], 0)"
             finite = f"if(abs({number}) < double('infinity'), {number}, 0)"
             values[key] = finite if data_type == "double" else number
 
+    parsed = parsed.select(*others, once(F.col("_clean"), F.col("_text"), *converted))
+    return parsed.selectExpr(*others, *(f"{value} AS {key}" for key, value in values.items()))
+
+
+def with_features(snapshots: DataFrame, names: Sequence[str] = FEATURE_NAMES) -> DataFrame:
+    """Replace `feature_json`, and any column named like a feature, by one column per feature.
+
+    A JSON number, or a string that holds one, gives its value; anything else gives 0. Whole-number
+    features drop the fraction.
+    """
+    keys = _keys_behind(names)
     others = [name for name in snapshots.columns if name not in ("feature_json", *keys, *names)]
     streaks = {
         name: streak_value(F.col(f"{name}_code"), F.col(f"{name}_count"))
         for name in names
-        if name not in keys
+        if FEATURES[name].group == "streaks"
     }
-    return (
-        parsed.select(*others, once(F.col("_clean"), F.col("_text"), *repaired))
-        .selectExpr(*others, *(f"{sql} AS {key}" for key, sql in values.items()))
-        .withColumns(streaks)
-        .selectExpr(*others, *names)
-    )
+    return _read_keys(snapshots, keys, others).withColumns(streaks).selectExpr(*others, *names)
 
 
 def align_features(matrix: DataFrame, names: Sequence[str]) -> Column:

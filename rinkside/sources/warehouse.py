@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rinkside.functions.dates import timestamp
 from rinkside.operators.merge import allot_ids, insert_missing, upsert
-from rinkside.session import local_frame, materialize, new_run_folder, tune_planner
+from rinkside.session import local_frame, new_run_folder, tune_planner
 from rinkside.sources.folders import MARK_COMPLETE, VersionedFolder, glob
 from rinkside.tables import Table
 
@@ -19,8 +19,8 @@ class Warehouse:
     """Tables that start out as `<data_dir>/<name>.parquet` and are written under `output_dir`.
 
     `data_dir` is only ever read. Once a table has been written, reads return the written one.
-    A table found in neither place is empty. Without an `output_dir`, output goes to a new folder
-    under `spark.checkpoint.dir`. A table must have only one writer at a time.
+    Without an `output_dir`, output goes to a new folder under `spark.checkpoint.dir`. A table must
+    have only one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
@@ -50,7 +50,10 @@ class Warehouse:
 
     def landed(self, table: Table) -> DataFrame:
         """The files of an input table that have landed so far, whatever has been written since."""
-        return self._scan(table, glob(self.spark, f"{self.data_dir}/{table.name}.parquet"))
+        paths = glob(self.spark, f"{self.data_dir}/{table.name}.parquet")
+        if table.must_exist and not paths:
+            raise FileNotFoundError(f"{self.data_dir} has no {table.name}.parquet")
+        return self._scan(table, paths)
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The files of an input table, as they land."""
@@ -73,12 +76,11 @@ class Warehouse:
         """Merge rows into a table by its rules, stamping them with `now` if it keeps such times.
 
         The first merge writes the whole table. Later ones read and rewrite only the periods that
-        `rows` touch.
+        `rows` touch. `rows` are read more than once, so materialize them if they are costly.
         """
         rows = _complete(table, rows, now)
         stored = affected = self.read(table)
         if table.period is not None and self.is_written(table):
-            rows = materialize(rows)
             touched = _touched_periods(table, stored, rows)
             if not touched:
                 return

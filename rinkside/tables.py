@@ -21,6 +21,7 @@ class Table:
     serial: a surrogate id that inserted rows are given.
     insert_only: a key's first row wins and is never updated.
     period: a time column that no update changes; the written table is partitioned by it.
+    must_exist: it is an error if the table is missing; any other table starts out empty.
     """
 
     name: str
@@ -31,6 +32,7 @@ class Table:
     serial: str | None = None
     insert_only: bool = False
     period: str | None = None
+    must_exist: bool = False
 
     @property
     def schema(self) -> str:
@@ -60,11 +62,13 @@ API_RESPONSES = Table(
         "body": "string",
     },
     key=("response_id",),
+    must_exist=True,
 )
 TEAM_CODES = Table(
     "team_codes",
     {"team_abbrev": "string", "team_id": "bigint", "league_id": "bigint"},
     key=("team_abbrev",),
+    must_exist=True,
 )
 TEAMS = Table(
     "teams",
@@ -172,6 +176,7 @@ SNAPSHOT_REQUESTS = Table(
         "requested_at": "timestamp_ntz",
     },
     key=("request_id",),
+    must_exist=True,
 )
 PREDICTIONS = Table(
     "predictions",
@@ -224,6 +229,7 @@ TUNING_SCORES = Table(
         "finished_at": "timestamp_ntz",
     },
     key=("score_id",),
+    must_exist=True,
 )
 MODEL_RUNS = Table(
     "model_runs",
@@ -240,4 +246,5 @@ MODEL_RUNS = Table(
         "cal_b": "double",
     },
     key=("model_id",),
+    must_exist=True,
 )

@@ -9,7 +9,7 @@ from rinkside.ingest.standings import summarize_documents
 from rinkside.session import concurrently, local_frame, shared_folder
 from rinkside.sources.files import read_document_folder, read_mixed_standings
 from rinkside.sources.warehouse import Warehouse
-from rinkside.tables import FEATURE_SNAPSHOTS, OUTCOMES, TEAM_STATS, TEAMS
+from rinkside.tables import FEATURE_SNAPSHOTS, OUTCOMES, TEAM_CODES, TEAM_STATS, TEAMS
 from tests.league import at, day, outcome, snapshot, standing, team, values
 
 NOW = at("2025-02-01")
@@ -25,8 +25,10 @@ def newest_periods(warehouse, table):
     return sorted(path.name for path in newest.glob("period=*"))
 
 
-def test_a_missing_table_is_empty_but_a_missing_folder_is_an_error(spark, warehouse_with, tmp_path):
+def test_only_tables_that_jobs_fill_may_be_missing(spark, warehouse_with, tmp_path):
     assert warehouse_with().read(TEAMS).collect() == []
+    with pytest.raises(FileNotFoundError, match="team_codes"):
+        warehouse_with().read(TEAM_CODES)
     with pytest.raises(FileNotFoundError):
         Warehouse(spark, str(tmp_path / "mistyped"))
 
