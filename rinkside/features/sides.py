@@ -26,7 +26,7 @@ def by_side(games: DataFrame) -> DataFrame:
 
 def side_by_side(sides: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per `key`, with each of `columns` as `home_<column>` and `away_<column>`."""
-    packed = sides.select(*key, "side", F.struct(*columns).alias("_values"))
+    packed = sides.selectExpr(*key, "side", f"struct({', '.join(columns)}) AS _values")
     # A key has just two rows, so there is nothing to gain from aggregating before the shuffle.
     paired = packed.repartition(*key).groupBy(*key).agg(
         *(

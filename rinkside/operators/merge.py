@@ -52,7 +52,7 @@ def upsert(
         merged = merged.join(originals, list(key), "left").withColumns(
             {name: original[name] for name in kept}
         )
-    return merged.select(*stored.columns)
+    return merged.selectExpr(*stored.columns)
 
 
 def insert_missing(

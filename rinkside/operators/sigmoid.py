@@ -14,7 +14,8 @@ TOLERANCE = 1e-13
 # A group's state is about 150 bytes.
 MAX_BROADCAST_GROUPS = 100_000
 
-_CONSTANTS = ("games", "home_wins", "constant", "center", "spread")
+# The mean loss at a trial line, its gradient and its Hessian.
+_SUMS = ("loss", "g_slope", "g_bias", "h_slope", "h_mixed", "h_bias")
 
 
 def fit_sigmoids(scored: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -33,6 +34,7 @@ def fit_sigmoids(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         )
     )
     fits = materialize(_starting_fits(points, by))
+    sums, next_state = _trial_sums(), _next_state()
     for _ in range(MAX_PASSES):
         unfinished = fits.where("NOT state.done")
         groups = unfinished.count()
@@ -40,7 +42,8 @@ def fit_sigmoids(scored: DataFrame, by: Sequence[str]) -> DataFrame:
             return _calibrations(fits, by)
         if groups <= MAX_BROADCAST_GROUPS:
             unfinished = F.broadcast(unfinished)
-        advanced = _newton_pass(points.join(unfinished, list(by)), by)
+        tried = points.join(unfinished, list(by)).groupBy(*fits.columns).agg(*sums)
+        advanced = tried.withColumn("state", next_state).select(*fits.columns)
         fits = materialize(advanced.unionByName(fits.where("state.done")))
     raise RuntimeError(f"sigmoid calibration did not converge in {MAX_PASSES} passes")
 
@@ -65,55 +68,53 @@ def _starting_fits(points: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _newton_pass(points: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Try each group's step: take it and work out the next if the loss falls, else halve it."""
-    state, games, home_wins = F.col("state"), F.col("games"), F.col("home_wins")
-    slope = state["slope"] + state["slope_step"]
-    bias = state["bias"] + state["bias_step"]
+def _trial() -> tuple[Column, Column]:
+    """The slope and bias that a group's step leads to."""
+    state = F.col("state")
+    return state["slope"] + state["slope_step"], state["bias"] + state["bias_step"]
+
 
+def _trial_sums() -> list[Column]:
+    games, home_wins, rows, wins = map(F.col, ("games", "home_wins", "rows", "wins"))
+    targets = wins * ((home_wins + 1) / (home_wins + 2)) + (rows - wins) / (games - home_wins + 2)
     x = F.when(F.col("constant"), 0.0).otherwise((F.col("p") - F.col("center")) / F.col("spread"))
+    slope, bias = _trial()
     logit = slope * x + bias
-    rows, wins = F.col("rows"), F.col("wins")
-    targets = wins * ((home_wins + 1) / (home_wins + 2)) + (rows - wins) / (games - home_wins + 2)
     softplus = F.greatest(logit, F.lit(0.0)) + F.log1p(F.exp(-F.abs(logit)))
+    loss = rows * softplus - targets * logit
     residual = rows * sigmoid(logit) - targets
     curvature = rows * sigmoid(logit) * sigmoid(-logit)
-    terms = {
-        "loss": rows * softplus - targets * logit,
-        "g_slope": residual * x,
-        "g_bias": residual,
-        "h_slope": curvature * x * x,
-        "h_mixed": curvature * x,
-        "h_bias": curvature,
-    }
-    sums = points.groupBy(*by, *_CONSTANTS, "state").agg(
-        *(F.sum(term / games).alias(name) for name, term in terms.items())
-    )
+    terms = (loss, residual * x, residual, curvature * x * x, curvature * x, curvature)
+    return [F.sum(term / games).alias(name) for name, term in zip(_SUMS, terms, strict=True)]
 
-    loss, g_slope, g_bias, h_slope, h_mixed, h_bias = map(F.col, terms)
+
+def _next_state() -> Column:
+    """Take the step and work out the next one if the loss fell; else halve the step."""
+    loss, g_slope, g_bias, h_slope, h_mixed, h_bias = map(F.col, _SUMS)
     slope_step = F.coalesce(
         F.try_divide(h_mixed * g_bias - h_bias * g_slope, h_slope * h_bias - h_mixed * h_mixed),
         F.lit(0.0),
     )
     bias_step = -(g_bias + h_mixed * slope_step) / h_bias
     gain = -(g_slope * slope_step + g_bias * bias_step) / 2
-    taken = _state(slope, bias, loss, slope_step, bias_step, gain < TOLERANCE)
+    taken = _state(*_trial(), loss, slope_step, bias_step, gain < TOLERANCE)
+
+    state = F.col("state")
     halved = state.withField("slope_step", state["slope_step"] / 2).withField(
         "bias_step", state["bias_step"] / 2
     )
-    improved = loss <= state["loss"] + TOLERANCE
-    return sums.select(*by, *_CONSTANTS, F.when(improved, taken).otherwise(halved).alias("state"))
+    return F.when(loss <= state["loss"] + TOLERANCE, taken).otherwise(halved)
 
 
 def _calibrations(fits: DataFrame, by: Sequence[str]) -> DataFrame:
-    state = F.col("state")
-    slope = (state["slope"] + state["slope_step"]) / F.col("spread")
+    slope, bias = _trial()
+    unscaled = slope / F.col("spread")
     return fits.select(
         *by,
         "games",
         "home_wins",
         "constant",
-        (0 - slope).alias("cal_a"),
-        (slope * F.col("center") - state["bias"] - state["bias_step"]).alias("cal_b"),
-        state["loss"].alias("objective"),
+        (0 - unscaled).alias("cal_a"),
+        (unscaled * F.col("center") - bias).alias("cal_b"),
+        F.col("state.loss").alias("objective"),
     )

@@ -65,7 +65,7 @@ class Warehouse:
 
     def write(self, table: Table, rows: DataFrame) -> None:
         """Replace the table, all or nothing; of a partitioned table, the periods in `rows`."""
-        rows = rows.select(*table.columns)
+        rows = rows.selectExpr(*table.columns)
         writer = rows.write
         if table.period is not None:
             filed = rows.withColumn(PERIOD, _period(table)).hint("rebalance", PERIOD)
@@ -116,7 +116,7 @@ def _complete(table: Table, rows: DataFrame, now: datetime | None) -> DataFrame:
         generated[table.serial] = F.lit(None).cast("bigint")
     if now is not None:
         generated.update(created_at=timestamp(now), updated_at=timestamp(now))
-    return rows.withColumns(generated).select(*table.columns)
+    return rows.withColumns(generated).selectExpr(*table.columns)
 
 
 def _touched_periods(table: Table, stored: DataFrame, rows: DataFrame) -> set[str]:

@@ -19,6 +19,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving shows that no result depends on the session's zone.
             "spark.sql.session.timeZone": "America/Toronto",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         }
     )
