@@ -158,8 +158,8 @@ def build_feature_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_snapshot_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot request with its game and whether it can be served."""
     warehouse = Warehouse(spark, data_dir)
-    judged = snapshots.judge_requests(warehouse.read(SNAPSHOT_REQUESTS), warehouse.read(GAMES))
-    return judged.select(
+    checked = snapshots.check_requests(warehouse.read(SNAPSHOT_REQUESTS), warehouse.read(GAMES))
+    return checked.select(
         "request_id", "game_id", "cutoff_ts", "game_date", "home_team_id", "away_team_id", "verdict"
     )
 

@@ -1,4 +1,4 @@
-"""What all loaders share: cutting responses into entries, judging them, and storing both kinds.
+"""What all loaders share: cutting responses into entries, checking them, and storing both kinds.
 
 A loader turns responses into checked entries. A checked entry has the columns of its table, its
 `origin`, its `raw` JSON text, and a `reason` for refusing it, which is null if it is accepted.

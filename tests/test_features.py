@@ -5,7 +5,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from rinkside.features import queries
+from rinkside.features import datasets, queries
 from rinkside.features.catalogue import FEATURE_GROUPS, FEATURE_NAMES, FEATURES, SNAPSHOT_KEYS
 from rinkside.features.matrix import align_features, with_features
 from rinkside.features.sides import at_default_cutoff
@@ -25,6 +25,7 @@ from tests.league import (
     TEAM_CODES,
     at,
     game,
+    labelled_games,
     land,
     outcome,
     response,
@@ -223,6 +224,16 @@ def test_the_last_ten_games_may_all_be_from_one_day(spark, data_dir):
     ]
 
 
+def test_a_new_split_replaces_both_modeling_tables(spark, warehouse_with):
+    warehouse = warehouse_with(**labelled_games(10, "2023-01-01"))
+    for train_before in ("2023-01-01 01:00", "2023-01-01 04:00"):
+        datasets.write_modeling_split(warehouse, at(train_before))
+    assert values(warehouse.read(datasets.MODELING_TRAIN), "game_id") == [(n,) for n in range(8)]
+    assert values(warehouse.read(datasets.MODELING_VAL), "game_id") == [(8,), (9,)]
+    datasets.publish_modeling_view(warehouse)
+    assert spark.sql("SELECT count(*) FROM modeling_dataset").first()[0] == 10
+
+
 def test_layouts_ignore_key_order_and_nested_keys(spark, data_dir):
     texts = ['{"rest_diff": 1, "x": {"y": 1}}', '{"x": null, "rest_diff": 2, "x": 3}', "{}", "[1]"]
     land(data_dir, feature_snapshots=[snapshot(n, "2024-01-01", t) for n, t in enumerate(texts)])

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from rinkside.ingest import cache
+from rinkside.ingest import cache, queries
 from rinkside.ingest.entries import quarantine_of
 from rinkside.ingest.outcomes import merge_outcomes
 from rinkside.ingest.rosters import merge_rosters
@@ -235,6 +235,13 @@ def test_a_rerun_on_its_own_output_changes_nothing(spark, test_data, tmp_path, m
     assert len({row[0] for row in first} - {None}) == len(first)
 
 
+def test_an_unreadable_body_is_listed_whatever_its_endpoint(spark, warehouse_with):
+    landed = [response("injuries", "<html>"), response("injuries", {}), response("roster", None)]
+    warehouse = warehouse_with(api_responses=landed, team_codes=TEAM_CODES)
+    items = queries.ingest_quarantine(spark, warehouse.data_dir)
+    assert values(items, "endpoint", "reason") == [("injuries", "bad_body"), ("roster", "bad_body")]
+
+
 def test_field_coverage_counts_objects_and_tells_absent_from_null(warehouse_with):
     entries = [{"wins": 1}, {"wins": "x"}, {"wins": None}, {"Wins": 1}, {"Wins": 1}, 5]
     landed = response("standings", {"standings": entries})

@@ -1,5 +1,6 @@
 """The models on made-up games in which the better goal rate tends to win."""
 
+import csv
 import json
 import math
 from collections import Counter
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rinkside.features.catalogue import FEATURE_NAMES
 from rinkside.features.matrix import with_feature_array
-from rinkside.models import backtest, linear, queries, splits, training, tuning
+from rinkside.models import backtest, leaderboard, linear, queries, splits, training, tuning
 from rinkside.models.boosted import fit_boosted, tree_shape
 from rinkside.models.examples import load_examples, split_in_time
 from rinkside.models.importance import fitted_importances
@@ -26,7 +27,7 @@ from rinkside.models.params import (
 )
 from rinkside.operators.metrics import evaluate
 from rinkside.sources.warehouse import Warehouse
-from rinkside.tables import FEATURE_SNAPSHOTS, MODEL_RUNS
+from rinkside.tables import FEATURE_SNAPSHOTS, FIT_SCORES, MODEL_RUNS, TUNING_SCORES
 from tests.league import at, labelled_games, land, snapshot, values
 
 SMALL = BoostingParams(n_estimators=5, max_depth=2, learning_rate=0.3)
@@ -262,6 +263,26 @@ def test_a_search_stops_at_a_fold_that_cannot_be_fitted(both_sets, warehouse_wit
         tuning.search(warehouse_with(), train.where("home_win"), validation, NOW, {})
 
 
+def test_tied_settings_share_a_rank_and_the_lowest_is_best(warehouse_with):
+    def fit(score_id, depth, fold, loss):
+        setting = asdict(replace(DEFAULT_PARAMS, max_depth=depth))
+        scores = dict.fromkeys(FIT_SCORES, 0.5) | {"test_neg_log_loss": -loss}
+        return {"score_id": score_id, "run_id": 1, **setting, "fold": fold, **scores}
+
+    losses = {3: 0.7, 4: 0.6 + 1e-12, 5: 0.6, 6: 0.1}
+    attempts = [(depth, fold, loss) for depth, loss in losses.items() for fold in range(5)]
+    attempts[-1] = (6, 4, math.nan)
+    warehouse = warehouse_with(tuning_scores=[fit(n, *each) for n, each in enumerate(attempts)])
+    settings = leaderboard.setting_scores(leaderboard.fit_results(warehouse.read(TUNING_SCORES)))
+    assert leaderboard.best_configs(settings).first().best_params.max_depth == 4
+
+    leaderboard.write_ranking(warehouse, leaderboard.with_score_rank(settings))
+    files = sorted(Path(warehouse.output_dir).glob("leaderboard/*/*.csv"))
+    rows = [row for path in files for row in csv.DictReader(path.read_text().splitlines())]
+    ranks = [(int(row["max_depth"]), int(row["score_rank"])) for row in rows]
+    assert ranks == [(4, 1), (5, 1), (3, 3)]
+
+
 def test_saved_parameters_fall_back_one_by_one(spark, tmp_path):
     path = tmp_path / "config.json"
     assert read_params(spark, str(path)) == DEFAULT_PARAMS
