@@ -1,9 +1,14 @@
 """The Spark session, its shared folder, and helpers that start jobs on it."""
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
@@ -27,6 +32,9 @@ PLANNER_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 MAX_CONCURRENT_JOBS = 16
+MAX_BROADCAST_ROWS = 2_000_000
+PACKAGE_ARCHIVE = "rinkside-package.zip"
+_SHIPPING = threading.Lock()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -69,6 +77,31 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def broadcast_if_small(keys: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a frame of narrow rows, and mark it for broadcast if it has at most `limit`."""
+    return keys.hint("broadcast") if keys.count() <= limit else keys
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in tasks, by way of the shared folder, once per application.
+
+    A package that is itself run from an archive has been shipped by `--py-files` already.
+    """
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _SHIPPING:
+        if not package.is_dir() or any(f.endswith(PACKAGE_ARCHIVE) for f in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        location = f"{new_run_folder(spark)}/{PACKAGE_ARCHIVE}"
+        path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        with closing(path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path)) as stream:
+            stream.write(content.getvalue())
+        context.addPyFile(location)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Fan a scan of a few splits out to all cores ahead of heavy per-row work.
 
