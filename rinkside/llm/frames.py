@@ -53,8 +53,8 @@ def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     Adaptive execution splits a join's hot key only if both sides come straight from a shuffle.
     Returning the key as an aggregate makes the join shuffle this small side anew.
     """
-    groups = rows.groupBy(F.col(key).alias("_group"))
-    return groups.agg(F.min(key).alias(key), *aggregates).drop("_group")
+    groups = rows.groupBy(key).agg(F.min(key).alias("_key"), *aggregates)
+    return groups.drop(key).withColumnRenamed("_key", key)
 
 
 def uniform(*keys: Column | str) -> Column:
