@@ -61,11 +61,11 @@ class UnigramCounter:
         self._characters = frozenset(piece for piece in scores if len(piece) == 1)
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
         self._byte_fallback = byte_fallback
-        self._spans_words = any(re.search("[^ ] ", piece) for piece in scores)
+        self._spans_words = " " not in scores or any(re.search("[^ ] ", p) for p in scores)
         self._cache = WordCache(lambda words: list(map(self.count, words)), pa.int64())
 
     def count_all(self, texts: pa.Array) -> list[int]:
-        """The count of each text, taken word by word unless some piece can span two words.
+        """The count of each text, taken word by word unless a token can span two words.
 
         Single-precision scores add up exactly in doubles, so the words before break no tie.
         """
