@@ -12,9 +12,9 @@ from rinkside.llm.arrays import ranges, run_bounds
 BLOCK_DOCS = 128
 FIRST_WINDOW_BLOCKS = 4
 WINDOW_GROWTH = 4
-# The lists that trail may add up to this share of the threshold. Any share up to 1 is exact;
-# a larger one reads fewer postings but leaves more pivots to evaluate.
-TRAILING_SHARE = 0.4
+# Lists may trail while their maxima add up to no more than the threshold. Each one that does costs
+# a cursor move per pivot, so the more there are, the nearer their allowance is to this share of it.
+TRAILING_SHARE = 0.2
 
 
 class PostingLists:
@@ -75,7 +75,8 @@ class PostingLists:
         the threshold is skipped in every list. In the others, the lists before the pivot list
         trail: no document can win on them alone, so their cursors move only to pivots.
         """
-        trailing = reach <= TRAILING_SHARE * threshold
+        shares = np.minimum(TRAILING_SHARE + 1 / np.arange(1, len(lists) + 1), 1)
+        trailing = reach <= shares[:, None] * threshold
         leading = runs[~trailing & (reach[-1] > threshold) & (runs >= 0)]
         starts = self._run_bounds[leading]
         postings = ranges(starts, self._run_bounds[leading + 1] - starts)
@@ -83,9 +84,10 @@ class PostingLists:
         known = np.bincount(self._docs.take(postings), self._scores.take(postings), end_doc)
         known = known[first_doc:].reshape(-1, BLOCK_DOCS)
 
-        at_most = known + (reach * trailing).max(axis=0)[:, None]
+        weak = slice(trailing.any(axis=1).sum())
+        at_most = known + (reach[weak] * trailing[weak]).max(axis=0, initial=0)[:, None]
         pivots = np.flatnonzero(at_most > threshold)
-        owed, which = np.nonzero((trailing & (runs >= 0))[:, pivots // BLOCK_DOCS])
+        owed, which = np.nonzero((trailing[weak] & (runs[weak] >= 0))[:, pivots // BLOCK_DOCS])
         targets = lists[owed] * self._stride + first_doc + pivots[which]
         cursors = np.minimum(np.searchsorted(self._keys, targets), len(self._keys) - 1)
         rest = self._scores[cursors] * (self._keys[cursors] == targets)
