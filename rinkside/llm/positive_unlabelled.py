@@ -10,10 +10,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-STEPS = 600
+STEPS = 300
 FIRST_STEP_SIZE = 0.1
 # The penalty on squared weights is this over the number of positives, plus the floor.
-PENALTY = 3.0
+PENALTY = 0.5
 PENALTY_FLOOR = 1e-3
 # A feature that hardly varies is not blown up beyond this scale.
 MIN_SPREAD = 0.05

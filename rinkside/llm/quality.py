@@ -1,5 +1,7 @@
 """Scoring documents for quality, given only trusted examples and the unlabelled corpus."""
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,16 +12,29 @@ from rinkside.llm.batches import Columns, map_texts, text_slices
 from rinkside.llm.frames import uniform, whole_text
 from rinkside.llm.positive_unlabelled import LinearModel, fit
 from rinkside.llm.text_features import text_features
-from rinkside.session import ship_package
+from rinkside.llm.words import lower_words
+from rinkside.session import materialize, ship_package
 
 SAMPLE_SIZE = 10_000
 MIN_SCORE = 0.3
-UNINFORMED = LinearModel(weights=np.zeros(1), intercept=0.0, prior=0.5)
+# A word is a feature if its share of trusted and of unlabelled texts differs by so many standard
+# errors, and it is among the most telling ones.
+MIN_EVIDENCE = 4.0
+MAX_TELLING_WORDS = 128
+
+
+@dataclass(frozen=True)
+class QualityModel:
+    telling_words: np.ndarray
+    classifier: LinearModel
+
+
+UNINFORMED = QualityModel(np.zeros(0, np.int64), LinearModel(np.zeros(1), intercept=0.0, prior=0.5))
 
 
 def fit_quality_model(
     trusted: DataFrame, unlabelled: DataFrame, sample_size: int = SAMPLE_SIZE
-) -> LinearModel:
+) -> QualityModel:
     """Learn from the `text` of good documents and of the corpus at large; no bad ones are named.
 
     At most `sample_size` distinct texts of each are drawn, by their hashes, and only their features
@@ -27,12 +42,23 @@ def fit_quality_model(
     be learned, and the model scores every text 0.5.
     """
     samples = [_sample(docs, sample_size, seed) for seed, docs in enumerate((trusted, unlabelled))]
-    if min(map(len, samples)) < 2:
+    sizes = [sample.count() for sample in samples]
+    if min(sizes) < 2:
         return UNINFORMED
-    return fit(*(as_matrix(sample, np.float64) for sample in samples))
+    words = _telling_words(*samples, *sizes)
+
+    def describe(batch: pa.RecordBatch) -> Columns:
+        return batch["draw"], as_binary(text_features(batch["text"], words))
 
+    def features(sample: DataFrame) -> np.ndarray:
+        rows = map_texts(sample, describe, "draw double, features binary")
+        first = rows.orderBy("draw").limit(sample_size).toArrow()
+        return as_matrix(first["features"].combine_chunks(), np.float64)
 
-def quality_score(spark: SparkSession, model: LinearModel) -> Column:
+    return QualityModel(words, fit(*map(features, samples)))
+
+
+def quality_score(spark: SparkSession, model: QualityModel) -> Column:
     """How likely the whole of `text` is to be good, from 0 to 1; nothing else is read.
 
     Null, empty and blank texts score 0.
@@ -41,8 +67,8 @@ def quality_score(spark: SparkSession, model: LinearModel) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         scores = np.zeros(len(texts))
         for rows in text_slices(texts):
-            features = text_features(texts[rows])
-            scores[rows] = np.where(features[:, -1] > 0, model.score(features), 0)
+            features = text_features(texts[rows], model.telling_words)
+            scores[rows] = np.where(features[:, -1] > 0, model.classifier.score(features), 0)
         return pa.array(scores)
 
     ship_package(spark)
@@ -50,16 +76,34 @@ def quality_score(spark: SparkSession, model: LinearModel) -> Column:
     return F.arrow_udf(score, "double").asNondeterministic()(whole_text())
 
 
-def keep_good(docs: DataFrame, model: LinearModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows that score at least `min_score`, unchanged and without a shuffle."""
+def keep_good(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
+    """The rows that score at least `min_score`, with all their columns and without a shuffle."""
     return docs.where(quality_score(docs.sparkSession, model) >= min_score)
 
 
-def _sample(docs: DataFrame, size: int, seed: int) -> pa.BinaryArray:
-    def describe(batch: pa.RecordBatch) -> Columns:
-        return batch["draw"], as_binary(text_features(batch["text"]))
+def _sample(docs: DataFrame, size: int, seed: int) -> DataFrame:
+    texts = docs.select(whole_text().alias("text")).withColumn("draw", uniform(F.lit(seed), "text"))
+    return materialize(texts.where(F.col("draw") < size / max(docs.count(), 1)).distinct())
+
+
+def _telling_words(trusted: DataFrame, unlabelled: DataFrame, known: int, mixed: int) -> np.ndarray:
+    """The sorted hashes of the words that set the `known` trusted texts apart from the `mixed`."""
+
+    def holders(sample: DataFrame, is_trusted: bool) -> DataFrame:
+        def distinct_words(batch: pa.RecordBatch) -> Columns:
+            words = lower_words(batch["text"])
+            return [words.hashes().view(np.int64)[words.frequencies()[1]]]
+
+        return map_texts(sample, distinct_words, "word bigint").select("*", F.lit(is_trusted))
 
-    texts = docs.select(uniform(F.lit(seed), whole_text()).alias("draw"), whole_text().alias("text"))
-    drawn = texts.where(F.col("draw") < size / max(docs.count(), 1))
-    features = map_texts(drawn, describe, "draw double, features binary").dropDuplicates(["draw"])
-    return features.orderBy("draw").limit(size).toArrow()["features"].combine_chunks()
+    uses = holders(trusted, True).union(holders(unlabelled, False)).toDF("word", "is_trusted")
+    share = F.count("*") / (known + mixed)
+    difference = F.count_if("is_trusted") / known - F.count_if(~F.col("is_trusted")) / mixed
+    error = F.sqrt(share * (1 - share) * (1 / known + 1 / mixed))
+    telling = (
+        uses.groupBy("word")
+        .agg(F.try_divide(F.abs(difference), error).alias("evidence"))
+        .where(F.col("evidence") >= MIN_EVIDENCE)
+        .orderBy(F.desc("evidence"), "word")
+    )
+    return np.sort(np.array([row.word for row in telling.take(MAX_TELLING_WORDS)], np.int64))

@@ -1,4 +1,4 @@
-"""What a text looks like, in numbers that mean the same in every language."""
+"""What a text looks like, in a fixed number of features."""
 
 import string
 
@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rinkside.llm.words import lower_words
+from rinkside.llm.words import Words, lower_words
 
 # Bytes are counted in these classes, and all others, such as those of accents, in one more.
 BYTE_CLASSES = (
@@ -32,33 +32,46 @@ SMOOTHING_WORDS = 8
 SMOOTHING_BYTES = 48
 
 
-def text_features(texts: pa.Array) -> np.ndarray:
-    """One row per non-null text: its size, and shares of characters, word lengths and repeats."""
+def text_features(texts: pa.Array, telling_words: np.ndarray) -> np.ndarray:
+    """One row per non-null text, whose last number is 0 only if the text has no words.
+
+    It holds the shares of character classes, word lengths and repeats, which of the sorted word
+    hashes `telling_words` occur, and the text's size.
+    """
+    words = lower_words(texts)
+    holders, codes, uses = words.frequencies()
+    most_used = np.zeros(len(texts), np.int64)
+    np.maximum.at(most_used, holders, uses - 1)
+    used_again = words.counts - np.bincount(holders, minlength=len(texts))
+    per_word = np.column_stack([_by_length(words), most_used, used_again, *_repeated_pairs(words)])
+    shares = np.hstack([_byte_shares(texts), per_word / (words.counts[:, None] + SMOOTHING_WORDS)])
+
+    hashes = words.hashes().view(np.int64)
+    tells = np.isin(hashes, telling_words)[codes]
+    present = np.zeros((len(texts), len(telling_words)))
+    present[holders[tells], np.searchsorted(telling_words, hashes[codes[tells]])] = 1
+    return np.column_stack([shares, np.sqrt(shares), present, np.log1p(words.counts) / 10])
+
+
+def _byte_shares(texts: pa.Array) -> np.ndarray:
     contents = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
     by_byte = np.array([np.bincount(np.frombuffer(c, np.uint8), minlength=256) for c in contents])
     by_class = by_byte @ np.eye(len(BYTE_CLASSES) + 1)[CLASS_OF_BYTE]
+    return by_class / (by_class.sum(axis=1, keepdims=True) + SMOOTHING_BYTES)
 
-    words = lower_words(texts)
-    owners, counts = words.owners, words.counts
+
+def _by_length(words: Words) -> np.ndarray:
     kinds = len(WORD_LENGTHS) + 1
     lengths = np.searchsorted(WORD_LENGTHS, pc.utf8_length(words.vocabulary).to_numpy())
-    by_length = np.bincount(owners * kinds + lengths[words.codes], minlength=len(texts) * kinds)
+    cells = words.owners * kinds + lengths[words.codes]
+    return np.bincount(cells, minlength=len(words.counts) * kinds).reshape(-1, kinds)
 
-    holders, _, uses = words.frequencies()
-    most_used = np.zeros(len(texts), np.int64)
-    np.maximum.at(most_used, holders, uses - 1)
-    codes = words.codes.astype(np.int64)
-    in_pair = owners[1:] == owners[:-1]
-    pair_owners, left, right = owners[1:][in_pair], codes[:-1][in_pair], codes[1:][in_pair]
-    pairs = np.sort((pair_owners * len(words.vocabulary) + left) * len(words.vocabulary) + right)
-    repeats = [
-        counts - np.bincount(holders, minlength=len(texts)),
-        most_used,
-        np.bincount(pair_owners[left == right], minlength=len(texts)),
-        np.bincount(pair_owners[1:][np.diff(pairs) == 0], minlength=len(texts)),
-    ]
 
-    per_byte = by_class / (by_class.sum(axis=1, keepdims=True) + SMOOTHING_BYTES)
-    per_word = np.column_stack([by_length.reshape(-1, kinds), *repeats])
-    shares = np.hstack([per_byte, per_word / (counts[:, None] + SMOOTHING_WORDS)])
-    return np.column_stack([shares, np.sqrt(shares), np.log1p(counts) / 10])
+def _repeated_pairs(words: Words) -> list[np.ndarray]:
+    """Per text, how many words repeat the word before them, and how many an earlier word pair."""
+    owners, size = words.owners, len(words.vocabulary)
+    in_pair = owners[1:] == owners[:-1]
+    owners, left, right = owners[1:][in_pair], words.codes[:-1][in_pair], words.codes[1:][in_pair]
+    pairs = np.sort((owners * size + left) * size + right)
+    repeating = owners[left == right], owners[1:][np.diff(pairs) == 0]
+    return [np.bincount(texts, minlength=len(words.counts)) for texts in repeating]
