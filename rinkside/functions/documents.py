@@ -23,17 +23,25 @@ _OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _MISMATCH,
 }
+# The opening quote of a list item that is a string and would read as an object without its quotes.
+# Raw items lose their quotes, so such a string is given one more to keep.
+_STRING_ITEM_LIKE_OBJECT = r'[\[,]\s*+"(?=(?:\s|\\[nrt]|\\u00[02]\w)*+(?:\{|\\u007[bB]))'
 _DECIMAL_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def _parse(text: Column, fields: Mapping[str, str], *, allow_mismatch: bool) -> Column:
     # The text is parsed as the first item of a two-item list. The parser reaches the second item
-    # only if the text holds exactly one value and nothing after it.
-    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{_END}":0}}]}}'))
-    schema = f"pair array<{_struct({**fields, _END: 'int'})}>, {_MISMATCH} string"
+    # only if the text holds exactly one value and nothing after it. That item is the text's hash,
+    # which the text cannot hold itself.
+    marker = F.xxhash64(text)
+    ending = F.concat(F.lit(f',{{"{_END}":'), marker.cast("string"), F.lit("}]}"))
+    has_items = any(RAW_ITEMS in data_type for data_type in fields.values())
+    content = F.regexp_replace(text, _STRING_ITEM_LIKE_OBJECT, r'$0\\"') if has_items else text
+    wrapped = F.concat(F.lit('{"pair":['), content, ending)
+    schema = f"pair array<{_struct({**fields, _END: 'bigint'})}>, {_MISMATCH} string"
 
     def is_acceptable(parsed: Column) -> Column:
-        whole = (F.size(parsed["pair"]) == 2) & F.get(parsed["pair"], 1)[_END].isNotNull()
+        whole = (F.size(parsed["pair"]) == 2) & (F.get(parsed["pair"], 1)[_END] == marker)
         flawless = parsed[_MISMATCH].isNull()
         # The parser steps over some syntax errors as if they were mismatches, so look again.
         return whole & (flawless | is_object(text)) if allow_mismatch else whole & flawless

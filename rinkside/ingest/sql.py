@@ -115,7 +115,8 @@ LEFT JOIN team_codes a ON a.team_abbrev = away_code
 
 _ROSTER_ENTRIES = f"""
 SELECT *,
-       CASE WHEN player_id IS NULL OR first_name || last_name || position_code IS NULL
+       CASE WHEN player_id IS NULL
+                 OR team_abbrev || first_name || last_name || position_code IS NULL
             THEN 'missing_field' WHEN team_id IS NULL THEN 'unknown_team'
             WHEN position_code NOT IN ('C', 'LW', 'RW', 'D', 'G') OR dominant_hand NOT IN ('L', 'R')
             THEN 'bad_value' END AS reason

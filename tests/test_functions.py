@@ -34,6 +34,7 @@ def damaged_documents():
     texts = [whole[:end] for end in range(len(whole) + 1)]
     texts += [whole + tail for tail in (" \n", "x", "{}", ",{}", "]", "}", ',"a":1', "]}")]
     texts += ["null", "[]", f"[{whole}]", '"{}"', "{'n': 1}", '{"n": NaN}', '{"n": 1, "n": 2}']
+    texts += [f'{whole},{{"_end_of_text":{marker}}}]}} junk' for marker in (0, 1, "null")]
     for _ in range(4000):
         start = draw.randrange(len(whole))
         noise, end = draw.choice('{}[]",:\\x1 \t'), start + draw.randrange(3)

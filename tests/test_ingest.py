@@ -1,6 +1,7 @@
 """The loaders on made-up responses, some of them malformed on purpose."""
 
 import hashlib
+import json
 from decimal import Decimal
 
 import pytest
@@ -242,6 +243,37 @@ def test_an_unreadable_body_is_listed_whatever_its_endpoint(spark, warehouse_wit
     assert values(items, "endpoint", "reason") == [("injuries", "bad_body"), ("roster", "bad_body")]
 
 
+PLAYER = {"id": 1, "firstName": {"default": "A"}, "lastName": {"default": "B"}, "positionCode": "G"}
+
+
+def test_a_string_that_spells_an_entry_is_no_entry(spark, warehouse_with):
+    def with_spelling(entry):
+        return [json.dumps(entry), f"\n {json.dumps(entry)}", entry]
+
+    landed = [
+        response("standings", {"standings": with_spelling(standings_entry("AAA", note='a,"{'))}),
+        response("schedule", schedule(*with_spelling(schedule_entry(1)))),
+        response("schedule", {"gameWeek": [json.dumps({"games": [schedule_entry(2, home=9)]})]}),
+        response("roster", {"goalies": with_spelling(PLAYER)}, team_abbrev="AAA"),
+    ]
+    warehouse_with(team_codes=TEAM_CODES, teams=[team(1), team(2)])
+    warehouse = warehouse_with(api_responses=landed)
+    items = queries.ingest_quarantine(spark, warehouse.data_dir)
+    assert values(items, "endpoint", "entry_no", "reason") == [
+        (endpoint, entry_no, "missing_field")
+        for endpoint in ("roster", "schedule", "standings")
+        for entry_no in (1, 2)
+    ]
+    assert field_coverage(warehouse.read(API_RESPONSES)).first().absent == 1
+
+
+def test_a_roster_without_a_code_lacks_a_field_and_one_with_a_wrong_code_a_team(warehouse_with):
+    landed = [response("roster", {"goalies": [PLAYER]}, team_abbrev=code) for code in (None, "NO")]
+    warehouse = warehouse_with(api_responses=landed, team_codes=TEAM_CODES)
+    reasons = values(load(warehouse, merge_rosters, ROSTERS)[1], "response_id", "reason")
+    assert [reason for _, reason in reasons] == ["missing_field", "unknown_team"]
+
+
 def test_field_coverage_counts_objects_and_tells_absent_from_null(warehouse_with):
     entries = [{"wins": 1}, {"wins": "x"}, {"wins": None}, {"Wins": 1}, {"Wins": 1}, 5]
     landed = response("standings", {"standings": entries})
