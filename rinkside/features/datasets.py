@@ -33,14 +33,17 @@ def starts_before(moment: datetime) -> Column:
     return F.col("game_date") < timestamp(moment)
 
 
+def labelled_games(warehouse: Warehouse) -> DataFrame:
+    """The regular-season games that have an outcome, and when that was `labelled_at`."""
+    labels = warehouse.read(OUTCOMES).selectExpr("game_id", "home_win", "created_at AS labelled_at")
+    games = regular_games(warehouse.read(GAMES)).select("game_id", "season", "game_date")
+    return games.join(labels, "game_id")
+
+
 def labelled_snapshots(warehouse: Warehouse, snapshots: DataFrame | None = None) -> DataFrame:
     """The examples: every snapshot of a regular-season game that has an outcome."""
     snapshots = warehouse.read(FEATURE_SNAPSHOTS) if snapshots is None else snapshots
-    return (
-        snapshots.join(regular_games(warehouse.read(GAMES)), "game_id")
-        .join(warehouse.read(OUTCOMES), "game_id")
-        .select(*_MODELING_COLUMNS)
-    )
+    return snapshots.join(labelled_games(warehouse), "game_id").select(*_MODELING_COLUMNS)
 
 
 def publish_modeling_view(warehouse: Warehouse) -> DataFrame:

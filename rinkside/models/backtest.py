@@ -6,8 +6,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkside.models.boosted import fit_boosted
-from rinkside.models.calibrated import CALIBRATED_PARAMS, fit_calibrated
+from rinkside.models.boosted import fit_boosted_each
+from rinkside.models.calibrated import CALIBRATED_PARAMS, fit_calibrated, fit_calibrated_each
 from rinkside.models.examples import Model, score
 from rinkside.models.params import DEFAULT_PARAMS, BoostingParams
 from rinkside.models.splits import Split, expanding_folds, in_time_order, rolling_splits
@@ -21,7 +21,9 @@ _TEST_SCORES = ("games AS test_games", "accuracy", "log_loss", "auc")
 
 
 def _score_splits(
-    positioned: DataFrame, splits: Sequence[Split], fit: Callable[[DataFrame], Model | None]
+    positioned: DataFrame,
+    splits: Sequence[Split],
+    fit_each: Callable[[list[DataFrame]], Sequence[Model | None]],
 ) -> DataFrame:
     """Fit a model per split, all at once, and score the examples that the split uses.
 
@@ -36,8 +38,7 @@ def _score_splits(
         }
         return score(model, positioned.where(split.trains | split.tests).withColumns(labels))
 
-    jobs = (partial(fit, positioned.where(split.trains)) for split in splits)
-    parts = map(scored, splits, concurrently(positioned.sparkSession, jobs))
+    parts = map(scored, splits, fit_each([positioned.where(split.trains) for split in splits]))
     return reduce(DataFrame.union, parts, scored(Split(0, 0, 0, 0), None))
 
 
@@ -52,7 +53,7 @@ def rolling(examples: DataFrame, params: BoostingParams = CALIBRATED_PARAMS) ->
     """The calibrated model's scores on each rolling split whose whole test fifth exists."""
     positioned, rows = in_time_order(examples)
     splits = [split for split in rolling_splits(rows, overlapping=True) if split.end <= rows]
-    scored = _score_splits(positioned, splits, partial(fit_calibrated, params=params))
+    scored = _score_splits(positioned, splits, partial(fit_calibrated_each, params=params))
     scores = evaluate(scored.where("role = 'test'"), _SPLIT_KEY)
     return scores.selectExpr(*_SPLIT_KEY, *_TEST_SCORES)
 
@@ -61,7 +62,7 @@ def walk_forward(examples: DataFrame, params: BoostingParams = CALIBRATED_PARAMS
     """The calibrated model's scores on five consecutive periods, refitted before each."""
     positioned, rows = in_time_order(examples)
     splits = rolling_splits(rows, overlapping=False)
-    scored = _score_splits(positioned, splits, partial(fit_calibrated, params=params))
+    scored = _score_splits(positioned, splits, partial(fit_calibrated_each, params=params))
     tested = materialize(scored.where("role = 'test'"))
     periods = tested.groupBy("split").agg(
         F.min("game_date").alias("test_from"), F.max("game_date").alias("test_to")
@@ -77,7 +78,8 @@ def walk_forward(examples: DataFrame, params: BoostingParams = CALIBRATED_PARAMS
 def cross_validate(examples: DataFrame, params: BoostingParams = DEFAULT_PARAMS) -> DataFrame:
     """Boosted trees' test scores and training loss on each of five expanding folds."""
     positioned, rows = in_time_order(examples)
-    scored = _score_splits(positioned, expanding_folds(rows), partial(fit_boosted, params=params))
+    folds = expanding_folds(rows)
+    scored = _score_splits(positioned, folds, partial(fit_boosted_each, params=params))
     scores = materialize(evaluate(scored, [*_SPLIT_KEY, "role"]))
     fitted = scores.where("role = 'train'").selectExpr("split", "log_loss AS train_log_loss")
     return (

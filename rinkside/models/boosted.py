@@ -1,133 +1,246 @@
-"""Gradient-boosted trees with logistic loss, on Spark ML."""
+"""Gradient-boosted trees with logistic loss, fitted by distributed histogram passes.
+
+The examples stay in their partitions. One Spark job per tree level sums their gradients by node,
+feature and bin, for all the fits that are under way, and the splits are chosen from those sums.
+Bins come from all training rows, sums are integers and random choices are hashes of keys, so a
+model does not depend on the number of cores or on how the rows are partitioned.
+"""
 
 import math
-import re
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from rinkside.features.catalogue import FEATURE_NAMES
 from rinkside.features.datasets import EXAMPLE_KEY
-from rinkside.models.examples import SEED, count_labels
+from rinkside.models.binning import Block, Edges, Request, bin_edges, binned_blocks
+from rinkside.models.examples import SEED
 from rinkside.models.params import DEFAULT_PARAMS, BoostingParams
+from rinkside.models.trees import GrowingTree, add_trees
 from rinkside.operators.metrics import PROBABILITY
+from rinkside.session import materialize, ship_package
+
+# Rows times fits in a task: passes are many, so tasks should be neither tiny nor long.
+MIN_TASK_ROWS = 4_000
+MAX_TASK_ROWS = 2_000_000
+MIN_TASKS = 2
+# The histograms of at most so many tasks are added up in one place.
+FAN_IN = 16
+# Logits are brought up to date and checkpointed every so many rounds.
+ROUNDS_PER_CHECKPOINT = 8
+SCORED_LEAVES = 500_000
 
-# The curvature of the log loss for an even game, which is what one example weighs in a leaf.
-EXAMPLE_WEIGHT = 0.25
-# Training makes a pass per tree level, so tasks should be neither tiny nor too large to cache.
-MIN_TASK_ROWS = 5_000
-MAX_TASK_ROWS = 500_000
+# A block with its rows' logits in each fit that trains on it.
+Rows = tuple[Block, dict[int, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """A fitted ensemble, of which the first `trees` are used."""
+    """A starting logit and the trees that add to it."""
 
-    ensemble: GBTClassificationModel
-    trees: int
+    base: float
+    forest: tuple[np.ndarray, ...] = ()
+
+    @property
+    def trees(self) -> int:
+        return len(self.forest)
 
     def first(self, trees: int) -> "BoostedModel":
-        return replace(self, trees=trees)
+        return replace(self, forest=self.forest[:trees])
 
     def score(self, examples: DataFrame) -> DataFrame:
-        if self.trees < self.ensemble.getNumTrees:
-            return self.score_in_stages(examples, [self.trees]).drop("trees")
-        classes = self._transform(examples, "probabilityCol")
-        return classes.withColumn(PROBABILITY, F.col("_output")[1]).drop("_output")
+        return self.score_in_stages(examples, [self.trees]).drop("trees")
 
     def score_in_stages(self, examples: DataFrame, stages: Sequence[int]) -> DataFrame:
-        """One row per example and stage: `trees`, and the probability from that many trees.
-
-        Each example goes through the ensemble once; the stages are running sums of its leaves.
-        """
-        leaf_logits, last_trees = self._leaf_logits(), np.asarray(stages) - 1
-
-        @F.pandas_udf("array<double>")
-        def probabilities(leaves: pd.Series) -> pd.Series:
-            reached = np.stack(leaves.to_numpy()).astype(np.intp)
-            logits = leaf_logits[np.arange(len(leaf_logits)), reached].cumsum(axis=1)
-            return pd.Series(list(1 / (1 + np.exp(-logits[:, last_trees]))))
-
-        staged = F.posexplode(probabilities("_output")).alias("_stage", PROBABILITY)
+        """One row per example and stage: `trees`, and the probability from that many trees."""
+        stages, step = list(stages), SCORED_LEAVES // (self.trees + 1) + 1
+
+        def probabilities(features: pa.Array) -> pa.Array:
+            matrix = features.flatten().to_numpy().reshape(-1, len(FEATURE_NAMES))
+            logits = [
+                add_trees(np.full(len(rows), self.base), self.forest, rows)[stages].T
+                for rows in np.split(matrix, range(step, len(matrix), step))
+            ]
+            values = 0.5 + 0.5 * np.tanh(np.vstack(logits).ravel() / 2)
+            return pa.ListArray.from_arrays(range(0, len(values) + 1, len(stages)), values)
+
+        ship_package(examples.sparkSession)
+        staged = F.posexplode(F.arrow_udf(probabilities, "array<double>")("features"))
         return (
-            self._transform(examples, "leafCol")
-            .select(*examples.columns, staged)
-            .withColumn("trees", F.lit(list(stages))[F.col("_stage")])
+            examples.select("*", staged.alias("_stage", PROBABILITY))
+            .withColumn("trees", F.lit(stages)[F.col("_stage")])
             .drop("_stage")
         )
 
     def gains(self) -> list[float]:
-        """Each feature's share of the gain from the ensemble's splits."""
-        return self.ensemble.featureImportances.toArray().tolist()
-
-    def _transform(self, examples: DataFrame, output: str) -> DataFrame:
-        """Add just one of the ensemble's vector outputs, as the array `_output`."""
-        outputs = dict.fromkeys(("predictionCol", "rawPredictionCol", "probabilityCol"), "")
-        wanted = {self.ensemble.getParam(k): v for k, v in {**outputs, output: "_output"}.items()}
-        vectors = examples.withColumn("_vector", array_to_vector("features"))
-        transformed = self.ensemble.transform(vectors, wanted).drop("_vector")
-        return transformed.withColumn("_output", vector_to_array("_output"))
-
-    def _leaf_logits(self) -> np.ndarray:
-        """What each leaf of each tree adds to the logit, which is twice the ensemble's margin.
-
-        The ensemble's description lists the leaves in the order that `leafCol` numbers them.
-        """
-        trees = re.split(r"\n\s*Tree \d+ ", self.ensemble.toDebugString)[1:]
-        values = [re.findall(r"Predict: (\S+)", tree) for tree in trees]
-        logits = np.zeros((len(values), max(map(len, values))))
-        for row, leaves, weight in zip(logits, values, self.ensemble.treeWeights, strict=True):
-            row[: len(leaves)] = 2 * weight * np.array(leaves, dtype=float)
-        return logits
-
-
-def tree_shape(params: BoostingParams) -> BoostingParams:
-    """What is left of `params` once those that do not change any single tree are evened out.
-
-    Settings of one shape share their trees. Spark ML does not penalize leaf values, so
-    `reg_alpha` and `reg_lambda` have no effect.
-    """
-    return replace(params, n_estimators=0, reg_alpha=0.0, reg_lambda=0.0)
-
-
-def _estimator(params: BoostingParams, rows: int) -> GBTClassifier:
-    return GBTClassifier(
-        featuresCol="_vector",
-        labelCol="_label",
-        lossType="logistic",
-        maxIter=params.n_estimators,
-        maxDepth=params.max_depth,
-        stepSize=params.learning_rate,
-        subsamplingRate=params.subsample,
-        featureSubsetStrategy=str(float(params.colsample_bytree)),
-        minInstancesPerNode=max(1, math.ceil(params.min_child_weight / EXAMPLE_WEIGHT)),
-        # `gamma` is a gain summed over examples; Spark ML asks for a gain per example.
-        minInfoGain=params.gamma / (EXAMPLE_WEIGHT * rows),
-        seed=SEED,
-    )
+        """Each feature's total gain from the splits on it."""
+        gains = np.zeros(len(FEATURE_NAMES))
+        for tree in self.forest:
+            np.add.at(gains, tree["feature"], tree["gain"])
+        return gains.tolist()
+
+
+class Fit(NamedTuple):
+    """One model to fit: the number of its training set, and its parameters."""
+
+    training_set: int
+    params: BoostingParams
 
 
 def fit_boosted(
     examples: DataFrame, params: BoostingParams = DEFAULT_PARAMS
 ) -> BoostedModel | None:
     """Fit all of `params.n_estimators` trees; None unless both labels occur."""
-    labels = count_labels(examples)
-    if labels.rarer == 0:
-        return None
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(labels.rows // MIN_TASK_ROWS, cores), labels.rows // MAX_TASK_ROWS, 1)
-    # A fixed layout makes the seeded choices repeatable, also when a task is run again.
-    training = (
-        examples.repartition(tasks, *EXAMPLE_KEY)
-        .sortWithinPartitions(*EXAMPLE_KEY)
-        .select(
-            array_to_vector("features").alias("_vector"),
-            F.col("home_win").cast("double").alias("_label"),
-        )
+    return fit_boosted_each([examples], params)[0]
+
+
+def fit_boosted_each(
+    training_sets: Sequence[DataFrame], params: BoostingParams
+) -> list[BoostedModel | None]:
+    """One model per training set, all fitted in the same passes."""
+    return fit_together(training_sets, [Fit(n, params) for n in range(len(training_sets))])
+
+
+def fit_together(
+    training_sets: Sequence[DataFrame], fits: Sequence[Fit]
+) -> list[BoostedModel | None]:
+    """The finished models of `boost`."""
+    return deque(boost(training_sets, fits), maxlen=1).pop() if fits else []
+
+
+def boost(
+    training_sets: Sequence[DataFrame], fits: Sequence[Fit]
+) -> Iterator[list[BoostedModel | None]]:
+    """The models before any tree and after each round; None for a set without both labels.
+
+    A round is grown only when it is asked for. Fits on one training set share its bins.
+    """
+    examples, odds = _stack(training_sets, fits)
+    edges = bin_edges(examples, len(training_sets))
+    running = {
+        number: _Progress(fit, edges[fit.training_set], math.log(odds[fit.training_set]))
+        for number, fit in enumerate(fits)
+        if fit.training_set in odds
+    }
+    starts = {n: (each.fit.training_set, each.model.base) for n, each in running.items()}
+    # An RDD, because a fit is hundreds of short jobs and planning a query would double each.
+    rows = materialize(binned_blocks(examples, edges)).rdd.map(partial(_start, starts))
+    cached = [rows.persist(StorageLevel.MEMORY_AND_DISK)]
+    try:
+        while True:
+            yield [running[n].model if n in running else None for n in range(len(fits))]
+            unfinished = {n: each for n, each in running.items() if not each.is_finished}
+            if not unfinished:
+                return
+            if any(len(each.recent) == ROUNDS_PER_CHECKPOINT for each in unfinished.values()):
+                rows = rows.map(partial(_advance, {n: e.settle() for n, e in unfinished.items()}))
+                cached.append(rows.persist(StorageLevel.MEMORY_AND_DISK))
+                rows.checkpoint()
+            _grow_round(rows, unfinished)
+            if len(cached) > 1:
+                cached.pop(0).unpersist()
+    finally:
+        for held in cached:
+            held.unpersist()
+
+
+class _Progress:
+    """A fit under way. `recent` holds, on bins, the trees that the stored logits still lack."""
+
+    def __init__(self, fit: Fit, edges: Edges, base: float):
+        self.fit, self.edges = fit, edges
+        self.model = BoostedModel(base)
+        self.recent: list[np.ndarray] = []
+
+    @property
+    def is_finished(self) -> bool:
+        return self.model.trees >= self.fit.params.n_estimators
+
+    def settle(self) -> list[np.ndarray]:
+        settled, self.recent = self.recent, []
+        return settled
+
+    def next_tree(self) -> tuple[GrowingTree, int]:
+        """A tree on this round's sample of the features, and the draw for its sample of rows."""
+        chance = np.random.default_rng([SEED, self.model.trees])
+        size = max(1, int(self.fit.params.colsample_bytree * len(self.edges)))
+        features = np.sort(chance.permutation(len(self.edges))[:size])
+        bin_counts = np.array([len(self.edges[feature]) + 1 for feature in features])
+        return GrowingTree(self.fit.params, features, bin_counts), int(chance.integers(2**63))
+
+    def request(self, tree: GrowingTree, draw: int) -> Request:
+        subsample = self.fit.params.subsample
+        return Request(tree.nodes, tree.wanted, tree.features, tree.first_cells, subsample, draw)
+
+    def add(self, nodes: np.ndarray) -> None:
+        self.recent.append(nodes)
+        tree, is_split = nodes.copy(), ~np.isnan(nodes["threshold"])
+        splits = nodes[is_split][["feature", "threshold"]].tolist()
+        tree["threshold"][is_split] = [self.edges[f][int(first_bin) - 1] for f, first_bin in splits]
+        self.model = replace(self.model, forest=(*self.model.forest, tree))
+
+
+def _stack(
+    training_sets: Sequence[DataFrame], fits: Sequence[Fit]
+) -> tuple[DataFrame, dict[int, float]]:
+    """The used sets as one frame in even tasks, and the odds of a win in those with both labels."""
+    lot = F.xxhash64(*EXAMPLE_KEY).alias("lot")
+    examples = reduce(
+        DataFrame.union,
+        (
+            training_sets[n].select(F.lit(n).alias("training_set"), lot, "features", "home_win")
+            for n in sorted({fit.training_set for fit in fits})
+        ),
     )
-    return BoostedModel(_estimator(params, labels.rows).fit(training), params.n_estimators)
+    ship_package(examples.sparkSession)
+    counts = examples.groupBy("training_set").agg(F.count("*"), F.count_if("home_win")).collect()
+    work = sum(rows for fit in fits for n, rows, _ in counts if n == fit.training_set)
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(work // MIN_TASK_ROWS, cores), work // MAX_TASK_ROWS, MIN_TASKS)
+    odds = {n: wins / (rows - wins) for n, rows, wins in counts if 0 < wins < rows}
+    return examples.repartitionByRange(tasks, "training_set", "lot"), odds
+
+
+def _start(starts: Mapping[int, tuple[int, float]], row: Row) -> Rows:
+    own = {n: base for n, (number, base) in starts.items() if number == row.training_set}
+    return Block.of(row), {n: np.full(len(row.labels), base) for n, base in own.items()}
+
+
+def _advance(trees: Mapping[int, list[np.ndarray]], rows: Rows) -> Rows:
+    block, logits = rows
+    return block, {n: add_trees(logits[n], trees[n], block.bins)[-1] for n in logits if n in trees}
+
+
+def _grow_round(rows: RDD, running: Mapping[int, _Progress]) -> None:
+    """Add one tree to each fit, with one pass over the rows per level."""
+    growing = {n: each.next_tree() for n, each in running.items()}
+    depth = max(1, math.ceil(math.log(rows.getNumPartitions(), FAN_IN)))
+    while requests := {
+        n: running[n].request(tree, draw)
+        for n, (tree, draw) in growing.items()
+        if len(tree.wanted)
+    }:
+        add_up = partial(_histograms, {n: running[n].recent for n in requests}, requests)
+        for n, sums in rows.mapPartitions(add_up).treeReduce(_add, depth).items():
+            growing[n][0].split(sums)
+    for n, (tree, _) in growing.items():
+        running[n].add(tree.nodes)
+
+
+def _histograms(
+    recent: Mapping[int, list[np.ndarray]], requests: Mapping[int, Request], blocks: Iterable[Rows]
+) -> Iterator[dict[int, np.ndarray]]:
+    for block, logits in map(partial(_advance, recent), blocks):
+        yield {n: block.histograms(own, requests[n]) for n, own in logits.items()}
+
+
+def _add(sums: dict[int, np.ndarray], more: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    return sums | {n: own + sums.get(n, 0) for n, own in more.items()}

@@ -1,19 +1,20 @@
 """Boosted trees whose probabilities are calibrated on examples that they have not seen."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkside.functions.probability import calibrate, clip
-from rinkside.models.boosted import BoostedModel, fit_boosted
+from rinkside.models.boosted import BoostedModel, fit_boosted_each
 from rinkside.models.examples import SEED, count_labels
 from rinkside.models.params import BoostingParams
 from rinkside.models.splits import CALIBRATION_FOLDS, with_stratified_fold
 from rinkside.operators.metrics import PROBABILITY
 from rinkside.operators.sigmoid import fit_sigmoids
-from rinkside.session import concurrently
 
 CALIBRATED_PARAMS = BoostingParams(learning_rate=0.1)
 
@@ -47,15 +48,27 @@ def fit_calibrated(
 
     None unless every fold can have both labels.
     """
-    if count_labels(examples).rarer < CALIBRATION_FOLDS:
-        return None
-    folded, fold = with_stratified_fold(examples, seed=SEED), F.col("fold")
-    models = concurrently(
-        examples.sparkSession,
-        (partial(fit_boosted, folded.where(fold != n), params) for n in range(CALIBRATION_FOLDS)),
-    )
-    held_out = (model.score(folded.where(fold == n)) for n, model in enumerate(models))
-    sigmoids = fit_sigmoids(reduce(DataFrame.union, held_out), ["fold"]).orderBy("fold").collect()
-    return CalibratedModel(
-        tuple(CalibratedMember(models[row["fold"]], row["cal_a"], row["cal_b"]) for row in sigmoids)
-    )
+    return fit_calibrated_each([examples], params)[0]
+
+
+def fit_calibrated_each(
+    training_sets: Sequence[DataFrame], params: BoostingParams
+) -> list[CalibratedModel | None]:
+    """One calibrated model per training set, with all their trees fitted in the same passes."""
+    folded = {
+        number: with_stratified_fold(examples, seed=SEED).withColumn("_set", F.lit(number))
+        for number, examples in enumerate(training_sets)
+        if count_labels(examples).rarer >= CALIBRATION_FOLDS
+    }
+    if not folded:
+        return [None] * len(training_sets)
+    members, fold = list(product(folded, range(CALIBRATION_FOLDS))), F.col("fold")
+    fitted = fit_boosted_each([folded[number].where(fold != n) for number, n in members], params)
+    models = dict(zip(members, fitted, strict=True))
+    held_out = (models[number, n].score(folded[number].where(fold == n)) for number, n in members)
+    sigmoids = fit_sigmoids(reduce(DataFrame.union, held_out), ["_set", "fold"])
+
+    calibrated = [[] for _ in training_sets]
+    for number, n, *sigmoid in sorted(sigmoids.select("_set", "fold", "cal_a", "cal_b").collect()):
+        calibrated[number].append(CalibratedMember(models[number, n], *sigmoid))
+    return [CalibratedModel(tuple(own)) if own else None for own in calibrated]

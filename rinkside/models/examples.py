@@ -11,7 +11,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkside.features.datasets import labelled_snapshots, starts_before
+from rinkside.features.datasets import EXAMPLE_KEY, labelled_games, starts_before
 from rinkside.features.matrix import with_feature_array
 from rinkside.operators.metrics import PROBABILITY
 from rinkside.session import materialize, spread
@@ -47,10 +47,14 @@ def count_labels(examples: DataFrame) -> LabelCounts:
 
 def load_examples(warehouse: Warehouse, before: datetime | None = None) -> DataFrame:
     """All examples, or those that start `before` a time; parsed once and checkpointed."""
-    labelled = labelled_snapshots(warehouse, spread(warehouse.read(FEATURE_SNAPSHOTS)))
-    if before is not None:
-        labelled = labelled.where(starts_before(before))
-    return materialize(with_feature_array(labelled))
+    games = labelled_games(warehouse)
+    return examples_of(warehouse, games if before is None else games.where(starts_before(before)))
+
+
+def examples_of(warehouse: Warehouse, games: DataFrame) -> DataFrame:
+    """The examples of some labelled games. Snapshots are parsed before the join shuffles them."""
+    snapshots = spread(warehouse.read(FEATURE_SNAPSHOTS).select(*EXAMPLE_KEY, "feature_json"))
+    return materialize(with_feature_array(snapshots).join(games.drop("labelled_at"), "game_id"))
 
 
 def split_in_time(examples: DataFrame, train_before: datetime) -> tuple[DataFrame, DataFrame]:

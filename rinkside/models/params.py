@@ -23,7 +23,7 @@ class BoostingParams:
     gamma: the least gain for which a node is split.
     min_child_weight: the least summed curvature of the loss in a leaf.
     n_estimators, max_depth, learning_rate: the trees' number, depth and weight.
-    reg_alpha, reg_lambda: the L1 and L2 penalties on leaf values that saved configs carry.
+    reg_alpha, reg_lambda: the L1 and L2 penalties on leaf values.
     """
 
     colsample_bytree: float = 1.0
@@ -53,6 +53,16 @@ FULL_GRID: Grid = {
 }
 # A search of only the ensemble's size: nine settings from three fits per fold.
 SIZE_GRID: Grid = {"n_estimators": (25, 50, 100), "max_depth": (2, 3, 4)}
+# A search of the sampling and the penalties, on short ensembles of shallow trees: 16 settings.
+REGULARIZATION_GRID: Grid = {
+    "n_estimators": (30,),
+    "max_depth": (3,),
+    "learning_rate": (0.1,),
+    "subsample": (0.7, 1.0),
+    "colsample_bytree": (0.7, 1.0),
+    "reg_alpha": (0.1, 2.0),
+    "reg_lambda": (1.0, 20.0),
+}
 
 
 def grid_settings(grid: Grid) -> list[BoostingParams]:

@@ -1,13 +1,14 @@
 """Training jobs: fit on the training examples, score the validation examples, and report."""
 
 from collections.abc import Sequence
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkside.features.catalogue import FEATURE_GROUPS, FEATURE_NAMES
-from rinkside.models.boosted import BoostedModel, fit_boosted
+from rinkside.models.boosted import BoostedModel, Fit, boost, fit_boosted
 from rinkside.models.calibrated import CALIBRATED_PARAMS, fit_calibrated
 from rinkside.models.examples import Model, count_labels, score
 from rinkside.models.importance import fitted_importances
@@ -55,24 +56,41 @@ def train_logistic(training: DataFrame, validation: DataFrame) -> Trained:
 
 
 def train_boosted(
-    training: DataFrame, validation: DataFrame, params: BoostingParams = DEFAULT_PARAMS
+    training: DataFrame,
+    validation: DataFrame,
+    params: BoostingParams = DEFAULT_PARAMS,
+    patience: int = PATIENCE,
 ) -> Trained:
-    """Fit boosted trees and keep those up to the best validation AUC.
-
-    Spark ML can only stop on the loss and without patience, so all trees are grown and the
-    stopping rule is applied to their curve afterwards, which keeps the same trees.
-    """
-    model = fit_boosted(training, params)
+    """Grow trees until the validation AUC has not improved for `patience`, and keep the best."""
+    model = _fit_with_early_stopping(training, validation, params, patience)
     if model is not None:
-        curve = evaluate(_every_stage(model, validation), ["trees"]).select("trees", "auc")
-        aucs = [auc for _, auc in sorted(curve.collect()) if auc is not None]
-        model = model.first(best_stage(aucs) or model.trees)
         importances = fitted_importances(training.sparkSession, model)
         extremes = importances.where(F.col("band") != "middle")
         report("Most and least important features", extremes, order_by=["place"])
     return _validated("Boosted trees", model, validation)
 
 
+def _fit_with_early_stopping(
+    training: DataFrame, validation: DataFrame, params: BoostingParams, patience: int
+) -> BoostedModel | None:
+    """New trees are scored only once patience could have run out, all in one evaluation."""
+    if count_labels(validation).rarer == 0:
+        return fit_boosted(training, params)
+    aucs, best = [], 1
+    with closing(boost([training], [Fit(0, params)])) as rounds:
+        for (model,) in rounds:
+            if model is None:
+                return None
+            if model.trees >= max(min(best + patience, params.n_estimators), 1):
+                staged = model.score_in_stages(validation, range(len(aucs) + 1, model.trees + 1))
+                curve = evaluate(staged, ["trees"]).select("trees", "auc").collect()
+                aucs += [auc for _, auc in sorted(curve)]
+                best = best_stage(aucs, patience)
+                if model.trees >= best + patience:
+                    break
+    return model.first(best)
+
+
 def train_calibrated(
     training: DataFrame, validation: DataFrame, params: BoostingParams = CALIBRATED_PARAMS
 ) -> Trained:
@@ -91,10 +109,6 @@ def best_stage(scores: Sequence[float], patience: int = PATIENCE) -> int | None:
     return best
 
 
-def _every_stage(model: BoostedModel, examples: DataFrame) -> DataFrame:
-    return model.score_in_stages(examples, range(1, model.trees + 1))
-
-
 def learning_curve(
     training: DataFrame, validation: DataFrame, params: BoostingParams = DEFAULT_PARAMS
 ) -> DataFrame:
@@ -104,7 +118,8 @@ def learning_curve(
         return local_frame(training.sparkSession, [], _CURVE_SCHEMA)
 
     def curve(examples: DataFrame, name: str) -> DataFrame:
-        return evaluate(_every_stage(model, examples), ["trees"]).select(
+        staged = model.score_in_stages(examples, range(1, model.trees + 1))
+        return evaluate(staged, ["trees"]).select(
             F.col("trees").alias("boost_round"),
             *(F.col(figure).alias(f"{name}_{figure}") for figure in ("games", "log_loss", "auc")),
         )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rinkside.features.catalogue import FEATURE_NAMES
 from rinkside.features.matrix import with_feature_array
 from rinkside.models import backtest, leaderboard, linear, queries, splits, training, tuning
-from rinkside.models.boosted import fit_boosted, tree_shape
+from rinkside.models.boosted import Fit, fit_boosted, fit_together
 from rinkside.models.examples import load_examples, split_in_time
 from rinkside.models.importance import fitted_importances
 from rinkside.models.logistic import fit_logistic, ranked_coefficients
@@ -219,9 +219,10 @@ def test_one_label_alone_gives_no_rows(spark, data_dir, query):
     assert query(spark, data_dir).collect() == []
 
 
-def test_the_full_grid_shares_its_fits():
-    settings = grid_settings(FULL_GRID)
-    assert (len(settings), len(set(map(tree_shape, settings)))) == (768, 96)
+def test_settings_share_a_fit_only_if_they_differ_in_nothing_but_the_number_of_trees():
+    shared = tuning.share_trees(Fit(0, params) for params in grid_settings(FULL_GRID))
+    assert list(shared.values()) == [[100, 200]] * 384
+    assert {fit.params.n_estimators for fit in shared} == {200}
 
 
 def test_a_search_ranks_saves_and_resumes(spark, both_sets, warehouse_with, monkeypatch):
@@ -231,13 +232,13 @@ def test_a_search_ranks_saves_and_resumes(spark, both_sets, warehouse_with, monk
 
     fitted = []
 
-    def recorded_fit(rows, params):
-        fitted.append(params)
-        return fit_boosted(rows, params)
+    def recorded_fit(training_sets, fits):
+        fitted.extend(fit.params for fit in fits)
+        return fit_together(training_sets, fits)
 
-    monkeypatch.setattr(tuning, "fit_boosted", recorded_fit)
+    monkeypatch.setattr(tuning, "fit_together", recorded_fit)
     tuned = tuning.search(warehouse, *both_sets, NOW, grid | {"max_depth": (1, 2)})
-    assert fitted == [replace(SMALL, max_depth=1)] * 5 + [tuned.params]
+    assert fitted == [replace(SMALL, max_depth=1)] * 5
 
     ranked = tuned.settings.orderBy(F.desc("mean_test_neg_log_loss")).collect()
     assert [(row.score_rank, row.folds) for row in ranked] == [(rank, 5) for rank in (1, 2, 3, 4)]
@@ -257,6 +258,17 @@ def test_a_search_ranks_saves_and_resumes(spark, both_sets, warehouse_with, monk
     assert [line.rpartition(",")[2] for line in lines] == ["1", "2", "3", "4"]
 
 
+def test_penalties_score_differently_and_other_examples_force_a_refit(both_sets, warehouse_with):
+    warehouse, (train, validation) = warehouse_with(), both_sets
+    grid = {"n_estimators": (2,), "max_depth": (1,), "reg_alpha": (0, 3), "reg_lambda": (1, 30)}
+    losses = [
+        row.mean_test_neg_log_loss
+        for examples in (train.where("game_id < 200"), train)
+        for row in tuning.search(warehouse, examples, validation, NOW, grid).settings.collect()
+    ]
+    assert len(set(losses)) == 8
+
+
 def test_a_search_stops_at_a_fold_that_cannot_be_fitted(both_sets, warehouse_with):
     train, validation = both_sets
     with pytest.raises(ValueError, match="only one label"):
