@@ -13,6 +13,7 @@ from rinkside.functions.dates import midnight, next_cutoff_day
 from rinkside.measures import RATES
 from rinkside.operators.asof import Lookup, as_of_join
 from rinkside.operators.merge import last_per_key
+from rinkside.session import MAX_BROADCAST_ROWS
 
 LOAD_ORDER = ("created_at", "stat_id")
 STANDINGS_ORDER = ("stat_date", *LOAD_ORDER)
@@ -43,6 +44,22 @@ def find_standings(
     )
 
 
+def within_reach(team_stats: DataFrame, sides: DataFrame) -> DataFrame:
+    """The standings that these sides could find: of their teams, up to their last cutoff."""
+    last_day = sides.select(F.max("cutoff").cast("date")).scalar()
+    teams = sides.select("team_id").distinct()
+    return team_stats.where(F.col("stat_date") <= last_day).join(teams, "team_id", "left_semi")
+
+
+def found_rows(found: DataFrame, team_stats: DataFrame, lookups: Sequence[str]) -> DataFrame:
+    """The standings that these lookups found, from one scan of just the days that they span."""
+    rows = found.select(F.inline(F.array(*lookups))).dropna(subset="stat_id")
+    count, *days = rows.agg(F.count("*"), F.min("stat_date"), F.max("stat_date")).first()
+    ids = rows.select("stat_id")
+    ids = F.broadcast(ids) if count <= MAX_BROADCAST_ROWS else ids.distinct()
+    return team_stats.where(F.col("stat_date").between(*days)).join(ids, "stat_id", "left_semi")
+
+
 def fetch_measures(
     found: DataFrame, team_stats: DataFrame, lookup: str, measures: Sequence[str]
 ) -> DataFrame:

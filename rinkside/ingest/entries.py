@@ -33,7 +33,7 @@ def quarantine_of(table: Table) -> Table:
             "raw": "string",
         },
         key=("fetched_at", "response_id", "entry_no"),
-        period="fetched_at",
+        filed_by="date(fetched_at)",
     )
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ID_LANES = 1 << 14
+# The column in which a merge tells whether a row's values came from the incoming side.
+INCOMING = "_incoming"
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
@@ -23,9 +25,18 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return first_per_key(rows, key, [F.desc(name) for name in order])
 
 
+def with_keys_of(
+    rows: DataFrame, others: DataFrame, key: Sequence[str], present: bool = True
+) -> DataFrame:
+    """The rows whose key is `present`, or absent, among the others'. Null equals null."""
+    keys = others.select(*(F.col(name).alias(f"_other_{name}") for name in key))
+    same = [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key]
+    return rows.join(keys, same, "left_semi" if present else "left_anti")
+
+
 def _stack(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    return stored.withColumn("_incoming", F.lit(False)).unionByName(
-        incoming.withColumn("_incoming", F.lit(True))
+    return stored.withColumn(INCOMING, F.lit(False)).unionByName(
+        incoming.withColumn(INCOMING, F.lit(True))
     )
 
 
@@ -43,7 +54,7 @@ def upsert(
     where null. Either side may repeat keys; repeated stored rows count in the order of `kept`.
     """
     is_versioned = F.col(version[0]).isNotNull() if version else F.lit(False)
-    wins_tie = F.col("_incoming") != is_versioned
+    wins_tie = F.col(INCOMING) != is_versioned
     best_first = [*map(F.desc, version), wins_tie.desc(), *map(F.desc, kept)]
     merged = first_per_key(_stack(stored, incoming), key, best_first)
     if kept:
@@ -52,14 +63,14 @@ def upsert(
         merged = merged.join(originals, list(key), "left").withColumns(
             {name: original[name] for name in kept}
         )
-    return merged.selectExpr(*stored.columns)
+    return merged.selectExpr(*stored.columns, INCOMING)
 
 
 def insert_missing(
     stored: DataFrame, incoming: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Insert new keys and ignore the rest. Of a key's repeats, the first by `order` counts."""
-    return first_per_key(_stack(stored, incoming), key, ["_incoming", *order]).drop("_incoming")
+    return first_per_key(_stack(stored, incoming), key, [INCOMING, *order])
 
 
 def allot_ids(rows: DataFrame, key: Sequence[str], after: Column) -> DataFrame:

@@ -17,15 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rinkside.sources.folders import locate
+
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A backfill generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
-}
-# These change how queries run, never what they return.
-PLANNER_SETTINGS = {
     # Split a join's hot key even where the next aggregation then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Wide rows make generated methods so long that the JVM would only ever interpret them.
@@ -43,13 +42,6 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def tune_planner(spark: SparkSession) -> None:
-    """Apply those of the planner settings that the session has no value of its own for."""
-    for name, value in PLANNER_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
@@ -96,8 +88,8 @@ def ship_package(spark: SparkSession) -> None:
             for module in package.rglob("*.py"):
                 archive.write(module, module.relative_to(package.parent))
         location = f"{new_run_folder(spark)}/{PACKAGE_ARCHIVE}"
-        path = spark._jvm.org.apache.hadoop.fs.Path(location)
-        with closing(path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path)) as stream:
+        system, path = locate(spark, location)
+        with closing(system.create(path)) as stream:
             stream.write(content.getvalue())
         context.addPyFile(location)
 

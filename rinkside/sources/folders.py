@@ -6,16 +6,23 @@ Spark has marked it as complete, so a write that stops halfway leaves the earlie
 
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # Write options that ask for the completion marker even on a cluster that has turned it off.
 MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
+def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a location, and its path there."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, sorted."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    system, path = locate(spark, pattern)
+    matches = system.globStatus(path)
     return sorted(match.getPath().toString() for match in matches or ())
 
 
@@ -40,13 +47,3 @@ class VersionedFolder:
     def latest(self) -> str | None:
         """The path of the newest complete write, if there is one."""
         return max(self.versions(), default=None)
-
-    def latest_partitions(self, column: str) -> dict[str, str]:
-        """For each value of a partition column, its path in the newest write that holds it."""
-        complete = set(self.versions())
-        partitions = {}
-        for path in glob(self.spark, f"{self.path}/v[0-9]*/{column}=*"):
-            version, _, value = path.rpartition(f"/{column}=")
-            if version in complete:
-                partitions[value] = path
-        return partitions

@@ -1,0 +1,101 @@
+"""Which Parquet files make up a written table.
+
+Each write adds files in a new numbered folder and then a list of all the files that now count,
+old and new. A write that stops before its list is complete leaves the table as it was.
+"""
+
+import json
+from collections import deque
+from collections.abc import Iterable, Mapping
+from contextlib import closing
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import DataFrameWriter
+
+from rinkside.sources.folders import VersionedFolder, glob, locate
+
+# Rows that a write inserted or updated are filed apart from those that it only copied.
+CHANGED = "changed"
+FILE_LIST = "_files.json"
+# A frame that has been read stays valid for this many later writes of its table.
+KEPT_WRITES = 8
+
+
+@dataclass(frozen=True)
+class FileList:
+    """A table after the write `version`: its files' sizes by path within the table's folder.
+
+    `highest_id` is the table's highest surrogate id before that write.
+    """
+
+    version: str
+    sizes: Mapping[str, int]
+    highest_id: int
+
+    @property
+    def newest(self) -> list[str]:
+        return [name for name in self.sizes if name.startswith(f"{self.version}/")]
+
+
+class TableFiles:
+    """The files in a table's folder. Those that this object wrote are removed once out of use.
+
+    With `keep_changes` the files of changed rows stay, as a log for streams to follow.
+    """
+
+    def __init__(self, folder: VersionedFolder, keep_changes: bool):
+        self._folder, self._spark, self._keep_changes = folder, folder.spark, keep_changes
+        self._recent: deque[FileList] = deque(maxlen=KEPT_WRITES + 1)
+        self._written: dict[str, set[str]] = {}
+
+    @property
+    def changes(self) -> str:
+        """A pattern for the folders of every write's changed rows."""
+        return f"{self._folder.path}/v[0-9]*/{CHANGED}=true"
+
+    def paths(self, names: Iterable[str]) -> list[str]:
+        return sorted(f"{self._folder.path}/{name}" for name in names)
+
+    def current(self) -> FileList | None:
+        """The list of the last complete write, if there is one."""
+        for version in reversed(glob(self._spark, f"{self._folder.path}/v[0-9]*")):
+            system, path = locate(self._spark, f"{version}/{FILE_LIST}")
+            if system.exists(path):
+                with closing(system.open(path)) as stream:
+                    return FileList(**json.loads(stream.readAllBytes()))
+        return None
+
+    def commit(self, writer: DataFrameWriter, kept: Mapping[str, int], highest_id: int) -> None:
+        """Make the table consist of the `kept` files and those that `writer` writes."""
+        folder = self._folder.next_version()
+        version = folder.rpartition("/")[2]
+        writer.partitionBy(CHANGED).parquet(folder)
+        system, pattern = locate(self._spark, f"{folder}/{CHANGED}=*/*.parquet")
+        added = {
+            "/".join(status.getPath().toString().split("/")[-3:]): status.getLen()
+            for status in system.globStatus(pattern)
+        }
+        listed = FileList(version, {**kept, **added}, highest_id)
+        _, final = locate(self._spark, f"{folder}/{FILE_LIST}")
+        draft = final.suffix(".new")
+        with closing(system.create(draft)) as stream:
+            stream.write(json.dumps(asdict(listed)).encode())
+        if not system.rename(draft, final):
+            raise OSError(f"could not complete the write to {folder}")
+
+        self._recent.append(listed)
+        self._written[version] = set(added)
+        self._remove_unused()
+
+    def _remove_unused(self) -> None:
+        in_use = {name for listed in self._recent for name in (listed.version, *listed.sizes)}
+        for version, names in list(self._written.items()):
+            logged = {name for name in names if self._keep_changes and f"/{CHANGED}=true/" in name}
+            unused = names - in_use - logged
+            names -= unused
+            if not names and version not in in_use:
+                unused = {version}
+                del self._written[version]
+            for location in self.paths(unused):
+                system, path = locate(self._spark, location)
+                system.delete(path, True)

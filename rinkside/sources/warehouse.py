@@ -1,18 +1,23 @@
 """The Parquet tables that jobs read and write."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkside.functions.dates import timestamp
-from rinkside.operators.merge import allot_ids, insert_missing, upsert
-from rinkside.session import local_frame, new_run_folder, tune_planner
-from rinkside.sources.folders import MARK_COMPLETE, VersionedFolder, glob
+from rinkside.operators.merge import INCOMING, allot_ids, insert_missing, upsert, with_keys_of
+from rinkside.session import local_frame, materialize, new_run_folder
+from rinkside.sources.folders import VersionedFolder, glob
+from rinkside.sources.table_files import CHANGED, FileList, TableFiles
 from rinkside.tables import Table
 
-PERIOD = "period"
+# The most that an update of one row makes a merge copy.
+ROWS_PER_FILE = 250_000
+# Once a table has more files below this size, the next merge joins them.
+SMALL_FILE_BYTES = 1 << 20
+MAX_SMALL_FILES = 24
 
 
 class Warehouse:
@@ -26,90 +31,112 @@ class Warehouse:
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
         if not glob(spark, data_dir):
             raise FileNotFoundError(f"no such data folder: {data_dir}")
-        tune_planner(spark)
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.output_dir = (output_dir or new_run_folder(spark)).rstrip("/")
+        self._table_files: dict[str, TableFiles] = {}
 
     def folder(self, name: str) -> VersionedFolder:
         """Where the table or file set of this name is written."""
         return VersionedFolder(self.spark, f"{self.output_dir}/{name}")
 
     def is_written(self, table: Table) -> bool:
-        return self.folder(table.name).latest() is not None
+        return self._files(table).current() is not None
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now; later writes do not change the returned frame."""
-        folder = self.folder(table.name)
-        latest = folder.latest()
-        if latest is None:
-            return self.landed(table)
-        if table.period is None:
-            return self._scan(table, [latest])
-        return self._scan(table, folder.latest_partitions(PERIOD).values())
-
-    def landed(self, table: Table) -> DataFrame:
-        """The files of an input table that have landed so far, whatever has been written since."""
-        paths = glob(self.spark, f"{self.data_dir}/{table.name}.parquet")
-        if table.must_exist and not paths:
-            raise FileNotFoundError(f"{self.data_dir} has no {table.name}.parquet")
-        return self._scan(table, paths)
+        files = self._files(table)
+        current = files.current()
+        return self._scan(table, files.paths(current.sizes) if current else self._landed(table))
+
+    def history(self, table: Table) -> DataFrame:
+        """All that `stream` would deliver if it were started now."""
+        changes = glob(self.spark, self._files(table).changes) if table.followed else []
+        return self._scan(table, self._landed(table)).union(self._scan(table, changes))
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
-        """The files of an input table, as they land."""
+        """The files of an input table as they land, and of a followed table each changed row.
+
+        If a merge is stopped just as it ends and is run again, its rows can come twice.
+        """
         reader = self.spark.readStream.schema(table.schema)
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # Given as a pattern, the path may be a single file as well as a folder.
-        return reader.parquet(f"{self.data_dir}/{{{table.name}.parquet}}")
+        landed = reader.parquet(f"{self.data_dir}/{{{table.name}.parquet}}")
+        if table.followed:
+            return landed.union(reader.parquet(self._files(table).changes))
+        return landed
 
     def write(self, table: Table, rows: DataFrame) -> None:
-        """Replace the table, all or nothing; of a partitioned table, the periods in `rows`."""
-        rows = rows.selectExpr(*table.columns)
-        writer = rows.write
-        if table.period is not None:
-            filed = rows.withColumn(PERIOD, _period(table)).hint("rebalance", PERIOD)
-            writer = filed.write.partitionBy(PERIOD)
-        writer.options(**MARK_COMPLETE).parquet(self.folder(table.name).next_version())
+        """Replace the table, all or nothing. Streams that follow it are not told."""
+        self._commit(table, rows.withColumn(CHANGED, F.lit(False)), kept={}, highest_id=0)
 
     def merge(self, table: Table, rows: DataFrame, now: datetime | None = None) -> None:
         """Merge rows into a table by its rules, stamping them with `now` if it keeps such times.
 
-        The first merge writes the whole table. Later ones read and rewrite only the periods that
-        `rows` touch. `rows` are read more than once, so materialize them if they are costly.
+        The first merge writes the whole table. Later ones compare `rows` only with the stored rows
+        of their keys, and rewrite only the files in which a row changes. `rows` are read more than
+        once, so materialize them if they are costly.
         """
         rows = _complete(table, rows, now)
-        stored = affected = self.read(table)
-        if table.period is not None and self.is_written(table):
-            touched = _touched_periods(table, stored, rows)
-            if not touched:
-                return
-            periods = self.folder(table.name).latest_partitions(PERIOD)
-            affected = self._scan(table, (periods[name] for name in touched if name in periods))
-
-        if table.insert_only:
-            merged = insert_missing(affected, rows, table.key, table.version)
+        if current := self._files(table).current():
+            self._merge_into_files(table, rows, current)
         else:
-            merged = upsert(affected, rows, table.key, table.version, table.kept)
+            stored = self.read(table)
+            merged = _merged(table, stored, rows, _highest_id(table, stored).scalar())
+            self._commit(table, merged, kept={}, highest_id=0)
+
+    def _merge_into_files(self, table: Table, rows: DataFrame, current: FileList) -> None:
+        files, highest_id = self._files(table), current.highest_id
         if table.serial is not None:
-            highest = stored.agg(F.coalesce(F.max(table.serial), F.lit(0))).scalar()
-            merged = merged.join(allot_ids(rows, table.key, highest), list(table.key), "left")
-            merged = merged.withColumn(table.serial, F.coalesce(table.serial, "new_id"))
-        self.write(table, merged)
+            newest = self._scan(table, files.paths(current.newest))
+            highest_id = max(highest_id, _highest_id(table, newest).first()[0])
+
+        stored = self._scan(table, files.paths(current.sizes))
+        nearby = stored.where(_in_key_ranges(table, rows))
+        merged = _merged(table, with_keys_of(nearby, rows, table.key), rows, F.lit(highest_id))
+        changed = materialize(merged.where(CHANGED))
+        if changed.isEmpty():
+            return
+
+        located = nearby.withColumn("_file", F.substring_index(F.input_file_name(), "/", -3))
+        touched = with_keys_of(located, changed, table.key).select("_file").distinct()
+        replaced = {name for (name,) in touched.collect()}
+        small = {name for name, size in current.sizes.items() if size < SMALL_FILE_BYTES}
+        if len(small) > MAX_SMALL_FILES:
+            replaced |= small
+        copied = with_keys_of(self._scan(table, files.paths(replaced)), changed, table.key, False)
+        kept = {name: size for name, size in current.sizes.items() if name not in replaced}
+        rewritten = copied.withColumn(CHANGED, F.lit(False)).unionByName(changed)
+        self._commit(table, rewritten, kept, highest_id)
+
+    def _commit(
+        self, table: Table, rows: DataFrame, kept: Mapping[str, int], highest_id: int
+    ) -> None:
+        if table.filed_by is not None:
+            filed = rows.withColumn("_filed_by", F.expr(table.filed_by))
+            rows = filed.hint("rebalance", "_filed_by").sortWithinPartitions(CHANGED, "_filed_by")
+        rows = rows.selectExpr(*table.columns, CHANGED)
+        writer = rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+        self._files(table).commit(writer, kept, highest_id)
+
+    def _files(self, table: Table) -> TableFiles:
+        files = TableFiles(self.folder(table.name), keep_changes=table.followed)
+        return self._table_files.setdefault(table.name, files)
+
+    def _landed(self, table: Table) -> list[str]:
+        paths = glob(self.spark, f"{self.data_dir}/{table.name}.parquet")
+        if table.must_exist and not paths:
+            raise FileNotFoundError(f"{self.data_dir} has no {table.name}.parquet")
+        return paths
 
-    def _scan(self, table: Table, paths: Iterable[str]) -> DataFrame:
-        paths = sorted(paths)
+    def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return local_frame(self.spark, [], table.schema)
         return self.spark.read.schema(table.schema).parquet(*paths)
 
 
-def _period(table: Table) -> Column:
-    """The first day of the quarter that a row is filed under."""
-    quarter = F.trunc(F.col(table.period).cast("date"), "quarter")
-    return F.coalesce(quarter.cast("string"), F.lit("none"))
-
-
 def _complete(table: Table, rows: DataFrame, now: datetime | None) -> DataFrame:
     generated = {}
     if table.serial is not None:
@@ -119,9 +146,27 @@ def _complete(table: Table, rows: DataFrame, now: datetime | None) -> DataFrame:
     return rows.withColumns(generated).selectExpr(*table.columns)
 
 
-def _touched_periods(table: Table, stored: DataFrame, rows: DataFrame) -> set[str]:
-    periods = rows.select(_period(table))
-    if table.period not in table.key:
-        updated = stored.join(rows.select(*table.key).distinct(), list(table.key), "left_semi")
-        periods = periods.union(updated.select(_period(table)))
-    return {period for (period,) in periods.distinct().collect()}
+def _highest_id(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.agg(F.coalesce(F.max(table.serial or F.lit(0)), F.lit(0)))
+
+
+def _in_key_ranges(table: Table, rows: DataFrame) -> Column:
+    """Bounds on the key columns, by which Parquet skips the files that hold none of these keys."""
+    ends = (end(name).cast("string") for name in table.key for end in (F.min, F.max))
+    found, condition = iter(rows.agg(*ends).first()), F.lit(True)
+    for name in table.key:
+        low, high = (F.lit(next(found)).cast(table.columns[name]) for _ in range(2))
+        condition &= F.col(name).between(low, high) | F.col(name).isNull()
+    return condition
+
+
+def _merged(table: Table, stored: DataFrame, rows: DataFrame, highest_id: Column) -> DataFrame:
+    """One row per key, and whether it has `changed`."""
+    if table.insert_only:
+        merged = insert_missing(stored, rows, table.key, table.version)
+    else:
+        merged = upsert(stored, rows, table.key, table.version, table.kept)
+    if table.serial is not None:
+        merged = merged.join(allot_ids(rows, table.key, highest_id), list(table.key), "left")
+        merged = merged.withColumn(table.serial, F.coalesce(table.serial, "new_id"))
+    return merged.selectExpr(*table.columns, f"{INCOMING} AS {CHANGED}")

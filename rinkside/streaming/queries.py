@@ -42,7 +42,7 @@ def stream_current_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's current standing, from the stream of daily loads."""
     warehouse = Warehouse(spark, data_dir)
     standings.follow_current_standings(warehouse)
-    return warehouse.read(standings.CURRENT_STANDINGS).drop("created_at")
+    return warehouse.read(standings.CURRENT_STANDINGS).drop("created_at", "origin")
 
 
 def stream_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,17 +11,26 @@ from rinkside.models.linear import fold_saved_models, folded_literal, linear_pro
 from rinkside.session import local_frame, materialize
 from rinkside.sources.warehouse import Warehouse
 from rinkside.streaming.runner import CATCH_UP, Pace, for_each_batch, run
-from rinkside.tables import FEATURE_SNAPSHOTS, GAMES, MODEL_RUNS, OUTCOMES, PREDICTIONS, Table
-from rinkside.tracking.log import COUNTED_KEY, PREDICTION_ORDER, last_before_start
+from rinkside.streaming.standings import LIVE_SNAPSHOTS
+from rinkside.tables import (
+    FEATURE_SNAPSHOTS,
+    FORECASTS,
+    GAMES,
+    MODEL_RUNS,
+    OUTCOMES,
+    PREDICTIONS,
+    Table,
+)
+from rinkside.tracking.log import COUNTED_KEY, PREDICTION_ORDER, last_before_start, with_forecasts
 from rinkside.tracking.performance import daily_scores
 
 SCORED_SNAPSHOTS = "scored_snapshots"
 COUNTED_PREDICTIONS = Table(
     "counted_predictions",
-    {**PREDICTIONS.columns, "game_date": "timestamp_ntz", "home_win": "boolean"},
+    {**PREDICTIONS.columns, **FORECASTS.columns, "game_date": "timestamp_ntz"},
     key=COUNTED_KEY,
     version=PREDICTION_ORDER,
-    period="game_date",
+    filed_by="date(game_date)",
 )
 SCOREBOARD = Table(
     "scoreboard",
@@ -33,6 +42,7 @@ SCOREBOARD = Table(
         "log_loss": "double",
     },
     key=("model_id", "game_day"),
+    filed_by="game_day",
 )
 
 _SCORED_SCHEMA = (
@@ -44,7 +54,8 @@ _SCORED_SCHEMA = (
 def score_arriving_snapshots(warehouse: Warehouse, pace: Pace = CATCH_UP) -> DataFrame:
     """Append a forecast from the newest saved logistic model for each new snapshot.
 
-    Spark's file sink makes each forecast appear exactly once. Returns all that are written.
+    Snapshots come as they land, are rebuilt or are refreshed live. Spark's file sink makes each
+    forecast appear exactly once. Returns all that are written.
     """
     spark = warehouse.spark
     models = fold_saved_models(warehouse.read(MODEL_RUNS))
@@ -52,7 +63,9 @@ def score_arriving_snapshots(warehouse: Warehouse, pace: Pace = CATCH_UP) -> Dat
     if newest is None:
         return local_frame(spark, [], _SCORED_SCHEMA)
 
-    snapshots = warehouse.stream(FEATURE_SNAPSHOTS, pace.files_per_batch)
+    tables = (FEATURE_SNAPSHOTS, LIVE_SNAPSHOTS)
+    stored, live = (warehouse.stream(table, pace.files_per_batch) for table in tables)
+    snapshots = stored.union(live)
     forecasts = (
         with_feature_array(snapshots.select(*EXAMPLE_KEY, "feature_json"))
         .select("*", *folded_literal(newest["bias"], newest["slopes"]))
@@ -72,16 +85,33 @@ def score_arriving_snapshots(warehouse: Warehouse, pace: Pace = CATCH_UP) -> Dat
 def follow_scoreboard(warehouse: Warehouse, pace: Pace = CATCH_UP) -> None:
     """Keep each model's daily scores; a newer prediction replaces the older one's contribution.
 
-    The days from the earliest that a batch touches are recounted, rather than adjusted, so neither
-    a replay nor a repeated row can count twice.
+    Predictions, forecasts and outcomes may come in any order. The model days that a batch touches
+    are recounted, rather than adjusted, so neither a replay nor a repeated row can count twice.
     """
 
-    def apply(predictions: DataFrame) -> None:
-        games, outcomes = warehouse.read(GAMES), warehouse.read(OUTCOMES)
-        arrived = materialize(last_before_start(predictions, games, outcomes))
-        warehouse.merge(COUNTED_PREDICTIONS, arrived)
-        since = arrived.select(midnight(F.min("game_date"))).scalar()
-        counted = warehouse.read(COUNTED_PREDICTIONS).where(F.col("game_date") >= since)
-        warehouse.merge(SCOREBOARD, daily_scores(counted))
+    def apply(batch: DataFrame) -> None:
+        games = warehouse.read(GAMES)
+        warehouse.merge(COUNTED_PREDICTIONS, materialize(last_before_start(batch, games)))
+        results = warehouse.read(OUTCOMES).select("game_id", "home_win")
+        counted = _of_touched_days(warehouse.read(COUNTED_PREDICTIONS), batch, games)
+        warehouse.merge(SCOREBOARD, materialize(daily_scores(counted.join(results, "game_id"))))
+
+    predictions, forecasts, outcomes = (
+        warehouse.stream(each, pace.files_per_batch) for each in (PREDICTIONS, FORECASTS, OUTCOMES)
+    )
+    log = with_forecasts(predictions, forecasts)
+    source = log.unionByName(outcomes.select("game_id"), allowMissingColumns=True)
+    for_each_batch(warehouse, SCOREBOARD.name, source, apply, pace)
+
 
-    for_each_batch(warehouse, SCOREBOARD.name, PREDICTIONS, apply, pace)
+def _of_touched_days(counted: DataFrame, batch: DataFrame, games: DataFrame) -> DataFrame:
+    """All predictions of the model days that a batch touches; an outcome touches every model."""
+    news = batch.selectExpr("game_id AS new_game", "model_id AS new_model").distinct()
+    starts = games.join(news, F.expr("game_id = new_game"), "left_semi").select("game_date")
+    day = F.col("game_date").cast("date")
+    span = starts.agg(F.min(day), F.date_add(F.max(day), 1)).first()
+    nearby = counted.where(F.col("game_date").between(*(midnight(F.lit(end)) for end in span)))
+    nearby = nearby.withColumn("day", day)
+    is_touched = F.expr("game_id = new_game AND coalesce(model_id = new_model, true)")
+    touched = nearby.join(news, is_touched, "left_semi").select("model_id", "day").distinct()
+    return nearby.join(touched, ["model_id", "day"], "left_semi")

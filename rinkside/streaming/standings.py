@@ -1,31 +1,39 @@
-"""Tables that follow the standings log as new, late and corrected loads arrive."""
+"""Tables that follow the standings log as new, late and corrected loads arrive.
+
+Loads come from landed files and from the merges of the standings loader.
+"""
 
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkside.features.form import locate_rows
-from rinkside.features.lookups import STANDINGS_ORDER
+from rinkside.features.catalogue import COPIED
+from rinkside.features.form import fetch_rows, locate_rows
+from rinkside.features.lookups import LOAD_ORDER, within_reach
 from rinkside.features.matrix import streak_value
 from rinkside.features.sides import at_default_cutoff, by_side, games_where
-from rinkside.features.snapshots import assemble, encode, fetch_inputs
+from rinkside.features.snapshots import assemble, encode
 from rinkside.functions.dates import midnight
+from rinkside.operators.merge import last_per_key
 from rinkside.session import local_frame, materialize
 from rinkside.sources.warehouse import Warehouse
 from rinkside.streaming.runner import CATCH_UP, Clock, Pace, for_each_batch
 from rinkside.tables import FEATURE_SNAPSHOTS, GAMES, TEAM_STATS, Table
 
+# A merge corrects a row under its old id and time, so a day's loads order by origin first.
+_NEWEST_LAST = ("stat_date", "origin", *LOAD_ORDER)
 _SHOWN = ("games_played", "points", "league_sequence", "streak_code", "streak_count")
 CURRENT_STANDINGS = Table(
     "current_standings",
     {
         **{name: TEAM_STATS.columns[name] for name in ("team_id", "stat_id", "stat_date", *_SHOWN)},
         "streak": "double",
-        "created_at": "timestamp_ntz",
+        **{name: TEAM_STATS.columns[name] for name in ("created_at", "origin")},
     },
     key=("team_id",),
-    version=STANDINGS_ORDER,
+    version=_NEWEST_LAST,
+    filed_by="team_id DIV 10000",
 )
 LIVE_SNAPSHOTS = replace(FEATURE_SNAPSHOTS, name="live_snapshots")
 
@@ -40,7 +48,8 @@ def follow_current_standings(warehouse: Warehouse, pace: Pace = CATCH_UP) -> Non
         streak = streak_value(F.col("streak_code"), F.col("streak_count"))
         warehouse.merge(CURRENT_STANDINGS, loads.withColumn("streak", streak))
 
-    for_each_batch(warehouse, CURRENT_STANDINGS.name, TEAM_STATS, apply, pace)
+    source = warehouse.stream(TEAM_STATS, pace.files_per_batch)
+    for_each_batch(warehouse, CURRENT_STANDINGS.name, source, apply, pace)
 
 
 def follow_snapshots(warehouse: Warehouse, clock: Clock, pace: Pace = CATCH_UP) -> None:
@@ -52,7 +61,7 @@ def follow_snapshots(warehouse: Warehouse, clock: Clock, pace: Pace = CATCH_UP)
     """
     nothing = local_frame(warehouse.spark, [], TEAM_STATS.schema)
     columns = dict(_look_up(_all_sides(warehouse), nothing).dtypes)
-    inputs = Table("snapshot_inputs", columns, key=("game_id", "cutoff", "side"), period="cutoff")
+    inputs = Table("snapshot_inputs", columns, key=tuple(_SIDE_KEY[:3]), filed_by="date(cutoff)")
 
     def apply(loads: DataFrame) -> None:
         if warehouse.is_written(inputs):
@@ -63,17 +72,17 @@ def follow_snapshots(warehouse: Warehouse, clock: Clock, pace: Pace = CATCH_UP)
         warehouse.merge(LIVE_SNAPSHOTS, encode(assemble(changed)), clock())
         warehouse.merge(inputs, changed)
 
-    for_each_batch(warehouse, LIVE_SNAPSHOTS.name, TEAM_STATS, apply, pace)
-    if not warehouse.is_written(inputs):
-        apply(nothing)
+    source = warehouse.stream(TEAM_STATS, pace.files_per_batch)
+    for_each_batch(warehouse, LIVE_SNAPSHOTS.name, source, apply, pace, also_when_idle=True)
 
 
 def _all_sides(warehouse: Warehouse) -> DataFrame:
     return by_side(at_default_cutoff(warehouse.read(GAMES)))
 
 
-def _look_up(sides: DataFrame, team_stats: DataFrame) -> DataFrame:
-    return fetch_inputs(locate_rows(sides, team_stats), team_stats)
+def _look_up(sides: DataFrame, loads: DataFrame) -> DataFrame:
+    team_stats = last_per_key(loads, TEAM_STATS.key, _NEWEST_LAST)
+    return fetch_rows(locate_rows(sides, team_stats), team_stats, COPIED.values(), both=["origin"])
 
 
 def _changed_inputs(warehouse: Warehouse, held: DataFrame, loads: DataFrame) -> DataFrame:
@@ -85,7 +94,7 @@ def _changed_inputs(warehouse: Warehouse, held: DataFrame, loads: DataFrame) ->
 
     def is_superseded(row: str) -> Column:
         def rank(name: str) -> Column:
-            return F.struct(*(F.col(name)[field].alias(field) for field in STANDINGS_ORDER))
+            return F.struct(*(F.col(name)[field].alias(field) for field in _NEWEST_LAST))
 
         return rank(f"offered_{row}") > rank(row)
 
@@ -101,5 +110,6 @@ def _changed_inputs(warehouse: Warehouse, held: DataFrame, loads: DataFrame) ->
     new_games = materialize(sides.join(held, _SIDE_KEY, "left_anti").select(target))
     if new_games.isEmpty():
         return changed
-    from_log = _look_up(sides.join(new_games, target, "left_semi"), warehouse.landed(TEAM_STATS))
+    new_sides = sides.join(new_games, target, "left_semi")
+    from_log = _look_up(new_sides, within_reach(warehouse.history(TEAM_STATS), new_sides))
     return changed.join(new_games, target, "left_anti").unionByName(from_log)

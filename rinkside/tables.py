@@ -20,7 +20,8 @@ class Table:
     kept: columns that an update leaves alone. They also order a key's repeated stored rows.
     serial: a surrogate id that inserted rows are given.
     insert_only: a key's first row wins and is never updated.
-    period: a time column that no update changes; the written table is partitioned by it.
+    filed_by: SQL that is equal for rows that tend to change together, so that they share files.
+    followed: the rows that merges change are kept for streams to read.
     must_exist: it is an error if the table is missing; any other table starts out empty.
     """
 
@@ -31,7 +32,8 @@ class Table:
     kept: tuple[str, ...] = ()
     serial: str | None = None
     insert_only: bool = False
-    period: str | None = None
+    filed_by: str | None = None
+    followed: bool = False
     must_exist: bool = False
 
     @property
@@ -96,7 +98,7 @@ GAMES = Table(
     key=("game_id",),
     version=("origin",),
     kept=tuple(_AUDIT),
-    period="created_at",
+    filed_by="date(game_date)",
 )
 TEAM_STATS = Table(
     "team_stats",
@@ -113,7 +115,8 @@ TEAM_STATS = Table(
     version=("origin",),
     kept=("created_at", "stat_id"),
     serial="stat_id",
-    period="stat_date",
+    filed_by="stat_date",
+    followed=True,
 )
 ROSTERS = Table(
     "rosters",
@@ -135,6 +138,7 @@ ROSTERS = Table(
     version=("roster_id", "origin"),
     serial="roster_id",
     insert_only=True,
+    filed_by="team_id",
 )
 OUTCOMES = Table(
     "outcomes",
@@ -151,7 +155,8 @@ OUTCOMES = Table(
     key=("game_id",),
     version=("origin",),
     kept=tuple(_AUDIT),
-    period="created_at",
+    filed_by="game_id DIV 10000",
+    followed=True,
 )
 FEATURE_SNAPSHOTS = Table(
     "feature_snapshots",
@@ -165,7 +170,8 @@ FEATURE_SNAPSHOTS = Table(
     key=("game_id", "as_of_ts_utc"),
     kept=("snapshot_id",),
     serial="snapshot_id",
-    period="as_of_ts_utc",
+    filed_by="date(as_of_ts_utc)",
+    followed=True,
 )
 SNAPSHOT_REQUESTS = Table(
     "snapshot_requests",
@@ -199,7 +205,8 @@ FORECASTS = Table(
         "home_win_probability": "double",
     },
     key=("model_id", "game_id", "as_of_ts_utc"),
-    period="as_of_ts_utc",
+    filed_by="date(as_of_ts_utc)",
+    followed=True,
 )
 
 PARAMETER_TYPES = {
@@ -246,5 +253,4 @@ MODEL_RUNS = Table(
         "cal_b": "double",
     },
     key=("model_id",),
-    must_exist=True,
 )

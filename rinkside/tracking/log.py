@@ -1,6 +1,5 @@
 """The prediction log, and which of its rows count towards a model's record."""
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +11,8 @@ from rinkside.sources.warehouse import Warehouse
 from rinkside.tables import FORECASTS, GAMES, OUTCOMES, PREDICTIONS
 
 COUNTED_KEY = ("model_id", "game_id")
-PREDICTION_ORDER = ("predicted_at", "prediction_id")
+# A logged prediction has an id, and a forecast of this library the cutoff of its snapshot.
+PREDICTION_ORDER = ("predicted_at", "prediction_id", "as_of_ts_utc")
 
 _GAME_DETAILS = ("season", "game_date", "home_team_name", "away_team_name")
 
@@ -27,36 +27,31 @@ def in_last_days(games: DataFrame, days: int, now: datetime) -> DataFrame:
     return games.where((start >= timestamp(now - timedelta(days=days))) & (start < timestamp(now)))
 
 
-def last_before_start(
-    predictions: DataFrame,
-    games: DataFrame,
-    outcomes: DataFrame,
-    order: Sequence[str] = PREDICTION_ORDER,
-) -> DataFrame:
-    """Per model and decided game, the last usable prediction made before the start.
+def with_forecasts(predictions: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """The logged predictions and this library's own forecasts as one log."""
+    return predictions.unionByName(forecasts, allowMissingColumns=True)
 
-    Rows also have their game's details and `home_win`. The log meets `games` directly and is then
-    aggregated, so that Spark can split a much-predicted game and collapse its pieces map-side.
+
+def last_before_start(log: DataFrame, games: DataFrame) -> DataFrame:
+    """Per model and game, the last usable prediction made before the start.
+
+    Rows also have their game's details. The log meets `games` directly and is then aggregated, so
+    that Spark can split a much-predicted game and collapse its pieces map-side.
     """
-    last = F.max(F.struct(*order, PROBABILITY)).alias("last")
+    last = F.max(F.struct(*PREDICTION_ORDER, PROBABILITY)).alias("last")
     return (
-        predictions.where(has_probability())
+        log.where(has_probability())
         .join(games.select("game_id", *_GAME_DETAILS), "game_id")
         .where(F.col("predicted_at") < F.col("game_date"))
         .groupBy(*COUNTED_KEY)
         .agg(last, *(F.any_value(name).alias(name) for name in _GAME_DETAILS))
-        .join(outcomes.select("game_id", "home_win"), "game_id")
-        .select(*COUNTED_KEY, "last.*", *_GAME_DETAILS, "home_win")
+        .select(*COUNTED_KEY, "last.*", *_GAME_DETAILS)
     )
 
 
 def counted_predictions(warehouse: Warehouse, games: DataFrame | None = None) -> DataFrame:
-    """The logged predictions that count for `games`, by default for all games."""
+    """The predictions and forecasts that count, with `home_win`, for all or these decided games."""
     games = warehouse.read(GAMES) if games is None else games
-    return last_before_start(warehouse.read(PREDICTIONS), games, warehouse.read(OUTCOMES))
-
-
-def counted_forecasts(warehouse: Warehouse, games: DataFrame) -> DataFrame:
-    """Likewise for the forecasts that this library wrote; the latest snapshot's breaks a tie."""
-    order = ("predicted_at", "as_of_ts_utc")
-    return last_before_start(warehouse.read(FORECASTS), games, warehouse.read(OUTCOMES), order)
+    log = with_forecasts(warehouse.read(PREDICTIONS), warehouse.read(FORECASTS))
+    results = warehouse.read(OUTCOMES).select("game_id", "home_win")
+    return last_before_start(log, games).join(results, "game_id")

@@ -6,11 +6,21 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rinkside.ingest.standings import summarize_documents
-from rinkside.session import concurrently, local_frame, shared_folder
+from rinkside.session import concurrently, local_frame, materialize, shared_folder
+from rinkside.sources import table_files
+from rinkside.sources import warehouse as warehouses
 from rinkside.sources.files import read_document_folder, read_mixed_standings
 from rinkside.sources.warehouse import Warehouse
-from rinkside.tables import FEATURE_SNAPSHOTS, OUTCOMES, TEAM_CODES, TEAM_STATS, TEAMS
-from tests.league import at, day, outcome, snapshot, standing, team, values
+from rinkside.tables import (
+    FEATURE_SNAPSHOTS,
+    GAMES,
+    OUTCOMES,
+    ROSTERS,
+    TEAM_CODES,
+    TEAM_STATS,
+    TEAMS,
+)
+from tests.league import at, day, snapshot, standing, team, values
 
 NOW = at("2025-02-01")
 
@@ -20,9 +30,9 @@ def new_snapshots(spark, *rows):
     return local_frame(spark, ((game, at(as_of), text) for game, as_of, text in rows), schema)
 
 
-def newest_periods(warehouse, table):
-    newest = max(Path(warehouse.output_dir, table.name).iterdir())
-    return sorted(path.name for path in newest.glob("period=*"))
+def newest_write(warehouse, table):
+    """The rows in the files that the last write of a table added."""
+    return warehouse.spark.read.parquet(str(max(Path(warehouse.output_dir, table.name).iterdir())))
 
 
 def test_only_tables_that_jobs_fill_may_be_missing(spark, warehouse_with, tmp_path):
@@ -48,39 +58,61 @@ def test_files_of_an_unfinished_write_are_not_read(spark, warehouse_with):
     warehouse = warehouse_with()
     for text in ("complete", "unfinished"):
         warehouse.merge(FEATURE_SNAPSHOTS, new_snapshots(spark, (1, "2024-10-01", text)), NOW)
-    Path(warehouse.output_dir, "feature_snapshots/v00000002/_SUCCESS").unlink()
+    Path(warehouse.output_dir, "feature_snapshots/v00000002/_files.json").unlink()
     assert values(warehouse.read(FEATURE_SNAPSHOTS), "feature_json") == [("complete",)]
 
 
-def test_later_merges_rewrite_only_the_periods_that_they_touch(spark, warehouse_with):
+def test_later_merges_update_rows_and_number_new_ones_after_all_others(spark, warehouse_with):
     stored = [
         snapshot(1, "2023-11-01", "old", snapshot_id=1),
-        snapshot(2, "2024-11-01", "neighbour", snapshot_id=2),
+        snapshot(2, "2024-11-01", "neighbour", snapshot_id=10**9),
         snapshot(3, "2024-12-01", "stale", snapshot_id=3),
     ]
     warehouse = warehouse_with(feature_snapshots=stored)
-    warehouse.merge(FEATURE_SNAPSHOTS, new_snapshots(spark), NOW)
-    changes = new_snapshots(spark, (3, "2024-12-01", "renewed"), (4, "2025-01-05", "new"))
-    warehouse.merge(FEATURE_SNAPSHOTS, changes, NOW)
+    for changes in ([], [(3, "2024-12-01", "x")], [(3, "2024-12-01", "renewed")]):
+        warehouse.merge(FEATURE_SNAPSHOTS, new_snapshots(spark, *changes), NOW)
+    warehouse.merge(FEATURE_SNAPSHOTS, new_snapshots(spark, (4, "2025-01-05", "new")), NOW)
 
-    rewritten = newest_periods(warehouse, FEATURE_SNAPSHOTS)
-    assert rewritten == ["period=2024-10-01", "period=2025-01-01"]
+    assert values(newest_write(warehouse, FEATURE_SNAPSHOTS), "game_id") == [(4,)]
     merged = warehouse.read(FEATURE_SNAPSHOTS)
     *kept, added = values(merged, "snapshot_id", "feature_json", "created_at")
-    assert kept == [(1, "old", None), (2, "neighbour", None), (3, "renewed", NOW)]
-    assert added[0] > 3 and added[1:] == ("new", NOW)
-
-
-def test_an_update_finds_its_row_in_the_period_where_it_was_created(warehouse_with):
-    stored = [outcome(1, 0, 0, created_at=at("2022-01-05")), outcome(2, 0, 0, created_at=None)]
-    warehouse = warehouse_with(outcomes=stored)
-    for score in (1, 2):
-        changed = warehouse.read(OUTCOMES).withColumn("home_score", F.lit(score))
-        warehouse.merge(OUTCOMES, changed, NOW)
-    assert values(warehouse.read(OUTCOMES), "game_id", "home_score", "created_at") == [
-        (1, 2, at("2022-01-05")),
-        (2, 2, None),
-    ]
+    assert kept == [(1, "old", None), (3, "renewed", NOW), (10**9, "neighbour", None)]
+    assert added[0] > 10**9 and added[1:] == ("new", NOW)
+
+
+@pytest.mark.parametrize("table", [GAMES, OUTCOMES, ROSTERS, TEAM_STATS], ids=lambda t: t.name)
+def test_one_new_row_in_four_seasons_rewrites_at_most_one_file(
+    spark, test_data, tmp_path, monkeypatch, table
+):
+    monkeypatch.setattr(warehouses, "ROWS_PER_FILE", 50)
+    monkeypatch.setattr(warehouses, "SMALL_FILE_BYTES", 0)
+    warehouse = Warehouse(spark, str(test_data / "sf0.001"), str(tmp_path))
+    warehouse.merge(table, warehouse.read(table).limit(0), NOW)
+    before = warehouse.read(table)
+    origin = F.expr("(DATE '2025-01-01', TIMESTAMP_NTZ '2025-01-02', 1L, 1)")
+    row = materialize(before.limit(1)).withColumn("origin", origin.cast(table.columns["origin"]))
+    row = row.withColumn("player_id", F.lit(-1).cast("bigint"))
+    for _ in range(2):
+        warehouse.merge(table, row, NOW)
+
+    after = warehouse.read(table)
+    assert len(warehouse.folder(table.name).versions()) == 2
+    assert newest_write(warehouse, table).count() <= 50 < before.count()
+    assert after.exceptAll(before).count() == 1
+    assert after.count() == before.count() + table.insert_only
+
+
+def test_many_merges_leave_few_files_and_remove_none_of_an_earlier_run(warehouse_with, monkeypatch):
+    monkeypatch.setattr(table_files, "KEPT_WRITES", 1)
+    monkeypatch.setattr(warehouses, "MAX_SMALL_FILES", 2)
+    earlier = warehouse_with(teams=[team(0)])
+    earlier.write(TEAMS, earlier.read(TEAMS))
+    first, warehouse = earlier.read(TEAMS), warehouse_with()
+    for team_id in range(1, 9):
+        previous = warehouse.read(TEAMS)
+        warehouse.merge(TEAMS, first.withColumn("team_id", F.col("team_id") + team_id), NOW)
+    assert [frame.count() for frame in (first, previous, warehouse.read(TEAMS))] == [1, 8, 9]
+    assert len(list(Path(warehouse.output_dir, "teams").iterdir())) <= 4
 
 
 def test_a_cluster_must_name_its_shared_folder():

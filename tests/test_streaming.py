@@ -77,7 +77,7 @@ def test_current_standings_ignore_late_loads_of_older_days(deliver, source):
     warehouse = deliver(
         lambda each: standings.follow_current_standings(each, FILE_BY_FILE), "team_stats"
     )
-    current = warehouse.read(standings.CURRENT_STANDINGS).drop("created_at")
+    current = warehouse.read(standings.CURRENT_STANDINGS).drop("created_at", "origin")
     assert_matches_sql(current, sql.CURRENT_STANDINGS, source)
 
 
