@@ -14,9 +14,11 @@ from rinkside.features.datasets import write_modeling_split
 from rinkside.features.snapshots import refresh_changed, serve_requests
 from rinkside.ingest.rosters import merge_rosters
 from rinkside.models import backtest, training, tuning
+from rinkside.models.calibrated import CALIBRATED_PARAMS
 from rinkside.models.examples import load_examples, split_in_time
 from rinkside.models.forecast import forecast_upcoming
 from rinkside.models.params import FULL_GRID, SIZE_GRID, BoostingParams, read_params
+from rinkside.models.store import save_model
 from rinkside.operators.metrics import evaluate
 from rinkside.plans.backfill import Skip, backfill
 from rinkside.plans.daily import run_day
@@ -29,9 +31,9 @@ from rinkside.sources.warehouse import Warehouse
 from rinkside.streaming import scores, standings
 from rinkside.streaming.feeds import follow_feed
 from rinkside.streaming.runner import Pace
-from rinkside.tables import API_RESPONSES, GAMES, OUTCOMES, TEAM_STATS
+from rinkside.tables import API_RESPONSES, GAMES, OUTCOMES, ROSTERS, TEAM_STATS, TEAMS
 from rinkside.tracking import performance
-from rinkside.tracking.log import counted_forecasts, counted_predictions, in_last_days
+from rinkside.tracking.log import counted_predictions, in_last_days
 
 
 def _now(args: Namespace) -> datetime:
@@ -96,14 +98,16 @@ def _split(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _train(warehouse: Warehouse, args: Namespace) -> None:
-    """Train a model and report its validation scores."""
-    examples = _examples(warehouse, args)
+    """Train a model, report its validation scores, and save it."""
+    examples, params = _examples(warehouse, args), None
     if args.model == "logistic":
-        training.train_logistic(*examples)
+        trained = training.train_logistic(*examples)
     elif args.model == "boosted":
-        training.train_boosted(*examples, _params(warehouse, args))
+        trained = training.train_boosted(*examples, params := _params(warehouse, args))
     else:
-        training.train_calibrated(*examples)
+        trained = training.train_calibrated(*examples, params := CALIBRATED_PARAMS)
+    if trained.model is not None:
+        log.info("Saved as model %d", save_model(warehouse, trained.model, _now(args), params))
 
 
 def _tune(warehouse: Warehouse, args: Namespace) -> None:
@@ -118,8 +122,8 @@ def _backtest(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _predict(warehouse: Warehouse, args: Namespace) -> None:
-    """Train on all labelled games and forecast the upcoming ones."""
-    forecast_upcoming(warehouse, _now(args), _params(warehouse, args))
+    """Forecast the upcoming games with a saved model, or one trained on all labelled games."""
+    forecast_upcoming(warehouse, _now(args), _params(warehouse, args), args.model_id)
 
 
 def _daily(warehouse: Warehouse, args: Namespace) -> None:
@@ -130,14 +134,15 @@ def _daily(warehouse: Warehouse, args: Namespace) -> None:
 def _track(warehouse: Warehouse, args: Namespace) -> None:
     """Report how recent predictions and forecasts fared."""
     games = in_last_days(warehouse.read(GAMES), args.days, _now(args))
-    logged, own = counted_predictions(warehouse, games), counted_forecasts(warehouse, games)
-    counted = materialize(logged.unionByName(own, allowMissingColumns=True))
+    counted = materialize(counted_predictions(warehouse, games))
     report("Scores", evaluate(counted, ["model_id"]), order_by=["model_id"])
     report("Calibration", performance.by_confidence(counted), ["model_id", "confidence_bin"])
     report("Most confident", performance.most_confident(counted, args.top), ["model_id", "place"])
 
 
 _STREAMS: dict[str, Callable] = {
+    "teams": lambda warehouse, clock, pace: follow_feed(warehouse, TEAMS, clock, pace),
+    "rosters": lambda warehouse, clock, pace: follow_feed(warehouse, ROSTERS, clock, pace),
     "standings": lambda warehouse, clock, pace: follow_feed(warehouse, TEAM_STATS, clock, pace),
     "schedule": lambda warehouse, clock, pace: follow_feed(warehouse, GAMES, clock, pace),
     "outcomes": lambda warehouse, clock, pace: follow_feed(warehouse, OUTCOMES, clock, pace),
@@ -185,7 +190,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("--run-id", type=int, required=True, help="an earlier one resumes")
     options.add_argument("--quick", action="store_true", help="only the trees' number and depth")
     command("backtest", _backtest)
-    command("predict", _predict)
+    command("predict", _predict).add_argument("--model-id", type=int, help="of a saved model")
     command("daily", _daily)
     options = command("track", _track)
     options.add_argument("--days", type=int, default=performance.RECENT_DAYS)

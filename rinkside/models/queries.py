@@ -5,7 +5,7 @@ give no rows if there are too few examples of either label. Those that write do
 folder under `spark.checkpoint.dir`.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +17,22 @@ from rinkside.functions.probability import forecast_columns
 from rinkside.models import backtest, importance, leaderboard, linear, splits, training, tuning
 from rinkside.models.boosted import fit_boosted
 from rinkside.models.examples import load_examples, split_in_time
-from rinkside.models.forecast import forecast_upcoming
+from rinkside.models.forecast import forecast_upcoming, replay_forecasts
 from rinkside.models.logistic import fit_logistic, ranked_coefficients
-from rinkside.models.params import FULL_GRID, SIZE_GRID, Grid, read_params, resolve_params
-from rinkside.operators.metrics import PROBABILITY
+from rinkside.models.params import (
+    FULL_GRID,
+    REGULARIZATION_GRID,
+    SIZE_GRID,
+    Grid,
+    read_params,
+    resolve_params,
+)
+from rinkside.operators.metrics import PROBABILITY, evaluate
 from rinkside.session import materialize, spread
 from rinkside.sources.warehouse import Warehouse
-from rinkside.tables import FEATURE_SNAPSHOTS, MODEL_RUNS, TUNING_SCORES
+from rinkside.tables import FEATURE_SNAPSHOTS, GAMES, MODEL_RUNS, TUNING_SCORES
 from rinkside.tracking import performance
+from rinkside.tracking.log import counted_predictions, in_last_days
 
 _SCORED = (*EXAMPLE_KEY, "home_win", PROBABILITY)
 
@@ -150,7 +158,7 @@ def backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_hyperparameters(spark: SparkSession, data_dir: str, grid: Grid = FULL_GRID) -> DataFrame:
     """Every setting's cross-validated scores and rank; the best is refitted and saved.
 
-    The full grid takes 480 distributed fits of 200 trees: expect hours, however few the examples.
+    The full grid takes 1,920 distributed fits of 200 trees: expect hours, even on few rows.
     """
     examples = _training_and_validation(spark, data_dir)
     return tuning.search(Warehouse(spark, data_dir), *examples, NOW, grid).settings.select(
@@ -169,6 +177,11 @@ def tune_ensemble_size(spark: SparkSession, data_dir: str) -> DataFrame:
     return tune_hyperparameters(spark, data_dir, SIZE_GRID)
 
 
+def tune_regularization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quick search of the row and feature sampling and of both penalties on leaf values."""
+    return tune_hyperparameters(spark, data_dir, REGULARIZATION_GRID)
+
+
 def predict_upcoming_games(
     spark: SparkSession, data_dir: str, now: datetime = NOW, params_path: str | None = None
 ) -> DataFrame:
@@ -176,6 +189,21 @@ def predict_upcoming_games(
     return forecast_upcoming(Warehouse(spark, data_dir), now, read_params(spark, params_path))
 
 
+def track_own_forecasts(
+    spark: SparkSession, data_dir: str, days: int = performance.RECENT_DAYS, now: datetime = NOW
+) -> DataFrame:
+    """How a logistic baseline trained `days` ago has fared since, beside the logged models.
+
+    The new model is saved and its forecasts are recorded; its row `is_own`.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    model_id = replay_forecasts(warehouse, now - timedelta(days=days), now, fit_logistic)
+    counted = counted_predictions(warehouse, in_last_days(warehouse.read(GAMES), days, now))
+    is_own = F.col("model_id").eqNullSafe(model_id).alias("is_own")
+    scores = evaluate(counted, ["model_id"])
+    return scores.select("model_id", is_own, *performance.SCORES, "always_home_accuracy")
+
+
 def tuning_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged search's complete settings, ranked; all and the ten best are written as CSV."""
     warehouse = Warehouse(spark, data_dir)

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame
 log = logging.getLogger("rinkside")
 
 DECIMALS = 4
+MAX_ROWS = 1000
 
 
 def report(title: str, summary: DataFrame, order_by: Sequence[str] = ()) -> None:
-    """Log a summary whose size does not depend on the data, rounded to four decimals."""
-    table = summary.toArrow().to_pandas().sort_values(list(order_by)).round(DECIMALS)
-    log.info("%s\n%s", title, "(no rows)" if table.empty else table.to_string(index=False))
+    """Log a summary, rounded to four decimals; of a very long one, only the first rows."""
+    first = (summary.orderBy(*order_by) if order_by else summary).limit(MAX_ROWS + 1)
+    table = first.toArrow().to_pandas().round(DECIMALS)
+    text = "(no rows)" if table.empty else table.head(MAX_ROWS).to_string(index=False)
+    log.info("%s\n%s%s", title, text, "\n(and more rows)" * (len(table) > MAX_ROWS))

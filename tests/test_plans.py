@@ -141,13 +141,21 @@ def test_the_command_line_tracks_its_own_forecasts(warehouse, command, tmp_path)
     assert str(STRONG_AT_HOME) in tracked and str(WEAK_AT_HOME) not in tracked
 
 
+def test_a_trained_model_is_saved_and_forecasts_later(warehouse, command):
+    trained = command("--train-before", "2023-01-03", "train", "logistic")
+    assert "coin_toss_accuracy" in trained and "Saved as model 1" in trained
+    backfill(warehouse, SEASON, NOW)
+    command("--now", "2025-02-01", "predict", "--model-id", "1")
+    forecasts = values(warehouse.read(FORECASTS), "model_id", "game_id")
+    assert forecasts == [(1, STRONG_AT_HOME), (1, WEAK_AT_HOME)]
+
+
 @pytest.mark.parametrize(
     ("arguments", "reported"),
     [
         (["status"], "feature_snapshots"),
         (["check"], "home_team_id"),
         (["backfill", "--season", "2024", "--dry-run"], "2025-06-30"),
-        (["--train-before", "2023-01-03", "train", "logistic"], "coin_toss_accuracy"),
     ],
 )
 def test_commands_report_their_results(command, arguments, reported):
