@@ -19,6 +19,11 @@ def _band() -> Column:
     return F.floor(F.col(PROBABILITY) * BANDS).alias("_band")
 
 
+def in_quantile_bands(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add a `_band` that rises with each group's probabilities and holds one partition's rows."""
+    return rows.repartitionByRange(*by, PROBABILITY).withColumn("_band", F.spark_partition_id())
+
+
 def _class_counts() -> list[Column]:
     won = F.col("home_win")
     return [F.count_if(won).alias("_wins"), F.count_if(~won).alias("_losses")]
@@ -53,8 +58,8 @@ def evaluate(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group: `games`, `home_wins`, `accuracy`, `log_loss`, `auc`, `always_home_accuracy`.
 
     The AUC is exact, with ties counting half, and null with one class. Rows are first counted per
-    distinct probability. Pairs are then counted inside narrow bands of probability and across the
-    bands' totals, so no task sorts a whole group.
+    distinct probability, and these counts are cut into bands of equally many. Pairs are counted
+    inside the bands and across their totals, so no task sorts a whole group, however crowded.
     """
     probability, won = F.col(PROBABILITY), F.col("home_win")
     ties = scored.groupBy(*by, PROBABILITY).agg(
@@ -64,7 +69,7 @@ def evaluate(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
     beaten = _losses_below([*by, "_band"], PROBABILITY) + F.col("_losses") / 2
     bands = (
-        ties.select("*", _band())
+        in_quantile_bands(ties, by)
         .withColumn("_pairs", F.col("_wins") * beaten)
         .groupBy(*by, "_band")
         .agg(*(F.sum(c).alias(c) for c in ("_wins", "_losses", "_right", "_loss", "_pairs")))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rinkside.functions.probability import confidence, is_right, log_loss
 from rinkside.operators.metrics import PROBABILITY, evaluate
+from rinkside.session import materialize
 
 RECENT_DAYS = 30
 TOP_PREDICTIONS = 20
@@ -95,43 +96,22 @@ def trailing_scores(counted: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
 def head_to_head(counted: DataFrame) -> DataFrame:
     """Every two models' scores on just the games that both predicted.
 
-    Predictions are never paired game by game. Games are first summed up by their lineup, that is
-    by which models predicted them and which of those were right, and only these totals are
-    handed out to the pairs of models in a lineup.
+    Only single predictions are shuffled. The join forms a game's pairs inside the task that also
+    sums them by pair of models, and adaptive execution can split a game that very many predicted.
     """
-    entry = F.struct("model_id", _right().alias("right"), _loss().alias("loss"))
-    games = counted.groupBy("game_id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    lineup = F.arrays_zip(
-        F.col("entries.model_id").alias("rival_id"), F.col("entries.right").alias("rival_right")
-    )
-    totals = (
-        games.where(F.size("entries") > 1)
-        .select(lineup.alias("lineup"), F.inline("entries"))
-        .groupBy("lineup", "model_id", "right")
-        .agg(F.count("*").alias("games"), F.sum("loss").alias("loss"))
-    )
-
-    # Every pair is met twice, once with each model's own losses.
-    is_first = F.col("model_id") < F.col("rival_id")
-    right, rival_right = F.col("right"), F.col("rival_right")
-
-    def games_where(condition: Column) -> Column:
-        return F.sum(F.when(is_first & condition, F.col("games")).otherwise(0))
-
-    shared = games_where(F.lit(True))
+    picks = materialize(counted.select("game_id", "model_id", _right(), _loss()))
+    first, second = (picks.toDF("game_id", f"model_{s}", f"right_{s}", f"loss_{s}") for s in "ab")
+    right_a, right_b = F.col("right_a"), F.col("right_b")
     return (
-        totals.select("*", F.inline("lineup"))
-        .where(F.col("model_id") != F.col("rival_id"))
-        .groupBy(
-            F.least("model_id", "rival_id").alias("model_a"),
-            F.greatest("model_id", "rival_id").alias("model_b"),
-        )
+        first.join(second.hint("merge"), "game_id")
+        .where("model_a < model_b")
+        .groupBy("model_a", "model_b")
         .agg(
-            shared.alias("games"),
-            games_where(right & rival_right).alias("both_right"),
-            games_where(right & ~rival_right).alias("only_a_right"),
-            games_where(~right & rival_right).alias("only_b_right"),
-            (F.sum(F.when(is_first, F.col("loss"))) / shared).alias("log_loss_a"),
-            (F.sum(F.when(~is_first, F.col("loss"))) / shared).alias("log_loss_b"),
+            F.count("*").alias("games"),
+            F.count_if(right_a & right_b).alias("both_right"),
+            F.count_if(right_a & ~right_b).alias("only_a_right"),
+            F.count_if(~right_a & right_b).alias("only_b_right"),
+            F.avg("loss_a").alias("log_loss_a"),
+            F.avg("loss_b").alias("log_loss_b"),
         )
     )

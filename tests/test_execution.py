@@ -6,14 +6,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from rinkside.features import queries as features
+from rinkside.features.lookups import found_rows
+from rinkside.features.sides import at_default_cutoff, by_side
+from rinkside.features.snapshots import locate_inputs
+from rinkside.ingest import outcomes
 from rinkside.ingest.outcomes import check_outcomes
 from rinkside.ingest.schedule import check_games
 from rinkside.operators.asof import Lookup, as_of_join
 from rinkside.operators.merge import upsert
+from rinkside.operators.metrics import evaluate, in_quantile_bands
 from rinkside.sources.warehouse import Warehouse
-from rinkside.tables import API_RESPONSES, TEAM_CODES, TEAM_STATS, TEAMS
+from rinkside.tables import API_RESPONSES, GAMES, TEAM_CODES, TEAM_STATS, TEAMS
 from rinkside.tracking import queries as tracking
-from tests.league import game, land, outcome, prediction
+from rinkside.tracking.performance import head_to_head
+from tests import league
+from tests.league import boxscore, game, land, outcome, prediction, response, standing, values
 
 
 @pytest.fixture
@@ -66,6 +73,43 @@ def test_scans_are_pruned_and_filtered(spark, small, plan_of):
     assert "GreaterThan(game_date," in plan_of(features.upcoming_games(spark, small))
 
 
+def test_a_snapshot_reads_only_the_days_and_rows_that_it_rests_on(warehouse_with, plan_of):
+    days = ("2024-09-01", "2024-10-01", "2024-10-20", "2024-10-30", "2024-11-05")
+    warehouse = warehouse_with(
+        games=[game(1, "2024-11-01")],
+        team_stats=[standing(team_id, each) for team_id in (1, 3) for each in days],
+    )
+    team_stats = warehouse.read(TEAM_STATS)
+    located = locate_inputs(by_side(at_default_cutoff(warehouse.read(GAMES))), team_stats)
+    assert re.search(r"LessThanOrEqual\(stat_date,.*LeftSemi", plan_of(located), re.DOTALL)
+
+    rows = found_rows(located, team_stats, ["recent", "old"])
+    assert re.search(r"Equal\(stat_date,2024-10-01\).*Equal\(stat_date,2024-10-30\)", plan_of(rows))
+    assert values(rows, "team_id", "stat_date") == [(1, league.day(days[n])) for n in (1, 3)]
+
+
+@pytest.mark.parametrize(("broadcast_limit", "parsed"), [(10, [2, 4]), (0, [2, 3, 4])])
+def test_boxscores_of_other_seasons_are_not_parsed(
+    warehouse_with, monkeypatch, broadcast_limit, parsed
+):
+    warehouse = warehouse_with(
+        team_codes=league.TEAM_CODES,
+        games=[game(n, "2024-11-01", season=("wanted", "other")[n % 2]) for n in range(1, 6)],
+        api_responses=[response("boxscore", boxscore(2, 1), game_id=n) for n in range(1, 6)],
+    )
+
+    def checked(responses, team_codes):
+        assert values(responses, "game_id") == [(game_id,) for game_id in parsed]
+        return check_outcomes(responses, team_codes)
+
+    monkeypatch.setattr(outcomes, "check_outcomes", checked)
+    monkeypatch.setattr(outcomes, "MAX_BROADCAST_ROWS", broadcast_limit)
+    games = warehouse.read(GAMES).where("season = 'wanted'")
+    responses = warehouse.read(API_RESPONSES)
+    outcomes.merge_outcomes(warehouse, responses, league.at("2025-02-01"), games)
+    assert values(warehouse.read(outcomes.OUTCOMES), "game_id") == [(2,), (4,)]
+
+
 def test_no_filter_parses_json_again(spark, small, plan_of):
     warehouse = Warehouse(spark, small)
     responses = warehouse.read(API_RESPONSES)
@@ -103,6 +147,30 @@ def test_a_key_with_half_of_all_rows_does_not_end_up_in_one_task(spark, tiny_is_
     assert max(rows for _, rows, _ in tasks) < 12_000
 
 
+def test_crowded_probabilities_fill_even_bands_and_keep_an_exact_auc(spark, many_partitions):
+    scored = spark.range(40_000).selectExpr(
+        "0.5 + id * 1e-12 AS home_win_probability", "id % 4 = 3 AS home_win"
+    )
+    sizes = [size for _, size in in_quantile_bands(scored, []).groupBy("_band").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 7_500
+    assert evaluate(scored).first().auc == pytest.approx(10_001 / 20_000, abs=1e-12)
+
+
+def test_hundreds_of_models_are_compared_without_gathering_a_games_predictions(
+    spark, many_partitions, plan_of
+):
+    counted = spark.range(300 * 20).selectExpr(
+        "id % 300 AS model_id",
+        "id DIV 300 AS game_id",
+        "if(game_id < model_id % 21, 0.9D, 0.1D) AS home_win_probability",
+        "true AS home_win",
+    )
+    pairs = head_to_head(counted)
+    exact = "games = 20 AND both_right = least(model_a % 21, model_b % 21)"
+    assert pairs.where(exact).count() == 300 * 299 // 2
+    assert "collect_list" not in plan_of(pairs)
+
+
 def test_a_much_predicted_game_is_split(spark, data_dir, tiny_is_large, plan_of):
     land(data_dir, games=[game(1, "2025-01-10")], outcomes=[outcome(1, 2, 1)])
     for _ in range(4):
