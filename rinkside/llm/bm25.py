@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rinkside.llm.arrays import as_lists, run_bounds
 from rinkside.llm.batches import Batches, Columns, map_partitions, map_texts, text_slices
 from rinkside.llm.frames import per_key, whole_text
-from rinkside.llm.searching import Arrays, deal, search_shards
+from rinkside.llm.searching import Arrays, best_hits, deal, search_shards
 from rinkside.llm.wand import PostingLists
 from rinkside.llm.words import terms
 from rinkside.session import materialize
@@ -28,7 +28,9 @@ B = 0.75
 # A term's score is rounded up to a multiple of this, so that sums are the same in any order.
 SCORE_UNIT = 2.0**-32
 SHARD_POSTINGS = 2_500_000
-BLOCK_TERMS = 250_000
+BLOCK_TERMS = 1_000_000
+# One in so many shards is searched first; its hits give the others a threshold to start from.
+PILOT_STEP = 6
 INDEX_SCHEMA = (
     "doc_ids array<bigint>, doc_lengths array<int>, "
     "terms array<bigint>, list_sizes array<int>, docs array<int>, uses array<int>"
@@ -76,8 +78,16 @@ def top_matches(
     documents, length = index.agg(F.sum(F.size("doc_ids")), F.sum(words)).first()
     mean_length = length / documents if length else 1.0
     search = partial(_search, k=k, k1=k1, b=b, mean_length=mean_length)
-    blocks = _query_blocks(index, queries, documents or 0)
-    return search_shards(index, blocks, search, k).withColumnRenamed("id", "doc_id")
+    asked = materialize(_weighted_terms(index, queries, documents or 0))
+
+    is_pilot = F.pmod(F.xxhash64(F.get("doc_ids", 0)), F.lit(PILOT_STEP)) == 0
+    blocks = _query_blocks(asked.withColumn("floor", F.lit(0.0)))
+    first = materialize(best_hits(search_shards(index.where(is_pilot), blocks, search), k))
+    just_below = (F.col("score") - SCORE_UNIT).alias("floor")
+    floors = first.where(F.col("rank") == k).select("query_id", just_below)
+    blocks = _query_blocks(asked.join(floors, "query_id", "left").fillna({"floor": 0.0}))
+    hits = search_shards(index.where(~is_pilot), blocks, search).union(first.drop("rank"))
+    return best_hits(hits, k).withColumnRenamed("id", "doc_id")
 
 
 def _identified(rows: DataFrame, key: str) -> DataFrame:
@@ -96,27 +106,31 @@ def _invert(parts: list[tuple[np.ndarray, ...]]) -> Columns:
     return [as_lists(array) for array in arrays]
 
 
-def _query_blocks(index: DataFrame, queries: DataFrame, documents: int) -> DataFrame:
-    """The queries' terms with their weights in the whole corpus, as one row per block."""
+def _weighted_terms(index: DataFrame, queries: DataFrame, documents: int) -> DataFrame:
+    """Each query's distinct terms that the corpus has, with their `weight` in all of it."""
 
     def split(batch: pa.RecordBatch) -> Columns:
         words = terms(batch["text"])
         owners, codes, _ = words.frequencies()
         return batch["query_id"].take(owners), words.hashes().view(np.int64)[codes]
 
+    asked = map_texts(_identified(queries, "query_id"), split, "query_id bigint, term bigint")
+    lists = index.select(F.inline(F.arrays_zip("terms", "list_sizes"))).toDF("term", "size")
+    frequencies = per_key(lists, "term", F.sum("size").alias("df"))
+    weight = F.log(1 + (documents - F.col("df") + 0.5) / (F.col("df") + 0.5)).alias("weight")
+    return asked.distinct().join(frequencies, "term").select("query_id", "term", weight)
+
+
+def _query_blocks(asked: DataFrame) -> DataFrame:
+    """Rows of `query_id`, `term`, `weight` and `floor`, as one row of arrays per block."""
+
     def pack(batches: Batches) -> Iterator[Columns]:
         if batches := list(batches):
             rows = pa.concat_batches(batches).sort_by("query_id")
             yield [as_lists(column.to_numpy()) for column in rows.columns]
 
-    asked = map_texts(_identified(queries, "query_id"), split, "query_id bigint, term bigint")
-    asked = materialize(asked.distinct())
-    lists = index.select(F.inline(F.arrays_zip("terms", "list_sizes"))).toDF("term", "size")
-    frequencies = per_key(lists, "term", F.sum("size").alias("df"))
-    weight = F.log(1 + (documents - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    weighted = asked.join(frequencies, "term").select("query_id", "term", weight.alias("weight"))
-    dealt = deal(weighted, F.col("query_id"), max(math.ceil(asked.count() / BLOCK_TERMS), 1))
-    schema = "query_ids array<bigint>, terms array<bigint>, weights array<double>"
+    dealt = deal(asked, F.col("query_id"), max(math.ceil(asked.count() / BLOCK_TERMS), 1))
+    schema = ", ".join(f"{name}s array<{data_type}>" for name, data_type in asked.dtypes)
     return materialize(map_partitions(dealt, pack, schema))
 
 
@@ -135,7 +149,8 @@ def _search(
 
     numbers = (np.cumsum(weights > 0) - 1)[places[known]]
     starts = run_bounds(query_ids)[:-1]
-    docs, scores = zip(*(lists.top(own, k) for own in np.split(numbers, starts[1:])), strict=True)
+    queries = zip(np.split(numbers, starts[1:]), block["floors"][known][starts], strict=True)
+    docs, scores = zip(*(lists.top(own, k, floor) for own, floor in queries), strict=True)
     askers = np.repeat(query_ids[starts], [len(found) for found in docs])
     return askers, shard["doc_ids"][np.concatenate(docs)], np.concatenate(scores)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rinkside.llm.arrays import as_lists, bounds_of, ranges, run_bounds
 from rinkside.llm.batches import Batches, Columns, map_partitions
 from rinkside.llm.hnsw import DEGREE, NO_NODE, SEARCHES_IN_STEP, Graph
-from rinkside.llm.searching import Arrays, deal, search_shards
+from rinkside.llm.searching import Arrays, best_hits, deal, search_shards
 from rinkside.session import materialize
 
 MIN_SHARDS = 6
@@ -72,7 +72,7 @@ def nearest(
             return [], [], []
         graph, directions = Graph(_on_sphere(vectors), shard["neighbours"]), _directions(asked)
         beam = _sufficient_beam(graph, directions[:PROBE_QUERIES], k + 1, target_recall)
-        return _best_hits(shard, block, lambda rows: graph.search(directions[rows], beam), beam, k)
+        return _rescored(shard, block, lambda rows: graph.search(directions[rows], beam), beam, k)
 
     return _search(index, queries, search, k)
 
@@ -85,7 +85,7 @@ def exact_nearest(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         if vectors.shape[1] != asked.shape[1]:
             return [], [], []
         every = np.broadcast_to(np.arange(len(vectors)), (len(asked), len(vectors)))
-        return _best_hits(shard, block, lambda rows: every[rows], len(vectors), k)
+        return _rescored(shard, block, lambda rows: every[rows], len(vectors), k)
 
     return _search(index, queries, search, k)
 
@@ -132,7 +132,7 @@ def _search(
 
     rows = _dealt(queries, BLOCK_NUMBERS, 1)
     blocks = materialize(map_partitions(rows, pack, "ids array<bigint>, vectors array<double>"))
-    return search_shards(index, blocks, search, k).withColumnRenamed("id", "vec_id")
+    return best_hits(search_shards(index, blocks, search), k).withColumnRenamed("id", "vec_id")
 
 
 def _matrix(arrays: Arrays, one_per_row: str) -> np.ndarray:
@@ -167,7 +167,7 @@ def _sufficient_beam(graph: Graph, probes: np.ndarray, k: int, target_recall: fl
     return beam
 
 
-def _best_hits(
+def _rescored(
     shard: Arrays, block: Arrays, find: Callable[[slice], np.ndarray], width: int, k: int
 ) -> Columns:
     """Score exactly the `width` nodes that `find` gives each query, and keep the `k` best ids."""

@@ -22,13 +22,12 @@ def deal(rows: DataFrame, key: Column, parts: int) -> DataFrame:
 
 
 def search_shards(
-    shards: DataFrame, blocks: DataFrame, search: Callable[[Arrays, Arrays], Columns], k: int
+    shards: DataFrame, blocks: DataFrame, search: Callable[[Arrays, Arrays], Columns]
 ) -> DataFrame:
-    """Each query's `k` best hits over all shards: `query_id`, `rank`, `id` and `score`.
+    """The `query_id`, `id` and `score` of the hits that `search` finds in each shard.
 
     A shard and a block of queries are each one stored row of flat arrays. A task reads one of
-    each where it lies, so neither side is shuffled or broadcast. `search` returns the columns
-    `query_id`, `id` and `score` of the shard's best hits. Ties go to the smaller id.
+    each where it lies, so neither side is shuffled or broadcast.
     """
 
     def arrays(row: pa.StructScalar) -> Arrays:
@@ -42,7 +41,11 @@ def search_shards(
     tasks = shards.select(F.struct("*").alias("shard")).join(
         blocks.select(F.struct("*").alias("block")).hint("shuffle_replicate_nl")
     )
-    hits = map_partitions(tasks, run, HITS_SCHEMA)
+    return map_partitions(tasks, run, HITS_SCHEMA)
+
+
+def best_hits(hits: DataFrame, k: int) -> DataFrame:
+    """Each query's `k` best hits, with their `rank` from 1. Ties go to the smaller id."""
     hits = hits.withColumn("tasks", F.floor(F.spark_partition_id() / MERGE_FAN_IN))
     for group in (["query_id", "tasks"], ["query_id"]):
         best_first = Window.partitionBy(*group).orderBy(F.desc("score"), "id")

@@ -9,8 +9,8 @@ import numpy as np
 
 from rinkside.llm.arrays import ranges, run_bounds
 
-BLOCK_DOCS = 128
-FIRST_WINDOW_BLOCKS = 4
+BLOCK_DOCS = 512
+# Windows start small, unless a threshold is known beforehand, and grow as it settles.
 WINDOW_GROWTH = 4
 # Lists may trail while their maxima add up to no more than the threshold. Each one that does costs
 # a cursor move per pivot, so the more there are, the nearer their allowance is to this share of it.
@@ -26,7 +26,7 @@ class PostingLists:
 
     def __init__(self, docs: np.ndarray, scores: np.ndarray, sizes: np.ndarray, doc_count: int):
         self.postings_read = 0
-        self._docs, self._scores = docs, scores
+        self._docs, self._scores = docs.astype(np.intp), scores
         self._blocks = -(-doc_count // BLOCK_DOCS)
         self._stride = self._blocks * BLOCK_DOCS
         self._keys = np.repeat(np.arange(len(sizes)) * self._stride, sizes) + docs
@@ -39,16 +39,16 @@ class PostingLists:
         self._first_runs = np.searchsorted(run_lists, np.arange(len(sizes) + 1))
         self._maxima = np.maximum.reduceat(self._run_maxima, self._first_runs[:-1])
 
-    def top(self, lists: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The `k` documents with the highest sums over these lists; ties go to the first."""
+    def top(self, lists: np.ndarray, k: int, floor: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """The `k` documents with the highest sums above `floor`; ties go to the first."""
         lists = lists[np.argsort(self._maxima[lists])]
         runs, maxima = self._block_table(lists)
         reach = np.cumsum(maxima, axis=0)
 
         best, best_scores = np.empty(0, np.int64), np.empty(0)
-        first, end = 0, FIRST_WINDOW_BLOCKS
+        first, end = 0, WINDOW_GROWTH**2 if floor else 1
         while len(lists) and first < self._blocks:
-            threshold = best_scores[-1] if len(best) == k else 0.0
+            threshold = best_scores[-1] if len(best) == k else floor
             window = np.s_[:, first:end]
             docs, scores = self._step(lists, runs[window], reach[window], first, threshold)
             best, best_scores = np.append(best, docs), np.append(best_scores, scores)
@@ -66,10 +66,17 @@ class PostingLists:
         runs.ravel()[cells], maxima.ravel()[cells] = present, self._run_maxima[present]
         return runs, maxima
 
+    def _read(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The documents and the scores in these runs; adjacent runs are read as one stretch."""
+        stretches = run_bounds(runs - np.arange(len(runs)))
+        starts = self._run_bounds[runs[stretches[:-1]]]
+        postings = ranges(starts, self._run_bounds[runs[stretches[1:] - 1] + 1] - starts)
+        return self._docs.take(postings), self._scores.take(postings)
+
     def _step(
         self, lists: np.ndarray, runs: np.ndarray, reach: np.ndarray, block: int, threshold: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The pivots of the window that starts at `block`, with their full scores.
+        """The documents that beat the threshold in the window from `block`, and their scores.
 
         `reach` adds up the block maxima from the weakest list on. A block whose sum cannot beat
         the threshold is skipped in every list. In the others, the lists before the pivot list
@@ -78,11 +85,9 @@ class PostingLists:
         shares = np.minimum(TRAILING_SHARE + 1 / np.arange(1, len(lists) + 1), 1)
         trailing = reach <= shares[:, None] * threshold
         leading = runs[~trailing & (reach[-1] > threshold) & (runs >= 0)]
-        starts = self._run_bounds[leading]
-        postings = ranges(starts, self._run_bounds[leading + 1] - starts)
+        docs, scores = self._read(leading)
         first_doc, end_doc = block * BLOCK_DOCS, (block + runs.shape[1]) * BLOCK_DOCS
-        known = np.bincount(self._docs.take(postings), self._scores.take(postings), end_doc)
-        known = known[first_doc:].reshape(-1, BLOCK_DOCS)
+        known = np.bincount(docs, scores, end_doc)[first_doc:].reshape(-1, BLOCK_DOCS)
 
         weak = slice(trailing.any(axis=1).sum())
         at_most = known + (reach[weak] * trailing[weak]).max(axis=0, initial=0)[:, None]
@@ -91,5 +96,6 @@ class PostingLists:
         targets = lists[owed] * self._stride + first_doc + pivots[which]
         cursors = np.minimum(np.searchsorted(self._keys, targets), len(self._keys) - 1)
         rest = self._scores[cursors] * (self._keys[cursors] == targets)
-        self.postings_read += len(postings) + len(targets)
-        return first_doc + pivots, known.ravel()[pivots] + np.bincount(which, rest, len(pivots))
+        self.postings_read += len(docs) + len(targets)
+        totals = known.ravel()[pivots] + np.bincount(which, rest, len(pivots))
+        return first_doc + pivots[totals > threshold], totals[totals > threshold]
