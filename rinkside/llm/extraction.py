@@ -8,13 +8,13 @@ costs less than storing every parsed page in between.
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from rinkside.llm.article import article_text
 from rinkside.llm.batches import Columns, map_texts
-from rinkside.llm.frames import per_key
+from rinkside.llm.frames import per_key, whole_text
 from rinkside.llm.markup import Page
 from rinkside.session import MAX_BROADCAST_ROWS, materialize
 
@@ -51,7 +51,7 @@ def extract_main_text(
         F.col("page_id").cast("bigint"),
         F.col("url").cast("string"),
         F.when(name != "", F.xxhash64(name)).alias("host"),
-        F.coalesce(F.col("html").cast("string"), F.lit("")).alias("text"),
+        whole_text("html").alias("text"),
     )
     templates = materialize(site_templates(hosted, recurring, sitewide))
     if (templates.agg(F.sum(F.size("recurring"))).first()[0] or 0) <= MAX_BROADCAST_ROWS:
@@ -76,7 +76,7 @@ def site_templates(hosted: DataFrame, recurring: Recurrence, sitewide: Recurrenc
     )
     hosts = per_key(uses.select("host", "article").distinct(), "host", F.count("*").alias("pages"))
 
-    def reaches(level: Recurrence):
+    def reaches(level: Recurrence) -> Column:
         return F.col("count") >= F.greatest(F.lit(level.pages), level.share * F.col("pages"))
 
     # Materialized so that the join may split a hot host before its few subtrees are gathered.
@@ -98,7 +98,7 @@ def _hash_subtrees(batch: pa.RecordBatch) -> Columns:
 
 def _extract(batch: pa.RecordBatch) -> Columns:
     templates, texts = {}, []
-    pages = zip(batch["host"].to_pylist(), batch["text"].to_numpy(zero_copy_only=False), strict=True)
+    pages = zip(batch["host"].to_pylist(), batch["text"].to_pylist(), strict=True)
     for row, (host, html) in enumerate(pages):
         if host not in templates:
             templates[host] = [set(batch[n][row].as_py() or ()) for n in ("recurring", "sitewide")]

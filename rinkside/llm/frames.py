@@ -13,9 +13,9 @@ def doc_order() -> Column:
     return F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_ID))
 
 
-def whole_text() -> Column:
-    """`text`, with null read as empty."""
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+def whole_text(column: str = "text") -> Column:
+    """A text column, with null read as empty and bytes that are not UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def text_hash() -> Column:

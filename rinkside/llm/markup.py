@@ -47,6 +47,8 @@ MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Python refuses to convert a number of thousands of digits.
+ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -112,7 +114,7 @@ class Page:
 
     def _add_text(self, raw: str) -> None:
         if not self._muted_by:
-            self._text.append(unescape(raw))
+            self._text.append(unescape(ENDLESS_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw)
             if self._in_link:
                 self._link_chars += len(self._text[-1].strip())
 

@@ -67,7 +67,7 @@ def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataF
         .toDF(*keys, "cuts")
     )
     text, is_cut = F.col("row.text").cast("string"), F.col("cuts").isNotNull()
-    rest = F.arrow_udf(_cut_all, "string")(F.when(is_cut, text), "cuts")
+    rest = F.arrow_udf(_cut_all, "string")(F.when(is_cut, whole_text("row.text")), "cuts")
     return enrich(
         docs,
         keys,

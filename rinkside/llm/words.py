@@ -67,7 +67,7 @@ def terms(texts: pa.Array) -> Words:
 def spaced_words(texts: pa.Array) -> Words:
     """Texts cut before every run of spaces. Nothing is lost: a word keeps its leading spaces."""
     texts = texts.cast(pa.string()).fill_null("")
-    _, offsets, content = texts.buffers()
+    _, offsets, content = (buffer or pa.py_buffer(b"") for buffer in texts.buffers())
     text_starts = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
     first, end = text_starts[0], text_starts[-1]
     is_space = np.frombuffer(content, np.uint8)[first:end] == SPACE

@@ -29,7 +29,8 @@ def extracted(spark, rows):
     ("html", "text"),
     [
         ("just  text", "just text"),
-        ("<P>a <b>bo</b>ld\n\t&amp;&nbsp;&lt;p&gt; &#233;<BR>b<p>1 < 2", "a bold & <p> é\nb\n1 < 2"),
+        pytest.param(f"&#{'9' * 5000}; &#xD800;", "\ufffd \ufffd", id="impossible references"),
+        ("<P>a <b>b</b>c\n\t&amp;&nbsp;&lt;p&gt; &#233;<BR>d<p>1 < 2", "a bc & <p> é\nd\n1 < 2"),
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>c -->a', "a"),
         ('<p title="a > b" data-x=\'<p>\'>a</p></div></p><p>b<script>cut off', "a\nb"),
         ("<ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e<tr><td>f", "a\nb\nc\nd\ne\nf"),

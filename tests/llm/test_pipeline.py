@@ -50,7 +50,8 @@ def test_documents_are_packed_whole_and_tightly(spark, sample_dir):
         ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
         for start in range(0, len(ids), 2048):
             own = ids[start : start + 2048]
-            expected.append((doc_id, start, len(own), zlib.crc32(struct.pack(f"<{len(own)}I", *own))))
+            checksum = zlib.crc32(struct.pack(f"<{len(own)}I", *own))
+            expected.append((doc_id, start, len(own), checksum))
     packed = queries.pack_documents(spark, sample_dir)
     assert tuples(packed, "doc_id", "start", "length", "ids_crc32") == expected
     fewest = sum(length for _, _, length, _ in expected) / 2048
@@ -60,10 +61,14 @@ def test_documents_are_packed_whole_and_tightly(spark, sample_dir):
 def test_nearest_embeddings_reach_their_recall(spark, sample_dir):
     vectors = column_by_id(sample_dir, "embeddings", "vec_id", "embedding")
     ids, matrix = np.array(list(vectors)), np.array(list(vectors.values()))
+
+    def ranking(query_id):
+        return ids[np.argsort(-matrix @ vectors[query_id])]
+
     true = {
         (query_id, vec_id)
         for query_id in ids[ids % 20 == 0]
-        for vec_id in [n for n in ids[np.argsort(-matrix @ vectors[query_id])] if n != query_id][:20]
+        for vec_id in [n for n in ranking(query_id) if n != query_id][:20]
     }
     found = tuples(queries.nearest_embeddings(spark, sample_dir), "query_id", "vec_id")
     assert len(found) == len(true)
@@ -76,7 +81,8 @@ def test_pages_give_exactly_their_articles(spark, sample_dir):
         parts = re.split("<[^>]*>", page.partition("<article>")[2].partition("</article>")[0])
         text = "\n".join(" ".join(html.unescape(part).split()) for part in parts if part.strip())
         expected.append((page_id, text, len(text)))
-    assert tuples(queries.page_articles(spark, sample_dir), "page_id", "text", "n_chars") == expected
+    articles = queries.page_articles(spark, sample_dir)
+    assert tuples(articles, "page_id", "text", "n_chars") == expected
 
 
 def test_held_out_quality_labels_are_predicted(spark, sample_dir):
@@ -135,6 +141,14 @@ def test_each_stage_takes_effect_on_odd_rows_with_extra_columns(spark, tmp_path)
     assert ids(packed.where(F.col("piece") == 0)) == ids(mixed)
 
 
+@pytest.mark.parametrize("text", ["NULL", "X'61FF62'"], ids=["null", "not UTF-8"])
+def test_a_corpus_of_one_unreadable_text_is_counted_and_packed(spark, tmp_path, text):
+    docs = spark.sql(f"SELECT 1L AS doc_id, CAST({text} AS string) AS text")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    for query in (queries.document_token_counts, queries.pack_documents):
+        assert len(query(spark, str(tmp_path)).collect()) == 1
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     for name, schema in (("documents", DOCUMENTS), ("labels", "doc_id bigint, quality int")):
         local_frame(spark, [], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
