@@ -6,7 +6,7 @@ from itertools import accumulate
 from rinkside.llm.markup import Element, Page
 
 PROSE_KINDS = frozenset("p h1 h2 h3 h4 h5 h6 li td th dd dt pre blockquote".split())
-CONTAINER_TAGS = frozenset(("", "article", "body", "center", "div", "form", "main", "section", "td"))
+CONTAINER_TAGS = frozenset("article body center div form main section td".split())
 # How much text that recurs on the site weighs in the search for the article.
 RECURRING_WEIGHT = 0.01
 # The share of a page's text that the article has at least, with and without a headline to go by.
@@ -15,7 +15,9 @@ SHARE_WITHOUT_HEADLINE = 0.7
 MAX_LINK_SHARE = 0.7
 
 
-def article_text(page: Page, recurring: Set[int] = frozenset(), sitewide: Set[int] = frozenset()):
+def article_text(
+    page: Page, recurring: Set[int] = frozenset(), sitewide: Set[int] = frozenset()
+) -> str:
     """The blocks of the article, one per line.
 
     Subtrees that are `recurring` on the site are deleted, and so is what the page itself marks as
@@ -35,7 +37,7 @@ def article_text(page: Page, recurring: Set[int] = frozenset(), sitewide: Set[in
     article = _find_article(page, weights)
 
     places = [place for place in range(article.start, article.end) if not in_furniture[place]]
-    prose = PROSE_KINDS | {page.blocks[place].tag.kind for place in places if not in_template[place]}
+    prose = PROSE_KINDS | {page.blocks[n].tag.kind for n in places if not in_template[n]}
     inside = [e for e in template if _within(e, article) and not _within(article, e)]
     deleted = [e for e in inside if e.tag.kind not in prose]
     everywhere = [e for e in inside if e.subtree in sitewide]

@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a root is in no other link."""
     ends = links.selectExpr("stack(2, node, true, root, false) AS (node, has_root)")
-    uses = ends.groupBy("node").agg(F.bool_or("has_root").alias("has_root"), F.count("*").alias("n"))
+    uses = ends.groupBy("node").agg(F.max("has_root").alias("has_root"), F.count("*").alias("n"))
     return uses.where("has_root AND n > 1").count() == 0
 
 

@@ -5,7 +5,7 @@ WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all(lower(coalesce(text, '')), '\S+') AS words FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest(
-        list_transform(range(1, greatest(len(words) - 3, 2)), lambda n: hash(words[n : n + 4]::TEXT))
+        [hash(words[n : n + 4]::TEXT) FOR n IN range(1, greatest(len(words) - 3, 2))]
     ) AS shingle
     FROM worded
 ), sized AS (

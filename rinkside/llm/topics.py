@@ -60,7 +60,7 @@ def describe_documents(docs: DataFrame, topics: int = TOPICS) -> DataFrame:
 
 
 def _profile(batch: pa.RecordBatch) -> Columns:
-    """The roots of each text's word counts, hashed with signs into a direction of small integers."""
+    """The roots of each text's word counts, hashed with signs into a vector of small integers."""
     words = lower_words(batch["text"])
     owners, codes, uses = words.frequencies()
     signs, places = np.divmod(words.hashes() % (2 * PROFILE_SIZE), PROFILE_SIZE)

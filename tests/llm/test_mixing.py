@@ -30,7 +30,8 @@ def test_a_cell_that_runs_out_is_made_up_for_by_its_neighbours():
 def test_a_value_that_runs_out_gives_all_it_has():
     shares = [np.array([0.5, 0.3, 0.2, 0.0])]
     tokens = np.array([10.0, 500.0, 400.0, 90.0])
-    assert tokens * rake(np.arange(4)[None], tokens, shares, 0.51) == pytest.approx([10, 300, 200, 0])
+    kept = tokens * rake(np.arange(4)[None], tokens, shares, 0.51)
+    assert kept == pytest.approx([10, 300, 200, 0])
 
 
 def test_of_contradictory_targets_the_last_holds(caplog):
@@ -78,7 +79,8 @@ def test_odd_rows_have_defined_results(spark):
     docs = with_clashing_columns(local_frame(spark, rows, "doc_id int, source string, tokens int"))
     mixed = mix(docs, {"source": {"a": 0.25, None: 0.75}})
     assert mixed.columns == docs.columns
-    assert tuples(mixed, "doc_id", "probability") == [(None, 0.5), (1, 0.5), (2, 0), *[(3, 0.5)] * 6]
+    expected = [(None, 0.5), (1, 0.5), (2, 0), *[(3, 0.5)] * 6]
+    assert tuples(mixed, "doc_id", "probability") == expected
     assert mixed.where("doc_id = 3").distinct().count() == 1
     for few in (docs.limit(0), docs.withColumn("tokens", F.lit(0))):
         assert mix(few, tempered_targets(few, ["source"])).count() == few.count()

@@ -37,7 +37,7 @@ def test_the_graph_has_nested_layers_and_a_narrow_search_finds_the_nearest():
     assert (true == graph.search(queries, 20)[:, None]).any(axis=2).mean() > 0.98
 
 
-def test_recall_holds_for_uneven_lengths_and_a_vector_that_a_third_of_all_rows_have(spark, tmp_path):
+def test_recall_holds_for_uneven_lengths_and_one_vector_in_a_third_of_all_rows(spark, tmp_path):
     draw = np.random.default_rng(2)
     matrix = (draw.standard_normal((6000, 32)) * draw.lognormal(0, 0.5, (6000, 1))).astype("f4")
     matrix[::3] = 3 * matrix[0]
@@ -49,7 +49,8 @@ def test_recall_holds_for_uneven_lengths_and_a_vector_that_a_third_of_all_rows_h
     found = tuples(nearest(index, queries, 20))
     assert [hit[:2] for hit in found] == [hit[:2] for hit in true]
     assert found == sorted(found, key=lambda hit: (hit[0], -hit[3], hit[2]))
-    recall = len({(q, *hit) for q, _, *hit in found} & {(q, *hit) for q, _, *hit in true}) / len(true)
+    shared = {(q, *hit) for q, _, *hit in found} & {(q, *hit) for q, _, *hit in true}
+    recall = len(shared) / len(true)
     assert recall >= 0.95
     assert tuples(exact_nearest(index, queries, 20)) == true
     assert measure_recall(index, queries, 20) == pytest.approx(recall)

@@ -53,7 +53,8 @@ def two_clouds(draw, size, prior, features=5):
 def test_the_prior_and_the_classes_are_recovered_without_any_negative_label(prior):
     draw = np.random.default_rng(1)
     positives, unlabelled = two_clouds(draw, 3000, 1)[0], two_clouds(draw, 3000, prior)[0]
-    assert positive_unlabelled.estimate_prior(positives, unlabelled) == pytest.approx(prior, abs=0.03)
+    estimate = positive_unlabelled.estimate_prior(positives, unlabelled)
+    assert estimate == pytest.approx(prior, abs=0.03)
     points, is_positive = two_clouds(draw, 2000, prior)
     predicted = positive_unlabelled.fit(positives, unlabelled).score(points) >= 0.5
     assert (predicted == is_positive).mean() > 0.96

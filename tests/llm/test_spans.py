@@ -48,7 +48,7 @@ def test_a_passage_in_a_third_of_all_documents_stays_only_in_the_first(spark):
     passage = prose(draw, 6) + " "
     parts = [(prose(draw, 3) + " ", passage * (n % 3 == 1), prose(draw, 3)) for n in range(600)]
     cleaned = remove_repeated_spans(documents(spark, enumerate(map("".join, parts))))
-    expected = [before + middle * (n == 1) + after for n, (before, middle, after) in enumerate(parts)]
+    expected = [start + middle * (n == 1) + end for n, (start, middle, end) in enumerate(parts)]
     assert tuples(cleaned, "doc_id", "text") == list(enumerate(expected))
 
 
