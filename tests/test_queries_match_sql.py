@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, against DuckDB on the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rinkside.features import queries as features
@@ -95,25 +97,50 @@ SQL_BY_QUERY = {
 every_query = pytest.mark.parametrize("query", SQL_BY_QUERY, ids=lambda query: query.__name__)
 
 
+def compare_selected(request, spark, data_dir):
+    """The comparisons for the tests that use a fixture, made side by side to keep cores busy."""
+
+    def compare(query):
+        assert_matches_sql(query(spark, str(data_dir)), SQL_BY_QUERY[query], data_dir)
+
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    selected = [test.callspec.params["query"] for test in tests]
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(compare, query) for query in selected}
+
+
 @pytest.fixture(scope="module")
-def rough_dir(spark, test_data, tmp_path_factory):
+def on_sample_tables(request, spark, test_data):
+    return compare_selected(request, spark, test_data / "sf0.01")
+
+
+@pytest.fixture(scope="module")
+def on_corrupted_tables(request, spark, test_data, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("rough"))
     roughen(test_data / "sf0.001", folder, seed=1)
-    return folder
+    spread_out = spark.newSession()
+    spread_out.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spread_out.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return compare_selected(request, spread_out, folder)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("empty"))
+    land(folder, **{table: [] for table in NEVER_NULL})
+    return compare_selected(request, spark, folder)
 
 
 @every_query
-def test_query_matches_its_sql(spark, test_data, query):
-    data_dir = str(test_data / "sf0.01")
-    assert_matches_sql(query(spark, data_dir), SQL_BY_QUERY[query], data_dir)
+def test_query_matches_its_sql(on_sample_tables, query):
+    on_sample_tables[query].result()
 
 
 @every_query
-def test_query_matches_its_sql_on_corrupted_tables(spark, rough_dir, many_partitions, query):
-    assert_matches_sql(query(spark, rough_dir), SQL_BY_QUERY[query], rough_dir)
+def test_query_matches_its_sql_on_corrupted_tables(on_corrupted_tables, query):
+    on_corrupted_tables[query].result()
 
 
 @every_query
-def test_query_matches_its_sql_on_empty_tables(spark, data_dir, query):
-    land(data_dir, **{table: [] for table in NEVER_NULL})
-    assert_matches_sql(query(spark, data_dir), SQL_BY_QUERY[query], data_dir)
+def test_query_matches_its_sql_on_empty_tables(on_empty_tables, query):
+    on_empty_tables[query].result()
