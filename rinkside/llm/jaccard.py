@@ -1,8 +1,7 @@
 """The Jaccard self-join of documents on word shingles, and the groups that it links.
 
 Exact copies are reduced to one text first. Chosen paths then find the cells of texts that look
-alike, and these are compared exactly, in tiles of a bounded size. A tile returns each text's number
-of links and one link to stand for them, so pairs never become rows.
+alike, tiles compare those exactly, and the connected components of the links are the groups.
 """
 
 import numpy as np
@@ -10,18 +9,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkside.llm.arrays import as_binary, merge_labels
+from rinkside.llm.arrays import as_binary
 from rinkside.llm.batches import Columns, map_texts
 from rinkside.llm.chosen_path import Search, find_cells
 from rinkside.llm.components import connected_components
 from rinkside.llm.frames import LAST_ID, boxed, doc_keys, doc_order, per_key, text_hash, whole_text
-from rinkside.llm.shingles import sample_shingles, shingle, similarities
+from rinkside.llm.shingles import sample_shingles, shingle
+from rinkside.llm.tiles import exact_links
 from rinkside.session import broadcast_if_small, materialize
 
 SHINGLE_WORDS = 5
-# A tile compares two blocks, each of about so many texts or, for long texts, so many shingles.
-BLOCK_TEXTS = 256
-BLOCK_SHINGLES = 400_000
 SAMPLES_SCHEMA = "doc_order bigint, text_id bigint, shingles bigint, tokens binary, sketch binary"
 
 
@@ -82,15 +79,8 @@ def _linked_texts(docs: DataFrame, search: Search, shingle_words: int) -> DataFr
         )
     )
     cells = materialize(find_cells(texts, search))
-    members = materialize(_assign_blocks(cells, texts))
-    links = materialize(
-        _tiles(cells, members, rows)
-        .groupBy("tile")
-        .applyInArrow(
-            lambda tile: _compare(tile, search.threshold, shingle_words),
-            "text_id bigint, linked_to bigint, links bigint",
-        )
-    )
+    contents = materialize(_contents(cells, texts, rows))
+    links = materialize(exact_links(cells, contents, search.threshold, shingle_words))
 
     roots = connected_components(links.select("text_id", "linked_to")).toDF("text_id", "root")
     linked = (
@@ -102,7 +92,8 @@ def _linked_texts(docs: DataFrame, search: Search, shingle_words: int) -> DataFr
         .withColumn("root", F.coalesce("root", "text_id"))
     )
     firsts = per_key(linked, "root", F.min(F.struct("doc_order", "text_id")).alias("first"))
-    return materialize(linked.join(firsts, "root").select("text_id", "n_links", "first"))
+    classified = linked.join(firsts, "root").select("text_id", "n_links", "first")
+    return materialize(classified.repartition("text_id"))
 
 
 def _sample(batch: pa.RecordBatch, shingle_words: int) -> Columns:
@@ -112,55 +103,10 @@ def _sample(batch: pa.RecordBatch, shingle_words: int) -> Columns:
     return batch["doc_order"], batch["text_id"], counts, as_binary(tokens), as_binary(sketches)
 
 
-def _assign_blocks(cells: DataFrame, texts: DataFrame) -> DataFrame:
-    """Put texts with the same smallest leader into one `block`, or into several if it is full."""
-    load = F.greatest(F.lit(1 / BLOCK_TEXTS), F.col("shingles") / BLOCK_SHINGLES)
-    members = (
-        cells.groupBy("text_id")
-        .agg(F.min("leader").alias("home"))
-        .join(texts.select("text_id", "copies", "shingles"), "text_id")
-    )
-    homes = per_key(members, "home", F.ceil(F.sum(load.cast("decimal(18, 8)"))).alias("blocks"))
-    block = F.xxhash64("home", F.pmod("text_id", F.col("blocks").cast("bigint")))
-    return members.join(homes, "home").select("text_id", "copies", block.alias("block"))
-
-
-def _tiles(cells: DataFrame, members: DataFrame, rows: DataFrame) -> DataFrame:
-    """Each text once for every block that it shares a cell with, in the tile of the two blocks.
-
-    Two texts thus meet in at most one tile, however many cells they share.
-    """
-    cell_blocks = per_key(
-        cells.join(members, "text_id"), "leader", F.collect_set("block").alias("blocks")
-    )
-    partners = (
-        cells.join(cell_blocks, "leader")
-        .groupBy("text_id")
-        .agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("partners"))
-    )
-    wanted = rows.join(broadcast_if_small(members.select("text_id")), "text_id", "left_semi")
-    # Grouped by another expression than it was joined on, so that the join may split a hot text.
-    contents = wanted.groupBy(F.bitwise_not("text_id")).agg(
-        F.min("text_id").alias("text_id"), F.first("text").alias("text")
-    )
-    tile = F.xxhash64(F.least("block", "partner"), F.greatest("block", "partner"))
-    return (
-        contents.join(members, "text_id")
-        .join(partners, "text_id")
-        .withColumn("partner", F.explode("partners"))
-        .select(tile.alias("tile"), "block", "partner", "text_id", "copies", "text")
-    )
-
-
-def _compare(tile: pa.Table, threshold: float, shingle_words: int) -> pa.Table:
-    """For each text with links in a tile: how many, and the smallest text they connect it to."""
-    tile = tile.sort_by("text_id")
-    ids, copies, block, partner = (
-        tile[name].to_numpy() for name in ("text_id", "copies", "block", "partner")
-    )
-    similar = similarities(*shingle(tile["text"].combine_chunks(), shingle_words)) >= threshold
-    linked = similar & (partner[:, None] == block)
-    groups = np.arange(len(ids))
-    merge_labels(groups, *np.nonzero(linked))
-    found = pa.table({"text_id": ids, "linked_to": ids[groups], "links": linked @ copies})
-    return found.filter(linked.any(axis=1))
+def _contents(cells: DataFrame, texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """The texts that are in a cell, once each, with their numbers of `copies` and `shingles`."""
+    in_cells = texts.join(cells, "text_id", "left_semi")
+    sizes = materialize(in_cells.select("text_id", "copies", "shingles"))
+    wanted = rows.join(broadcast_if_small(sizes), "text_id")
+    columns = (F.first(name).alias(name) for name in ("copies", "shingles", "text"))
+    return per_key(wanted, "text_id", *columns)

@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from rinkside.llm import chosen_path, jaccard
+from rinkside.llm import chosen_path, tiles
 from rinkside.llm.chosen_path import Search
 from rinkside.llm.components import connected_components
 from rinkside.llm.jaccard import drop_near_duplicates, jaccard_classes
@@ -31,7 +31,7 @@ def by_brute_force(texts):
 
 def test_classes_and_links_equal_brute_force(spark, monkeypatch, caplog):
     """Tiny limits force deep splits, a second round of runs, dense buckets and many tiles."""
-    monkeypatch.setattr(jaccard, "BLOCK_TEXTS", 16)
+    monkeypatch.setattr(tiles, "BLOCK_TEXTS", 16)
     monkeypatch.setattr(chosen_path, "EXPECTED_DEPTH", 1)
     caplog.set_level(logging.INFO, "rinkside")
     draw = random.Random(1)
@@ -48,6 +48,22 @@ def test_classes_and_links_equal_brute_force(spark, monkeypatch, caplog):
     assert caplog.text.count("recall") > 1
 
 
+def test_a_crowd_of_close_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    draw, build_tiles, tile_rows = random.Random(5), tiles._tiles, []
+    crowded = prose(draw, 12)
+    texts = [f"{crowded} no{n // 2}" for n in range(6000)] + [prose(draw, 3) for _ in range(100)]
+    texts.append(edited(draw, crowded, 2))
+
+    def counted_tiles(*frames):
+        tile_rows.append(build_tiles(*frames).count())
+        return build_tiles(*frames)
+
+    monkeypatch.setattr(tiles, "_tiles", counted_tiles)
+    found = tuples(jaccard_classes(documents(spark, enumerate(texts))))
+    assert found == [(n, n, 0) if 6000 <= n < 6100 else (n, 0, 6000) for n in range(6101)]
+    assert tile_rows[0] < 2 * 3000
+
+
 def test_pairs_at_the_threshold_are_found_as_often_as_promised(spark):
     draw, texts = random.Random(2), []
     for number in range(600):
