@@ -7,6 +7,7 @@ as Parquet and searched again.
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +26,15 @@ MIN_SHARDS = 6
 SHARD_NUMBERS = 4_000_000
 BLOCK_NUMBERS = 1_000_000
 SEARCH_BEAM = 64
+MAX_BEAM = 2048
 PROBE_QUERIES = 48
 TARGET_RECALL = 0.95
 RESCORED_NUMBERS = 2_000_000
+# How far, relative to the largest possible score, the order of a sum can move its result.
+ROUNDING = 1e-12
+
+# Given some queries, pairs of a query's place among them and a node to score for it.
+Finder = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def build_index(vectors: DataFrame, shard_numbers: int = SHARD_NUMBERS) -> DataFrame:
@@ -63,31 +70,25 @@ def nearest(
     the inner product of the original vectors in double precision, and ties go to the smaller id.
 
     Every task measures its recall against brute force on a few of its queries, and widens the
-    search until that reaches `target_recall`.
+    search until that reaches `target_recall`. Vectors so alike that the graph cannot rank them at
+    any width make it score its shard exactly.
     """
 
     def search(shard: Arrays, block: Arrays) -> Columns:
         vectors, asked = _matrix(shard, "copies"), _matrix(block, "ids")
-        if vectors.shape[1] != asked.shape[1]:
-            return [], [], []
-        graph, directions = Graph(_on_sphere(vectors), shard["neighbours"]), _directions(asked)
-        beam = _sufficient_beam(graph, directions[:PROBE_QUERIES], k + 1, target_recall)
-        return _rescored(shard, block, lambda rows: graph.search(directions[rows], beam), beam, k)
+        graph = Graph(_on_sphere(vectors), shard["neighbours"])
+        beam = _sufficient_beam(graph, vectors, asked[:PROBE_QUERIES], k + 1, target_recall)
+        if beam is None:
+            return _exact_hits(shard, block, k)
+        step = min(SEARCHES_IN_STEP, math.ceil(RESCORED_NUMBERS / (beam * asked.shape[1])))
+        return _rescored(shard, block, partial(_found_nodes, graph, beam), step, k)
 
     return _search(index, queries, search, k)
 
 
 def exact_nearest(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """What `nearest` approximates, by scoring every vector of the index for every query."""
-
-    def search(shard: Arrays, block: Arrays) -> Columns:
-        vectors, asked = _matrix(shard, "copies"), _matrix(block, "ids")
-        if vectors.shape[1] != asked.shape[1]:
-            return [], [], []
-        every = np.broadcast_to(np.arange(len(vectors)), (len(asked), len(vectors)))
-        return _rescored(shard, block, lambda rows: every[rows], len(vectors), k)
-
-    return _search(index, queries, search, k)
+    return _search(index, queries, partial(_exact_hits, k=k), k)
 
 
 def measure_recall(index: DataFrame, queries: DataFrame, k: int) -> float | None:
@@ -130,9 +131,14 @@ def _search(
         for ids, matrix in _by_length(batches):
             yield as_lists(ids), as_lists(matrix.ravel())
 
+    def search_same_length(shard: Arrays, block: Arrays) -> Columns:
+        comparable = _matrix(shard, "copies").shape[1] == _matrix(block, "ids").shape[1]
+        return search(shard, block) if comparable else ([], [], [])
+
     rows = _dealt(queries, BLOCK_NUMBERS, 1)
     blocks = materialize(map_partitions(rows, pack, "ids array<bigint>, vectors array<double>"))
-    return best_hits(search_shards(index, blocks, search), k).withColumnRenamed("id", "vec_id")
+    hits = search_shards(index, blocks, search_same_length)
+    return best_hits(hits, k).withColumnRenamed("id", "vec_id")
 
 
 def _matrix(arrays: Arrays, one_per_row: str) -> np.ndarray:
@@ -151,33 +157,50 @@ def _on_sphere(vectors: np.ndarray) -> np.ndarray:
     return np.column_stack([scaled, rest]).astype(np.float32)
 
 
-def _directions(queries: np.ndarray) -> np.ndarray:
-    scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
-    return np.pad(scaled, ((0, 0), (0, 1))).astype(np.float32)
+def _found_nodes(graph: Graph, beam: int, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    directions = np.pad(queries / np.abs(queries).max(axis=1, keepdims=True), ((0, 0), (0, 1)))
+    found = graph.search(directions.astype(np.float32), beam)
+    return np.nonzero(found != NO_NODE)[0], found[found != NO_NODE]
+
+
+def _true_nodes(vectors: np.ndarray, k: int, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The `k` best nodes of each query by brute force, and any that might tie with the last."""
+    scores = queries @ vectors.T
+    last = np.sort(scores, axis=1)[:, -min(k, len(vectors))]
+    doubt = ROUNDING * np.abs(queries).sum(axis=1) * np.abs(vectors).max()
+    return np.nonzero(~(scores < (last - doubt)[:, None]))
 
 
-def _sufficient_beam(graph: Graph, probes: np.ndarray, k: int, target_recall: float) -> int:
-    """The narrowest beam that finds enough of the probes' true `k` nearest nodes."""
-    true = np.argsort(-(probes @ graph.points.T), axis=1)[:, :k, None]
+def _sufficient_beam(
+    graph: Graph, vectors: np.ndarray, probes: np.ndarray, k: int, target_recall: float
+) -> int | None:
+    """The narrowest beam that finds enough of the probes' true `k` nearest nodes, if any does."""
+    is_true = np.zeros((len(probes), len(vectors)), bool)
+    is_true[_true_nodes(vectors, k, probes)] = True
     beam = max(SEARCH_BEAM, k)
-    while beam < len(graph.points):
-        if (true == graph.search(probes, beam)[:, None]).any(axis=2).mean() >= target_recall:
-            break
+    while beam <= max(MAX_BEAM, k):
+        askers, nodes = _found_nodes(graph, beam, probes)
+        hits = np.minimum(np.bincount(askers, is_true[askers, nodes]), k)
+        if hits.mean() >= target_recall * min(k, len(vectors)):
+            return beam
         beam += beam // 2
-    return beam
+    return None
+
+
+def _exact_hits(shard: Arrays, block: Arrays, k: int) -> Columns:
+    vectors = _matrix(shard, "copies").astype(np.float64)
+    step = math.ceil(RESCORED_NUMBERS / vectors.size)
+    return _rescored(shard, block, partial(_true_nodes, vectors, k + 1), step, k)
 
 
-def _rescored(
-    shard: Arrays, block: Arrays, find: Callable[[slice], np.ndarray], width: int, k: int
-) -> Columns:
-    """Score exactly the `width` nodes that `find` gives each query, and keep the `k` best ids."""
+def _rescored(shard: Arrays, block: Arrays, find: Finder, step: int, k: int) -> Columns:
+    """Score exactly the nodes that are found, `step` queries at a time; keep the `k` best ids."""
     vectors, asked = _matrix(shard, "copies"), _matrix(block, "ids")
     first_ids = bounds_of(shard["copies"])
-    step = min(SEARCHES_IN_STEP, math.ceil(RESCORED_NUMBERS / (width * asked.shape[1])))
     hits = []
     for first in range(0, len(asked), step):
-        found = find(slice(first, first + step))
-        askers, nodes = first + np.nonzero(found != NO_NODE)[0], found[found != NO_NODE]
+        askers, nodes = find(asked[first : first + step])
+        askers += first
         scores = (vectors[nodes] * asked[askers]).sum(axis=1)
         copies = np.minimum(shard["copies"][nodes], k + 1)
         ids = shard["ids"][ranges(first_ids[nodes], copies)]

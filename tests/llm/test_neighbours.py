@@ -56,6 +56,15 @@ def test_recall_holds_for_uneven_lengths_and_one_vector_in_a_third_of_all_rows(s
     assert measure_recall(index, queries, 20) == pytest.approx(recall)
 
 
+def test_recall_holds_among_vectors_that_differ_only_in_their_last_digits(spark):
+    draw = np.random.default_rng(3)
+    matrix = (1 + 1e-6 * draw.standard_normal((3000, 16))).astype("f4")
+    vectors = vectors_frame(spark, enumerate(matrix.tolist()))
+    found = tuples(nearest(build_index(vectors), vectors.where("vec_id < 10"), 20))
+    true = by_brute_force(matrix, range(10), 20)
+    assert len({hit[::2] for hit in found} & {hit[::2] for hit in true}) >= 0.9 * len(true)
+
+
 def test_odd_rows_have_defined_results(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     usable = [[1.0, 0.0], [2.0, 5.0], [2.0, -5.0], [-3.0, 0.0], [1.0, 1.0, 1.0], [2.0, 2.0, 2.0]]
