@@ -102,7 +102,7 @@ def _run(texts: DataFrame, runs: range, search: Search) -> tuple[DataFrame, int]
         if unfinished.isEmpty():
             break
         children = _split(unfinished, "sketch", 1, search).select("path", "text_id", "sketch")
-        buckets = _shared(children, _looks_dense(search))
+        buckets = _shared(materialize(children), _looks_dense(search))
 
     leaves = reduce(DataFrame.unionByName, levels)
     small = leaves.where(is_small).select("path", "text_id", "sketch")
