@@ -12,6 +12,8 @@ RECURRING_WEIGHT = 0.01
 # The share of a page's text that the article has at least, with and without a headline to go by.
 SHARE_WITH_HEADLINE = 0.15
 SHARE_WITHOUT_HEADLINE = 0.7
+# So many characters under a headline are an article, whatever else the page holds.
+ENOUGH_TEXT = 400
 MAX_LINK_SHARE = 0.7
 
 
@@ -32,7 +34,7 @@ def article_text(
         max(len(block.text) - block.link_chars, 0) * (RECURRING_WEIGHT if recurs else 1)
         for block, recurs in zip(page.blocks, in_template, strict=True)
     ]
-    in_furniture = _covered(page, _furniture(page, weights))
+    in_furniture = _in_furniture(page, weights)
     weights = [weight * (not gone) for weight, gone in zip(weights, in_furniture, strict=True)]
     article = _find_article(page, weights)
 
@@ -80,19 +82,24 @@ class _Sums:
         return self._before[element.end] - self._before[element.start]
 
 
-def _furniture(page: Page, weights: list[float]) -> Iterable[Element]:
-    """Hidden and marked elements, but for an article's own header and wrappers of the page."""
-    weight, headlines = _Sums(weights), _Sums(block.tag.name == "h1" for block in page.blocks)
-    paragraphs = _Sums(w * (b.tag.name == "p") for w, b in zip(weights, page.blocks, strict=True))
+def _in_furniture(page: Page, weights: list[float]) -> list[bool]:
+    """Whether each block is hidden or marked, not counting marks on wrappers of the whole page.
+
+    Of an article's own header, only the headline stays.
+    """
+    is_headline = [block.tag.name == "h1" for block in page.blocks]
     in_article = _covered(page, (e for e in page.elements if e.tag.is_article or e.tag.is_main))
-    half = weight(page.elements[-1]) / 2
-    for element in page.elements:
-        if element.tag.is_unseen:
-            yield element
-        elif element.tag.is_furniture:
-            is_content = in_article[element.start] or paragraphs(element) > half
-            if not (headlines(element) and is_content):
-                yield element
+    headlines, half = _Sums(is_headline), sum(weights) / 2
+    paragraphs = _Sums(w * (b.tag.name == "p") for w, b in zip(weights, page.blocks, strict=True))
+    furniture, headers = [], []
+    for element in (e for e in page.elements if e.tag.is_unseen or e.tag.is_furniture):
+        is_content = in_article[element.start] or paragraphs(element) > half
+        if element.tag.is_unseen or not (headlines(element) and is_content):
+            furniture.append(element)
+        elif "header" in element.tag.kind:
+            headers.append(element)
+    marks = zip(_covered(page, furniture), _covered(page, headers), is_headline, strict=True)
+    return [bool(marked or (in_header and not headline)) for marked, in_header, headline in marks]
 
 
 def _find_article(page: Page, weights: list[float]) -> Element:
@@ -103,17 +110,21 @@ def _find_article(page: Page, weights: list[float]) -> Element:
     elements = [element for element in page.elements if weight(element) > 0]
     if articles := [element for element in elements if element.tag.is_article]:
         return max(articles, key=lambda element: (headline(element) > 0, weight(element)))
-    if mains := [element for element in elements if element.tag.is_main]:
-        return max(mains, key=weight)
 
-    root = page.elements[-1]
-    share = SHARE_WITH_HEADLINE if headline(root) >= 1 else SHARE_WITHOUT_HEADLINE
+    scope = max((e for e in elements if e.tag.is_main), key=weight, default=page.elements[-1])
+    has_headline, text = headline(scope) >= 1, weight(scope) - headline(scope)
+    if scope.tag.is_main and not has_headline:
+        return scope
+    needed = SHARE_WITHOUT_HEADLINE * text
+    if has_headline:
+        needed = min(SHARE_WITH_HEADLINE * text, ENOUGH_TEXT)
     for element in elements:
         if (
             element.tag.name in CONTAINER_TAGS
             and element.end - element.start > 1
-            and (headline(root) < 1 or 2 * headline(element) > headline(root))
-            and weight(element) - headline(element) >= share * (weight(root) - headline(root))
+            and _within(element, scope)
+            and (not has_headline or 2 * headline(element) > headline(scope))
+            and weight(element) - headline(element) >= needed
         ):
             return element
-    return root
+    return scope

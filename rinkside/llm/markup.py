@@ -49,6 +49,8 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # Python refuses to convert a number of thousands of digits.
 ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
+# A class such as "has-sidebar" or "tag-cookies" says nothing about what its element is.
+MODIFIER = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -175,7 +177,7 @@ def read_tag(name: str, attributes: str) -> Tag:
     name = name.lower()
     values = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes)}
     classes, role = values.get("class", ""), values.get("role", "")
-    words = NAME_WORD.findall(f"{classes} {role} {values.get('id', '')}")
+    words = NAME_WORD.findall(MODIFIER.sub("", f"{classes} {role} {values.get('id', '')}"))
     is_main = "main" in (name, role)
     # A heading's id usually repeats its words, and the classes of a whole page describe its layout.
     is_named = name not in ("html", "body", "h1", "h2", "h3", "h4", "h5", "h6") and not is_main

@@ -46,14 +46,16 @@ def test_markup_becomes_blocks_of_text(html, text):
     "html",
     [
         f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article><header><h1>Title</h1>"
-        f"</header>{BODY}<div class='shareBar'>Share</div><footer>Tags</footer></article>"
+        f"<p>By me</header>{BODY}<div class='shareBar'>Share</div><footer>Tags</footer></article>"
         f"<section id=comments><article>{BODY * 3}</article></section></main><aside>More</aside>",
         f"<body class=has-sidebar><form><div class=cookie-note>We count</div><div class=post>"
         f"<h1>Title</h1>{BODY}</div><div class=sidebar>About us</div></form></body>",
         f"<div>{MENU}</div><div><h1>Title</h1><div>{BODY}</div>{MENU}</div><div>Imprint</div>",
         f"<table><tr><td>{MENU}<td><h2>Title</h2>{BODY}<tr><td>Imprint</table>",
+        f"<div class='page with-sidebar'><main><h2>Title</h2>{BODY}</main><div>About</div></div>",
+        f"<main><div><h1>Title</h1>{BODY}</div><div><p>A reader wrote.{BODY}</div></main>",
     ],
-    ids=["elements", "classes", "bare", "table"],
+    ids=["elements", "classes", "bare", "table", "modifier", "unmarked comments"],
 )
 def test_a_page_on_its_own_loses_what_surrounds_its_article(html):
     assert article_text(Page(html)) == TEXT
