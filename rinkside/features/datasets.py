@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkside.functions.dates import timestamp
-from rinkside.session import concurrently
+from rinkside.session import concurrently, materialize
 from rinkside.sources.warehouse import Warehouse
 from rinkside.tables import FEATURE_SNAPSHOTS, GAMES, OUTCOMES, Table
 
@@ -54,7 +54,7 @@ def publish_modeling_view(warehouse: Warehouse) -> DataFrame:
 
 def write_modeling_split(warehouse: Warehouse, train_before: datetime) -> None:
     """Replace `modeling_train` and `modeling_val` by the examples before and from a start time."""
-    examples, is_training = labelled_snapshots(warehouse), starts_before(train_before)
+    examples, is_training = materialize(labelled_snapshots(warehouse)), starts_before(train_before)
     concurrently(
         warehouse.spark,
         [

@@ -3,7 +3,6 @@
 import math
 from dataclasses import asdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from rinkside.features import queries as features
