@@ -1,4 +1,4 @@
-"""What a text looks like, in a fixed number of features."""
+"""What a text looks like, in a fixed number of features that do not drift with its length."""
 
 import string
 
@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from rinkside.llm.arrays import ranges
+from rinkside.llm.shingles import WORD_FACTOR
 from rinkside.llm.words import Words, lower_words
 
 # Bytes are counted in these classes, and all others, such as those of accents, in one more.
@@ -30,6 +32,9 @@ WORD_LENGTHS = (1, 2, 3, 4, 6, 9, 14, 24)
 # Added to every denominator, so that a few words are no strong evidence of anything.
 SMOOTHING_WORDS = 8
 SMOOTHING_BYTES = 48
+# Any long text reuses most of its words, so reuse is counted within stretches of this many.
+STRETCH_WORDS = 200
+PHRASE_WORDS = 5
 
 
 def text_features(texts: pa.Array, telling_words: np.ndarray) -> np.ndarray:
@@ -42,15 +47,16 @@ def text_features(texts: pa.Array, telling_words: np.ndarray) -> np.ndarray:
     holders, codes, uses = words.frequencies()
     most_used = np.zeros(len(texts), np.int64)
     np.maximum.at(most_used, holders, uses - 1)
-    used_again = words.counts - np.bincount(holders, minlength=len(texts))
-    per_word = np.column_stack([_by_length(words), most_used, used_again, *_repeated_pairs(words)])
+    hashes = words.hashes()
+    per_word = np.column_stack([_by_length(words), most_used, *_repeats(words, hashes)])
     shares = np.hstack([_byte_shares(texts), per_word / (words.counts[:, None] + SMOOTHING_WORDS)])
 
-    hashes = words.hashes().view(np.int64)
+    hashes = hashes.view(np.int64)
     tells = np.isin(hashes, telling_words)[codes]
     present = np.zeros((len(texts), len(telling_words)))
     present[holders[tells], np.searchsorted(telling_words, hashes[codes[tells]])] = 1
-    return np.column_stack([shares, np.sqrt(shares), present, np.log1p(words.counts) / 10])
+    size = np.log1p(np.minimum(words.counts, STRETCH_WORDS)) / 10
+    return np.column_stack([shares, np.sqrt(shares), present, size])
 
 
 def _byte_shares(texts: pa.Array) -> np.ndarray:
@@ -67,11 +73,23 @@ def _by_length(words: Words) -> np.ndarray:
     return np.bincount(cells, minlength=len(words.counts) * kinds).reshape(-1, kinds)
 
 
-def _repeated_pairs(words: Words) -> list[np.ndarray]:
-    """Per text, how many words repeat the word before them, and how many an earlier word pair."""
-    owners, size = words.owners, len(words.vocabulary)
-    in_pair = owners[1:] == owners[:-1]
-    owners, left, right = owners[1:][in_pair], words.codes[:-1][in_pair], words.codes[1:][in_pair]
-    pairs = np.sort((owners * size + left) * size + right)
-    repeating = owners[left == right], owners[1:][np.diff(pairs) == 0]
+def _repeats(words: Words, hashes: np.ndarray) -> list[np.ndarray]:
+    """Per text, how many words repeat the word before, one of their stretch, and a whole phrase."""
+    owners, running = words.owners, hashes[words.codes]
+    places = ranges(np.zeros_like(words.counts), words.counts)
+    phrases = running
+    for back in range(1, PHRASE_WORDS):
+        phrases = phrases * WORD_FACTOR + np.roll(running, back)
+
+    def seen_before(group_starts: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The text of each key that its group of consecutive words has had already."""
+        ordered = np.sort(group_starts << 32 | (keys >> 32).astype(np.int64))
+        return owners[ordered[1:][np.diff(ordered) == 0] >> 32]
+
+    numbers, ends_phrase = np.arange(len(places)), places >= PHRASE_WORDS - 1
+    repeating = (
+        owners[(running == np.roll(running, 1)) & (places > 0)],
+        seen_before(numbers - places % STRETCH_WORDS, running),
+        seen_before((numbers - places)[ends_phrase], phrases[ends_phrase]),
+    )
     return [np.bincount(texts, minlength=len(words.counts)) for texts in repeating]
