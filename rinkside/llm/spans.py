@@ -1,11 +1,13 @@
 """Removing passages that repeat, by sliding spans of sentences.
 
 Every run of a few consecutive sentences is hashed. The hashes are joined with their first
-occurrence in the whole corpus, and a sentence goes if any later occurrence covers it.
+occurrence in the whole corpus, and a sentence goes if any later occurrence covers it. A span that
+repeats within one slice of documents is settled there, so a common passage is hardly shuffled.
 """
 
 import re
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -14,17 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
-from rinkside.llm.arrays import as_lists, bounds_of
+from rinkside.llm.arrays import as_lists
 from rinkside.llm.batches import Columns, map_texts
-from rinkside.llm.frames import doc_keys, enrich, per_key, whole_text
+from rinkside.llm.frames import boxed, doc_keys, per_key, whole_text
 from rinkside.session import materialize
 
 # A stop with any closing quotes and the white space after it, a line break, or an East Asian stop.
 SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<!\n)["'”’»)\]]*\s+|(?<=[。！？\n])\s*)""")
 HASH_BYTES = 8
+SLICE_BYTES = 4 << 20
+# A place is a range of characters, as `start << 32 | end`.
 SPANS_SCHEMA = (
-    "doc_order bigint, text_id bigint, "
-    "span array<bigint>, start array<int>, end array<int>, again array<boolean>"
+    "doc_order bigint, text_id bigint, span array<bigint>, place array<bigint>, cuts array<bigint>"
 )
 
 
@@ -54,31 +57,34 @@ def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataF
     """
     keys = doc_keys()
     texts = docs.select(*(key.alias(n) for n, key in keys.items()), whole_text().alias("text"))
-    per_doc = materialize(map_texts(texts, lambda batch: _spans(batch, size), SPANS_SCHEMA))
-    spans = per_doc.select(*keys, F.inline(F.arrays_zip("span", "start", "end", "again")))
-    repeated = per_key(
-        spans, "span", F.min("doc_order").alias("first_doc"), F.count("*").alias("uses")
-    ).where("uses > 1")
+    per_doc = materialize(map_texts(texts, partial(_spans, size=size), SPANS_SCHEMA, SLICE_BYTES))
+    spans = per_doc.select(*keys, F.inline(F.arrays_zip("span", "place")))
+    firsts = per_key(spans, "span", F.min("doc_order").alias("first"), F.count("*").alias("uses"))
+    repeats = spans.join(firsts.where("uses > 1"), "span").where("doc_order > first")
     cuts = (
-        spans.join(repeated, "span")
-        .where("again OR doc_order > first_doc")
+        per_doc.select(*keys, "cuts")
+        .where("size(cuts) > 0")
+        .union(repeats.select(*keys, F.array("place")))
         .groupBy(*keys)
-        .agg(F.collect_set(F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("end")))
-        .toDF(*keys, "cuts")
+        .agg(F.flatten(F.collect_set("cuts")).alias("cuts"))
     )
-    text, is_cut = F.col("row.text").cast("string"), F.col("cuts").isNotNull()
-    rest = F.arrow_udf(_cut_all, "string")(F.when(is_cut, whole_text("row.text")), "cuts")
-    return enrich(
-        docs,
-        keys,
-        cuts,
-        text=F.coalesce(rest, text),
-        removed_chars=F.when(is_cut, F.length(text) - F.length(rest)).otherwise(0).cast("bigint"),
+
+    # Declared nondeterministic only to keep the optimizer from evaluating it once per use.
+    cut = F.arrow_udf(_cut_all, "string").asNondeterministic()
+    text, rest = F.col("row.text").cast("string"), F.col("rest")
+    removed = F.coalesce(F.length(text) - F.length(rest), F.lit(0)).cast("bigint")
+    row = F.col("row").withField("text", F.coalesce(rest, text)).withField("removed_chars", removed)
+    return (
+        boxed(docs, keys)
+        .join(cuts, list(keys), "left")
+        .withColumn("rest", cut(F.when(F.col("cuts").isNotNull(), whole_text("row.text")), "cuts"))
+        .select(row.alias("row"))
+        .select("row.*")
     )
 
 
 def _spans(batch: pa.RecordBatch, size: SpanSize) -> Columns:
-    """Per document, each span's hash, its characters, and whether the document had it before."""
+    """Per document, the hashes and places of spans that are new in the slice, and the others'."""
     hashes, words, edges, counts = [], [], [], []
     for text in batch["text"].to_numpy(zero_copy_only=False):
         known = len(words)
@@ -96,14 +102,24 @@ def _spans(batch: pa.RecordBatch, size: SpanSize) -> Columns:
     places = zip((HASH_BYTES * first).tolist(), (HASH_BYTES * (last + 1)).tolist(), strict=True)
     spans = np.frombuffer(b"".join([xxh3_64_digest(chain[a:b]) for a, b in places]), np.int64)
 
-    owners = owners[first]
-    order = np.argsort(spans, kind="stable")
-    again = np.zeros(len(spans), bool)
-    again[order[1:]] = (np.diff(spans[order]) == 0) & (np.diff(owners[order]) == 0)
-    bounds = bounds_of(np.bincount(owners, minlength=len(batch)))
-    starts, ends = np.array(edges, np.int32).reshape(-1, 2).T
-    columns = (spans, starts[first], ends[last], again)
-    return batch["doc_order"], batch["text_id"], *(as_lists(c, bounds) for c in columns)
+    starts, ends = np.array(edges, np.int64).reshape(-1, 2).T
+    places, owners = starts[first] << 32 | ends[last], owners[first]
+    is_new = _are_new(spans, owners, batch["doc_order"].to_numpy()[owners])
+
+    def per_doc(values: np.ndarray, chosen: np.ndarray) -> pa.ListArray:
+        return as_lists(values[chosen], np.searchsorted(owners[chosen], range(len(batch) + 1)))
+
+    lists = per_doc(spans, is_new), per_doc(places, is_new), per_doc(places, ~is_new)
+    return batch["doc_order"], batch["text_id"], *lists
+
+
+def _are_new(spans: np.ndarray, owners: np.ndarray, doc_orders: np.ndarray) -> np.ndarray:
+    """Whether each span is in no earlier one of these documents, nor earlier in its own."""
+    order = np.lexsort((doc_orders, spans))
+    spans, owners, doc_orders = spans[order], owners[order], doc_orders[order]
+    in_first_doc = doc_orders == doc_orders[np.searchsorted(spans, spans)]
+    in_first_doc[1:] &= (spans[1:] != spans[:-1]) | (owners[1:] != owners[:-1])
+    return in_first_doc[np.argsort(order)]
 
 
 def _shortest_runs(
