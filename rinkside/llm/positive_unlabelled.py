@@ -12,9 +12,10 @@ import numpy as np
 
 STEPS = 300
 FIRST_STEP_SIZE = 0.1
-# The penalty on squared weights is this over the number of positives, plus the floor.
+# The penalty on squared weights is the first over the number of positives, plus the second for
+# each unit of the features' variance: the more they vary, the more noise they add to a score.
 PENALTY = 0.5
-PENALTY_FLOOR = 1e-3
+PENALTY_PER_VARIANCE = 6e-5
 # A feature that hardly varies is not blown up beyond this scale.
 MIN_SPREAD = 0.05
 # An overestimated prior excuses negatives, so the risk is taken at this share of the estimate.
@@ -64,7 +65,8 @@ def minimize_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -
         np.column_stack([(rows - centre) / spread, np.ones(len(rows))])
         for rows in (positives, unlabelled)
     )
-    penalty = np.append(np.full(len(centre), PENALTY / len(known) + PENALTY_FLOOR), 0)
+    strength = PENALTY / len(known) + PENALTY_PER_VARIANCE * mixed.var(axis=0).sum()
+    penalty = np.append(np.full(len(centre), strength), 0)
     weights, momentum, variance = np.zeros((3, len(penalty)))
     for step in range(1, STEPS + 1):
         gradient = _risk_gradient(known, mixed, prior, weights) + penalty * weights
