@@ -20,6 +20,7 @@ def spark():
             # A zone with daylight saving shows that no result depends on the session's zone.
             "spark.sql.session.timeZone": "America/Toronto",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.python.unix.domain.socket.enabled": "true",
             "spark.ui.showConsoleProgress": "false",
         }
     )
