@@ -3,6 +3,9 @@
 Every run of a few consecutive sentences is hashed. The hashes are joined with their first
 occurrence in the whole corpus, and a sentence goes if any later occurrence covers it. A span that
 repeats within one slice of documents is settled there, so a common passage is hardly shuffled.
+
+A passage may start and end inside sentences, with too few whole ones between to make a span. Such
+short runs are therefore hashed together with adjoining words of the sentence before or after.
 """
 
 import re
@@ -16,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
-from rinkside.llm.arrays import as_lists
+from rinkside.llm.arrays import as_lists, bounds_of
 from rinkside.llm.batches import Columns, map_texts
 from rinkside.llm.frames import boxed, doc_keys, per_key, whole_text
 from rinkside.session import materialize
@@ -43,6 +46,11 @@ class SpanSize:
     min_words: int = 20
     enough_words: int = 30
 
+    @property
+    def passage_words(self) -> int:
+        """A repeated passage of this many words loses its whole sentences, however few they are."""
+        return self.min_words + self.enough_words + 1
+
 
 def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataFrame:
     """Cut from `text` each sentence in a span that occurred before, and add `removed_chars`.
@@ -51,6 +59,9 @@ def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataF
     match if their words do, whatever the white space. A sentence goes with the white space after
     it; all else stays as it was. A full copy of an earlier text is thus left empty.
 
+    A repeated passage of `size.passage_words` words, by default any of over 50, loses every
+    sentence that is whole in both places. The parts of sentences at its two ends stay.
+
     Every row is returned. Null, empty and too short texts are unchanged. Null ids come last, and
     rows with equal ids, such as repeated rows, lose nothing to each other. Other columns are
     kept, but for one named `removed_chars`.
@@ -85,22 +96,19 @@ def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataF
 
 def _spans(batch: pa.RecordBatch, size: SpanSize) -> Columns:
     """Per document, the hashes and places of spans that are new in the slice, and the others'."""
-    hashes, words, edges, counts = [], [], [], []
+    sentences, words, edges, counts = [], [], [], []
     for text in batch["text"].to_numpy(zero_copy_only=False):
         known = len(words)
         ends = (match.end() for match in SENTENCE_END.finditer(text))
         for start, end in pairwise([0, *ends, len(text)]):
             if sentence := text[start:end].split():
-                hashes.append(xxh3_64_digest(" ".join(sentence).encode()))
+                sentences.append(" ".join(sentence).encode())
                 words.append(len(sentence))
                 edges += start, end
         counts.append(len(words) - known)
 
     owners = np.repeat(np.arange(len(batch)), counts)
-    first, last = _shortest_runs(np.array(words, np.int64), owners, size)
-    chain = b"".join(hashes)
-    places = zip((HASH_BYTES * first).tolist(), (HASH_BYTES * (last + 1)).tolist(), strict=True)
-    spans = np.frombuffer(b"".join([xxh3_64_digest(chain[a:b]) for a, b in places]), np.int64)
+    spans, first, last = _hashed_runs(sentences, np.array(words, np.int64), owners, size)
 
     starts, ends = np.array(edges, np.int64).reshape(-1, 2).T
     places, owners = starts[first] << 32 | ends[last], owners[first]
@@ -113,6 +121,28 @@ def _spans(batch: pa.RecordBatch, size: SpanSize) -> Columns:
     return batch["doc_order"], batch["text_id"], *lists
 
 
+def _hashed_runs(
+    sentences: list[bytes], words: np.ndarray, owners: np.ndarray, size: SpanSize
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash and the first and last whole sentence of every span, in the order of the text."""
+    chain = b"".join(map(xxh3_64_digest, sentences))
+    whole, short = _shortest_runs(words, owners, size), _short_runs(words, owners, size)
+    hashes = [
+        xxh3_64_digest(chain[HASH_BYTES * first : HASH_BYTES * (last + 1)])
+        for first, last in zip(*(ends.tolist() for ends in whole), strict=True)
+    ]
+    for first, last, added in zip(*short.tolist(), strict=True):
+        run = chain[HASH_BYTES * first : HASH_BYTES * (last + 1)]
+        if added < 0:
+            parts = [*sentences[first - 1].rsplit(b" ", -added)[added:], run]
+        else:
+            parts = [run, *sentences[last + 1].split(b" ", added)[:added]]
+        hashes.append(xxh3_64_digest(b" ".join(parts)))
+    first, last = np.hstack([whole, short[:2]])
+    order = np.argsort(first, kind="stable")
+    return np.frombuffer(b"".join(hashes), np.int64)[order], first[order], last[order]
+
+
 def _are_new(spans: np.ndarray, owners: np.ndarray, doc_orders: np.ndarray) -> np.ndarray:
     """Whether each span is in no earlier one of these documents, nor earlier in its own."""
     order = np.lexsort((doc_orders, spans))
@@ -129,23 +159,45 @@ def _shortest_runs(
 
     Taking both makes the spans inside a repeated passage cover it from end to end.
     """
-
-    def reach(words: np.ndarray) -> np.ndarray:
-        before, through = np.cumsum(words) - words, np.cumsum(words)
-        usual = np.maximum(
-            sentences + size.sentences - 1, np.searchsorted(through, before + size.min_words)
-        )
-        return np.minimum(usual, np.searchsorted(through, before + size.enough_words)) - sentences
-
     sentences = np.arange(len(words))
-    first = np.concatenate([sentences, sentences - reach(words[::-1])[::-1]])
-    last = np.concatenate([sentences + reach(words), sentences])
+    first = np.concatenate([sentences, sentences - _reach(words[::-1], size)[::-1]])
+    last = np.concatenate([sentences + _reach(words, size), sentences])
     exists = (first >= 0) & (last < len(words))
     first, last = first[exists], last[exists]
     runs = np.unique((first << 32 | last)[owners[first] == owners[last]])
     return runs >> 32, runs & 0xFFFFFFFF
 
 
+def _short_runs(words: np.ndarray, owners: np.ndarray, size: SpanSize) -> np.ndarray:
+    """Runs that are no span but may be all the whole sentences of a long passage.
+
+    The rows are the first and last sentence, and how many words to add after the run or, if
+    negative, before it. The passage has half of its other words on at least one of the two sides.
+    """
+    joined = owners[1:] == owners[:-1]
+    before, after = np.append(0, words[:-1] * joined), np.append(words[1:] * joined, 0)
+    reach, bounds, runs = _reach(words, size), bounds_of(words), [np.empty((3, 0), np.int64)]
+    for further in range(reach.max(initial=0)):
+        first = np.flatnonzero(reach > further)
+        last = first + further
+        lacking = size.passage_words - (bounds[last + 1] - bounds[first])
+        fits = (owners[first] == owners[last]) & (before[first] + after[last] >= lacking)
+        half = (lacking + 1) // 2
+        for added, room in ((-half, before[first]), (half, after[last])):
+            runs.append(np.stack([first, last, added])[:, fits & (room >= half)])
+    return np.hstack(runs)
+
+
+def _reach(words: np.ndarray, size: SpanSize) -> np.ndarray:
+    """How many further sentences the shortest span from each sentence takes."""
+    sentences, through = np.arange(len(words)), np.cumsum(words)
+    before = through - words
+    usual = np.maximum(
+        sentences + size.sentences - 1, np.searchsorted(through, before + size.min_words)
+    )
+    return np.minimum(usual, np.searchsorted(through, before + size.enough_words)) - sentences
+
+
 def _cut_all(texts: pa.Array, cuts: pa.Array) -> pa.Array:
     pairs = zip(*(column.to_numpy(zero_copy_only=False) for column in (texts, cuts)), strict=True)
     return pa.array([None if text is None else _cut(text, at) for text, at in pairs], pa.string())

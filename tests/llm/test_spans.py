@@ -3,7 +3,7 @@ import random
 import pytest
 
 from rinkside.llm.spans import SpanSize, remove_repeated_spans
-from tests.llm.corpus import documents, prose, sentence, tuples, with_clashing_columns
+from tests.llm.corpus import documents, prose, sentence, tuples, with_clashing_columns, words
 
 
 def by_brute_force(texts, size):
@@ -52,6 +52,31 @@ def test_a_passage_in_a_third_of_all_documents_stays_only_in_the_first(spark):
     assert tuples(cleaned, "doc_id", "text") == list(enumerate(expected))
 
 
+@pytest.mark.parametrize("lengths", [(1,), (29,), (14, 15), (11, 1, 1), (1,) * 19])
+def test_a_long_passage_cut_inside_sentences_loses_its_whole_ones(spark, lengths):
+    draw = random.Random(4)
+    texts, expected = [], []
+    for total in (51, 52, 60, 70):
+        for before in range(1, total - sum(lengths)):
+            head = " ".join(words(draw, before)) + ". "
+            whole = "".join(sentence(draw, length) + " " for length in lengths)
+            tail = " ".join(words(draw, total - sum(lengths) - before))
+            texts.append(f"First {head}{whole}{tail} here.")
+            expected.append(texts[-1])
+            for start, end in (("Later ", " there."), ("", "")):
+                texts.append(start + head + whole + tail + end)
+                expected.append(start + head + tail + end)
+    cleaned = remove_repeated_spans(documents(spark, enumerate(texts)))
+    assert tuples(cleaned, "doc_id", "text") == list(enumerate(expected))
+
+
+def test_a_short_sentence_that_recurs_between_new_long_ones_stays(spark):
+    draw = random.Random(5)
+    texts = [f"{sentence(draw, 40)} Thank you. {sentence(draw, 40)}" for _ in range(20)]
+    cleaned = remove_repeated_spans(documents(spark, enumerate(texts)))
+    assert tuples(cleaned, "doc_id", "text") == list(enumerate(texts))
+
+
 def test_odd_rows_have_defined_results(spark):
     draw = random.Random(3)
     shared, long, own = prose(draw, 8), prose(draw, 20_000), sentence(draw)
