@@ -3,49 +3,51 @@
 Targets are given for single columns, such as source, language and topic. Spark sums the tokens of
 each cell, that is each combination of their values. The cells' weights are raked to one column's
 targets after the other until all hold at once, and documents are drawn with their cell's weight.
-The number of cells is bounded by the targets, whatever the corpus holds.
+Few cells are raked in memory and many by joins, to the same result, so a column may have any
+number of values.
 """
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkside.llm.frames import enrich, uniform
-from rinkside.session import local_frame
+from rinkside.llm.frames import enrich, per_key, uniform
+from rinkside.session import broadcast_if_small, local_frame, materialize
 
 KEEP_SHARE = 0.5
-MAX_LISTED_VALUES = 100
+MAX_LOCAL_CELLS = 500_000
 MAX_SWEEPS = 1000
 MAX_WEIGHT = 1e9
 TOLERANCE = 1e-7
+UNMET_TARGETS = "the targets cannot all be met; one is off by %.2g of the mix"
 
-Targets = Mapping[str, Mapping[Any, float]]
+Target = Mapping[Any, float] | DataFrame
+Targets = Mapping[str, Target]
 
 log = logging.getLogger(__name__)
 
 
 def tempered_targets(
-    docs: DataFrame,
-    columns: Sequence[str],
-    exponent: float = 0.5,
-    max_values: int = MAX_LISTED_VALUES,
-) -> Targets:
+    docs: DataFrame, columns: Sequence[str], exponent: float = 0.5
+) -> dict[str, DataFrame]:
     """Targets in proportion to a power of each value's `tokens`: 1 keeps the mix, 0 levels it.
 
-    The `max_values` largest values of a column are listed, and all others count as one more.
+    Each column gets a frame of `value` and `share`, with a row for every value that has tokens.
     """
-    total = docs.agg(F.sum(_tokens())).first()[0] or 0
     targets = {}
     for column in columns:
         sizes = docs.groupBy(F.col(column).alias("value")).agg(F.sum(_tokens()).alias("size"))
-        largest = dict(sizes.where("size > 0").orderBy(F.desc("size"), "value").take(max_values))
-        rest = total - sum(largest.values())
-        scale = sum(size**exponent for size in [*largest.values(), rest] if size)
-        targets[column] = {value: size**exponent / scale for value, size in largest.items()}
+        powers = sizes.where("size > 0").select("value", F.pow("size", exponent).alias("power"))
+        # Decimals add up to the same sum in any order.
+        scale = powers.agg(F.sum(F.col("power").cast("decimal(38,12)")).cast("double")).scalar()
+        targets[column] = powers.select("value", (F.col("power") / scale).alias("share"))
     return targets
 
 
@@ -59,8 +61,9 @@ def mix(
     """Add each row's calibrated `probability`, and whether it is `sampled`.
 
     The sample is expected to hold `keep_share` of all `tokens`, divided as `targets` say: for each
-    column, a share for each listed value. Null is a value like any other, and the values that are
-    not listed share what the listed ones leave of 1. Nothing is drawn twice: a value with too few
+    column, a share for each listed value, as a mapping or as a frame of `value` and `share`. Null
+    is a value like any other. Values that a mapping does not list share what it leaves of 1, and
+    those that a frame does not list get nothing. Nothing is drawn twice: a value with too few
     tokens gives them all, and the others make up for it. Targets that contradict each other are
     logged, and those of the last column hold.
 
@@ -72,21 +75,19 @@ def mix(
         raise ValueError("give at least one target, and a keep_share above 0 and at most 1")
     levels = {f"level_{n}": _level(column, targets[column]) for n, column in enumerate(targets)}
     by_cell = docs.groupBy(*(level.alias(name) for name, level in levels.items()))
-    cells = sorted(by_cell.agg(F.sum(_tokens())).collect())
-    table = np.array(cells, np.int64).reshape(len(cells), len(levels) + 1)
-    shares = [np.array([*t.values(), max(1 - sum(t.values()), 0)], float) for t in targets.values()]
-    probabilities = rake(table[:, :-1].T, table[:, -1].astype(float), shares, keep_share)
-
-    lookup = local_frame(
-        docs.sparkSession,
-        ((*cell[:-1], p) for cell, p in zip(cells, probabilities.tolist(), strict=True)),
-        ", ".join([*(f"{name} int" for name in levels), "probability double"]),
-    )
+    cells = by_cell.agg(F.sum(_tokens()).cast("double").alias("tokens"))
+    for name, column in zip(levels, targets, strict=True):
+        shares = _shares(docs, column, targets[column]).where("share > 0")
+        cells = cells.join(shares.toDF(name, f"{name}_share"), name, "left")
+    cells = materialize(cells.fillna(0))
+    if cells.count() <= MAX_LOCAL_CELLS:
+        lookup = F.broadcast(_rake_in_memory(cells, list(levels), keep_share))
+    else:
+        lookup = broadcast_if_small(_rake_by_joins(cells, list(levels), keep_share))
+
     draw = uniform(F.lit(seed), *(F.col("row")[key] for key in keys))
     probability = F.col("probability")
-    return enrich(
-        docs, levels, F.broadcast(lookup), probability=probability, sampled=draw < probability
-    )
+    return enrich(docs, levels, lookup, probability=probability, sampled=draw < probability)
 
 
 def rake(
@@ -98,7 +99,6 @@ def rake(
     `shares[c]` of the tokens that are kept.
     """
     supplies = [np.bincount(own, tokens, len(s)) for own, s in zip(levels, shares, strict=True)]
-    shares = [np.where(share > TOLERANCE, share, 0) for share in shares]
     wanted = np.all([share[own] > 0 for own, share in zip(levels, shares, strict=True)], axis=0)
     budget = min(keep_share * tokens.sum(), tokens[wanted].sum())
     goals = [_affordable(share, supply, budget) for share, supply in zip(shares, supplies)]
@@ -114,7 +114,7 @@ def rake(
         if miss <= TOLERANCE * budget:
             break
     else:
-        log.warning("the targets cannot all be met; one is off by %.2g of the mix", miss / budget)
+        log.warning(UNMET_TARGETS, miss / budget)
     return np.minimum(weights, 1)
 
 
@@ -129,11 +129,87 @@ def _affordable(shares: np.ndarray, supply: np.ndarray, budget: float) -> np.nda
         exhausted |= goal > supply
 
 
+def _rake_in_memory(cells: DataFrame, names: list[str], keep_share: float) -> DataFrame:
+    """The levels and `probability` of few cells, without a job for each step of raking."""
+    table = cells.toArrow().sort_by([(name, "ascending") for name in names])
+    levels, shares, probabilities = [], [], np.empty(0)
+    for name in names:
+        _, firsts, own = np.unique(table[name].to_numpy(), return_index=True, return_inverse=True)
+        levels.append(own)
+        shares.append(table[f"{name}_share"].to_numpy()[firsts])
+    if len(table):
+        probabilities = rake(np.array(levels), table["tokens"].to_numpy(), shares, keep_share)
+    lookup = table.select(names).append_column("probability", pa.array(probabilities))
+    return cells.sparkSession.createDataFrame(lookup)
+
+
+def _rake_by_joins(cells: DataFrame, names: list[str], keep_share: float) -> DataFrame:
+    """The levels and `probability` of any number of cells, by the same steps as in `rake`."""
+    tokens, weight = F.col("tokens"), F.col("weight")
+    wanted = reduce(and_, (F.col(f"{name}_share") > 0 for name in names)).cast("double")
+    total, available = cells.agg(F.sum(tokens), F.sum(tokens * wanted)).first()
+    budget = min(keep_share * total, available)
+    goals = [_affordable_goals(cells, name, budget) for name in names]
+    cells = cells.select(*names, tokens, (keep_share * wanted).alias("weight"))
+    for name, goal in zip(names, goals, strict=True):
+        cells = cells.join(goal, name)
+
+    probability, drawn = F.least(weight, F.lit(1.0)), F.col("drawn")
+    for _ in range(MAX_SWEEPS):
+        miss = 0.0
+        for name in names:
+            sums = per_key(cells, name, F.sum(tokens * probability).alias("drawn"))
+            goal = F.col(f"{name}_goal")
+            raked = weight * F.when(drawn > 0, goal / drawn).otherwise(1.0)
+            clipped = F.least(F.greatest(raked, F.lit(1 / MAX_WEIGHT)), F.lit(MAX_WEIGHT))
+            # A filled cache knows its size; an estimate would be squared by each of these joins.
+            step = cells.join(sums, name).cache()
+            miss = max(miss, step.agg(F.max(F.abs(drawn - goal))).first()[0])
+            weights = F.when(weight > 0, clipped).otherwise(0.0)
+            cells = materialize(step.withColumn("weight", weights).drop("drawn"))
+            step.unpersist()
+        if miss <= TOLERANCE * budget:
+            break
+    else:
+        log.warning(UNMET_TARGETS, miss / budget)
+    return cells.select(*names, probability.alias("probability"))
+
+
+def _affordable_goals(cells: DataFrame, name: str, budget: float) -> DataFrame:
+    """What `_affordable` gives, as a frame of each level and its goal."""
+    share, supply = F.col("share"), F.col("supply")
+    sums = F.max(f"{name}_share").alias("share"), F.sum("tokens").alias("supply")
+    levels = materialize(per_key(cells, name, *sums))
+    rate, known = 0.0, None
+    while True:
+        exhausted = rate * share > supply
+        count, given, open_share = levels.agg(
+            F.count_if(exhausted),
+            F.sum(F.when(exhausted, supply)),
+            F.sum(F.when(~exhausted, share)),
+        ).first()
+        if count == known or not open_share:
+            return levels.select(name, F.least(rate * share, supply).alias(f"{name}_goal"))
+        rate, known = max(rate, (budget - (given or 0)) / open_share), count
+
+
 def _tokens() -> Column:
     return F.greatest(F.col("tokens").cast("bigint"), F.lit(0))
 
 
-def _level(column: str, listed: Mapping[Any, float]) -> Column:
-    """The place of a row's value among the listed ones, or the place after them."""
-    places = (F.when(F.col(column).eqNullSafe(value), n) for n, value in enumerate(listed))
-    return F.coalesce(*places, F.lit(len(listed)))
+def _level(column: str, target: Target) -> Column:
+    """The hash of a row's value or, for a mapping, its place among the listed or after them."""
+    if isinstance(target, DataFrame):
+        return F.xxhash64(column)
+    places = (F.when(F.col(column).eqNullSafe(value), n) for n, value in enumerate(target))
+    return F.coalesce(*places, F.lit(len(target)))
+
+
+def _shares(docs: DataFrame, column: str, target: Target) -> DataFrame:
+    """Each `level` of a column and its `share`."""
+    if isinstance(target, DataFrame):
+        value = F.col("value").cast(docs.select(column).schema[0].dataType)
+        return target.groupBy(F.xxhash64(value).alias("level")).agg(F.sum("share").alias("share"))
+    rest = 1 - sum(target.values())
+    shares = map(float, [*target.values(), rest if rest > TOLERANCE else 0])
+    return local_frame(docs.sparkSession, enumerate(shares), "level int, share double")

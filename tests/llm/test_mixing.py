@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rinkside.llm import mixing
 from rinkside.llm.mixing import mix, rake, tempered_targets
 from rinkside.llm.topics import describe_documents
 from rinkside.session import local_frame
@@ -67,11 +68,41 @@ def test_the_sample_has_the_target_shares_of_all_three_columns(spark):
     assert mix(corpus(2), targets, keep_share=0.15).exceptAll(mixed).isEmpty()
 
 
-def test_tempered_targets_list_the_largest_values_and_pool_the_rest(spark):
+def test_tempered_targets_list_every_value_with_tokens(spark):
     sizes = [("a", 30), ("a", 6), (None, 9), ("b", 1), ("c", 0)]
     docs = local_frame(spark, sizes, "source string, tokens int")
-    assert tempered_targets(docs, ["source"]) == {"source": {"a": 0.6, None: 0.3, "b": 0.1}}
-    assert tempered_targets(docs, ["source"], 0, max_values=1) == {"source": {"a": 0.5}}
+    roots, level = (tempered_targets(docs, ["source"], power)["source"] for power in (0.5, 0))
+    assert dict(roots.collect()) == {"a": 0.6, None: 0.3, "b": 0.1}
+    assert dict(level.collect()) == {"a": 1 / 3, None: 1 / 3, "b": 1 / 3}
+
+
+def test_each_of_a_thousand_sources_gets_its_own_target(spark):
+    rows = [(0, "hot", 50_000), *((n, f"s{n}", 80 + n % 41) for n in range(1, 1001))]
+    docs = local_frame(spark, rows, "doc_id int, source string, tokens int")
+    mixed = tuples(mix(docs, tempered_targets(docs, ["source"])), "doc_id", "tokens", "probability")
+    _, tokens, probabilities = np.array(mixed).T
+    shares = np.sqrt(tokens) / np.sqrt(tokens).sum()
+    assert tokens * probabilities == pytest.approx(0.5 * tokens.sum() * shares)
+
+
+def test_a_tiny_share_is_still_a_target():
+    shares = [np.array([1e-8, 1 - 1e-8])]
+    assert rake(np.arange(2)[None], 1e9 * shares[0], shares, 0.5) == pytest.approx([0.5, 0.5])
+
+
+def test_raking_by_joins_equals_raking_in_memory(spark, monkeypatch):
+    docs = spark.range(3003).selectExpr(
+        "id AS doc_id",
+        "CASE WHEN id >= 3000 THEN -1 WHEN id % 3 > 0 THEN id % 151 END AS source",
+        "if(id = 0, 'fr', if(id % 2 = 0, 'en', 'de')) AS lang",
+        "if(id >= 3000, 1, 10 + id % 11) AS tokens",
+    )
+    targets = {"lang": {"en": 0.55, "de": 0.45}} | tempered_targets(docs, ["source"])
+    in_memory = dict(tuples(mix(docs, targets, 0.2), "doc_id", "probability"))
+    monkeypatch.setattr(mixing, "MAX_LOCAL_CELLS", 0)
+    by_joins = dict(tuples(mix(docs, targets, 0.2), "doc_id", "probability"))
+    assert by_joins == pytest.approx(in_memory, rel=1e-9)
+    assert (by_joins[0], by_joins[3000]) == (0, 1)
 
 
 def test_odd_rows_have_defined_results(spark):
