@@ -1,30 +1,39 @@
 """What is left of a page as its article once the site's template is known."""
 
-from collections.abc import Iterable, Set
+import re
+from collections.abc import Iterable, Iterator, Set
 from itertools import accumulate
 
-from rinkside.llm.markup import Element, Page
+from rinkside.llm.markup import Block, Element, Page
 
 PROSE_KINDS = frozenset("p h1 h2 h3 h4 h5 h6 li td th dd dt pre blockquote".split())
 CONTAINER_TAGS = frozenset("article body center div form main section td".split())
 # How much text that recurs on the site weighs in the search for the article.
 RECURRING_WEIGHT = 0.01
-# The share of a page's text that the article has at least, with and without a headline to go by.
+# The least share of a page's text in the article's core, with and without a headline to go by.
 SHARE_WITH_HEADLINE = 0.15
 SHARE_WITHOUT_HEADLINE = 0.7
-# So many characters under a headline are an article, whatever else the page holds.
+# So many characters under a headline are an article's core, whatever else the page holds.
 ENOUGH_TEXT = 400
 MAX_LINK_SHARE = 0.7
+# A few words without a stop, such as "Imprint".
+LABEL = re.compile(r"[^.!?…。！？]{1,40}")
 
 
 def article_text(
-    page: Page, recurring: Set[int] = frozenset(), sitewide: Set[int] = frozenset()
+    page: Page,
+    recurring: Set[int] = frozenset(),
+    sitewide: Set[int] = frozenset(),
+    core_only: bool = False,
 ) -> str:
     """The blocks of the article, one per line.
 
     Subtrees that are `recurring` on the site are deleted, and so is what the page itself marks as
     furniture, which may differ on every page. Articles do quote each other, so a paragraph of the
     running text goes only if it is `sitewide`, and not even then if most of the article is.
+
+    An article that is not marked as one may run over several containers. With `core_only`, just
+    the one that has its headline or the bulk of its text is read.
     """
     if not page.blocks:
         return ""
@@ -36,11 +45,15 @@ def article_text(
     ]
     in_furniture = _in_furniture(page, weights)
     weights = [weight * (not gone) for weight, gone in zip(weights, in_furniture, strict=True)]
-    article = _find_article(page, weights)
+    core, scope = _find_core(page, weights)
+    article = core
+    if core is not scope and not core_only:
+        gone = [recurs or marked for recurs, marked in zip(in_template, in_furniture, strict=True)]
+        article = _extended(page, core, scope, gone)
 
     places = [place for place in range(article.start, article.end) if not in_furniture[place]]
     prose = PROSE_KINDS | {page.blocks[n].tag.kind for n in places if not in_template[n]}
-    inside = [e for e in template if _within(e, article) and not _within(article, e)]
+    inside = [e for e in template if _within(e, article) and not _within(core, e)]
     deleted = [e for e in inside if e.tag.kind not in prose]
     everywhere = [e for e in inside if e.subtree in sitewide]
 
@@ -102,19 +115,23 @@ def _in_furniture(page: Page, weights: list[float]) -> list[bool]:
     return [bool(marked or (in_header and not headline)) for marked, in_header, headline in marks]
 
 
-def _find_article(page: Page, weights: list[float]) -> Element:
-    """The weightiest element marked as an article, or else the tightest one around the text."""
+def _find_core(page: Page, weights: list[float]) -> tuple[Element, Element]:
+    """The article's core, and the element within which the article may go on.
+
+    The core is the weightiest element marked as an article, or else the tightest around the text.
+    """
     is_headline = [block.tag.name == "h1" for block in page.blocks]
     headline = _Sums(w * is_one for w, is_one in zip(weights, is_headline, strict=True))
     weight = _Sums(weights)
     elements = [element for element in page.elements if weight(element) > 0]
     if articles := [element for element in elements if element.tag.is_article]:
-        return max(articles, key=lambda element: (headline(element) > 0, weight(element)))
+        article = max(articles, key=lambda element: (headline(element) > 0, weight(element)))
+        return article, article
 
     scope = max((e for e in elements if e.tag.is_main), key=weight, default=page.elements[-1])
     has_headline, text = headline(scope) >= 1, weight(scope) - headline(scope)
     if scope.tag.is_main and not has_headline:
-        return scope
+        return scope, scope
     needed = SHARE_WITHOUT_HEADLINE * text
     if has_headline:
         needed = min(SHARE_WITH_HEADLINE * text, ENOUGH_TEXT)
@@ -126,5 +143,46 @@ def _find_article(page: Page, weights: list[float]) -> Element:
             and (not has_headline or 2 * headline(element) > headline(scope))
             and weight(element) - headline(element) >= needed
         ):
-            return element
-    return scope
+            return element, scope
+    return scope, scope
+
+
+def _extended(page: Page, core: Element, scope: Element, gone: list[int]) -> Element:
+    """The core, widened over every part of the scope with prose of its own, from the headline on.
+
+    A lone label outside a main element is not prose, and a part that mostly quotes the core is a
+    reply to it.
+    """
+
+    def own_blocks(start: int, end: int) -> list[Block]:
+        blocks = (page.blocks[place] for place in range(start, end) if not gone[place])
+        return [block for block in blocks if block.link_chars <= MAX_LINK_SHARE * len(block.text)]
+
+    def has_headline(blocks: list[Block]) -> bool:
+        return any(block.tag.name == "h1" for block in blocks)
+
+    def is_prose(blocks: list[Block]) -> bool:
+        is_bare = len(blocks) == 1 and blocks[0].tag.name in CONTAINER_TAGS
+        if is_bare and not scope.tag.is_main and LABEL.fullmatch(blocks[0].text):
+            return False
+        quoted = sum(len(block.text) for block in blocks if block.text in said)
+        return 2 * quoted < sum(len(block.text) for block in blocks)
+
+    opening = own_blocks(core.start, core.end)
+    said, is_headed = {block.text for block in opening}, has_headline(opening)
+    article = Element(core.tag, core.start, core.end)
+    for start, end in _parts_beside(page, core, scope):
+        blocks = own_blocks(start, end)
+        if is_prose(blocks) and (start >= core.end or not is_headed or has_headline(blocks)):
+            article.start, article.end = min(article.start, start), max(article.end, end)
+    return article
+
+
+def _parts_beside(page: Page, core: Element, scope: Element) -> Iterator[tuple[int, int]]:
+    """The blocks of each sibling of the core or of its ancestors, and each block between them."""
+    widest = {e.start: e.end for e in page.elements if e.end <= core.start or e.start >= core.end}
+    for start, limit in ((scope.start, core.start), (core.end, scope.end)):
+        while start < limit:
+            end = widest.get(start, start + 1)
+            yield start, end
+            start = end

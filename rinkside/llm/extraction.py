@@ -91,7 +91,8 @@ def site_templates(hosted: DataFrame, recurring: Recurrence, sitewide: Recurrenc
 def _hash_subtrees(batch: pa.RecordBatch) -> Columns:
     articles, subtrees = [], []
     for page in map(Page, batch["text"].to_numpy(zero_copy_only=False)):
-        articles.append(xxh3_64_intdigest(article_text(page).encode()) >> 1)
+        # Copies of an article must count as one page even where the text around them differs.
+        articles.append(xxh3_64_intdigest(article_text(page, core_only=True).encode()) >> 1)
         subtrees.append([element.subtree for element in page.elements])
     return batch["host"], articles, subtrees
 

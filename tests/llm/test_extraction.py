@@ -61,6 +61,34 @@ def test_a_page_on_its_own_loses_what_surrounds_its_article(html):
     assert article_text(Page(html)) == TEXT
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main><section><h1>{}</h1><p>{}</section><section>{}</section><section>{}</section>",
+        "<div><div><h1>{}</h1><p>{}</div></div><aside>More</aside><div><p>{}</div>{}<div>Imprint",
+        "<div><h1>{}</h1><p>{}</div><p>{}<p>{}<div class=comments><p>A reader wrote.</div>",
+        "<div><h2>{}</h2></div><div><p>{}<p>{}</div><div><p>{}</div>",
+    ],
+    ids=["sections", "nested opening", "loose paragraphs", "no headline"],
+)
+def test_an_article_over_several_containers_is_kept_whole(layout):
+    draw = random.Random(3)
+    blocks = ["Title", prose(draw, 12), prose(draw, 300), prose(draw, 1)]
+    assert article_text(Page(MENU + layout.format(*blocks))) == "\n".join(blocks)
+
+
+def test_sections_lose_the_template_between_them_and_copies_stay_whole(spark):
+    draw = random.Random(4)
+    offer, stories = prose(draw, 3), [(sentence(draw), prose(draw, 12)) for _ in range(4)]
+    rows, expected = [], []
+    for number, (title, lead) in enumerate(stories * 3):
+        body, box = prose(draw, 40), f"<div><p>{offer}</div>"
+        html = f"<main><section><h1>{title}</h1><p>{lead}</section>{box}<section><p>{body}"
+        rows.append((number, f"http://a.test/{number}", f"{html}</section>{box}</main>"))
+        expected.append((number, f"{title}\n{lead}\n{body}"))
+    assert extracted(spark, rows) == expected
+
+
 @given(st.lists(st.sampled_from(PIECES.split()), max_size=30).map(" ".join))
 def test_any_string_is_a_page(html):
     lines = article_text(Page(html)).splitlines()
