@@ -13,11 +13,14 @@ _ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)
 _EPOCH = datetime(1970, 1, 1)
 
 
+def in_utc(moment: datetime) -> datetime:
+    """A time as UTC without a zone; one that has no zone is taken as UTC."""
+    return moment if moment.tzinfo is None else moment.astimezone(UTC).replace(tzinfo=None)
+
+
 def timestamp(moment: datetime) -> Column:
-    """A literal time; one without a zone is taken as UTC."""
-    if moment.tzinfo is not None:
-        moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    """A literal time."""
+    return F.lit(in_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
 def midnight(day: Column) -> Column:

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from rinkside.functions.documents import is_object, once, parse_object, typed
 from rinkside.session import concurrently, materialize, spread
-from rinkside.sources.warehouse import Warehouse
-from rinkside.tables import Table
+from rinkside.sources.warehouse import Announce, Warehouse
+from rinkside.tables import Table, by_month
 
 ENDPOINTS = ("standings", "schedule", "boxscore", "roster")
 BAD_BODY = 0
+UNKNOWN_TEAM = "unknown_team"
 
 
 def quarantine_of(table: Table) -> Table:
@@ -29,11 +30,12 @@ def quarantine_of(table: Table) -> Table:
             "entry_no": "int",
             "endpoint": "string",
             "reason": "string",
+            "request_date": "date",
             "fetched_at": "timestamp_ntz",
             "raw": "string",
         },
         key=("fetched_at", "response_id", "entry_no"),
-        filed_by="date(fetched_at)",
+        divided_by=by_month("fetched_at"),
     )
 
 
@@ -90,7 +92,7 @@ def verdict(
     reason = (
         F.when(F.col("entry_no") == BAD_BODY, "bad_body")
         .when(missing_field, "missing_field")
-        .when(unknown_team, "unknown_team")
+        .when(unknown_team, UNKNOWN_TEAM)
     )
     if bad_value is not None:
         reason = reason.when(bad_value, "bad_value")
@@ -108,19 +110,29 @@ def check_bodies(responses: DataFrame) -> DataFrame:
 
 def refused(checked: DataFrame) -> DataFrame:
     """The refused entries, as quarantine rows."""
-    return checked.where(F.col("reason").isNotNull()).select(
-        "origin.response_id", "origin.entry_no", "endpoint", "reason", "origin.fetched_at", "raw"
-    )
+    return checked.where("reason IS NOT NULL").select("origin.*", "endpoint", "reason", "raw")
+
+
+def without_accepted_text(checked: DataFrame) -> DataFrame:
+    """Drop the `raw` text of the accepted entries, which only the quarantine needs."""
+    return checked.withColumn("raw", F.when(F.col("reason").isNotNull(), F.col("raw")))
 
 
-def store_entries(warehouse: Warehouse, table: Table, checked: DataFrame, now: datetime) -> None:
-    """Merge the accepted entries into `table` and the refused ones into its quarantine."""
-    is_refused = F.col("reason").isNotNull()
-    checked = materialize(checked.withColumn("raw", F.when(is_refused, F.col("raw"))))
+def store_entries(
+    warehouse: Warehouse,
+    table: Table,
+    checked: DataFrame,
+    now: datetime,
+    announce: Announce | None = None,
+) -> DataFrame:
+    """Merge the accepted entries into `table` and return them; quarantine the refused ones."""
+    checked = materialize(without_accepted_text(checked))
+    accepted = checked.where("reason IS NULL")
     concurrently(
         warehouse.spark,
         [
-            lambda: warehouse.merge(table, checked.where(~is_refused), now),
+            lambda: warehouse.merge(table, accepted, now, announce),
             lambda: warehouse.merge(quarantine_of(table), refused(checked)),
         ],
     )
+    return accepted

@@ -158,14 +158,22 @@ def merged_games(requests: str) -> str:
     return _upserted("main.games", "game_id", columns, accepted, _LATEST_DAY_FIRST)
 
 
-def merged_outcomes(games: str) -> str:
-    accepted = f"""
+def _accepted_boxscores(games: str) -> str:
+    return f"""
     FROM ({_BOXSCORE_ENTRIES}) WHERE reason IS NULL
     AND game_id IN (SELECT game_id FROM games WHERE status IN ('OFF', 'FINAL') AND {games})
     """
+
+
+def merged_outcomes(games: str) -> str:
     columns = "home_score, away_score, home_id, away_id, home_win"
-    return _upserted("main.outcomes", "game_id", columns, accepted, _NEWEST_FIRST)
+    return _upserted("main.outcomes", "game_id", columns, _accepted_boxscores(games), _NEWEST_FIRST)
+
 
+WINNING_BOXSCORES = f"""
+SELECT game_id, first(response_id ORDER BY {_NEWEST_FIRST}) AS response_id
+{_accepted_boxscores("true")} GROUP BY game_id
+"""
 
 _LAST_LOADS = """
 FROM main.team_stats

@@ -18,7 +18,7 @@ from rinkside.ingest.entries import (
 from rinkside.measures import FEED_FIELDS, MEASURES, RANKS, REQUIRED, SPLIT_TOTALS
 from rinkside.operators.merge import last_per_key
 from rinkside.season import TEAM_LIST_DAY
-from rinkside.sources.warehouse import Warehouse
+from rinkside.sources.warehouse import Announce, Warehouse
 from rinkside.tables import TEAM_CODES, TEAM_STATS, TEAMS
 
 DOCUMENT = {"standings": RAW_ITEMS}
@@ -86,17 +86,28 @@ def check_teams(responses: DataFrame, team_codes: DataFrame) -> DataFrame:
     )
 
 
-def merge_standings(warehouse: Warehouse, responses: DataFrame, now: datetime) -> None:
+def merge_standings(
+    warehouse: Warehouse, responses: DataFrame, now: datetime, announce: Announce | None = None
+) -> None:
     """Upsert `team_stats` by team and day from the dated standings responses."""
     dated = responses.where(F.col("request_date").isNotNull())
-    store_entries(warehouse, TEAM_STATS, check_standings(dated, warehouse.read(TEAM_CODES)), now)
+    checked = check_standings(dated, warehouse.read(TEAM_CODES))
+    store_entries(warehouse, TEAM_STATS, checked, now, announce)
 
 
-def merge_teams(warehouse: Warehouse, responses: DataFrame, now: datetime) -> None:
-    """Upsert `teams` from the standings of October 15, when every team has begun its season."""
+def is_team_list() -> Column:
+    """Whether a response holds the standings of October 15, when every team has begun to play."""
     month, day = TEAM_LIST_DAY
-    lists = responses.where((F.month("request_date") == month) & (F.day("request_date") == day))
-    store_entries(warehouse, TEAMS, check_teams(lists, warehouse.read(TEAM_CODES)), now)
+    is_on_the_day = (F.month("request_date") == month) & (F.day("request_date") == day)
+    return (F.col("endpoint") == "standings") & is_on_the_day
+
+
+def merge_teams(
+    warehouse: Warehouse, responses: DataFrame, now: datetime, announce: Announce | None = None
+) -> None:
+    """Upsert `teams` from each season's list of them."""
+    checked = check_teams(responses.where(is_team_list()), warehouse.read(TEAM_CODES))
+    store_entries(warehouse, TEAMS, checked, now, announce)
 
 
 def summarize_documents(documents: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ it up with today's features once per model rather than once per row.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rinkside.features.catalogue import FEATURE_NAMES
 from rinkside.functions.probability import sigmoid
+from rinkside.operators.metrics import PROBABILITY
 
 # A folded model is under 1 KB, so this many make a few megabytes to send to every task.
 MODELS_PER_PASS = 4096
@@ -59,6 +61,26 @@ def fold_saved_models(model_runs: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class FoldedModel:
+    model_id: int
+    bias: float
+    slopes: Sequence[float]
+
+    def score(self, examples: DataFrame) -> DataFrame:
+        """Add `model_id` and each row's `home_win_probability`."""
+        model_id = F.lit(self.model_id).cast("bigint").alias("model_id")
+        with_model = examples.select("*", model_id, *folded_literal(self.bias, self.slopes))
+        return with_model.withColumn(PROBABILITY, linear_probability()).drop("bias", "slopes")
+
+
+def newest_saved_model(model_runs: DataFrame) -> FoldedModel | None:
+    """The logistic model that was trained last, if there is any."""
+    newest_first = fold_saved_models(model_runs).orderBy(F.desc("trained_at"), F.desc("model_id"))
+    newest = newest_first.drop("trained_at").first()
+    return None if newest is None else FoldedModel(*newest)
+
+
 def score_with_each(
     rows: DataFrame, models: DataFrame, models_per_pass: int = MODELS_PER_PASS
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rinkside.functions.documents import parse_object, typed
 from rinkside.reporting import log
-from rinkside.sources.folders import glob
+from rinkside.sources.folders import exists
 from rinkside.tables import PARAMETER_TYPES
 
 Grid = Mapping[str, Sequence[float]]
@@ -38,6 +38,16 @@ class BoostingParams:
 
 
 DEFAULT_PARAMS = BoostingParams()
+# What the published model uses unless a search has saved something else.
+TUNED_PARAMS = BoostingParams(
+    colsample_bytree=0.7,
+    gamma=0.2,
+    max_depth=7,
+    min_child_weight=3.0,
+    n_estimators=200,
+    reg_alpha=0.5,
+    reg_lambda=2.0,
+)
 
 # The values that a full search tries: 768 settings.
 FULL_GRID: Grid = {
@@ -91,14 +101,16 @@ def resolve_params(configs: DataFrame) -> DataFrame:
     )
 
 
-def read_params(spark: SparkSession, path: str | None) -> BoostingParams:
+def read_params(
+    spark: SparkSession, path: str | None, defaults: BoostingParams = DEFAULT_PARAMS
+) -> BoostingParams:
     """The parameters of the config saved at `path`, or the defaults if there is none."""
     if path is None:
-        return DEFAULT_PARAMS
+        return defaults
     saved = None
-    if glob(spark, path):
+    if exists(spark, path):
         saved = resolve_params(spark.read.text(path, wholetext=True).toDF("config_json")).first()
     if saved is None or not saved["tuned"]:
         log.warning("No tuned parameters at %s; using the defaults", path)
-        return DEFAULT_PARAMS
+        return defaults
     return BoostingParams(**{name: saved[name] for name in PARAMETER_TYPES})

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rinkside.operators.diff import BEFORE, as_inserted
+
 ID_LANES = 1 << 14
 # The column in which a merge tells whether a row's values came from the incoming side.
 INCOMING = "_incoming"
@@ -28,9 +30,9 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
 def with_keys_of(
     rows: DataFrame, others: DataFrame, key: Sequence[str], present: bool = True
 ) -> DataFrame:
-    """The rows whose key is `present`, or absent, among the others'. Null equals null."""
-    keys = others.select(*(F.col(name).alias(f"_other_{name}") for name in key))
-    same = [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key]
+    """The rows whose key is `present`, or absent, among the others'; columns keep their order."""
+    keys = others.selectExpr(*(f"{name} AS _other_{name}" for name in key))
+    same = F.expr(" AND ".join(f"{name} = _other_{name}" for name in key))
     return rows.join(keys, same, "left_semi" if present else "left_anti")
 
 
@@ -51,26 +53,30 @@ def upsert(
 
     An incoming row gives the values unless the stored one has a `version` that is at least as
     great, so late and replayed rows change nothing. The `kept` columns stay as first stored, even
-    where null. Either side may repeat keys; repeated stored rows count in the order of `kept`.
+    where null. Either side may repeat keys; repeated stored rows count in the order of `kept`, and
+    the last of them is returned as the row `before`.
     """
     is_versioned = F.col(version[0]).isNotNull() if version else F.lit(False)
     wins_tie = F.col(INCOMING) != is_versioned
     best_first = [*map(F.desc, version), wins_tie.desc(), *map(F.desc, kept)]
     merged = first_per_key(_stack(stored, incoming), key, best_first)
-    if kept:
-        originals = stored.groupBy(*key).agg(F.min(F.struct(*kept)).alias("_original"))
-        original = F.coalesce("_original", F.struct(*kept))
-        merged = merged.join(originals, list(key), "left").withColumns(
-            {name: original[name] for name in kept}
-        )
-    return merged.selectExpr(*stored.columns, INCOMING)
+    identity = F.struct(*key, *kept)
+    earlier = stored.groupBy(*key).agg(
+        F.min(identity).alias("_original"), F.max_by(F.struct("*"), identity).alias(BEFORE)
+    )
+    original = F.coalesce("_original", identity)
+    return (
+        merged.join(earlier, list(key), "left")
+        .withColumns({name: original[name] for name in kept})
+        .selectExpr(*stored.columns, INCOMING, BEFORE)
+    )
 
 
 def insert_missing(
     stored: DataFrame, incoming: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Insert new keys and ignore the rest. Of a key's repeats, the first by `order` counts."""
-    return first_per_key(_stack(stored, incoming), key, [INCOMING, *order])
+    return as_inserted(first_per_key(_stack(stored, incoming), key, [INCOMING, *order]))
 
 
 def allot_ids(rows: DataFrame, key: Sequence[str], after: Column) -> DataFrame:

@@ -4,46 +4,51 @@ Output is never overwritten. Each write goes to the next numbered folder and cou
 Spark has marked it as complete, so a write that stops halfway leaves the earlier one in force.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+VERSION = "version"
 # Write options that ask for the completion marker even on a cluster that has turned it off.
 MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a location, and its path there."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern, sorted."""
-    system, path = locate(spark, pattern)
-    matches = system.globStatus(path)
-    return sorted(match.getPath().toString() for match in matches or ())
+def exists(spark: SparkSession, location: str) -> bool:
+    system, path = locate(spark, location)
+    return system.exists(path)
 
 
 @dataclass(frozen=True)
 class VersionedFolder:
-    """A folder whose subfolders `v00000001`, `v00000002`, ... hold successive writes."""
+    """A folder whose subfolders `version=00000001`, `version=00000002`, ... each hold one write."""
 
     spark: SparkSession
     path: str
 
+    def next_number(self) -> int:
+        """The number for a new write, past any that was begun before."""
+        last = next(self._begun(), None)
+        return int(last.rpartition("=")[2]) + 1 if last else 1
+
     def next_version(self) -> str:
-        """The path for a new write, past any that was begun before."""
-        begun = glob(self.spark, f"{self.path}/v[0-9]*")
-        last = int(begun[-1].rpartition("/v")[2]) if begun else 0
-        return f"{self.path}/v{last + 1:08d}"
+        return f"{self.path}/{VERSION}={self.next_number():08d}"
 
-    def versions(self) -> list[str]:
-        """The paths of the complete writes, oldest first."""
-        markers = glob(self.spark, f"{self.path}/v[0-9]*/_SUCCESS")
-        return [marker.rpartition("/")[0] for marker in markers]
+    def newest_first(self) -> Iterator[str]:
+        """The paths of the complete writes; older ones are looked at only if they are asked for."""
+        return (path for path in self._begun() if exists(self.spark, f"{path}/_SUCCESS"))
 
     def latest(self) -> str | None:
         """The path of the newest complete write, if there is one."""
-        return max(self.versions(), default=None)
+        return next(self.newest_first(), None)
+
+    def _begun(self) -> Iterator[str]:
+        system, pattern = locate(self.spark, f"{self.path}/{VERSION}=[0-9]*")
+        return (found.getPath().toString() for found in reversed(system.globStatus(pattern) or ()))

@@ -1,23 +1,31 @@
 """The Parquet tables that jobs read and write."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection
 from datetime import datetime
+from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkside.functions.dates import timestamp
+from rinkside.operators.diff import BEFORE, as_inserted, differs
 from rinkside.operators.merge import INCOMING, allot_ids, insert_missing, upsert, with_keys_of
-from rinkside.session import local_frame, materialize, new_run_folder
-from rinkside.sources.folders import VersionedFolder, glob
-from rinkside.sources.table_files import CHANGED, FileList, TableFiles
-from rinkside.tables import Table
+from rinkside.session import MAX_BROADCAST_ROWS, local_frame, materialize, new_run_folder
+from rinkside.sources.folders import VersionedFolder, exists
+from rinkside.sources.partitions import Partition, PartitionedFolder, season_partition
+from rinkside.tables import GAME_SEASON, GAMES, Table
 
-# The most that an update of one row makes a merge copy.
-ROWS_PER_FILE = 250_000
-# Once a table has more files below this size, the next merge joins them.
-SMALL_FILE_BYTES = 1 << 20
-MAX_SMALL_FILES = 24
+# In the stream of a followed table, a number that rises with every write; 0 for landed rows.
+CHANGE_NO = "change_no"
+
+# Is shown the rows that a merge is about to insert or update, each with the row `before` it.
+Announce = Callable[[DataFrame], None]
+
+
+class Tables(Protocol):
+    """Anything that tables can be read from."""
+
+    def read(self, table: Table) -> DataFrame: ...
 
 
 class Warehouse:
@@ -29,112 +37,212 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None = None):
-        if not glob(spark, data_dir):
+        if not exists(spark, data_dir):
             raise FileNotFoundError(f"no such data folder: {data_dir}")
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.output_dir = (output_dir or new_run_folder(spark)).rstrip("/")
-        self._table_files: dict[str, TableFiles] = {}
+        self._table_folders: dict[str, PartitionedFolder] = {}
 
     def folder(self, name: str) -> VersionedFolder:
         """Where the table or file set of this name is written."""
         return VersionedFolder(self.spark, f"{self.output_dir}/{name}")
 
     def is_written(self, table: Table) -> bool:
-        return self._files(table).current() is not None
+        return self.folder(table.name).latest() is not None
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now; later writes do not change the returned frame."""
-        files = self._files(table)
-        current = files.current()
-        return self._scan(table, files.paths(current.sizes) if current else self._landed(table))
+        if not self.is_written(table):
+            return self.read_input(table)
+        return self.read_partitions(table).drop(*table.partition_columns)
+
+    def read_season(self, table: Table, season: str | None) -> DataFrame:
+        """The rows that are kept under one season; None stands for unknown games."""
+        if self.is_written(table):
+            rows = self.read_partitions(table)
+        else:
+            rows = self.with_partition(table, self.read_input(table))
+        wanted = season_partition(F.lit(season).cast("string"))
+        return rows.where(F.col(GAME_SEASON).eqNullSafe(wanted)).drop(*table.partition_columns)
+
+    def read_partitions(
+        self, table: Table, partitions: Collection[Partition] | None = None
+    ) -> DataFrame:
+        """All or these written partitions, with the partition columns."""
+        return self._folder_of(table).read(table.schema, partitions)
+
+    def read_input(self, table: Table) -> DataFrame:
+        """The table as it lies in `data_dir`, whatever has been written since."""
+        path = f"{self.data_dir}/{table.name}.parquet"
+        if table.must_exist and not exists(self.spark, path):
+            raise FileNotFoundError(f"{self.data_dir} has no {table.name}.parquet")
+        return self._scan(table, path)
 
     def history(self, table: Table) -> DataFrame:
-        """All that `stream` would deliver if it were started now."""
-        changes = glob(self.spark, self._files(table).changes) if table.followed else []
-        return self._scan(table, self._landed(table)).union(self._scan(table, changes))
+        """All rows that `stream` would deliver if it were started now."""
+        return self.read_input(table).union(self._scan(table, self._changes_path(table)))
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The files of an input table as they land, and of a followed table each changed row.
 
-        If a merge is stopped just as it ends and is run again, its rows can come twice.
+        If a merge is stopped before it ends and is run again, its rows can come twice.
         """
-        reader = self.spark.readStream.schema(table.schema)
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # Given as a pattern, the path may be a single file as well as a folder.
-        landed = reader.parquet(f"{self.data_dir}/{{{table.name}.parquet}}")
-        if table.followed:
-            return landed.union(reader.parquet(self._files(table).changes))
-        return landed
-
-    def write(self, table: Table, rows: DataFrame) -> None:
-        """Replace the table, all or nothing. Streams that follow it are not told."""
-        self._commit(table, rows.withColumn(CHANGED, F.lit(False)), kept={}, highest_id=0)
 
-    def merge(self, table: Table, rows: DataFrame, now: datetime | None = None) -> None:
+        def files(folder: str, name: str, schema: str) -> DataFrame:
+            reader = self.spark.readStream.schema(schema)
+            if files_per_batch is not None:
+                reader = reader.option("maxFilesPerTrigger", files_per_batch)
+            # Given as a pattern, the path may be a single file, or not be there yet.
+            return reader.parquet(f"{folder}/{{{name}}}")
+
+        landed = files(self.data_dir, f"{table.name}.parquet", table.schema)
+        if not table.followed:
+            return landed
+        folder, _, name = self._changes_path(table).rpartition("/")
+        changed = files(folder, name, f"{table.schema}, {CHANGE_NO} int")
+        return landed.withColumn(CHANGE_NO, F.lit(0)).union(changed)
+
+    def with_partition(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The table's columns of `rows`, and the partition that each belongs in as of now."""
+        rows = rows.selectExpr(*table.columns)
+        season = season_partition(F.col("season")).alias(GAME_SEASON)
+        if table.by_season and "season" in table.columns:
+            rows = rows.select("*", season)
+        elif table.by_season:
+            rows = rows.join(self.read(GAMES).select("game_id", season), "game_id", "left")
+        if table.divided_by is not None:
+            rows = rows.withColumn(table.divided_by.name, F.expr(table.divided_by.sql))
+        return rows
+
+    def write(
+        self, table: Table, rows: DataFrame, partitions: Collection[Partition] | None = None
+    ) -> None:
+        """Replace the table, or just these partitions, all or nothing. No stream is told."""
+        folder = self._folder_of(table)
+        replaced = folder.partitions() if partitions is None else partitions
+        folder.write(self.with_partition(table, rows), table.key, replaced)
+
+    def merge(
+        self,
+        table: Table,
+        rows: DataFrame,
+        now: datetime | None = None,
+        announce: Announce | None = None,
+    ) -> None:
         """Merge rows into a table by its rules, stamping them with `now` if it keeps such times.
 
-        The first merge writes the whole table. Later ones compare `rows` only with the stored rows
-        of their keys, and rewrite only the files in which a row changes. `rows` are read more than
-        once, so materialize them if they are costly.
+        The first merge divides the whole input table into partitions. Later ones rewrite only the
+        partitions in which a row changes. Changes are announced before they are written, so a
+        merge that stops and is run again announces them again. `rows` are read more than once, so
+        materialize them if they are costly.
         """
         rows = _complete(table, rows, now)
-        if current := self._files(table).current():
-            self._merge_into_files(table, rows, current)
+        if not self.is_written(table):
+            stored = self.read_input(table)
+            if table.followed or announce:
+                changes = self._changes(table, with_keys_of(stored, rows, table.key), rows)
+                self._publish(table, materialize(changes) if announce else changes, announce)
+            self.write(table, self._merged(table, stored, rows))
+        elif (held := self._held(table, rows)) is not None:
+            changes = materialize(self._changes(table, held, self.with_partition(table, rows)))
+            leaving = changes.where(F.col(BEFORE).isNotNull()).select(f"{BEFORE}.*")
+            self._exchange(table, leaving, changes, announce)
+
+    def replace(self, table: Table, keys: DataFrame, rows: DataFrame | None = None) -> None:
+        """Take out the rows with these keys and put in `rows`, whatever their versions.
+
+        Streams that follow the table are told of the rows put in, but not of those taken out.
+        """
+        if rows is None:
+            rows = local_frame(self.spark, [], table.schema)
+        rows = rows.selectExpr(*table.columns)
+        keys = keys.select(*table.key).union(rows.select(*table.key))
+        if not self.is_written(table):
+            self._publish(table, as_inserted(rows), None)
+            staying = with_keys_of(self.read_input(table), keys, table.key, present=False)
+            self.write(table, self._merged(table, staying, rows))
+        elif (held := self._held(table, keys)) is not None:
+            self._exchange(table, held, as_inserted(self.with_partition(table, rows)))
+
+    def restore(self, table: Table, keys: DataFrame) -> None:
+        """Undo all merges of these keys: each gets back its input row, or else has none."""
+        self.replace(table, keys, with_keys_of(self.read_input(table), keys, table.key))
+
+    def _held(self, table: Table, rows: DataFrame) -> DataFrame | None:
+        """The written rows that have the keys of `rows`; None if there are no `rows`.
+
+        Only partitions that can hold these keys are read, and Parquet skips other games' files.
+        """
+        division = F.expr(table.divided_by.sql if table.divided_by else "''")
+        ends = (end("game_id" if table.by_season else F.lit(0)) for end in (F.min, F.max))
+        count, divisions, *games = rows.agg(F.count("*"), F.collect_set(division), *ends).first()
+        if not count:
+            return None
+        partitions = self._folder_of(table).partitions().keys()
+        if table.divided_by is not None:
+            partitions = {each for each in partitions if each[-1] in divisions}
+        stored = self.read_partitions(table, partitions)
+        if table.by_season:
+            stored = stored.where(F.col("game_id").between(*games))
+        return with_keys_of(stored, _sent_along(rows.select(*table.key), count), table.key)
+
+    def _merged(self, table: Table, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        if table.insert_only:
+            merged = insert_missing(stored, rows, table.key, table.version)
         else:
-            stored = self.read(table)
-            merged = _merged(table, stored, rows, _highest_id(table, stored).scalar())
-            self._commit(table, merged, kept={}, highest_id=0)
-
-    def _merge_into_files(self, table: Table, rows: DataFrame, current: FileList) -> None:
-        files, highest_id = self._files(table), current.highest_id
-        if table.serial is not None:
-            newest = self._scan(table, files.paths(current.newest))
-            highest_id = max(highest_id, _highest_id(table, newest).first()[0])
-
-        stored = self._scan(table, files.paths(current.sizes))
-        nearby = stored.where(_in_key_ranges(table, rows))
-        merged = _merged(table, with_keys_of(nearby, rows, table.key), rows, F.lit(highest_id))
-        changed = materialize(merged.where(CHANGED))
-        if changed.isEmpty():
+            merged = upsert(stored, rows, table.key, table.version, table.kept)
+        if table.serial is None:
+            return merged
+        highest_id = self.read(table).agg(F.coalesce(F.max(table.serial), F.lit(0))).scalar()
+        numbered = merged.join(allot_ids(rows, table.key, highest_id), list(table.key), "left")
+        return numbered.withColumn(table.serial, F.coalesce(table.serial, "new_id")).drop("new_id")
+
+    def _changes(self, table: Table, held: DataFrame, rows: DataFrame) -> DataFrame:
+        merged = self._merged(table, held, rows)
+        return merged.where(F.col(INCOMING) & differs(held.columns)).drop(INCOMING)
+
+    def _exchange(
+        self,
+        table: Table,
+        leaving: DataFrame,
+        changes: DataFrame,
+        announce: Announce | None = None,
+    ) -> None:
+        """Write anew the partitions that rows leave or that changed rows enter."""
+        columns = [*table.key, *table.partition_columns]
+        moving = leaving.select(columns).union(changes.select(columns))
+        partition = F.array(*table.partition_columns).cast("array<string>")
+        count, partitions = moving.agg(F.count("*"), F.collect_set(partition)).first()
+        if not count:
             return
+        self._publish(table, changes, announce)
+        touched = set(map(tuple, partitions))
+        keys = _sent_along(moving.select(*table.key), count)
+        staying = with_keys_of(self.read_partitions(table, touched), keys, table.key, present=False)
+        self._folder_of(table).write(staying.unionByName(changes.drop(BEFORE)), table.key, touched)
+
+    def _publish(self, table: Table, changes: DataFrame, announce: Announce | None) -> None:
+        """Pass on the changes of values; a row that only got newer stamps is none."""
+        changes = changes.where(differs(table.values))
+        if announce is not None:
+            announce(changes)
+        if table.followed:
+            number = f"{self.folder(table.name).next_number()} AS {CHANGE_NO}"
+            logged = changes.selectExpr(*table.columns, number)
+            logged.write.mode("append").parquet(self._changes_path(table))
 
-        located = nearby.withColumn("_file", F.substring_index(F.input_file_name(), "/", -3))
-        touched = with_keys_of(located, changed, table.key).select("_file").distinct()
-        replaced = {name for (name,) in touched.collect()}
-        small = {name for name, size in current.sizes.items() if size < SMALL_FILE_BYTES}
-        if len(small) > MAX_SMALL_FILES:
-            replaced |= small
-        copied = with_keys_of(self._scan(table, files.paths(replaced)), changed, table.key, False)
-        kept = {name: size for name, size in current.sizes.items() if name not in replaced}
-        rewritten = copied.withColumn(CHANGED, F.lit(False)).unionByName(changed)
-        self._commit(table, rewritten, kept, highest_id)
-
-    def _commit(
-        self, table: Table, rows: DataFrame, kept: Mapping[str, int], highest_id: int
-    ) -> None:
-        if table.filed_by is not None:
-            filed = rows.withColumn("_filed_by", F.expr(table.filed_by))
-            rows = filed.hint("rebalance", "_filed_by").sortWithinPartitions(CHANGED, "_filed_by")
-        rows = rows.selectExpr(*table.columns, CHANGED)
-        writer = rows.write.option("maxRecordsPerFile", ROWS_PER_FILE)
-        self._files(table).commit(writer, kept, highest_id)
-
-    def _files(self, table: Table) -> TableFiles:
-        files = TableFiles(self.folder(table.name), keep_changes=table.followed)
-        return self._table_files.setdefault(table.name, files)
-
-    def _landed(self, table: Table) -> list[str]:
-        paths = glob(self.spark, f"{self.data_dir}/{table.name}.parquet")
-        if table.must_exist and not paths:
-            raise FileNotFoundError(f"{self.data_dir} has no {table.name}.parquet")
-        return paths
+    def _changes_path(self, table: Table) -> str:
+        return f"{self.output_dir}/{table.name}_changes"
+
+    def _folder_of(self, table: Table) -> PartitionedFolder:
+        folder = PartitionedFolder(self.folder(table.name), table.partition_columns)
+        return self._table_folders.setdefault(table.name, folder)
 
-    def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
-        if not paths:
+    def _scan(self, table: Table, path: str) -> DataFrame:
+        if not exists(self.spark, path):
             return local_frame(self.spark, [], table.schema)
-        return self.spark.read.schema(table.schema).parquet(*paths)
+        return self.spark.read.schema(table.schema).parquet(path)
 
 
 def _complete(table: Table, rows: DataFrame, now: datetime | None) -> DataFrame:
@@ -146,27 +254,6 @@ def _complete(table: Table, rows: DataFrame, now: datetime | None) -> DataFrame:
     return rows.withColumns(generated).selectExpr(*table.columns)
 
 
-def _highest_id(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.agg(F.coalesce(F.max(table.serial or F.lit(0)), F.lit(0)))
-
-
-def _in_key_ranges(table: Table, rows: DataFrame) -> Column:
-    """Bounds on the key columns, by which Parquet skips the files that hold none of these keys."""
-    ends = (end(name).cast("string") for name in table.key for end in (F.min, F.max))
-    found, condition = iter(rows.agg(*ends).first()), F.lit(True)
-    for name in table.key:
-        low, high = (F.lit(next(found)).cast(table.columns[name]) for _ in range(2))
-        condition &= F.col(name).between(low, high) | F.col(name).isNull()
-    return condition
-
-
-def _merged(table: Table, stored: DataFrame, rows: DataFrame, highest_id: Column) -> DataFrame:
-    """One row per key, and whether it has `changed`."""
-    if table.insert_only:
-        merged = insert_missing(stored, rows, table.key, table.version)
-    else:
-        merged = upsert(stored, rows, table.key, table.version, table.kept)
-    if table.serial is not None:
-        merged = merged.join(allot_ids(rows, table.key, highest_id), list(table.key), "left")
-        merged = merged.withColumn(table.serial, F.coalesce(table.serial, "new_id"))
-    return merged.selectExpr(*table.columns, f"{INCOMING} AS {CHANGED}")
+def _sent_along(keys: DataFrame, count: int) -> DataFrame:
+    """Keys marked for broadcast if they are few, so that stored rows need not be shuffled."""
+    return F.broadcast(keys) if count <= MAX_BROADCAST_ROWS else keys.distinct()

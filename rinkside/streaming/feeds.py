@@ -1,67 +1,35 @@
 """The loaders as streams. They end with the same tables as in batch, in any order of arrival."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 
-from rinkside.ingest.entries import store_entries
-from rinkside.ingest.outcomes import check_outcomes, completed_games
+from rinkside.ingest.outcomes import merge_or_hold_outcomes
 from rinkside.ingest.rosters import merge_rosters
 from rinkside.ingest.schedule import merge_schedule
 from rinkside.ingest.standings import merge_standings, merge_teams
-from rinkside.session import materialize
 from rinkside.sources.warehouse import Warehouse
 from rinkside.streaming.runner import CATCH_UP, Clock, Pace, for_each_batch
-from rinkside.tables import (
-    API_RESPONSES,
-    GAMES,
-    OUTCOMES,
-    ROSTERS,
-    TEAM_CODES,
-    TEAM_STATS,
-    TEAMS,
-    Table,
-)
-
-# The checked boxscores whose games are not marked as completed yet.
-WAITING_BOXSCORES = Table(
-    "waiting_boxscores",
-    {
-        **{name: kind for name, kind in OUTCOMES.columns.items() if name not in OUTCOMES.kept},
-        **dict.fromkeys(("endpoint", "raw", "reason"), "string"),
-    },
-    key=("game_id", "origin"),
-)
-
-
-def _merge_or_hold_outcomes(warehouse: Warehouse, responses: DataFrame, now: datetime) -> None:
-    """Merge the new and the waiting boxscores of completed games; the others wait on."""
-    arrived = check_outcomes(responses.dropna(subset="game_id"), warehouse.read(TEAM_CODES))
-    checked = materialize(arrived.unionByName(warehouse.read(WAITING_BOXSCORES)))
-    completed = completed_games(warehouse.read(GAMES))
-    store_entries(warehouse, OUTCOMES, checked.join(completed, "game_id", "left_semi"), now)
-    warehouse.write(WAITING_BOXSCORES, checked.join(completed, "game_id", "left_anti").distinct())
-
+from rinkside.tables import API_RESPONSES, GAMES, OUTCOMES, ROSTERS, TEAM_STATS, TEAMS, Table
 
 _LOADERS = {
     TEAMS.name: merge_teams,
     TEAM_STATS.name: merge_standings,
     GAMES.name: merge_schedule,
     ROSTERS.name: merge_rosters,
-    OUTCOMES.name: _merge_or_hold_outcomes,
+    OUTCOMES.name: merge_or_hold_outcomes,
 }
 
 
 def follow_feed(warehouse: Warehouse, table: Table, clock: Clock, pace: Pace = CATCH_UP) -> None:
     """Merge newly landed responses into `teams`, `team_stats`, `games`, `rosters` or `outcomes`.
 
-    A game is refused while its teams are unknown, so follow `teams` first. A boxscore that comes
-    before its game is completed waits, and is looked at again with every batch and every run.
+    A game that comes before its team waits, and so does a boxscore that comes before its game is
+    completed. Both are looked at again with every batch and every run.
     """
     merge = _LOADERS[table.name]
 
-    def apply(responses: DataFrame) -> None:
+    def apply(responses: DataFrame, _: int) -> None:
         merge(warehouse, responses, clock())
 
     responses = warehouse.stream(API_RESPONSES, pace.files_per_batch)
-    for_each_batch(warehouse, table.name, responses, apply, pace, also_when_idle=table is OUTCOMES)
+    may_wait = table in (GAMES, OUTCOMES)
+    for_each_batch(warehouse, table.name, responses, apply, pace, also_when_idle=may_wait)

@@ -7,10 +7,11 @@ from rinkside.features.datasets import EXAMPLE_KEY
 from rinkside.features.matrix import with_feature_array
 from rinkside.functions.dates import midnight
 from rinkside.functions.probability import forecast_columns
-from rinkside.models.linear import fold_saved_models, folded_literal, linear_probability
-from rinkside.session import local_frame, materialize
-from rinkside.sources.warehouse import Warehouse
-from rinkside.streaming.runner import CATCH_UP, Pace, for_each_batch, run
+from rinkside.models.linear import newest_saved_model
+from rinkside.operators.metrics import PROBABILITY
+from rinkside.session import materialize
+from rinkside.sources.warehouse import CHANGE_NO, Warehouse
+from rinkside.streaming.runner import CATCH_UP, Pace, for_each_batch
 from rinkside.streaming.standings import LIVE_SNAPSHOTS
 from rinkside.tables import (
     FEATURE_SNAPSHOTS,
@@ -20,17 +21,30 @@ from rinkside.tables import (
     OUTCOMES,
     PREDICTIONS,
     Table,
+    by_month,
 )
 from rinkside.tracking.log import COUNTED_KEY, PREDICTION_ORDER, last_before_start, with_forecasts
 from rinkside.tracking.performance import daily_scores
 
-SCORED_SNAPSHOTS = "scored_snapshots"
+# A live snapshot is newer than a stored one, and a rebuilt one is newer than the one that landed.
+_SNAPSHOT_VERSION = {"is_live": "boolean", CHANGE_NO: "int"}
+SCORED_SNAPSHOTS = Table(
+    "scored_snapshots",
+    {
+        **{name: FORECASTS.columns[name] for name in (*EXAMPLE_KEY, "model_id")},
+        **dict.fromkeys((PROBABILITY, "away_win_probability", "prediction_confidence"), "double"),
+        **_SNAPSHOT_VERSION,
+    },
+    key=EXAMPLE_KEY,
+    version=tuple(_SNAPSHOT_VERSION),
+    divided_by=by_month("as_of_ts_utc"),
+)
 COUNTED_PREDICTIONS = Table(
     "counted_predictions",
     {**PREDICTIONS.columns, **FORECASTS.columns, "game_date": "timestamp_ntz"},
     key=COUNTED_KEY,
     version=PREDICTION_ORDER,
-    filed_by="date(game_date)",
+    by_season=True,
 )
 SCOREBOARD = Table(
     "scoreboard",
@@ -42,44 +56,33 @@ SCOREBOARD = Table(
         "log_loss": "double",
     },
     key=("model_id", "game_day"),
-    filed_by="game_day",
-)
-
-_SCORED_SCHEMA = (
-    "game_id bigint, as_of_ts_utc timestamp_ntz, model_id bigint, home_win_probability double, "
-    "away_win_probability double, prediction_confidence double"
+    divided_by=by_month("game_day"),
 )
 
 
 def score_arriving_snapshots(warehouse: Warehouse, pace: Pace = CATCH_UP) -> DataFrame:
-    """Append a forecast from the newest saved logistic model for each new snapshot.
+    """Keep one forecast per snapshot from the newest saved logistic model, and return them all.
 
-    Snapshots come as they land, are rebuilt or are refreshed live. Spark's file sink makes each
-    forecast appear exactly once. Returns all that are written.
+    Snapshots come as they land, are rebuilt or are refreshed live. The forecast of a newer version
+    replaces that of an older one, in whichever order they come.
     """
-    spark = warehouse.spark
-    models = fold_saved_models(warehouse.read(MODEL_RUNS))
-    newest = models.orderBy(F.desc("trained_at"), F.desc("model_id")).first()
-    if newest is None:
-        return local_frame(spark, [], _SCORED_SCHEMA)
-
-    tables = (FEATURE_SNAPSHOTS, LIVE_SNAPSHOTS)
-    stored, live = (warehouse.stream(table, pace.files_per_batch) for table in tables)
-    snapshots = stored.union(live)
-    forecasts = (
-        with_feature_array(snapshots.select(*EXAMPLE_KEY, "feature_json"))
-        .select("*", *folded_literal(newest["bias"], newest["slopes"]))
-        .withColumn("probability", linear_probability())
-        .select(
-            *EXAMPLE_KEY,
-            F.lit(newest["model_id"]).cast("bigint").alias("model_id"),
-            *forecast_columns(F.col("probability")),
+    model = newest_saved_model(warehouse.read(MODEL_RUNS))
+
+    def arriving(table: Table) -> DataFrame:
+        is_live = F.lit(table is LIVE_SNAPSHOTS).alias("is_live")
+        snapshots = warehouse.stream(table, pace.files_per_batch)
+        return snapshots.select(*EXAMPLE_KEY, "feature_json", is_live, CHANGE_NO)
+
+    def apply(snapshots: DataFrame, _: int) -> None:
+        forecasts = model.score(with_feature_array(snapshots)).select(
+            *EXAMPLE_KEY, "model_id", *forecast_columns(F.col(PROBABILITY)), *_SNAPSHOT_VERSION
         )
-    )
-    path = f"{warehouse.output_dir}/{SCORED_SNAPSHOTS}"
-    sink = forecasts.writeStream.format("parquet").option("path", path)
-    run(warehouse, SCORED_SNAPSHOTS, sink, pace)
-    return spark.read.schema(_SCORED_SCHEMA).parquet(path)
+        warehouse.merge(SCORED_SNAPSHOTS, materialize(forecasts))
+
+    if model is not None:
+        source = arriving(FEATURE_SNAPSHOTS).union(arriving(LIVE_SNAPSHOTS))
+        for_each_batch(warehouse, SCORED_SNAPSHOTS.name, source, apply, pace)
+    return warehouse.read(SCORED_SNAPSHOTS).drop(*_SNAPSHOT_VERSION)
 
 
 def follow_scoreboard(warehouse: Warehouse, pace: Pace = CATCH_UP) -> None:
@@ -89,7 +92,7 @@ def follow_scoreboard(warehouse: Warehouse, pace: Pace = CATCH_UP) -> None:
     are recounted, rather than adjusted, so neither a replay nor a repeated row can count twice.
     """
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, _: int) -> None:
         games = warehouse.read(GAMES)
         warehouse.merge(COUNTED_PREDICTIONS, materialize(last_before_start(batch, games)))
         results = warehouse.read(OUTCOMES).select("game_id", "home_win")

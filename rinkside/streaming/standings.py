@@ -19,7 +19,8 @@ from rinkside.operators.merge import last_per_key
 from rinkside.session import local_frame, materialize
 from rinkside.sources.warehouse import Warehouse
 from rinkside.streaming.runner import CATCH_UP, Clock, Pace, for_each_batch
-from rinkside.tables import FEATURE_SNAPSHOTS, GAMES, TEAM_STATS, Table
+from rinkside.streaming.state import new_bests
+from rinkside.tables import BY_TEAM, FEATURE_SNAPSHOTS, GAMES, TEAM_STATS, Table, by_month
 
 # A merge corrects a row under its old id and time, so a day's loads order by origin first.
 _NEWEST_LAST = ("stat_date", "origin", *LOAD_ORDER)
@@ -33,7 +34,7 @@ CURRENT_STANDINGS = Table(
     },
     key=("team_id",),
     version=_NEWEST_LAST,
-    filed_by="team_id DIV 10000",
+    divided_by=BY_TEAM,
 )
 LIVE_SNAPSHOTS = replace(FEATURE_SNAPSHOTS, name="live_snapshots")
 
@@ -42,13 +43,17 @@ _ROWS = ("recent", "old")
 
 
 def follow_current_standings(warehouse: Warehouse, pace: Pace = CATCH_UP) -> None:
-    """Keep one row per team: the last load of its newest day."""
+    """Keep one row per team: the last load of its newest day.
 
-    def apply(loads: DataFrame) -> None:
-        streak = streak_value(F.col("streak_code"), F.col("streak_count"))
-        warehouse.merge(CURRENT_STANDINGS, loads.withColumn("streak", streak))
+    Loads are compared with keyed state, so only the teams whose row changes reach the table.
+    """
 
-    source = warehouse.stream(TEAM_STATS, pace.files_per_batch)
+    def apply(changed: DataFrame, _: int) -> None:
+        warehouse.merge(CURRENT_STANDINGS, materialize(changed))
+
+    streak = streak_value(F.col("streak_code"), F.col("streak_count"))
+    loads = warehouse.stream(TEAM_STATS, pace.files_per_batch).withColumn("streak", streak)
+    source = new_bests(loads.select(*CURRENT_STANDINGS.columns), ["team_id"], _NEWEST_LAST)
     for_each_batch(warehouse, CURRENT_STANDINGS.name, source, apply, pace)
 
 
@@ -61,9 +66,9 @@ def follow_snapshots(warehouse: Warehouse, clock: Clock, pace: Pace = CATCH_UP)
     """
     nothing = local_frame(warehouse.spark, [], TEAM_STATS.schema)
     columns = dict(_look_up(_all_sides(warehouse), nothing).dtypes)
-    inputs = Table("snapshot_inputs", columns, key=tuple(_SIDE_KEY[:3]), filed_by="date(cutoff)")
+    inputs = Table("snapshot_inputs", columns, tuple(_SIDE_KEY[:3]), divided_by=by_month("cutoff"))
 
-    def apply(loads: DataFrame) -> None:
+    def apply(loads: DataFrame, _: int) -> None:
         if warehouse.is_written(inputs):
             changed = materialize(_changed_inputs(warehouse, warehouse.read(inputs), loads))
         else:

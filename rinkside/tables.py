@@ -1,7 +1,8 @@
-"""The stored tables: their columns, their keys, and how new rows merge into them."""
+"""The stored tables: their columns, keys and partitions, and how new rows merge into them."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from rinkside.measures import MEASURES
 
@@ -10,18 +11,39 @@ COMPLETED_STATUSES = ("OFF", "FINAL")
 POSITIONS = ("C", "LW", "RW", "D", "G")
 HANDS = ("L", "R")
 
+# The partition column of the tables that are kept by season.
+GAME_SEASON = "game_season"
+TEAM_BUCKETS = 16
+# Columns that tell when and from what a row was loaded, rather than anything about its subject.
+STAMPS = ("created_at", "updated_at", "origin")
+
+
+class Division(NamedTuple):
+    """A partition column, and the SQL that computes it from a row's key."""
+
+    name: str
+    sql: str
+
+
+def by_month(column: str) -> Division:
+    return Division("month", f"left(CAST({column} AS string), 7)")
+
+
+BY_TEAM = Division("team_bucket", f"CAST(pmod(xxhash64(team_id), {TEAM_BUCKETS}) AS string)")
+
 
 @dataclass(frozen=True)
 class Table:
     """A table's declared schema and merge rules. All times are UTC without a zone.
 
-    key: the columns that identify a row.
+    key: the columns that identify a row. They are never null.
     version: a stored row that has these columns filled is replaced only by a greater one.
     kept: columns that an update leaves alone. They also order a key's repeated stored rows.
     serial: a surrogate id that inserted rows are given.
     insert_only: a key's first row wins and is never updated.
-    filed_by: SQL that is equal for rows that tend to change together, so that they share files.
-    followed: the rows that merges change are kept for streams to read.
+    by_season: partitioned by the season that a row's game has when the row is written.
+    divided_by: partitioned by this, within each season if both apply.
+    followed: the rows that merges change are also appended to a folder for streams to read.
     must_exist: it is an error if the table is missing; any other table starts out empty.
     """
 
@@ -32,7 +54,8 @@ class Table:
     kept: tuple[str, ...] = ()
     serial: str | None = None
     insert_only: bool = False
-    filed_by: str | None = None
+    by_season: bool = False
+    divided_by: Division | None = None
     followed: bool = False
     must_exist: bool = False
 
@@ -40,6 +63,15 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
 
+    @property
+    def values(self) -> list[str]:
+        """All columns but the stamps and the surrogate id."""
+        return [name for name in self.columns if name not in (*STAMPS, self.serial)]
+
+    @property
+    def partition_columns(self) -> list[str]:
+        return [GAME_SEASON] * self.by_season + ([self.divided_by.name] if self.divided_by else [])
+
 
 _AUDIT = {"created_at": "timestamp_ntz", "updated_at": "timestamp_ntz"}
 _TEAM_NAMES = dict.fromkeys(("team_name", "team_abbrev", "conference", "division"), "string")
@@ -98,7 +130,7 @@ GAMES = Table(
     key=("game_id",),
     version=("origin",),
     kept=tuple(_AUDIT),
-    filed_by="date(game_date)",
+    by_season=True,
 )
 TEAM_STATS = Table(
     "team_stats",
@@ -115,7 +147,7 @@ TEAM_STATS = Table(
     version=("origin",),
     kept=("created_at", "stat_id"),
     serial="stat_id",
-    filed_by="stat_date",
+    divided_by=by_month("stat_date"),
     followed=True,
 )
 ROSTERS = Table(
@@ -138,7 +170,7 @@ ROSTERS = Table(
     version=("roster_id", "origin"),
     serial="roster_id",
     insert_only=True,
-    filed_by="team_id",
+    divided_by=BY_TEAM,
 )
 OUTCOMES = Table(
     "outcomes",
@@ -155,7 +187,7 @@ OUTCOMES = Table(
     key=("game_id",),
     version=("origin",),
     kept=tuple(_AUDIT),
-    filed_by="game_id DIV 10000",
+    by_season=True,
     followed=True,
 )
 FEATURE_SNAPSHOTS = Table(
@@ -170,7 +202,8 @@ FEATURE_SNAPSHOTS = Table(
     key=("game_id", "as_of_ts_utc"),
     kept=("snapshot_id",),
     serial="snapshot_id",
-    filed_by="date(as_of_ts_utc)",
+    by_season=True,
+    divided_by=by_month("as_of_ts_utc"),
     followed=True,
 )
 SNAPSHOT_REQUESTS = Table(
@@ -195,6 +228,14 @@ PREDICTIONS = Table(
     },
     key=("prediction_id",),
 )
+REPLAYED_PREDICTIONS = Table(
+    "replayed_predictions",
+    PREDICTIONS.columns,
+    key=("model_id", "game_id", "predicted_at"),
+    serial="prediction_id",
+    insert_only=True,
+    divided_by=by_month("predicted_at"),
+)
 FORECASTS = Table(
     "forecasts",
     {
@@ -205,7 +246,7 @@ FORECASTS = Table(
         "home_win_probability": "double",
     },
     key=("model_id", "game_id", "as_of_ts_utc"),
-    filed_by="date(as_of_ts_utc)",
+    divided_by=by_month("as_of_ts_utc"),
     followed=True,
 )
 

@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,7 +8,6 @@ from pyspark.sql import functions as F
 
 from rinkside.ingest.standings import summarize_documents
 from rinkside.session import concurrently, local_frame, materialize, shared_folder
-from rinkside.sources import table_files
 from rinkside.sources import warehouse as warehouses
 from rinkside.sources.files import read_document_folder, read_mixed_standings
 from rinkside.sources.warehouse import Warehouse
@@ -20,7 +20,7 @@ from rinkside.tables import (
     TEAM_STATS,
     TEAMS,
 )
-from tests.league import at, day, snapshot, standing, team, values
+from tests.league import at, day, game, snapshot, standing, team, values
 
 NOW = at("2025-02-01")
 
@@ -31,8 +31,7 @@ def new_snapshots(spark, *rows):
 
 
 def newest_write(warehouse, table):
-    """The rows in the files that the last write of a table added."""
-    return warehouse.spark.read.parquet(str(max(Path(warehouse.output_dir, table.name).iterdir())))
+    return max(Path(warehouse.output_dir, table.name).iterdir())
 
 
 def test_only_tables_that_jobs_fill_may_be_missing(spark, warehouse_with, tmp_path):
@@ -58,11 +57,15 @@ def test_files_of_an_unfinished_write_are_not_read(spark, warehouse_with):
     warehouse = warehouse_with()
     for text in ("complete", "unfinished"):
         warehouse.merge(FEATURE_SNAPSHOTS, new_snapshots(spark, (1, "2024-10-01", text)), NOW)
-    Path(warehouse.output_dir, "feature_snapshots/v00000002/_files.json").unlink()
+    Path(warehouse.output_dir, "feature_snapshots/version=00000002/_SUCCESS").unlink()
     assert values(warehouse.read(FEATURE_SNAPSHOTS), "feature_json") == [("complete",)]
 
 
-def test_later_merges_update_rows_and_number_new_ones_after_all_others(spark, warehouse_with):
+@pytest.mark.parametrize("broadcast_limit", [10**6, 0], ids=["broadcast", "shuffled"])
+def test_later_merges_update_rows_and_number_new_ones_after_all_others(
+    spark, warehouse_with, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(warehouses, "MAX_BROADCAST_ROWS", broadcast_limit)
     stored = [
         snapshot(1, "2023-11-01", "old", snapshot_id=1),
         snapshot(2, "2024-11-01", "neighbour", snapshot_id=10**9),
@@ -73,7 +76,8 @@ def test_later_merges_update_rows_and_number_new_ones_after_all_others(spark, wa
         warehouse.merge(FEATURE_SNAPSHOTS, new_snapshots(spark, *changes), NOW)
     warehouse.merge(FEATURE_SNAPSHOTS, new_snapshots(spark, (4, "2025-01-05", "new")), NOW)
 
-    assert values(newest_write(warehouse, FEATURE_SNAPSHOTS), "game_id") == [(4,)]
+    last_written = spark.read.parquet(str(newest_write(warehouse, FEATURE_SNAPSHOTS)))
+    assert values(last_written, "game_id") == [(4,)]
     merged = warehouse.read(FEATURE_SNAPSHOTS)
     *kept, added = values(merged, "snapshot_id", "feature_json", "created_at")
     assert kept == [(1, "old", None), (3, "renewed", NOW), (10**9, "neighbour", None)]
@@ -81,11 +85,7 @@ def test_later_merges_update_rows_and_number_new_ones_after_all_others(spark, wa
 
 
 @pytest.mark.parametrize("table", [GAMES, OUTCOMES, ROSTERS, TEAM_STATS], ids=lambda t: t.name)
-def test_one_new_row_in_four_seasons_rewrites_at_most_one_file(
-    spark, test_data, tmp_path, monkeypatch, table
-):
-    monkeypatch.setattr(warehouses, "ROWS_PER_FILE", 50)
-    monkeypatch.setattr(warehouses, "SMALL_FILE_BYTES", 0)
+def test_one_new_row_in_four_seasons_rewrites_one_partition(spark, test_data, tmp_path, table):
     warehouse = Warehouse(spark, str(test_data / "sf0.001"), str(tmp_path))
     warehouse.merge(table, warehouse.read(table).limit(0), NOW)
     before = warehouse.read(table)
@@ -96,23 +96,60 @@ def test_one_new_row_in_four_seasons_rewrites_at_most_one_file(
         warehouse.merge(table, row, NOW)
 
     after = warehouse.read(table)
-    assert len(warehouse.folder(table.name).versions()) == 2
-    assert newest_write(warehouse, table).count() <= 50 < before.count()
+    first, second = (
+        {path.parent for path in version.rglob("*.parquet")}
+        for version in sorted(Path(warehouse.output_dir, table.name).iterdir())
+    )
+    assert len(first) >= 4 and len(second) == 1
     assert after.exceptAll(before).count() == 1
     assert after.count() == before.count() + table.insert_only
 
 
-def test_many_merges_leave_few_files_and_remove_none_of_an_earlier_run(warehouse_with, monkeypatch):
-    monkeypatch.setattr(table_files, "KEPT_WRITES", 1)
-    monkeypatch.setattr(warehouses, "MAX_SMALL_FILES", 2)
-    earlier = warehouse_with(teams=[team(0)])
-    earlier.write(TEAMS, earlier.read(TEAMS))
-    first, warehouse = earlier.read(TEAMS), warehouse_with()
-    for team_id in range(1, 9):
-        previous = warehouse.read(TEAMS)
-        warehouse.merge(TEAMS, first.withColumn("team_id", F.col("team_id") + team_id), NOW)
-    assert [frame.count() for frame in (first, previous, warehouse.read(TEAMS))] == [1, 8, 9]
-    assert len(list(Path(warehouse.output_dir, "teams").iterdir())) <= 4
+def test_a_read_of_one_season_opens_no_other(warehouse_with, capsys):
+    warehouse = warehouse_with(
+        games=[game(1, "2023-11-01", season="20232024"), game(2, "2024-11-01")],
+        feature_snapshots=[snapshot(game_id, "2023-10-31") for game_id in (1, 2, 3)],
+    )
+    assert values(warehouse.read_season(FEATURE_SNAPSHOTS, None), "game_id") == [(3,)]
+    warehouse.write(FEATURE_SNAPSHOTS, warehouse.read(FEATURE_SNAPSHOTS))
+    assert values(warehouse.read_season(FEATURE_SNAPSHOTS, None), "game_id") == [(3,)]
+
+    for path in newest_write(warehouse, FEATURE_SNAPSHOTS).glob("*=20232024/*/*.parquet"):
+        path.write_text("corrupted on purpose")
+    season = warehouse.read_season(FEATURE_SNAPSHOTS, "20242025")
+    season.explain("formatted")
+    assert re.search(r"PartitionFilters: .*game_season.*20242025", capsys.readouterr().out)
+    assert values(season, "game_id") == [(2,)]
+
+
+def test_rows_move_between_partitions_and_earlier_reads_stay_valid(warehouse_with):
+    seasons = ["20232024", "", "007", "a/b=c" * 99]
+    warehouse = warehouse_with(games=[game(1, "2024-11-01")])
+    stored, reads = warehouse.read(GAMES), []
+    for season in seasons:
+        warehouse.merge(GAMES, stored.withColumn("season", F.lit(season)))
+        reads.append(warehouse_with().read(GAMES))
+    assert [values(rows, "season") for rows in reads] == [[(season,)] for season in seasons]
+    assert [warehouse.read_season(GAMES, season).count() for season in seasons] == [0, 0, 0, 1]
+
+    warehouse.restore(GAMES, stored)
+    assert values(warehouse.read(GAMES), "season") == [("20242025",)]
+    warehouse.write(GAMES, stored.limit(0))
+    assert warehouse.read(GAMES).isEmpty()
+
+
+def test_only_changes_of_values_are_announced_and_logged(spark, warehouse_with):
+    warehouse, announced = warehouse_with(feature_snapshots=[snapshot(1, "2024-10-01", "a")]), []
+
+    def announce(changes):
+        announced.extend(changes.select("before.feature_json", "feature_json").collect())
+
+    for number, text in enumerate("abb", start=1):
+        rows = new_snapshots(spark, (1, "2024-10-01", text))
+        warehouse.merge(FEATURE_SNAPSHOTS, rows, at(f"2025-01-0{number}"), announce)
+    assert announced == [("a", "b")]
+    assert values(warehouse.history(FEATURE_SNAPSHOTS), "feature_json") == [("a",), ("b",)]
+    assert values(warehouse.read(FEATURE_SNAPSHOTS), "created_at") == [(at("2025-01-03"),)]
 
 
 def test_a_cluster_must_name_its_shared_folder():
