@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from rinkside.features.catalogue import FEATURE_NAMES
-from rinkside.models.trees import GRADIENT_UNIT, find_leaves
+from rinkside.models.trees import GRADIENT_UNIT, add_trees, find_leaves
 
 MAX_BINS = 32
 # Values are counted to this many binary digits, which bounds how many distinct ones there are.
@@ -66,8 +66,12 @@ def binned_blocks(examples: DataFrame, edges: Sequence[Edges]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Request:
-    """The histograms that one growing tree wants; `draw` picks its `subsample` of the rows."""
+    """The histograms that one growing tree wants; `draw` picks its `subsample` of the rows.
 
+    `earlier_trees` are those that the rows' stored logits still lack.
+    """
+
+    earlier_trees: Sequence[np.ndarray]
     nodes: np.ndarray
     wanted: np.ndarray
     features: np.ndarray
@@ -89,21 +93,39 @@ class Block:
         bins = np.frombuffer(row.bins, np.uint8).reshape(len(row.labels), -1)
         return cls(bins, np.frombuffer(row.labels, bool), np.frombuffer(row.lots, np.uint64))
 
-    def histograms(self, logits: np.ndarray, request: Request) -> np.ndarray:
-        """The log loss's gradients and curvatures, summed by wanted node, line and cell."""
+    def wanted_rows(self, logits: np.ndarray, request: Request) -> tuple[np.ndarray, ...]:
+        """The drawn rows of wanted nodes: their bins, their two lines, and their nodes' slots.
+
+        The lines are the log loss's gradients and curvatures, in whole units.
+        """
         slots = np.full(len(request.nodes), -1)
         slots[request.wanted] = np.arange(len(request.wanted))
         slots = slots[find_leaves([request.nodes], self.bins)[0]]
         drawn = (self.lots * np.uint64(request.draw | 1) >> 11) < request.subsample * 2**53
         rows = np.flatnonzero((slots >= 0) & drawn)
 
-        width = request.first_cells[-1]
-        cells = self.bins.take(rows, 0).take(request.features, 1) + request.first_cells[:-1]
-        cells += slots[rows, None] * width
-        probabilities = 0.5 + 0.5 * np.tanh(logits[rows] / 2)
-        lines = probabilities - self.labels[rows], probabilities * (1 - probabilities)
-        sums = np.empty((len(request.wanted), len(lines), width), np.int64)
-        for number, line in enumerate(lines):
-            units = np.repeat(np.rint(line / GRADIENT_UNIT), len(request.features))
-            sums[:, number] = np.bincount(cells.ravel(), units, sums[:, 0].size).reshape(-1, width)
-        return sums
+        bins = self.bins.take(rows, 0)
+        logits = add_trees(logits[rows], request.earlier_trees, bins)[-1]
+        probabilities = 0.5 + 0.5 * np.tanh(logits / 2)
+        lines = np.stack([probabilities - self.labels[rows], probabilities * (1 - probabilities)])
+        if len(request.features) < bins.shape[1]:
+            bins = bins.take(request.features, 1)
+        return bins, np.rint(lines / GRADIENT_UNIT).astype(np.int32), slots[rows]
+
+    def histograms(self, logits: np.ndarray, request: Request) -> np.ndarray:
+        """Both lines of the wanted nodes' rows, summed by node and cell."""
+        return add_up(*self.wanted_rows(logits, request), len(request.wanted), request.first_cells)
+
+
+def add_up(
+    bins: np.ndarray, lines: np.ndarray, slots: np.ndarray, nodes: int, first_cells: np.ndarray
+) -> np.ndarray:
+    """The histograms of so many nodes, from rows that each have their node's slot."""
+    width = first_cells[-1]
+    cells = bins + first_cells[:-1]
+    cells += slots[:, None] * width
+    sums = np.empty((nodes, len(lines), width), np.int64)
+    for number, line in enumerate(lines.astype(float)):
+        units = np.repeat(line, bins.shape[1])
+        sums[:, number] = np.bincount(cells.ravel(), units, nodes * width).reshape(nodes, width)
+    return sums

@@ -2,13 +2,14 @@
 
 The examples stay in their partitions. One Spark job per tree level sums their gradients by node,
 feature and bin, for all the fits that are under way, and the splits are chosen from those sums.
+Where the nodes are many or small, that choice is left to the executors (see `subtrees`).
 Bins come from all training rows, sums are integers and random choices are hashes of keys, so a
 model does not depend on the number of cores or on how the rows are partitioned.
 """
 
 import math
-from collections import deque
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections import defaultdict, deque
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import NamedTuple
@@ -24,6 +25,7 @@ from rinkside.features.datasets import EXAMPLE_KEY
 from rinkside.models.binning import Block, Edges, Request, bin_edges, binned_blocks
 from rinkside.models.examples import SEED
 from rinkside.models.params import DEFAULT_PARAMS, BoostingParams
+from rinkside.models.subtrees import MAX_NODE_ROWS, Share, grow_subtree, join_shares, shares_of
 from rinkside.models.trees import GrowingTree, add_trees
 from rinkside.operators.metrics import PROBABILITY
 from rinkside.session import materialize, ship_package
@@ -37,9 +39,17 @@ FAN_IN = 16
 # Logits are brought up to date and checkpointed every so many rounds.
 ROUNDS_PER_CHECKPOINT = 8
 SCORED_LEAVES = 500_000
+# Beyond so many leaves in a round, splits are chosen by the executors rather than by the driver.
+MAX_DRIVER_LEAVES = 2048
 
 # A block with its rows' logits in each fit that trains on it.
 Rows = tuple[Block, dict[int, np.ndarray]]
+# The number of a fit and the place of an open node in its tree, with rows of that node.
+_NodeShare = tuple[tuple[int, int], Share]
+
+
+def feature_matrix(features: pa.ListArray) -> np.ndarray:
+    return features.flatten().to_numpy().reshape(-1, len(FEATURE_NAMES))
 
 
 @dataclass(frozen=True)
@@ -59,17 +69,21 @@ class BoostedModel:
     def score(self, examples: DataFrame) -> DataFrame:
         return self.score_in_stages(examples, [self.trees]).drop("trees")
 
+    def probabilities(self, matrix: np.ndarray, stages: list[int]) -> np.ndarray:
+        """By row of features and stage, the probability from that many trees."""
+        step = SCORED_LEAVES // (self.trees + 1) + 1
+        logits = [
+            add_trees(np.full(len(rows), self.base), self.forest, rows)[stages].T
+            for rows in np.split(matrix, range(step, len(matrix), step))
+        ]
+        return 0.5 + 0.5 * np.tanh(np.vstack(logits) / 2)
+
     def score_in_stages(self, examples: DataFrame, stages: Sequence[int]) -> DataFrame:
         """One row per example and stage: `trees`, and the probability from that many trees."""
-        stages, step = list(stages), SCORED_LEAVES // (self.trees + 1) + 1
+        stages = list(stages)
 
         def probabilities(features: pa.Array) -> pa.Array:
-            matrix = features.flatten().to_numpy().reshape(-1, len(FEATURE_NAMES))
-            logits = [
-                add_trees(np.full(len(rows), self.base), self.forest, rows)[stages].T
-                for rows in np.split(matrix, range(step, len(matrix), step))
-            ]
-            values = 0.5 + 0.5 * np.tanh(np.vstack(logits).ravel() / 2)
+            values = self.probabilities(feature_matrix(features), stages).ravel()
             return pa.ListArray.from_arrays(range(0, len(values) + 1, len(stages)), values)
 
         ship_package(examples.sparkSession)
@@ -94,6 +108,9 @@ class Fit(NamedTuple):
     training_set: int
     params: BoostingParams
 
+    def with_trees(self, trees: int) -> "Fit":
+        return Fit(self.training_set, replace(self.params, n_estimators=trees))
+
 
 def fit_boosted(
     examples: DataFrame, params: BoostingParams = DEFAULT_PARAMS
@@ -110,26 +127,33 @@ def fit_boosted_each(
 
 
 def fit_together(
-    training_sets: Sequence[DataFrame], fits: Sequence[Fit]
+    training_sets: Sequence[DataFrame],
+    fits: Sequence[Fit],
+    begun: Sequence[BoostedModel | None] = (),
 ) -> list[BoostedModel | None]:
     """The finished models of `boost`."""
-    return deque(boost(training_sets, fits), maxlen=1).pop() if fits else []
+    return deque(boost(training_sets, fits, begun), maxlen=1).pop() if fits else []
 
 
 def boost(
-    training_sets: Sequence[DataFrame], fits: Sequence[Fit]
+    training_sets: Sequence[DataFrame],
+    fits: Sequence[Fit],
+    begun: Sequence[BoostedModel | None] = (),
 ) -> Iterator[list[BoostedModel | None]]:
-    """The models before any tree and after each round; None for a set without both labels.
+    """The models before any round and after each; None for a set without both labels.
 
-    A round is grown only when it is asked for. Fits on one training set share its bins.
+    A round is grown only when it is asked for. Fits on one training set share its bins. A fit goes
+    on from its model in `begun`, if it has one, and ends as if it had never been interrupted.
     """
-    examples, odds = _stack(training_sets, fits)
-    edges = bin_edges(examples, len(training_sets))
-    running = {
-        number: _Progress(fit, edges[fit.training_set], math.log(odds[fit.training_set]))
-        for number, fit in enumerate(fits)
-        if fit.training_set in odds
-    }
+    examples, odds, most_rows = _stack(training_sets, fits)
+    edges, earlier = bin_edges(examples, len(training_sets)), dict(enumerate(begun))
+    running = {}
+    for number, fit in enumerate(fits):
+        if fit.training_set in odds:
+            model = earlier.get(number) or BoostedModel(math.log(odds[fit.training_set]))
+            running[number] = _Progress(fit, edges[fit.training_set], model)
+    leaves = sum(2**fit.params.max_depth for fit in fits)
+    by_node = leaves > MAX_DRIVER_LEAVES or most_rows <= MAX_NODE_ROWS
     starts = {n: (each.fit.training_set, each.model.base) for n, each in running.items()}
     # An RDD, because a fit is hundreds of short jobs and planning a query would double each.
     rows = materialize(binned_blocks(examples, edges)).rdd.map(partial(_start, starts))
@@ -140,11 +164,11 @@ def boost(
             unfinished = {n: each for n, each in running.items() if not each.is_finished}
             if not unfinished:
                 return
-            if any(len(each.recent) == ROUNDS_PER_CHECKPOINT for each in unfinished.values()):
+            if any(len(each.recent) >= ROUNDS_PER_CHECKPOINT for each in unfinished.values()):
                 rows = rows.map(partial(_advance, {n: e.settle() for n, e in unfinished.items()}))
                 cached.append(rows.persist(StorageLevel.MEMORY_AND_DISK))
                 rows.checkpoint()
-            _grow_round(rows, unfinished)
+            _grow_round(rows, unfinished, by_node)
             if len(cached) > 1:
                 cached.pop(0).unpersist()
     finally:
@@ -155,10 +179,13 @@ def boost(
 class _Progress:
     """A fit under way. `recent` holds, on bins, the trees that the stored logits still lack."""
 
-    def __init__(self, fit: Fit, edges: Edges, base: float):
-        self.fit, self.edges = fit, edges
-        self.model = BoostedModel(base)
-        self.recent: list[np.ndarray] = []
+    def __init__(self, fit: Fit, edges: Edges, model: BoostedModel):
+        self.fit, self.edges, self.model = fit, edges, model
+        self._bin_counts = np.array([len(own) + 1 for own in edges])
+        self.recent = [
+            _rescaled(tree, lambda feature, value: edges[feature].searchsorted(value, "right"))
+            for tree in model.forest
+        ]
 
     @property
     def is_finished(self) -> bool:
@@ -173,25 +200,34 @@ class _Progress:
         chance = np.random.default_rng([SEED, self.model.trees])
         size = max(1, int(self.fit.params.colsample_bytree * len(self.edges)))
         features = np.sort(chance.permutation(len(self.edges))[:size])
-        bin_counts = np.array([len(self.edges[feature]) + 1 for feature in features])
-        return GrowingTree(self.fit.params, features, bin_counts), int(chance.integers(2**63))
+        tree = GrowingTree(self.fit.params, features, self._bin_counts[features])
+        return tree, int(chance.integers(2**63))
 
     def request(self, tree: GrowingTree, draw: int) -> Request:
-        subsample = self.fit.params.subsample
-        return Request(tree.nodes, tree.wanted, tree.features, tree.first_cells, subsample, draw)
+        shape = tree.nodes, tree.wanted, tree.features, tree.first_cells
+        return Request(self.recent, *shape, self.fit.params.subsample, draw)
 
     def add(self, nodes: np.ndarray) -> None:
         self.recent.append(nodes)
-        tree, is_split = nodes.copy(), ~np.isnan(nodes["threshold"])
-        splits = nodes[is_split][["feature", "threshold"]].tolist()
-        tree["threshold"][is_split] = [self.edges[f][int(first_bin) - 1] for f, first_bin in splits]
+        tree = _rescaled(nodes, lambda feature, first_bin: self.edges[feature][int(first_bin) - 1])
         self.model = replace(self.model, forest=(*self.model.forest, tree))
 
 
+def _rescaled(nodes: np.ndarray, convert: Callable[[int, float], float]) -> np.ndarray:
+    """A tree with its thresholds turned from bins into values, or back."""
+    tree, is_split = nodes.copy(), ~np.isnan(nodes["threshold"])
+    splits = nodes[is_split][["feature", "threshold"]].tolist()
+    tree["threshold"][is_split] = [convert(*split) for split in splits]
+    return tree
+
+
 def _stack(
     training_sets: Sequence[DataFrame], fits: Sequence[Fit]
-) -> tuple[DataFrame, dict[int, float]]:
-    """The used sets as one frame in even tasks, and the odds of a win in those with both labels."""
+) -> tuple[DataFrame, dict[int, float], int]:
+    """The used sets as one frame in even tasks, their odds of a win, and the size of the largest.
+
+    A set that lacks either label has no odds.
+    """
     lot = F.xxhash64(*EXAMPLE_KEY).alias("lot")
     examples = reduce(
         DataFrame.union,
@@ -206,7 +242,8 @@ def _stack(
     cores = examples.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(work // MIN_TASK_ROWS, cores), work // MAX_TASK_ROWS, MIN_TASKS)
     odds = {n: wins / (rows - wins) for n, rows, wins in counts if 0 < wins < rows}
-    return examples.repartitionByRange(tasks, "training_set", "lot"), odds
+    most_rows = max((rows for _, rows, _ in counts), default=0)
+    return examples.repartitionByRange(tasks, "training_set", "lot"), odds, most_rows
 
 
 def _start(starts: Mapping[int, tuple[int, float]], row: Row) -> Rows:
@@ -219,27 +256,65 @@ def _advance(trees: Mapping[int, list[np.ndarray]], rows: Rows) -> Rows:
     return block, {n: add_trees(logits[n], trees[n], block.bins)[-1] for n in logits if n in trees}
 
 
-def _grow_round(rows: RDD, running: Mapping[int, _Progress]) -> None:
-    """Add one tree to each fit, with one pass over the rows per level."""
+def _grow_round(rows: RDD, running: Mapping[int, _Progress], by_node: bool) -> None:
+    """Add one tree to each fit, with at most one pass over the rows per level."""
     growing = {n: each.next_tree() for n, each in running.items()}
-    depth = max(1, math.ceil(math.log(rows.getNumPartitions(), FAN_IN)))
+    trees = {n: tree for n, (tree, _) in growing.items()}
     while requests := {
-        n: running[n].request(tree, draw)
-        for n, (tree, draw) in growing.items()
-        if len(tree.wanted)
+        n: running[n].request(tree, draw) for n, (tree, draw) in growing.items() if len(tree.wanted)
     }:
-        add_up = partial(_histograms, {n: running[n].recent for n in requests}, requests)
-        for n, sums in rows.mapPartitions(add_up).treeReduce(_add, depth).items():
-            growing[n][0].split(sums)
-    for n, (tree, _) in growing.items():
+        if by_node:
+            _split_in_executors(rows, requests, trees, {n: running[n].fit.params for n in requests})
+        else:
+            _split_on_driver(rows, requests, trees)
+    for n, tree in trees.items():
         running[n].add(tree.nodes)
 
 
-def _histograms(
-    recent: Mapping[int, list[np.ndarray]], requests: Mapping[int, Request], blocks: Iterable[Rows]
-) -> Iterator[dict[int, np.ndarray]]:
-    for block, logits in map(partial(_advance, recent), blocks):
-        yield {n: block.histograms(own, requests[n]) for n, own in logits.items()}
+def _split_on_driver(
+    rows: RDD, requests: Mapping[int, Request], trees: Mapping[int, GrowingTree]
+) -> None:
+    histograms, tasks = rows.map(partial(_histograms, requests)), rows.getNumPartitions()
+    depth = max(1, math.ceil(math.log(tasks, FAN_IN)))
+    for n, sums in histograms.treeReduce(_add, depth).items():
+        trees[n].split(sums)
+
+
+def _split_in_executors(
+    rows: RDD,
+    requests: Mapping[int, Request],
+    trees: Mapping[int, GrowingTree],
+    params: Mapping[int, BoostingParams],
+) -> None:
+    levels = {n: params[n].max_depth - trees[n].depth for n in requests}
+    open_nodes = sum(len(request.wanted) for request in requests.values())
+    reducers = min(open_nodes, max(rows.context.defaultParallelism, rows.getNumPartitions()))
+    shares = rows.flatMap(partial(_shares, requests, MAX_NODE_ROWS))
+    nodes = shares.reduceByKey(partial(join_shares, MAX_NODE_ROWS), reducers, partitionFunc=sum)
+    subtrees = defaultdict(dict)
+    for (n, place), grown in nodes.map(partial(_subtree, params, levels)).collect():
+        subtrees[n][place] = grown
+    for n in requests:
+        trees[n].graft(subtrees[n])
+
+
+def _histograms(requests: Mapping[int, Request], rows: Rows) -> dict[int, np.ndarray]:
+    block, logits = rows
+    return {n: block.histograms(logits[n], requests[n]) for n in logits if n in requests}
+
+
+def _shares(requests: Mapping[int, Request], max_rows: int, rows: Rows) -> Iterator[_NodeShare]:
+    block, logits = rows
+    for n in logits.keys() & requests.keys():
+        for place, share in shares_of(block, logits[n], requests[n], max_rows):
+            yield (n, place), share
+
+
+def _subtree(
+    params: Mapping[int, BoostingParams], levels: Mapping[int, int], node: _NodeShare
+) -> tuple[tuple[int, int], tuple[np.ndarray, bool]]:
+    (n, place), share = node
+    return (n, place), grow_subtree(share, params[n], levels[n])
 
 
 def _add(sums: dict[int, np.ndarray], more: dict[int, np.ndarray]) -> dict[int, np.ndarray]:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkside.functions.probability import calibrate, clip
-from rinkside.models.boosted import BoostedModel, fit_boosted_each
-from rinkside.models.examples import SEED, count_labels
+from rinkside.models.boosted import fit_boosted_each
+from rinkside.models.examples import SEED, Model, count_labels
 from rinkside.models.params import BoostingParams
 from rinkside.models.splits import CALIBRATION_FOLDS, with_stratified_fold
 from rinkside.operators.metrics import PROBABILITY
@@ -21,7 +21,7 @@ CALIBRATED_PARAMS = BoostingParams(learning_rate=0.1)
 
 @dataclass(frozen=True)
 class CalibratedMember:
-    model: BoostedModel
+    model: Model
     cal_a: float
     cal_b: float
 

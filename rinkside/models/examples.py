@@ -48,13 +48,14 @@ def count_labels(examples: DataFrame) -> LabelCounts:
 def load_examples(warehouse: Warehouse, before: datetime | None = None) -> DataFrame:
     """All examples, or those that start `before` a time; parsed once and checkpointed."""
     games = labelled_games(warehouse)
-    return examples_of(warehouse, games if before is None else games.where(starts_before(before)))
+    games = games if before is None else games.where(starts_before(before))
+    return examples_of(warehouse.read(FEATURE_SNAPSHOTS), games)
 
 
-def examples_of(warehouse: Warehouse, games: DataFrame) -> DataFrame:
+def examples_of(snapshots: DataFrame, games: DataFrame) -> DataFrame:
     """The examples of some labelled games. Snapshots are parsed before the join shuffles them."""
-    snapshots = spread(warehouse.read(FEATURE_SNAPSHOTS).select(*EXAMPLE_KEY, "feature_json"))
-    return materialize(with_feature_array(snapshots).join(games.drop("labelled_at"), "game_id"))
+    parsed = with_feature_array(spread(snapshots.select(*EXAMPLE_KEY, "feature_json")))
+    return materialize(parsed.join(games.drop("labelled_at"), "game_id"))
 
 
 def split_in_time(examples: DataFrame, train_before: datetime) -> tuple[DataFrame, DataFrame]:

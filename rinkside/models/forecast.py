@@ -1,32 +1,24 @@
 """Forecasts for upcoming games from the production model."""
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkside.features.datasets import (
-    EXAMPLE_KEY,
-    labelled_games,
-    regular_games,
-    starts_before,
-    upcoming_snapshots,
-)
+from rinkside.features.datasets import EXAMPLE_KEY, upcoming_snapshots
 from rinkside.features.matrix import with_feature_array
 from rinkside.functions.dates import timestamp
 from rinkside.functions.probability import forecast_columns
 from rinkside.models.boosted import fit_boosted
-from rinkside.models.examples import Model, examples_of, load_examples, score
+from rinkside.models.examples import load_examples, score
 from rinkside.models.params import DEFAULT_PARAMS, BoostingParams
-from rinkside.models.store import load_model, save_model
+from rinkside.models.store import load_model, register
 from rinkside.operators.metrics import PROBABILITY
 from rinkside.reporting import report
 from rinkside.session import materialize
 from rinkside.sources.warehouse import Warehouse
-from rinkside.tables import FEATURE_SNAPSHOTS, FORECASTS, GAMES
+from rinkside.tables import FORECASTS
 
-PRODUCTION_MODEL_ID = 0
 REPORTED_GAMES = 8
 
 
@@ -38,15 +30,14 @@ def forecast_upcoming(
 ) -> DataFrame:
     """Train on all labelled games, score every upcoming snapshot, and record it in `forecasts`.
 
-    Nothing is trained if no game is upcoming or a saved model is named. A model's new forecast for
+    The model is registered under an id of its own. Nothing is trained if no game is upcoming, if a
+    saved model is named, or if the examples are those of an earlier run. A model's new forecast for
     a snapshot replaces its earlier one.
     """
-    upcoming = upcoming_snapshots(warehouse, now)
-    if saved_model_id is None:
-        model = None if upcoming.isEmpty() else fit_boosted(load_examples(warehouse), params)
-        model_id = PRODUCTION_MODEL_ID
-    else:
-        model, model_id = load_model(warehouse, saved_model_id), saved_model_id
+    upcoming, model_id = upcoming_snapshots(warehouse, now), saved_model_id
+    if model_id is None and not upcoming.isEmpty():
+        model_id = register(warehouse, fit_boosted, [load_examples(warehouse)], now, params)
+    model = None if model_id is None else load_model(warehouse, model_id)
     forecasts = materialize(
         score(model, with_feature_array(upcoming)).select(
             *EXAMPLE_KEY,
@@ -60,32 +51,3 @@ def forecast_upcoming(
     warehouse.merge(FORECASTS, forecasts.withColumns(made_by))
     report("Next games", forecasts.orderBy("game_date", *EXAMPLE_KEY).limit(REPORTED_GAMES))
     return forecasts
-
-
-def replay_forecasts(
-    warehouse: Warehouse,
-    since: datetime,
-    now: datetime,
-    fit: Callable[[DataFrame], Model | None] = fit_boosted,
-) -> int | None:
-    """Record in `forecasts` what a model put to work at `since` would have said up to `now`.
-
-    It is fitted on the snapshots and labels known at `since` and saved. Each snapshot of a later
-    game is scored at its cutoff, or at `since` if that is later. Returns the model's id, or None
-    if too little was known to fit one.
-    """
-    start, cutoff = timestamp(since), F.col("as_of_ts_utc")
-    was_labelled = F.greatest("game_date", "labelled_at") < start
-    known = examples_of(warehouse, labelled_games(warehouse).where(was_labelled))
-    model = fit(known.where(cutoff < start))
-    if model is None:
-        return None
-    model_id = save_model(warehouse, model, since)
-
-    later = regular_games(warehouse.read(GAMES)).where(~starts_before(since))
-    taken = warehouse.read(FEATURE_SNAPSHOTS).where(cutoff <= timestamp(now))
-    scored = score(model, with_feature_array(taken.join(later, "game_id", "left_semi")))
-    made_at = F.greatest(cutoff, start)
-    made_by = {"model_id": F.lit(model_id).cast("bigint"), "predicted_at": made_at}
-    warehouse.merge(FORECASTS, materialize(scored.withColumns(made_by)))
-    return model_id

@@ -5,7 +5,7 @@ give no rows if there are too few examples of either label. Those that write do
 folder under `spark.checkpoint.dir`.
 """
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,18 +17,23 @@ from rinkside.functions.probability import forecast_columns
 from rinkside.models import backtest, importance, leaderboard, linear, splits, training, tuning
 from rinkside.models.boosted import fit_boosted
 from rinkside.models.examples import load_examples, split_in_time
-from rinkside.models.forecast import forecast_upcoming, replay_forecasts
+from rinkside.models.export import TUNED_MODEL, export_model
+from rinkside.models.forecast import forecast_upcoming
+from rinkside.models.halving import QUARTERING, SETTINGS_SCHEMA, Schedule, search_by_halving
 from rinkside.models.logistic import fit_logistic, ranked_coefficients
 from rinkside.models.params import (
     FULL_GRID,
     REGULARIZATION_GRID,
     SIZE_GRID,
+    TUNED_PARAMS,
     Grid,
     read_params,
     resolve_params,
 )
+from rinkside.models.replay import replay_forecasts, track_replay
+from rinkside.models.selection import train_and_select
 from rinkside.operators.metrics import PROBABILITY, evaluate
-from rinkside.session import materialize, spread
+from rinkside.session import local_frame, materialize, spread
 from rinkside.sources.warehouse import Warehouse
 from rinkside.tables import FEATURE_SNAPSHOTS, GAMES, MODEL_RUNS, TUNING_SCORES
 from rinkside.tracking import performance
@@ -107,6 +112,15 @@ def train_boosted_model(
     return trained.validation.select(*_SCORED, F.lit(trees).alias("best_round"))
 
 
+def export_tuned_model(
+    spark: SparkSession, data_dir: str, params_path: str | None = None
+) -> DataFrame:
+    """Every node of the tuned boosted trees, as published, with its training examples' sums."""
+    warehouse, params = Warehouse(spark, data_dir), read_params(spark, params_path, TUNED_PARAMS)
+    export_model(warehouse, *_training_and_validation(spark, data_dir), params)
+    return warehouse.read(TUNED_MODEL).drop("params", "feature_list")
+
+
 def boosted_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature's share of the gain in boosted trees fitted on the training examples."""
     return importance.fitted_importances(spark, fit_boosted(_training(spark, data_dir)))
@@ -128,6 +142,12 @@ def train_calibrated_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return trained.validation.select(*_SCORED)
 
 
+def train_and_register_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validation scores of three newly registered models and of the saved logistic ones."""
+    examples = _training_and_validation(spark, data_dir)
+    return train_and_select(Warehouse(spark, data_dir), *examples, NOW).drop("held_at")
+
+
 def backtest_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calibrated model's scores in each validation season."""
     scored = backtest.score_validation(*_training_and_validation(spark, data_dir))
@@ -172,6 +192,15 @@ def tune_hyperparameters(spark: SparkSession, data_dir: str, grid: Grid = FULL_G
     )
 
 
+def tune_by_halving(
+    spark: SparkSession, data_dir: str, grid: Grid = FULL_GRID, schedule: Schedule = QUARTERING
+) -> DataFrame:
+    """How far every setting got in successive halving; the best is refitted and saved."""
+    examples = _training_and_validation(spark, data_dir)
+    tuned = search_by_halving(Warehouse(spark, data_dir), *examples, NOW, grid, schedule)
+    return local_frame(spark, [], SETTINGS_SCHEMA) if tuned is None else tuned.settings
+
+
 def tune_ensemble_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick search of just the number and the depth of the trees, for routine retuning."""
     return tune_hyperparameters(spark, data_dir, SIZE_GRID)
@@ -189,6 +218,14 @@ def predict_upcoming_games(
     return forecast_upcoming(Warehouse(spark, data_dir), now, read_params(spark, params_path))
 
 
+def replay_and_track_forecasts(
+    spark: SparkSession, data_dir: str, days: int = performance.RECENT_DAYS, now: datetime = NOW
+) -> DataFrame:
+    """Each recent game's last forecast from the production model as it stood `days` ago."""
+    warehouse = Warehouse(spark, data_dir)
+    return track_replay(warehouse, replay_forecasts(warehouse, now, days), now)
+
+
 def track_own_forecasts(
     spark: SparkSession, data_dir: str, days: int = performance.RECENT_DAYS, now: datetime = NOW
 ) -> DataFrame:
@@ -197,7 +234,7 @@ def track_own_forecasts(
     The new model is saved and its forecasts are recorded; its row `is_own`.
     """
     warehouse = Warehouse(spark, data_dir)
-    model_id = replay_forecasts(warehouse, now - timedelta(days=days), now, fit_logistic)
+    model_id = replay_forecasts(warehouse, now, days, fit_logistic, params=None).model_id
     counted = counted_predictions(warehouse, in_last_days(warehouse.read(GAMES), days, now))
     is_own = F.col("model_id").eqNullSafe(model_id).alias("is_own")
     scores = evaluate(counted, ["model_id"])

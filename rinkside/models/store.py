@@ -1,52 +1,81 @@
-"""Saving fitted models under an id, and loading them again.
+"""The model registry: saving fitted models under an id, and loading them again.
 
 Every model gets a row in `model_runs`, which holds all of a logistic model and the parameters and
-gains of the others. Their trees go to `model_ensembles`, one row per ensemble.
+gains of the others. Their trees go to `model_nodes`, one partition per model.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import datetime
+from functools import reduce
+from hashlib import sha256
 
 import numpy as np
-from pyspark.sql import Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkside.features.catalogue import FEATURE_NAMES
+from rinkside.features.datasets import EXAMPLE_KEY
 from rinkside.functions.dates import timestamp
 from rinkside.models.boosted import BoostedModel
 from rinkside.models.calibrated import CalibratedMember, CalibratedModel
 from rinkside.models.examples import Model
 from rinkside.models.linear import fold_saved_models
 from rinkside.models.logistic import LogisticModel
+from rinkside.models.nodes import NODE_COLUMNS, TabledTrees, node_table
 from rinkside.models.params import BoostingParams
-from rinkside.models.trees import NODE
 from rinkside.session import local_frame
 from rinkside.sources.warehouse import Warehouse
-from rinkside.tables import FORECASTS, MODEL_RUNS, PREDICTIONS, Table
-
-_NODE = "struct<feature:int,threshold:double,left:int,value:double,gain:double>"
-MODEL_ENSEMBLES = Table(
-    "model_ensembles",
-    {
-        "model_id": "bigint",
-        "member": "int",
-        "base": "double",
-        "forest": f"array<array<{_NODE}>>",
-        "cal_a": "double",
-        "cal_b": "double",
-    },
-    key=("model_id", "member"),
+from rinkside.tables import FORECASTS, MODEL_RUNS, PREDICTIONS, Division, Table
+
+# A calibrated model has several members, each with its sigmoid; a boosted one has a single one.
+_MEMBER_COLUMNS = {"member": "int", "cal_a": "double", "cal_b": "double"}
+MODEL_NODES = Table(
+    "model_nodes",
+    {"model_id": "bigint", **_MEMBER_COLUMNS, **NODE_COLUMNS},
+    key=("model_id", "member", "boost_round", "node_id"),
+    divided_by=Division("of_model", "CAST(model_id AS string)"),
 )
+# A new model must not inherit the record of one that is known only from the logs.
+ID_HOLDERS = (MODEL_RUNS, PREDICTIONS, FORECASTS)
+
+
+def register(
+    warehouse: Warehouse,
+    fit: Callable[..., Model | None],
+    example_sets: Sequence[DataFrame],
+    now: datetime,
+    params: BoostingParams | None = None,
+    id_holders: Sequence[Table] = ID_HOLDERS,
+) -> int | None:
+    """The id of the model that `fit` makes of these examples and parameters; None if it makes none.
+
+    Fits are repeatable, so a model is known by a fingerprint of what goes into it. If one with the
+    same fingerprint is saved already, nothing is fitted or added.
+    """
+    ingredients = (fit.__name__, params, FEATURE_NAMES, *map(_checksum, example_sets))
+    fingerprint = sha256(repr(ingredients).encode()).hexdigest()
+    is_same = F.get_json_object("config_json", "$.fingerprint") == fingerprint
+    if saved := warehouse.read(MODEL_RUNS).where(is_same).select("model_id").first():
+        return saved.model_id
+    model = fit(*example_sets) if params is None else fit(*example_sets, params)
+    if model is None:
+        return None
+    return save_model(warehouse, model, now, params, fingerprint, id_holders)
 
 
 def save_model(
-    warehouse: Warehouse, model: Model, now: datetime, params: BoostingParams | None = None
+    warehouse: Warehouse,
+    model: Model,
+    now: datetime,
+    params: BoostingParams | None = None,
+    fingerprint: str | None = None,
+    id_holders: Sequence[Table] = ID_HOLDERS,
 ) -> int:
-    """Save a model under an id that no saved model, prediction or forecast has, and return it."""
-    tables = (MODEL_RUNS, MODEL_ENSEMBLES, PREDICTIONS, FORECASTS)
-    model_id = 1 + max(warehouse.read(t).agg(F.max("model_id")).first()[0] or 0 for t in tables)
+    """Save a fitted model under the id after the greatest in `id_holders`, and return it."""
+    ids = reduce(DataFrame.union, (warehouse.read(each).select("model_id") for each in id_holders))
+    model_id = 1 + (ids.agg(F.max("model_id")).first()[0] or 0)
     if isinstance(model, LogisticModel):
         kind, intercept = "logistic", model.intercept
         terms = zip(FEATURE_NAMES, model.center, model.spread, model.coefficients, strict=True)
@@ -57,10 +86,10 @@ def save_model(
         members = [CalibratedMember(model, None, None)] if is_single else model.members
         gains = np.sum([member.model.gains() for member in members], axis=0)
         features = [(name, None, None, None, gain) for name, gain in zip(FEATURE_NAMES, gains)]
-        _save_ensembles(warehouse, model_id, members)
+        _save_trees(warehouse, model_id, members)
 
-    config = json.dumps({"best_params": asdict(params)}) if params else None
-    run = (model_id, kind, None, config, intercept, features, None, None)
+    config = {"best_params": asdict(params) if params else None, "fingerprint": fingerprint}
+    run = (model_id, kind, None, json.dumps(config), intercept, features, None, None)
     rows = local_frame(warehouse.spark, [run], MODEL_RUNS.schema)
     warehouse.merge(MODEL_RUNS, rows.withColumn("trained_at", timestamp(now)))
     return model_id
@@ -68,28 +97,32 @@ def save_model(
 
 def load_model(warehouse: Warehouse, model_id: int) -> Model:
     """A saved model. It is a `LookupError` if there is none, or only a record without its trees."""
-    is_wanted = F.col("model_id") == model_id
-    run = warehouse.read(MODEL_RUNS).where(is_wanted)
+    run = warehouse.read(MODEL_RUNS).where(F.col("model_id") == model_id)
     if folded := fold_saved_models(run).first():
         slopes = np.array(folded.slopes)
         return LogisticModel(np.zeros_like(slopes), np.ones_like(slopes), slopes, folded.bias)
 
-    rows = warehouse.read(MODEL_ENSEMBLES).where(is_wanted).orderBy("member").collect()
-    if not rows or run.isEmpty():
+    nodes = warehouse.read_partitions(MODEL_NODES, [(str(model_id),)])
+    members = tuple(
+        CalibratedMember(TabledTrees(nodes.where(F.col("member") == number)), *sigmoid)
+        for number, *sigmoid in sorted(nodes.select(*_MEMBER_COLUMNS).distinct().collect())
+    )
+    if not members or run.isEmpty():
         raise LookupError(f"no model is saved under the id {model_id}")
-    members = tuple(CalibratedMember(_ensemble(row), row.cal_a, row.cal_b) for row in rows)
     return members[0].model if members[0].cal_a is None else CalibratedModel(members)
 
 
-def _save_ensembles(
-    warehouse: Warehouse, model_id: int, members: Sequence[CalibratedMember]
-) -> None:
-    rows = (
-        (model_id, n, m.model.base, [tree.tolist() for tree in m.model.forest], m.cal_a, m.cal_b)
-        for n, m in enumerate(members)
-    )
-    warehouse.merge(MODEL_ENSEMBLES, local_frame(warehouse.spark, rows, MODEL_ENSEMBLES.schema))
+def _checksum(examples: DataFrame) -> tuple:
+    each = F.xxhash64(*EXAMPLE_KEY, "features", "home_win").cast("decimal(20)")
+    return tuple(examples.agg(F.count("*"), F.sum(each)).first())
+
 
+def _save_trees(warehouse: Warehouse, model_id: int, members: Sequence[CalibratedMember]) -> None:
+    def nodes_of(number: int, member: CalibratedMember) -> DataFrame:
+        labels = zip(MODEL_NODES.columns.items(), (model_id, number, member.cal_a, member.cal_b))
+        return node_table(warehouse.spark, member.model).withColumns(
+            {name: F.lit(value).cast(data_type) for (name, data_type), value in labels}
+        )
 
-def _ensemble(row: Row) -> BoostedModel:
-    return BoostedModel(row.base, tuple(np.array([*map(tuple, tree)], NODE) for tree in row.forest))
+    nodes = reduce(DataFrame.union, (nodes_of(*each) for each in enumerate(members)))
+    warehouse.write(MODEL_NODES, nodes, [(str(model_id),)])

@@ -40,7 +40,8 @@ class Trained:
     validation: DataFrame
 
 
-def _validated(title: str, model: Model | None, validation: DataFrame) -> Trained:
+def validated(title: str, model: Model | None, validation: DataFrame) -> Trained:
+    """Score the validation examples, and report how the model did beside the baselines."""
     scored = materialize(score(model, validation))
     scores = evaluate(scored).drop("home_wins").withColumn("coin_toss_accuracy", F.lit(0.5))
     report(f"{title}: validation scores and baselines", scores)
@@ -52,7 +53,7 @@ def train_logistic(training: DataFrame, validation: DataFrame) -> Trained:
     model = fit_logistic(training)
     ranked = ranked_coefficients(training.sparkSession, model)
     report("Largest coefficients", ranked.where(F.col("place") <= TOP_COEFFICIENTS))
-    return _validated("Logistic baseline", model, validation)
+    return validated("Logistic baseline", model, validation)
 
 
 def train_boosted(
@@ -62,25 +63,36 @@ def train_boosted(
     patience: int = PATIENCE,
 ) -> Trained:
     """Grow trees until the validation AUC has not improved for `patience`, and keep the best."""
-    model = _fit_with_early_stopping(training, validation, params, patience)
+    model = fit_best_round(training, validation, params, patience)
     if model is not None:
         importances = fitted_importances(training.sparkSession, model)
         extremes = importances.where(F.col("band") != "middle")
         report("Most and least important features", extremes, order_by=["place"])
-    return _validated("Boosted trees", model, validation)
+    return validated("Boosted trees", model, validation)
 
 
-def _fit_with_early_stopping(
-    training: DataFrame, validation: DataFrame, params: BoostingParams, patience: int
+def fit_best_round(
+    training: DataFrame, validation: DataFrame, params: BoostingParams, patience: int = PATIENCE
 ) -> BoostedModel | None:
-    """New trees are scored only once patience could have run out, all in one evaluation."""
+    """The trees up to the best round; all of them if validation lacks a label and so an AUC."""
     if count_labels(validation).rarer == 0:
         return fit_boosted(training, params)
+    grown, best = grow_while_improving(training, validation, params, patience)
+    return None if grown is None else grown.first(best)
+
+
+def grow_while_improving(
+    training: DataFrame, validation: DataFrame, params: BoostingParams, patience: int
+) -> tuple[BoostedModel | None, int]:
+    """All trees grown until `patience` ran out, and the first round with the best validation AUC.
+
+    New trees are scored only once patience could have run out, all in one evaluation.
+    """
     aucs, best = [], 1
     with closing(boost([training], [Fit(0, params)])) as rounds:
         for (model,) in rounds:
             if model is None:
-                return None
+                break
             if model.trees >= max(min(best + patience, params.n_estimators), 1):
                 staged = model.score_in_stages(validation, range(len(aucs) + 1, model.trees + 1))
                 curve = evaluate(staged, ["trees"]).select("trees", "auc").collect()
@@ -88,14 +100,14 @@ def _fit_with_early_stopping(
                 best = best_stage(aucs, patience)
                 if model.trees >= best + patience:
                     break
-    return model.first(best)
+    return model, best
 
 
 def train_calibrated(
     training: DataFrame, validation: DataFrame, params: BoostingParams = CALIBRATED_PARAMS
 ) -> Trained:
     """Fit the three calibrated ensembles."""
-    return _validated("Calibrated trees", fit_calibrated(training, params), validation)
+    return validated("Calibrated trees", fit_calibrated(training, params), validation)
 
 
 def best_stage(scores: Sequence[float], patience: int = PATIENCE) -> int | None:

@@ -4,7 +4,7 @@ Splits and leaves follow the second-order objective of Chen and Guestrin (2016).
 more of the training examples than their sums per node, feature and bin.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 
@@ -13,7 +13,8 @@ from rinkside.models.params import BoostingParams
 # A row moves on to node `left + 1` if its feature is at least the threshold, and else to `left`.
 # A leaf has no threshold and is its own `left`.
 NODE = np.dtype(
-    [("feature", "i4"), ("threshold", "f8"), ("left", "i4"), ("value", "f8"), ("gain", "f8")]
+    [("feature", "i4"), ("threshold", "f8"), ("left", "i4")]
+    + [(name, "f8") for name in ("value", "gain", "grad_sum", "hess_sum")]
 )
 # Gradients are rounded to multiples of this and summed as integers, which is exact in any order.
 GRADIENT_UNIT = 2.0**-24
@@ -51,62 +52,80 @@ class GrowingTree:
     def __init__(self, params: BoostingParams, features: np.ndarray, bin_counts: np.ndarray):
         self.features = features
         self.first_cells = np.cumsum([0, *bin_counts])
-        self.nodes = _leaves(0, np.zeros(1))
         self.wanted = np.zeros(1, np.intp)
+        self.depth = 0
         self._params = params
         self._cell_features = np.repeat(np.arange(len(features)), bin_counts)
-        self._depth = 0
+        self._least_weight = max(params.min_child_weight / GRADIENT_UNIT, 1)
         self._siblings = self._parent_sums = None
+        self.nodes = self._leaves(0, np.zeros((1, 2), np.int64))
 
     def split(self, sums: np.ndarray) -> None:
         """Add a level, given the histograms of the `wanted` nodes."""
         level = self.wanted
-        if self._depth:
+        if self.depth:
             level = np.concatenate([level, self._siblings])
             sums = np.concatenate([sums, self._parent_sums - sums])
         total = sums[:, :, : self.first_cells[1]].sum(axis=2, keepdims=True)
-        below = sums.cumsum(axis=2) - total * self._cell_features
-        self.nodes["value"][level] = self._values(total)[:, 0]
+        if not self.depth:
+            self.nodes = self._leaves(0, total[:, :, 0])
+        is_open = (total[:, 1, 0] >= 2 * self._least_weight) & (self.depth < self._params.max_depth)
+        level, sums, total = level[is_open], sums[is_open], total[is_open]
+        # Taking the total off each feature's first cell makes the running sum start anew there.
+        below = sums.copy()
+        below[:, :, self.first_cells[1:-1]] -= total
+        below.cumsum(axis=2, out=below)
 
         merits = self._merits(below) + self._merits(total - below)
-        gains = merits.max(axis=1) - np.maximum(self._merits(total)[:, 0], 0)
-        may_split = self._depth < self._params.max_depth
-        chosen = np.flatnonzero((gains > max(self._params.gamma, MIN_GAIN)) & may_split)
-        cells = merits[chosen].argmax(axis=1)
+        gains = merits.max(axis=1) - self._merits(total)[:, 0]
+        chosen = np.flatnonzero((gains >= self._params.gamma) & (gains > MIN_GAIN))
+        cells = merits.argmax(axis=1)[chosen]
         left_sums = below[chosen, :, cells]
-        child_sums = np.stack([left_sums, total[chosen, :, 0] - left_sums], axis=2)
+        child_sums = np.stack([left_sums, total[chosen, :, 0] - left_sums], axis=1)
 
         parents, lefts = level[chosen], len(self.nodes) + 2 * np.arange(len(chosen))
         self.nodes["feature"][parents] = self.features[self._cell_features[cells]]
         self.nodes["threshold"][parents] = cells + 1 - self.first_cells[self._cell_features[cells]]
         self.nodes["left"][parents] = lefts
         self.nodes["gain"][parents] = gains[chosen]
-        children = _leaves(len(self.nodes), self._values(child_sums).ravel())
-        self.nodes = np.append(self.nodes, children)
+        self.nodes = np.append(self.nodes, self._leaves(len(self.nodes), child_sums.reshape(-1, 2)))
 
-        self._depth += 1
-        lighter = child_sums[:, 1].argmin(axis=1)
-        self.wanted = lefts + lighter if self._depth < self._params.max_depth else lefts[:0]
+        self.depth += 1
+        lighter = child_sums[:, :, 1].argmin(axis=1)
+        self.wanted = lefts + lighter if self.depth < self._params.max_depth else lefts[:0]
         self._siblings, self._parent_sums = lefts + 1 - lighter, sums[chosen]
 
+    def graft(self, subtrees: Mapping[int, tuple[np.ndarray, bool]]) -> None:
+        """Add a level by putting subtrees, grown on just `features`, in place of `wanted` nodes.
+
+        The leaves of a subtree that is not marked as final are wanted next.
+        """
+        parts, size, wanted = [self.nodes], len(self.nodes), []
+        for place, (subtree, is_final) in sorted(subtrees.items()):
+            subtree = subtree.copy()
+            subtree["feature"] = self.features[subtree["feature"]]
+            subtree["left"] = np.where(subtree["left"], subtree["left"] + size - 1, place)
+            self.nodes[place] = subtree[0]
+            parts.append(subtree[1:])
+            wanted += [] if is_final else range(size, size + len(subtree) - 1)
+            size += len(subtree) - 1
+        self.nodes, self.wanted = np.concatenate(parts), np.array(wanted, np.intp)
+        self.depth += 1
+
     def _penalized(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         gradient, alpha = sums[:, 0] * GRADIENT_UNIT, self._params.reg_alpha
         curvature = np.maximum(sums[:, 1], 1) * GRADIENT_UNIT
         return gradient - np.clip(gradient, -alpha, alpha), curvature + self._params.reg_lambda
 
-    def _values(self, sums: np.ndarray) -> np.ndarray:
-        gradient, curvature = self._penalized(sums)
-        return -self._params.learning_rate * gradient / curvature
-
     def _merits(self, sums: np.ndarray) -> np.ndarray:
         """Twice the loss that each would save as a leaf; minus infinity if it is too light."""
         gradient, curvature = self._penalized(sums)
-        heavy_enough = sums[:, 1] >= max(self._params.min_child_weight / GRADIENT_UNIT, 1)
-        return np.where(heavy_enough, gradient * gradient / curvature, -np.inf)
+        return np.where(sums[:, 1] >= self._least_weight, gradient * gradient / curvature, -np.inf)
 
-
-def _leaves(first: int, values: np.ndarray) -> np.ndarray:
-    leaves = np.zeros(len(values), NODE)
-    leaves["threshold"], leaves["value"] = np.nan, values
-    leaves["left"] = first + np.arange(len(values))
-    return leaves
+    def _leaves(self, first: int, sums: np.ndarray) -> np.ndarray:
+        gradient, curvature = self._penalized(sums)
+        leaves = np.zeros(len(sums), NODE)
+        leaves["threshold"], leaves["left"] = np.nan, first + np.arange(len(sums))
+        leaves["value"] = -self._params.learning_rate * gradient / curvature
+        leaves["grad_sum"], leaves["hess_sum"] = sums.T * GRADIENT_UNIT
+        return leaves

@@ -1,12 +1,14 @@
-"""As-of join of points in time against a daily history."""
+"""As-of joins: against a daily history, and against one that also tells when rows were known."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rinkside.functions.dates import midnight
+from rinkside.functions.dates import midnight, timestamp
 
 
 @dataclass(frozen=True)
@@ -81,3 +83,50 @@ def _choose(lookup: Lookup, at: Column, day: str) -> Column:
         return row
     expires = midnight(F.date_add(row[day], lookup.lag_days + lookup.max_age_days))
     return F.when(at <= expires, row)
+
+
+class Ticks(NamedTuple):
+    """So many moments at equal steps."""
+
+    first: datetime
+    step: timedelta
+    number: int
+
+
+def as_known_join(
+    events: DataFrame,
+    history: DataFrame,
+    *,
+    by: str,
+    at: str,
+    valid_from: str,
+    known_from: str,
+    ticks: Ticks,
+) -> DataFrame:
+    """For each event and each `tick` before it, the history row that applied as far as was known.
+
+    An event has a key `by` of its own and the time `at`. Of its key's rows that are `valid_from`
+    before the event and `known_from` before the tick, that is the one valid last; further columns
+    break ties. Comparisons are strict, a null time precedes nothing, and a tick without such a row
+    gives none.
+
+    Rows are first reduced to one per key and tick at which they become known, so the window that
+    carries them forward is bounded by the ticks however many rows a key has.
+    """
+    first, step, known = timestamp(ticks.first), F.lit(ticks.step), F.col(known_from)
+    seen_at = F.when(known < first, 0).otherwise(F.call_function("div", known - first, step) + 1)
+    row = F.struct(valid_from, *(name for name in history.columns if name not in (by, valid_from)))
+    news = (
+        history.join(events.where(F.col(at) > first), by)
+        .where((F.col(valid_from) < F.col(at)) & (seen_at < ticks.number))
+        .groupBy(*events.columns, seen_at.alias("_seen_at"))
+        .agg(F.max(row).alias("_row"))
+    )
+    timeline = Window.partitionBy(by).orderBy("_seen_at")
+    until = F.lead("_seen_at", default=ticks.number).over(timeline)
+    spans = news.withColumns({"_row": F.max("_row").over(timeline), "_until": until})
+    return (
+        spans.withColumn("_number", F.explode(F.sequence("_seen_at", F.col("_until") - 1)))
+        .select(*events.columns, (first + step * F.col("_number")).alias("tick"), "_row.*")
+        .where(F.col("tick") < F.col(at))
+    )

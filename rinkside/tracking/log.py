@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rinkside.functions.dates import timestamp
 from rinkside.operators.metrics import PROBABILITY
 from rinkside.sources.warehouse import Warehouse
-from rinkside.tables import FORECASTS, GAMES, OUTCOMES, PREDICTIONS
+from rinkside.tables import FORECASTS, GAMES, OUTCOMES, PREDICTIONS, REPLAYED_PREDICTIONS
 
 COUNTED_KEY = ("model_id", "game_id")
 # A logged prediction has an id, and a forecast of this library the cutoff of its snapshot.
@@ -52,6 +52,7 @@ def last_before_start(log: DataFrame, games: DataFrame) -> DataFrame:
 def counted_predictions(warehouse: Warehouse, games: DataFrame | None = None) -> DataFrame:
     """The predictions and forecasts that count, with `home_win`, for all or these decided games."""
     games = warehouse.read(GAMES) if games is None else games
-    log = with_forecasts(warehouse.read(PREDICTIONS), warehouse.read(FORECASTS))
+    predictions = warehouse.read(PREDICTIONS).union(warehouse.read(REPLAYED_PREDICTIONS))
+    log = with_forecasts(predictions, warehouse.read(FORECASTS))
     results = warehouse.read(OUTCOMES).select("game_id", "home_win")
     return last_before_start(log, games).join(results, "game_id")

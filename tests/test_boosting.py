@@ -70,7 +70,7 @@ def by_trying_every_split(features, labels, params):
         light = params.min_child_weight
         splits = [sides for sides in splits if all(curvatures[s].sum() >= light for s in sides)]
         best = max(splits, key=lambda sides: sum(map(merit, sides)), default=())
-        if sum(map(merit, best)) - merit(rows) > max(params.gamma, 1e-6):
+        if sum(map(merit, best)) - merit(rows) >= max(params.gamma, 1e-6):
             for side in best:
                 grow(side, depth + 1)
         else:
@@ -85,7 +85,9 @@ def by_trying_every_split(features, labels, params):
     return 1 / (1 + np.exp(-logits))
 
 
-def test_each_parameter_acts_as_in_a_search_of_every_split(examples):
+@pytest.mark.parametrize("node_rows", [0, 600], ids=["by level", "by node"])
+def test_each_parameter_acts_as_in_a_search_of_every_split(examples, monkeypatch, node_rows):
+    monkeypatch.setattr(boosted, "MAX_NODE_ROWS", node_rows)
     changes = {
         "n_estimators": 11,
         "max_depth": 2,
@@ -126,19 +128,31 @@ def test_cores_and_partitioning_do_not_change_the_model(spark, monkeypatch):
     params = replace(BASE, n_estimators=10, subsample=0.8, colsample_bytree=0.7)
     grow_round, tasks = boosted._grow_round, set()
 
-    def counted_round(rows, running):
-        tasks.add(rows.getNumPartitions())
-        grow_round(rows, running)
+    def counted_round(rows, running, by_node):
+        tasks.add((rows.getNumPartitions(), by_node))
+        grow_round(rows, running, by_node)
 
-    def fitted(cores, layout):
+    def fitted(cores, layout, driver_leaves=boosted.MAX_DRIVER_LEAVES):
         with monkeypatch.context() as patch:
+            patch.setattr(boosted, "MAX_DRIVER_LEAVES", driver_leaves)
+            patch.setattr(boosted, "MAX_NODE_ROWS", 12_000)
             patch.setattr(SparkContext, "defaultParallelism", cores)
             patch.setattr(boosted, "_grow_round", counted_round)
             patch.setattr(boosted, "FAN_IN", 3)
             return probabilities(fit_boosted(layout, params), many)
 
-    assert np.array_equal(fitted(2, many.coalesce(1)), fitted(7, many.repartition(5, "home_win")))
-    assert tasks == {2, 7}
+    expected = fitted(2, many.coalesce(1))
+    assert np.array_equal(fitted(7, many.repartition(5, "home_win")), expected)
+    assert np.array_equal(fitted(3, many, driver_leaves=0), expected)
+    assert tasks == {(2, False), (7, False), (3, True)}
+
+
+def test_a_split_that_gains_exactly_gamma_is_made(examples):
+    stump = replace(BASE, n_estimators=1, max_depth=1)
+    gain = fit_boosted(examples, stump).forest[0]["gain"][0]
+    settings = (replace(stump, gamma=gamma) for gamma in (gain, np.nextafter(gain, np.inf)))
+    models = fit_together([examples], [Fit(0, params) for params in settings])
+    assert [len(model.forest[0]) for model in models] == [3, 1]
 
 
 def test_bins_hold_equal_shares_of_all_rows_or_one_value_each(spark):

@@ -253,7 +253,7 @@ def test_a_search_ranks_saves_and_resumes(spark, both_sets, warehouse_with, monk
     config = json.loads(spark.read.text(saved).first().value)
     assert config["tuning_metadata"]["n_parameter_combinations"] == 4
     assert config["validation_scores"]["roc_auc"] > 0.75
-    results = sorted(Path(warehouse.output_dir, tuning.RESULTS_FOLDER, "v00000002").glob("*.csv"))
+    results = sorted(Path(warehouse.output_dir, tuning.RESULTS_FOLDER).glob("*=00000002/*.csv"))
     lines = [line for path in results for line in path.read_text().splitlines()[1:]]
     assert [line.rpartition(",")[2] for line in lines] == ["1", "2", "3", "4"]
 

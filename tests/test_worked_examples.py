@@ -168,14 +168,16 @@ def test_own_forecasts_rest_on_what_was_known_and_are_tracked_beside_the_log(spa
     known = [(1, True), (2, True), (3, True), (4, False)]
     results = [*known, (5, False), (6, True), (7, False), (8, True)]
     starts = {game_id: "2024-12-01" if game_id <= 5 else "2025-01-10" for game_id, _ in results}
-    outcomes = [outcome(game_id, int(won), int(not won)) for game_id, won in results]
+    labelled = {"created_at": at("2024-12-02")}
+    outcomes = [outcome(game_id, int(won), int(not won), **labelled) for game_id, won in results]
     outcomes[4]["created_at"] = at("2025-01-05")
     cutoffs = [*((game_id, "2024-11-30") for game_id in range(1, 7)), (4, "2025-01-03")]
+    cutoffs += [(7, "2025-01-08"), (8, "2025-01-09")]
     land(
         data_dir,
         games=[game(game_id, start) for game_id, start in starts.items()],
         outcomes=outcomes,
-        feature_snapshots=[snapshot(*c) for c in [*cutoffs, (7, "2025-01-09"), (8, "2025-01-10")]],
+        feature_snapshots=[snapshot(*cutoff, created_at=at(cutoff[1])) for cutoff in cutoffs],
         predictions=[prediction(4, 6, 0.4, "2025-01-09")],
         model_runs=[],
     )
