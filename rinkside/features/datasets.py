@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from rinkside.functions.dates import timestamp
 from rinkside.session import concurrently, materialize
-from rinkside.sources.warehouse import Warehouse
+from rinkside.sources.warehouse import Tables, Warehouse
 from rinkside.tables import FEATURE_SNAPSHOTS, GAMES, OUTCOMES, Table
 
 EXAMPLE_KEY = FEATURE_SNAPSHOTS.key
 MODELING_VIEW = "modeling_dataset"
+UPCOMING_VIEW = "upcoming_games"
 
 _MODELING_COLUMNS = {
     "game_id": "bigint",
@@ -33,17 +34,17 @@ def starts_before(moment: datetime) -> Column:
     return F.col("game_date") < timestamp(moment)
 
 
-def labelled_games(warehouse: Warehouse) -> DataFrame:
+def labelled_games(tables: Tables) -> DataFrame:
     """The regular-season games that have an outcome, and when that was `labelled_at`."""
-    labels = warehouse.read(OUTCOMES).selectExpr("game_id", "home_win", "created_at AS labelled_at")
-    games = regular_games(warehouse.read(GAMES)).select("game_id", "season", "game_date")
+    labels = tables.read(OUTCOMES).selectExpr("game_id", "home_win", "created_at AS labelled_at")
+    games = regular_games(tables.read(GAMES)).select("game_id", "season", "game_date")
     return games.join(labels, "game_id")
 
 
-def labelled_snapshots(warehouse: Warehouse, snapshots: DataFrame | None = None) -> DataFrame:
+def labelled_snapshots(tables: Tables, snapshots: DataFrame | None = None) -> DataFrame:
     """The examples: every snapshot of a regular-season game that has an outcome."""
-    snapshots = warehouse.read(FEATURE_SNAPSHOTS) if snapshots is None else snapshots
-    return snapshots.join(labelled_games(warehouse), "game_id").select(*_MODELING_COLUMNS)
+    snapshots = tables.read(FEATURE_SNAPSHOTS) if snapshots is None else snapshots
+    return snapshots.join(labelled_games(tables), "game_id").select(*_MODELING_COLUMNS)
 
 
 def publish_modeling_view(warehouse: Warehouse) -> DataFrame:
@@ -64,13 +65,13 @@ def write_modeling_split(warehouse: Warehouse, train_before: datetime) -> None:
     )
 
 
-def upcoming_snapshots(warehouse: Warehouse, now: datetime) -> DataFrame:
+def upcoming_snapshots(tables: Tables, now: datetime) -> DataFrame:
     """Every snapshot of a regular-season game that starts after `now` and has no outcome."""
-    future = regular_games(warehouse.read(GAMES)).where(F.col("game_date") > timestamp(now))
+    future = regular_games(tables.read(GAMES)).where(F.col("game_date") > timestamp(now))
     return (
-        warehouse.read(FEATURE_SNAPSHOTS)
+        tables.read(FEATURE_SNAPSHOTS)
         .join(future, "game_id")
-        .join(warehouse.read(OUTCOMES), "game_id", "left_anti")
+        .join(tables.read(OUTCOMES), "game_id", "left_anti")
         .select(
             *EXAMPLE_KEY,
             "season",
@@ -84,6 +85,17 @@ def upcoming_snapshots(warehouse: Warehouse, now: datetime) -> DataFrame:
     )
 
 
+def publish_datasets(tables: Tables, now: datetime) -> DataFrame:
+    """Make both sets available to SQL as views, and return their rows, each with its `dataset`."""
+    labelled, upcoming = labelled_snapshots(tables), upcoming_snapshots(tables, now)
+    labelled.createOrReplaceTempView(MODELING_VIEW)
+    upcoming.createOrReplaceTempView(UPCOMING_VIEW)
+    both = labelled.withColumn("dataset", F.lit("modeling")).unionByName(
+        upcoming.withColumn("dataset", F.lit("upcoming")), allowMissingColumns=True
+    )
+    return both.select("dataset", *_MODELING_COLUMNS)
+
+
 def latest_pregame_snapshots(snapshots: DataFrame, games: DataFrame) -> DataFrame:
     """Each game's last snapshot from before its start, and the number of such `candidates`.
 

@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkside.defaults import NOW, PREVIOUS_BUILD, TRAIN_BEFORE
-from rinkside.features import datasets, display, form, history, lookups, profile, snapshots
+from rinkside.features import datasets, display, form, history, lookups, profile, snapshots, upgrade
 from rinkside.features.catalogue import FORM_RANKS, FORM_TOTALS, both_sides, catalogue_frame
 from rinkside.features.datasets import EXAMPLE_KEY
 from rinkside.features.matrix import with_features
 from rinkside.features.sides import at_default_cutoff, by_side, rest_comparison, side_by_side
+from rinkside.functions.documents import top_level_keys
 from rinkside.measures import ADDED_LATER, RANKS, SPLIT_TOTALS
 from rinkside.operators.asof import Lookup
 from rinkside.session import spread
+from rinkside.sources.bucketed import BucketedTables
 from rinkside.sources.warehouse import Warehouse
 from rinkside.tables import FEATURE_SNAPSHOTS, GAMES, OUTCOMES, SNAPSHOT_REQUESTS, TEAM_STATS
 
@@ -206,6 +208,37 @@ def upcoming_games(spark: SparkSession, data_dir: str, now: datetime = NOW) -> D
     return datasets.upcoming_snapshots(Warehouse(spark, data_dir), now)
 
 
+def bucketed_datasets(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
+    """The labelled and the upcoming snapshots, joined from bucketed copies without a shuffle.
+
+    By default there are as many buckets as the session has shuffle partitions.
+    """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    copies = BucketedTables(Warehouse(spark, data_dir), buckets)
+    copies.copy([FEATURE_SNAPSHOTS, GAMES, OUTCOMES])
+    return datasets.publish_datasets(copies, NOW)
+
+
+def upgrade_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every snapshot after the outdated ones are rebuilt: what became of it, and who reads it."""
+    warehouse = Warehouse(spark, data_dir)
+    upgrade.upgrade_store(warehouse, NOW)
+    served = datasets.publish_datasets(warehouse, NOW).select(*EXAMPLE_KEY, "dataset").distinct()
+
+    shown = ["rest_diff", *both_sides(["points", "roll_pts", "league_seq"])]
+    shown += ["home_home_wins", "away_road_wins", *both_sides(["streak"])]
+    key_count = F.size(F.array_distinct(top_level_keys(F.col("feature_json"))))
+    identity = ["snapshot_id", *EXAMPLE_KEY]
+    return (
+        with_features(warehouse.read(FEATURE_SNAPSHOTS).withColumn("key_count", key_count), shown)
+        .join(warehouse.read(upgrade.UPGRADE_LOG), identity, "left")
+        .join(served, list(EXAMPLE_KEY), "left")
+        .join(warehouse.read(GAMES).select("game_id", "season"), "game_id", "left")
+        .select(*identity, "season", "action", "created_at", "key_count", *shown, "dataset")
+        .fillna({"action": "complete"})
+    )
+
+
 def latest_snapshot_per_game(spark: SparkSession, data_dir: str) -> DataFrame:
     """One pre-game snapshot per game, for analyses that must not count a game twice."""
     warehouse = Warehouse(spark, data_dir)

@@ -1,7 +1,15 @@
 """What the feature queries return, stated in DuckDB SQL for the tests to compare with."""
 
 from rinkside.defaults import NOW, PREVIOUS_BUILD, TRAIN_BEFORE
-from rinkside.features.catalogue import FEATURES, FORM_RANKS, FORM_TOTALS, SIDES, SNAPSHOT_KEYS
+from rinkside.features.catalogue import (
+    COPIED,
+    FEATURES,
+    FORM_RANKS,
+    FORM_TOTALS,
+    SIDE_KEYS,
+    SIDES,
+    SNAPSHOT_KEYS,
+)
 
 DEFAULT_TARGETS = "SELECT *, game_date::DATE - INTERVAL 12 HOUR AS cutoff FROM games"
 
@@ -201,6 +209,18 @@ SELECT game_id, cutoff AS as_of_ts_utc, strftime(cutoff, '%Y-%m-%dT%H:%M:%S+00:0
 FROM {matchups()}
 """
 
+
+def built_json(targets: str = DEFAULT_TARGETS) -> str:
+    """The targets' snapshots as the feature store holds them, `cutoff_utc` spelled otherwise."""
+    sides = per_side(**{key: f"$.{COPIED.get(key, key)}" for key in ("team_id", *SIDE_KEYS)})
+    return f"""
+    SELECT game_id, cutoff AS as_of_ts_utc,
+           to_json(struct_pack(cutoff_utc := cutoff, {", ".join(SNAPSHOT_KEYS[1:])}))::VARCHAR
+               AS feature_json
+    FROM (SELECT game_id, cutoff, {_REST}, {sides} FROM {matchups(targets)})
+    """
+
+
 REQUEST_VERDICTS = """
 SELECT request_id, r.game_id, cutoff_ts, game_date, home_team_id, away_team_id,
        CASE WHEN r.game_id IS NULL OR cutoff_ts IS NULL THEN 'incomplete'
@@ -320,6 +340,41 @@ FROM feature_snapshots JOIN games USING (game_id) ANTI JOIN outcomes USING (game
 WHERE game_type = 'REGULAR' AND game_date > TIMESTAMP '{NOW}'
 """
 
+BOTH_DATASETS = f"""
+SELECT 'modeling' AS dataset, * FROM ({MODELING_DATASET})
+UNION ALL
+SELECT 'upcoming', game_id, season, game_date, as_of_ts_utc, feature_json, NULL
+FROM ({UPCOMING_SNAPSHOTS})
+"""
+
+_OUTDATED_TARGETS = """
+SELECT DISTINCT game_id, as_of_ts_utc AS cutoff, home_team_id, away_team_id
+FROM judged WHERE action = 'rebuilt'
+"""
+UPGRADED_SNAPSHOTS = f"""
+WITH judged AS MATERIALIZED (
+    SELECT s.*, season, home_team_id, away_team_id,
+           CASE WHEN list_has_all(json_keys(feature_json), {list(SNAPSHOT_KEYS)}) THEN 'complete'
+                WHEN game_date IS NULL THEN 'unknown_game'
+                WHEN as_of_ts_utc >= game_date THEN 'after_start' ELSE 'rebuilt' END AS action
+    FROM main.feature_snapshots s LEFT JOIN games USING (game_id)
+),
+feature_snapshots AS MATERIALIZED (
+    SELECT snapshot_id, game_id, as_of_ts_utc,
+           if(action = 'rebuilt', built.feature_json, judged.feature_json) AS feature_json,
+           if(action = 'rebuilt', TIMESTAMP '{NOW}', created_at) AS created_at
+    FROM judged LEFT JOIN ({built_json(_OUTDATED_TARGETS)}) built USING (game_id, as_of_ts_utc)
+)
+SELECT snapshot_id, game_id, as_of_ts_utc, season, action, created_at,
+       len(list_distinct(json_keys(feature_json)))::INTEGER AS key_count, rest_diff,
+       {per_side(points="$_points", roll_pts="$_roll_pts", league_seq="$_league_seq")},
+       home_home_wins, away_road_wins, home_streak, away_streak, dataset
+FROM feature_snapshots
+JOIN ({FLAT_MATRIX}) USING (snapshot_id, game_id, as_of_ts_utc)
+JOIN (SELECT snapshot_id, season, action FROM judged) USING (snapshot_id)
+LEFT JOIN (SELECT DISTINCT game_id, dataset FROM ({BOTH_DATASETS})) USING (game_id)
+"""
+
 LATEST_SNAPSHOTS = """
 SELECT game_id, snapshot_id, as_of_ts_utc, feature_json,
        count(*) OVER (PARTITION BY game_id) AS candidates

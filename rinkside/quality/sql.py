@@ -62,36 +62,38 @@ REPEATED_KEYS = " UNION ALL ".join(
     )
 )
 
+_REQUIRED = {
+    "teams": "team_id team_name team_abbrev conference division",
+    "games": "game_id season home_team_id home_team_name away_team_id away_team_name status "
+    "game_type game_date",
+    "team_stats": "stat_id stat_date team_id team_name team_abbrev conference division points "
+    "wins losses goals_for goals_against",
+    "rosters": "roster_id team_id player_id first_name last_name position_code",
+    "outcomes": "game_id home_score away_score home_id away_id home_win",
+    "feature_snapshots": "snapshot_id game_id as_of_ts_utc feature_json",
+}
 NULL_COUNTS = " UNION ALL ".join(
     f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count, "
     f"count(*) - count({column}) AS null_count FROM {table}"
-    for table, columns in {
-        "teams": "team_id team_name team_abbrev conference division",
-        "games": "game_id season home_team_id home_team_name away_team_id away_team_name status "
-        "game_type game_date",
-        "team_stats": "stat_id stat_date team_id team_name team_abbrev conference division points "
-        "wins losses goals_for goals_against",
-        "rosters": "roster_id team_id player_id first_name last_name position_code",
-        "outcomes": "game_id home_score away_score home_id away_id home_win",
-        "feature_snapshots": "snapshot_id game_id as_of_ts_utc feature_json",
-    }.items()
+    for table, columns in _REQUIRED.items()
     for column in columns.split()
 )
 
+_REFERENCES = (
+    ("games", "home_team_id", "team"),
+    ("games", "away_team_id", "team"),
+    ("team_stats", "team_id", "team"),
+    ("rosters", "team_id", "team"),
+    ("outcomes", "home_id", "team"),
+    ("outcomes", "away_id", "team"),
+    ("outcomes", "game_id", "game"),
+    ("feature_snapshots", "game_id", "game"),
+)
 DANGLING_IDS = " UNION ALL ".join(
     f"SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS missing_id, "
     f"count(*) AS row_count FROM {table} WHERE {column} NOT IN (SELECT {kind}_id FROM {kind}s) "
     "GROUP BY ALL"
-    for table, column, kind in (
-        ("games", "home_team_id", "team"),
-        ("games", "away_team_id", "team"),
-        ("team_stats", "team_id", "team"),
-        ("rosters", "team_id", "team"),
-        ("outcomes", "home_id", "team"),
-        ("outcomes", "away_id", "team"),
-        ("outcomes", "game_id", "game"),
-        ("feature_snapshots", "game_id", "game"),
-    )
+    for table, column, kind in _REFERENCES
 )
 
 BROKEN_VALUE_RULES = """
@@ -112,6 +114,43 @@ WHERE length(team_name) > 100 OR length(team_abbrev) > 10 OR length(conference)
    OR length(division) > 50
 """
 
+_ROW_KEYS = {"team_stats": "team_id, stat_date", "rosters": "team_id, player_id"}
+_UNIQUE = {"teams": "team_abbrev", "feature_snapshots": "game_id, as_of_ts_utc"}
+
+
+def _with_reasons(table: str) -> str:
+    row_id, *_ = required = _REQUIRED[table].split()
+    reasons = [f"if({column} IS NULL, 'null:{column}', NULL)" for column in required]
+    if table in _UNIQUE:
+        first = f"min({row_id}) OVER (PARTITION BY {_UNIQUE[table]})"
+        reasons.append(f"if({row_id} > {first}, 'duplicate', NULL)")
+    for column, kind in (reference[1:] for reference in _REFERENCES if reference[0] == table):
+        ids = f"SELECT row_id FROM checked_{kind}s"
+        reasons.append(f"if({column} NOT IN ({ids}), 'missing:{column}', NULL)")
+        reasons.append(f"if({column} IN ({ids} WHERE reasons != []), 'withheld:{column}', NULL)")
+    return f"""
+    checked_{table} AS MATERIALIZED (
+        SELECT * EXCLUDE (found), list_sort(list_distinct(found)) AS reasons FROM (
+            SELECT '{table}' AS table_name, {row_id} AS row_id,
+                   concat_ws('|', {_ROW_KEYS.get(table, row_id)}) AS key_value,
+                   [{", ".join(reasons)}] || coalesce(rules, []) AS found
+            FROM {table}
+            LEFT JOIN (FROM broken WHERE table_name = '{table}') b ON b.row_id = {row_id}
+        )
+    )"""
+
+
+WITHHELD_ROWS = f"""
+WITH broken AS MATERIALIZED (
+    SELECT table_name, row_id, list('value:' || rule) AS rules
+    FROM ({BROKEN_VALUE_RULES}) GROUP BY ALL
+), {", ".join(map(_with_reasons, _REQUIRED))}
+SELECT table_name, key_value, reasons,
+       count(*) FILTER (reasons = []) OVER (PARTITION BY table_name) AS published_rows
+FROM ({" UNION ALL ".join(f"FROM checked_{table}" for table in _REQUIRED)})
+QUALIFY reasons != []
+"""
+
 LABEL_PROBLEMS = """
 SELECT game_id,
        CASE WHEN g.game_id IS NULL THEN 'no_game'
