@@ -3,7 +3,7 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,23 +12,36 @@ from pyspark.sql import functions as F
 from rinkside.defaults import TRAIN_BEFORE
 from rinkside.features.datasets import write_modeling_split
 from rinkside.features.snapshots import refresh_changed, serve_requests
+from rinkside.features.upgrade import upgrade_store
 from rinkside.ingest.rosters import merge_rosters
 from rinkside.models import backtest, training, tuning
 from rinkside.models.calibrated import CALIBRATED_PARAMS
 from rinkside.models.examples import load_examples, split_in_time
+from rinkside.models.export import export_model
 from rinkside.models.forecast import forecast_upcoming
-from rinkside.models.params import FULL_GRID, SIZE_GRID, BoostingParams, read_params
+from rinkside.models.halving import search_by_halving
+from rinkside.models.params import (
+    DEFAULT_PARAMS,
+    FULL_GRID,
+    SIZE_GRID,
+    TUNED_PARAMS,
+    BoostingParams,
+    read_params,
+)
+from rinkside.models.replay import replay_forecasts, track_replay
+from rinkside.models.selection import best_model_id, train_and_select
 from rinkside.models.store import save_model
 from rinkside.operators.metrics import evaluate
 from rinkside.plans.backfill import Skip, backfill
-from rinkside.plans.daily import run_day
+from rinkside.plans.daily import run_day, run_days
+from rinkside.plans.full_load import load_and_publish
 from rinkside.quality import constraints
 from rinkside.quality.coverage import stored_status
 from rinkside.reporting import log, report
 from rinkside.season import Season
 from rinkside.session import build_session, materialize
 from rinkside.sources.warehouse import Warehouse
-from rinkside.streaming import scores, standings
+from rinkside.streaming import chain, scores, settle, standings
 from rinkside.streaming.feeds import follow_feed
 from rinkside.streaming.runner import Pace
 from rinkside.tables import API_RESPONSES, GAMES, OUTCOMES, ROSTERS, TEAM_STATS, TEAMS
@@ -44,9 +57,11 @@ def _examples(warehouse: Warehouse, args: Namespace) -> tuple[DataFrame, DataFra
     return split_in_time(load_examples(warehouse), args.train_before)
 
 
-def _params(warehouse: Warehouse, args: Namespace) -> BoostingParams:
+def _params(
+    warehouse: Warehouse, args: Namespace, defaults: BoostingParams = DEFAULT_PARAMS
+) -> BoostingParams:
     saved = args.params or warehouse.folder(tuning.BEST_PARAMS_FOLDER).latest()
-    return read_params(warehouse.spark, None if args.default_params else saved)
+    return read_params(warehouse.spark, None if args.default_params else saved, defaults)
 
 
 def _status(warehouse: Warehouse, _: Namespace) -> None:
@@ -77,6 +92,22 @@ def _backfill(warehouse: Warehouse, args: Namespace) -> None:
         report("The season as stored", result.agg(*counts))
 
 
+def _changes(warehouse: Warehouse, args: Namespace) -> None:
+    """Catch up day by day, and log every row that each day changes."""
+    run_days(warehouse, Season.around(args.since), args.since, _now(args))
+
+
+def _publish(warehouse: Warehouse, args: Namespace) -> None:
+    """Load all responses, and publish the rows that keep every constraint."""
+    load_and_publish(warehouse, _now(args))
+
+
+def _upgrade(warehouse: Warehouse, args: Namespace) -> None:
+    """Rebuild the snapshots of outdated layouts."""
+    seasons = args.season and [Season(year).name for year in args.season]
+    log.info("Rebuilt %d snapshots", upgrade_store(warehouse, _now(args), seasons))
+
+
 def _rosters(warehouse: Warehouse, args: Namespace) -> None:
     """Add new players from the landed rosters."""
     merge_rosters(warehouse, warehouse.read(API_RESPONSES), _now(args))
@@ -110,10 +141,21 @@ def _train(warehouse: Warehouse, args: Namespace) -> None:
         log.info("Saved as model %d", save_model(warehouse, trained.model, _now(args), params))
 
 
+def _select(warehouse: Warehouse, args: Namespace) -> None:
+    """Register a model of each kind, and record which of the saved models validates best."""
+    train_and_select(warehouse, *_examples(warehouse, args), _now(args), _params(warehouse, args))
+
+
+def _export(warehouse: Warehouse, args: Namespace) -> None:
+    """Train the tuned trees and publish them as a table of nodes."""
+    export_model(warehouse, *_examples(warehouse, args), _params(warehouse, args, TUNED_PARAMS))
+
+
 def _tune(warehouse: Warehouse, args: Namespace) -> None:
     """Search the boosted trees' parameters and save the best."""
     grid = SIZE_GRID if args.quick else FULL_GRID
-    tuning.search(warehouse, *_examples(warehouse, args), _now(args), grid, args.run_id)
+    search = search_by_halving if args.halving else tuning.search
+    search(warehouse, *_examples(warehouse, args), _now(args), grid, run_id=args.run_id)
 
 
 def _backtest(warehouse: Warehouse, args: Namespace) -> None:
@@ -123,7 +165,14 @@ def _backtest(warehouse: Warehouse, args: Namespace) -> None:
 
 def _predict(warehouse: Warehouse, args: Namespace) -> None:
     """Forecast the upcoming games with a saved model, or one trained on all labelled games."""
-    forecast_upcoming(warehouse, _now(args), _params(warehouse, args), args.model_id)
+    model_id = best_model_id(warehouse) if args.best else args.model_id
+    forecast_upcoming(warehouse, _now(args), _params(warehouse, args), model_id)
+
+
+def _replay(warehouse: Warehouse, args: Namespace) -> None:
+    """Log and track what a model trained some days ago would have forecast since."""
+    now, params = _now(args), _params(warehouse, args)
+    track_replay(warehouse, replay_forecasts(warehouse, now, args.days, params=params), now)
 
 
 def _daily(warehouse: Warehouse, args: Namespace) -> None:
@@ -141,6 +190,8 @@ def _track(warehouse: Warehouse, args: Namespace) -> None:
 
 
 _STREAMS: dict[str, Callable] = {
+    "feed": chain.follow_feed_to_predictions,
+    "settlements": settle.follow_settlements,
     "teams": lambda warehouse, clock, pace: follow_feed(warehouse, TEAMS, clock, pace),
     "rosters": lambda warehouse, clock, pace: follow_feed(warehouse, ROSTERS, clock, pace),
     "standings": lambda warehouse, clock, pace: follow_feed(warehouse, TEAM_STATS, clock, pace),
@@ -180,17 +231,28 @@ def _parser() -> ArgumentParser:
     options.add_argument("--season", type=int, required=True, help="the year in which it starts")
     for flag in ("--skip-standings", "--skip-snapshots", "--skip-labels", "--dry-run"):
         options.add_argument(flag, action="store_true")
+    options = command("changes", _changes)
+    options.add_argument("--since", type=date.fromisoformat, required=True, help="the first day")
+    command("publish", _publish)
+    options = command("upgrade", _upgrade)
+    options.add_argument("--season", type=int, action="append", help="a start year; by default all")
     command("rosters", _rosters)
     options = command("refresh", _refresh)
     options.add_argument("--since", type=moment, required=True, help="the time of the last build")
     command("requests", _requests)
     command("split", _split)
     command("train", _train).add_argument("model", choices=("logistic", "boosted", "calibrated"))
+    command("select", _select)
+    command("export", _export)
     options = command("tune", _tune)
-    options.add_argument("--run-id", type=int, required=True, help="an earlier one resumes")
+    options.add_argument("--halving", action="store_true", help="drop poor settings early")
+    options.add_argument("--run-id", type=int, required=True, help="a stopped full search resumes")
     options.add_argument("--quick", action="store_true", help="only the trees' number and depth")
     command("backtest", _backtest)
-    command("predict", _predict).add_argument("--model-id", type=int, help="of a saved model")
+    saved_model = command("predict", _predict).add_mutually_exclusive_group()
+    saved_model.add_argument("--model-id", type=int, help="of a saved model")
+    saved_model.add_argument("--best", action="store_true", help="the one that select picked")
+    command("replay", _replay).add_argument("--days", type=int, default=performance.RECENT_DAYS)
     command("daily", _daily)
     options = command("track", _track)
     options.add_argument("--days", type=int, default=performance.RECENT_DAYS)

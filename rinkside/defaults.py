@@ -1,6 +1,6 @@
 """Dates that the ready-made queries use unless told otherwise, so that results are repeatable."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from rinkside.season import Season
 
@@ -8,3 +8,4 @@ NOW = datetime(2025, 2, 1)
 SEASON = Season.around(NOW)
 TRAIN_BEFORE = datetime(2023, 7, 1)
 PREVIOUS_BUILD = datetime(2025, 1, 1)
+LAST_LOAD = date(2025, 1, 21)

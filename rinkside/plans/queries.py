@@ -6,10 +6,12 @@ Each writes into a new folder under `spark.checkpoint.dir`.
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rinkside.defaults import NOW, SEASON
+from rinkside.defaults import LAST_LOAD, NOW, SEASON
 from rinkside.plans.backfill import Skip, backfill
-from rinkside.plans.daily import run_day
+from rinkside.plans.daily import run_day, run_days
+from rinkside.plans.full_load import load_and_publish
 from rinkside.sources.warehouse import Warehouse
 
 
@@ -31,3 +33,15 @@ def season_backfill_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_prediction_run(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Forecasts for all upcoming games, after loading what has landed and retraining."""
     return run_day(Warehouse(spark, data_dir), now)
+
+
+def daily_change_feed(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Every row that each day since the last load inserts or changes, and in which columns."""
+    return run_days(Warehouse(spark, data_dir), SEASON, LAST_LOAD, now)
+
+
+def load_and_enforce_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that are withheld, and why, when all that has landed is loaded and published."""
+    release = load_and_publish(Warehouse(spark, data_dir), NOW)
+    one_row_per_table = release.counts().select("table_name", "published_rows")
+    return release.withheld_keys().join(F.broadcast(one_row_per_table), "table_name")

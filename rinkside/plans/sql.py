@@ -1,8 +1,18 @@
-"""What the backfills return, stated in DuckDB SQL for the tests to compare with."""
+"""What the end-to-end runs return, stated in DuckDB SQL for the tests to compare with."""
 
 from rinkside.defaults import SEASON
-from rinkside.features.sql import DEFAULT_TARGETS, REST_DIFF, matchups, per_side
-from rinkside.ingest.sql import merged_games, merged_outcomes, merged_team_stats, merged_teams
+from rinkside.features.sql import DEFAULT_TARGETS, REST_DIFF, built_json, matchups, per_side
+from rinkside.ingest.sql import (
+    MERGED_GAMES,
+    MERGED_OUTCOMES,
+    MERGED_ROSTERS,
+    MERGED_TEAMS,
+    merged_games,
+    merged_outcomes,
+    merged_team_stats,
+    merged_teams,
+)
+from rinkside.quality.sql import WITHHELD_ROWS
 
 _IN_SEASON = f"season = '{SEASON.name}'"
 _SEASON_REQUESTS = f"request_date BETWEEN '{SEASON.first_day}' AND '{SEASON.last_day}'"
@@ -16,15 +26,42 @@ LEFT JOIN teams t ON t.team_id = home_team_id
 LEFT JOIN ({merged_outcomes(_IN_SEASON)}) USING (game_id)
 """
 
+_AS_ONE_LOAD = "SELECT *, 0 AS stat_id, 0 AS created_at FROM ({})"
+# What each table becomes in a backfill, in this order.
+BACKFILLED_TABLES = {
+    "teams": merged_teams(f"request_date = '{SEASON.team_list_day}'"),
+    "games": merged_games(_SEASON_REQUESTS),
+    "team_stats": _AS_ONE_LOAD.format(merged_team_stats(_SEASON_REQUESTS)),
+    "feature_snapshots": f"""
+        SELECT snapshot_id, game_id, as_of_ts_utc,
+               coalesce(built.feature_json, held.feature_json) AS feature_json
+        FROM ({built_json(f"{DEFAULT_TARGETS} WHERE {_IN_SEASON}")}) built
+        FULL JOIN main.feature_snapshots held USING (game_id, as_of_ts_utc)
+    """,
+    "outcomes": merged_outcomes(_IN_SEASON),
+}
+
 BACKFILLED_SEASON = f"""
-WITH teams AS MATERIALIZED ({merged_teams(f"request_date = '{SEASON.team_list_day}'")}),
-games AS MATERIALIZED ({merged_games(_SEASON_REQUESTS)}),
-team_stats AS MATERIALIZED (
-    SELECT *, 0 AS stat_id, 0 AS created_at FROM ({merged_team_stats(_SEASON_REQUESTS)})
-)
+WITH teams AS MATERIALIZED ({BACKFILLED_TABLES["teams"]}),
+games AS MATERIALIZED ({BACKFILLED_TABLES["games"]}),
+team_stats AS MATERIALIZED ({BACKFILLED_TABLES["team_stats"]})
 {RESUMED_SEASON}
 """
 
+# A WITH clause that puts the merged tables in the place of the stored ones.
+ALL_LOADED = f"""
+WITH teams AS MATERIALIZED ({MERGED_TEAMS}),
+games AS MATERIALIZED ({MERGED_GAMES}),
+team_stats AS MATERIALIZED ({_AS_ONE_LOAD.format(merged_team_stats("request_date IS NOT NULL"))}),
+outcomes AS MATERIALIZED ({MERGED_OUTCOMES})
+"""
+
+WITHHELD_AFTER_LOADING = f"""
+{ALL_LOADED},
+rosters AS MATERIALIZED (SELECT *, row_number() OVER () AS roster_id FROM ({MERGED_ROSTERS}))
+FROM ({WITHHELD_ROWS})
+"""
+
 BACKFILL_PREVIEW = f"""
 SELECT step, item_no::INTEGER AS item_no, item, total, greatest(total - shown, 0) AS remaining
 FROM (

@@ -12,7 +12,7 @@ from rinkside.features.datasets import EXAMPLE_KEY
 from rinkside.features.snapshots import decode_counts
 from rinkside.ingest.standings import pack_standings
 from rinkside.sources.warehouse import Warehouse
-from rinkside.streaming import scores, standings
+from rinkside.streaming import chain, scores, settle, standings
 from rinkside.streaming.feeds import follow_feed
 from rinkside.tables import GAMES, OUTCOMES, TEAM_STATS, Table
 
@@ -63,3 +63,17 @@ def stream_daily_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     scores.follow_scoreboard(warehouse)
     return warehouse.read(scores.SCOREBOARD)
+
+
+def stream_feed_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every game with its key figures, label and probability, all kept up from the responses."""
+    warehouse = Warehouse(spark, data_dir)
+    chain.follow_feed_to_predictions(warehouse, lambda: NOW)
+    return chain.game_board(warehouse)
+
+
+def stream_settle_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's last prediction of each game and how it turned out, from both streams."""
+    warehouse = Warehouse(spark, data_dir)
+    settle.follow_settlements(warehouse, lambda: NOW)
+    return warehouse.read(settle.SETTLEMENTS).drop("predicted_at", "season")

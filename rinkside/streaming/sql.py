@@ -1,7 +1,9 @@
 """What the streams end with, stated in DuckDB SQL for the tests to compare with."""
 
-from rinkside.features.sql import KEY_FIGURES, matchups, streak
+from rinkside.features.sql import KEY_FIGURES, REST_DIFF, built_json, matchups, per_side, streak
+from rinkside.ingest.sql import MERGED_OUTCOMES, WINNING_BOXSCORES
 from rinkside.models.sql import STORED_MODEL_FORECASTS
+from rinkside.plans.sql import ALL_LOADED
 from rinkside.tracking.sql import COUNTED
 
 CURRENT_STANDINGS = f"""
@@ -27,3 +29,38 @@ SELECT model_id, game_day, count(*) AS games, count(*) FILTER (c.correct) AS cor
        avg(loss) AS log_loss
 FROM ({COUNTED}) c GROUP BY model_id, game_day
 """
+
+GAME_BOARD = f"""
+{ALL_LOADED},
+feature_snapshots AS MATERIALIZED (SELECT 0 AS snapshot_id, * FROM ({built_json()}))
+SELECT game_id, status, game_date, cutoff AS as_of_ts_utc,
+       {per_side(points="$.points", roll_pts="$.roll_pts")}, {REST_DIFF}, home_win, model_id,
+       home_win_probability
+FROM {matchups()}
+JOIN games USING (game_id)
+LEFT JOIN outcomes USING (game_id)
+LEFT JOIN ({NEWEST_MODEL_FORECASTS}) USING (game_id)
+"""
+
+SETTLED_PREDICTIONS = f"""
+SELECT model_id, game_id, prediction_id, p AS home_win_probability,
+       CASE WHEN o.home_win IS NULL THEN 'pending'
+            WHEN o.home_win != held.home_win THEN 'overturned' ELSE 'settled' END AS state,
+       response_id, o.home_win, (p > 0.5) = o.home_win AS correct,
+       CASE WHEN o.home_win IS NOT NULL
+            THEN -ln(least(greatest(if(o.home_win, p, 1 - p), pow(2, -52)), 1 - pow(2, -52)))
+       END AS log_loss
+FROM (SELECT *, home_win_probability AS p FROM predictions) JOIN games USING (game_id)
+LEFT JOIN ({MERGED_OUTCOMES}) o USING (game_id)
+LEFT JOIN outcomes held USING (game_id)
+LEFT JOIN ({WINNING_BOXSCORES}) USING (game_id)
+WHERE predicted_at < game_date AND p BETWEEN 0 AND 1
+QUALIFY row_number() OVER (
+    PARTITION BY model_id, game_id ORDER BY predicted_at DESC, prediction_id DESC
+) = 1
+"""
+
+MODEL_RECORDS = f"""
+SELECT model_id, count(*) AS games, avg(correct::INTEGER) AS accuracy, avg(log_loss) AS log_loss
+FROM ({SETTLED_PREDICTIONS}) WHERE state != 'pending' GROUP BY model_id
+"""

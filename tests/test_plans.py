@@ -11,10 +11,10 @@ from rinkside.models import forecast
 from rinkside.models.params import BoostingParams
 from rinkside.plans import backfill as backfills
 from rinkside.plans.backfill import Skip, backfill
-from rinkside.plans.daily import run_day
+from rinkside.plans.daily import MERGED_TABLES, run_day
 from rinkside.season import Season
 from rinkside.sources.warehouse import Warehouse
-from rinkside.tables import FEATURE_SNAPSHOTS, FORECASTS, GAMES, OUTCOMES, TEAM_STATS, TEAMS
+from rinkside.tables import FORECASTS, MODEL_RUNS
 from tests.comparing import assert_same_rows
 from tests.league import (
     TEAM_CODES,
@@ -33,7 +33,6 @@ from tests.league import (
 NOW = at("2025-02-01")
 SEASON = Season(2024)
 SMALL = BoostingParams(n_estimators=3, max_depth=2)
-MERGED = (TEAMS, GAMES, TEAM_STATS, FEATURE_SNAPSHOTS, OUTCOMES)
 PLAYED, STRONG_AT_HOME, WEAK_AT_HOME = 9001, 9002, 9003
 
 
@@ -60,7 +59,7 @@ def warehouse(warehouse_with):
 
 
 def written(warehouse):
-    return {table.name for table in MERGED if warehouse.is_written(table)}
+    return {table.name for table in MERGED_TABLES if warehouse.is_written(table)}
 
 
 def test_a_backfill_builds_a_season_from_responses_alone(warehouse):
@@ -84,7 +83,7 @@ def test_a_stopped_backfill_ends_with_the_same_tables(spark, warehouse, monkeypa
         backfill(warehouse, SEASON, NOW)
     backfill(warehouse, SEASON, NOW)
     backfill(warehouse, SEASON, NOW, Skip(standings=True))
-    for table in MERGED:
+    for table in MERGED_TABLES:
         assert_same_rows(warehouse.read(table).collect(), undisturbed.read(table).collect())
 
 
@@ -103,6 +102,7 @@ def test_the_daily_run_forecasts_new_games_once(warehouse):
     assert chances[STRONG_AT_HOME] > 0.5 > chances[WEAK_AT_HOME]
     recorded = values(warehouse.read(FORECASTS), "game_id", "home_win_probability")
     assert recorded == list(chances.items())
+    assert values(warehouse.read(MODEL_RUNS), "model_id", "model_kind") == [(1, "boosted")]
 
 
 def test_nothing_is_trained_without_upcoming_games(warehouse, monkeypatch):
@@ -156,6 +156,10 @@ def test_a_trained_model_is_saved_and_forecasts_later(warehouse, command):
         (["status"], "feature_snapshots"),
         (["check"], "home_team_id"),
         (["backfill", "--season", "2024", "--dry-run"], "2025-06-30"),
+        (["--now", "2025-01-26", "changes", "--since", "2025-01-25"], "inserted"),
+        (["publish"], "published_rows"),
+        (["upgrade", "--season", "2024"], "Rebuilt 0 snapshots"),
+        (["replay", "--days", "2"], "Replayed forecasts"),
     ],
 )
 def test_commands_report_their_results(command, arguments, reported):

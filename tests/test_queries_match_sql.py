@@ -26,6 +26,7 @@ SQL_BY_QUERY = {
     plans.season_backfill: plans_sql.BACKFILLED_SEASON,
     plans.season_backfill_resume: plans_sql.RESUMED_SEASON,
     plans.season_backfill_dry_run: plans_sql.BACKFILL_PREVIEW,
+    plans.load_and_enforce_schema: plans_sql.WITHHELD_AFTER_LOADING,
     ingest.load_teams: ingest_sql.MERGED_TEAMS,
     ingest.load_schedule: ingest_sql.MERGED_GAMES,
     ingest.load_standings: ingest_sql.MERGED_STANDINGS,
@@ -55,6 +56,8 @@ SQL_BY_QUERY = {
     features.modeling_dataset: features_sql.MODELING_DATASET,
     features.modeling_split: features_sql.MODELING_SPLIT,
     features.upcoming_games: features_sql.UPCOMING_SNAPSHOTS,
+    features.bucketed_datasets: features_sql.BOTH_DATASETS,
+    features.upgrade_feature_store: features_sql.UPGRADED_SNAPSHOTS,
     features.latest_snapshot_per_game: features_sql.LATEST_SNAPSHOTS,
     features.snapshot_layouts: features_sql.SNAPSHOT_LAYOUTS,
     features.feature_group_profile: features_sql.FEATURE_PROFILE,
@@ -92,6 +95,8 @@ SQL_BY_QUERY = {
     streaming.stream_snapshot_refresh: streaming_sql.LIVE_SNAPSHOT_FIGURES,
     streaming.stream_score_snapshots: streaming_sql.NEWEST_MODEL_FORECASTS,
     streaming.stream_daily_accuracy: streaming_sql.DAILY_SCOREBOARD,
+    streaming.stream_feed_to_predictions: streaming_sql.GAME_BOARD,
+    streaming.stream_settle_predictions: streaming_sql.SETTLED_PREDICTIONS,
 }
 
 every_query = pytest.mark.parametrize("query", SQL_BY_QUERY, ids=lambda query: query.__name__)

@@ -11,7 +11,8 @@ from rinkside.features.catalogue import both_sides
 from rinkside.features.snapshots import decode_counts
 from rinkside.ingest import sql as ingest_sql
 from rinkside.ingest.standings import pack_standings
-from rinkside.streaming import scores, sql, standings
+from rinkside.sources.warehouse import Warehouse
+from rinkside.streaming import chain, scores, settle, sql, standings
 from rinkside.streaming.feeds import follow_feed
 from rinkside.streaming.runner import Pace
 from rinkside.tables import GAMES, OUTCOMES, TEAM_STATS
@@ -81,6 +82,19 @@ def test_current_standings_ignore_late_loads_of_older_days(deliver, source):
     assert_matches_sql(current, sql.CURRENT_STANDINGS, source)
 
 
+def test_keyed_state_passes_on_only_the_teams_that_change(warehouse_with, monkeypatch):
+    merged = []
+    monkeypatch.setattr(Warehouse, "read", lambda *_: pytest.fail("a table was read"))
+    monkeypatch.setattr(Warehouse, "merge", lambda *given: merged.append(given[-1].collect()))
+    first = [standing(team_id, "2024-10-05", points=1) for team_id in (1, 2, 3, 4)]
+    second = [first[0], standing(2, "2024-10-04", points=2), standing(3, "2024-10-05", points=3)]
+    for landed in (first, second):
+        standings.follow_current_standings(warehouse := warehouse_with(team_stats=landed))
+    forget_last_commit(warehouse)
+    standings.follow_current_standings(warehouse)
+    assert [[row.points for row in batch] for batch in merged] == [[1, 1, 1, 1], [3], [3]]
+
+
 def test_live_snapshots_equal_a_full_rebuild(deliver, source):
     warehouse = deliver(
         lambda each: standings.follow_snapshots(each, lambda: NOW, FILE_BY_FILE),
@@ -132,3 +146,26 @@ def test_the_scoreboard_replaces_superseded_predictions(deliver, source):
         ["games", "outcomes"],
     )
     assert_matches_sql(warehouse.read(scores.SCOREBOARD), sql.DAILY_SCOREBOARD, source)
+
+
+def test_the_chain_ends_with_one_probability_per_game_of_the_batch_loads(deliver, source):
+    warehouse = deliver(
+        lambda each: chain.follow_feed_to_predictions(each, lambda: NOW, FILE_BY_FILE),
+        "api_responses",
+        "team_codes teams games team_stats feature_snapshots outcomes model_runs".split(),
+    )
+    assert_matches_sql(chain.game_board(warehouse), sql.GAME_BOARD, source)
+
+
+@pytest.mark.parametrize(
+    ("behind", "ahead"), [("predictions", "api_responses"), ("api_responses", "predictions")]
+)
+def test_settlements_are_the_same_whichever_stream_runs_ahead(deliver, source, behind, ahead):
+    warehouse = deliver(
+        lambda each: settle.follow_settlements(each, lambda: NOW, FILE_BY_FILE),
+        behind,
+        [ahead, "team_codes", "games", "outcomes"],
+    )
+    settled = warehouse.read(settle.SETTLEMENTS).drop("predicted_at", "season")
+    assert_matches_sql(settled, sql.SETTLED_PREDICTIONS, source)
+    assert_matches_sql(settle.model_records(warehouse), sql.MODEL_RECORDS, source)
