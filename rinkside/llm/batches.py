@@ -1,7 +1,8 @@
 """Running Python on Arrow batches of a bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import batched, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from rinkside.llm.arrays import run_bounds
 from rinkside.session import ship_package
 
 SLICE_BYTES = 1 << 20
+FOLDED_ROWS = 256
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | list]
@@ -50,6 +52,30 @@ def map_texts(
     return map_partitions(frame, run, schema)
 
 
+def fold_groups(
+    rows: DataFrame, fold: Callable[[Iterator[dict]], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """Stream each run of rows with one key, their first column, through a function.
+
+    What it yields become rows of the key and `schema`. A run is never held as a whole.
+    """
+    key, key_type = rows.dtypes[0]
+
+    def run(batches: Batches) -> Iterator[Columns]:
+        records = (
+            record
+            for batch in batches
+            for first in range(0, len(batch), FOLDED_ROWS)
+            for record in batch.slice(first, FOLDED_ROWS).to_pylist()
+        )
+        groups = groupby(records, itemgetter(key))
+        folded = ((value, *result) for value, group in groups for result in fold(group))
+        for results in batched(folded, FOLDED_ROWS):
+            yield list(map(list, zip(*results, strict=True)))
+
+    return map_partitions(rows, run, f"{key} {key_type}, {schema}")
+
+
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
     """Consecutive slices of about `slice_bytes` each. A longer text is never divided."""
     filled = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
