@@ -1,13 +1,14 @@
 """Ready-made runs of each corpus operator over a folder of Parquet tables.
 
 They read `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality), `pages`
-(page_id, url, html) and `embeddings` (vec_id, embedding).
+(page_id, url, html), `embeddings` (vec_id, embedding) and `benchmark` (item_id, text).
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkside.llm import bm25, neighbours, recipe
+from rinkside.llm.decontamination import find_contamination
 from rinkside.llm.extraction import extract_main_text
 from rinkside.llm.jaccard import jaccard_classes
 from rinkside.llm.packing import pack_pieces
@@ -92,3 +93,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", recipe.is_held_out().alias("held_out"), quality_score(spark, model).alias("score")
     )
     return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in ten-word passages of which benchmark items."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    item_ids = F.sort_array(F.col("item_ids").cast("array<string>"))
+    return find_contamination(_documents(spark, data_dir), benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size(item_ids).cast("bigint").alias("n_items"),
+        F.sha2(F.array_join(item_ids, ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

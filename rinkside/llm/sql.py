@@ -1,4 +1,4 @@
-"""What two corpus queries return, stated by brute force in DuckDB SQL for the tests."""
+"""What three corpus queries return, stated by brute force in DuckDB SQL for the tests."""
 
 NEAR_DUPLICATE_CLASSES = r"""
 WITH RECURSIVE worded AS (
@@ -53,3 +53,35 @@ SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, d
 FROM scores
 QUALIFY rank <= 10
 """
+
+BENCHMARK_OVERLAPS = r"""
+WITH worded AS (
+    SELECT id, is_item, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words
+    FROM (
+        SELECT doc_id AS id, false AS is_item, text FROM documents
+        UNION ALL SELECT item_id, true, text FROM benchmark
+    )
+), windows AS (
+    SELECT id AS item_id, least(len(words), 10) AS size,
+           unnest([words[n : n + 9] FOR n IN range(1, greatest(len(words) - 8, 2))]) AS passage
+    FROM worded WHERE is_item AND words != []
+), passages AS (
+    SELECT id, size, unnest(range(len(words))) AS start,
+           unnest([words[n + 1 : n + size] FOR n IN range(len(words))]) AS passage
+    FROM worded, (SELECT DISTINCT size FROM windows) WHERE NOT is_item
+), hits AS (
+    SELECT id, count(DISTINCT place) AS n_hit, list_distinct(list(item_id::TEXT)) AS items
+    FROM (
+        SELECT id, item_id, unnest(range(start, start + size)) AS place
+        FROM passages JOIN windows USING (size, passage)
+    ) GROUP BY id
+)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
+       coalesce(len(items), 0) AS n_items,
+       sha256(coalesce(array_to_string(list_sort(items), ','), '')) AS items_sha256,
+       hits.id IS NOT NULL AS contaminated
+FROM worded LEFT JOIN hits USING (id) WHERE NOT is_item
+"""
