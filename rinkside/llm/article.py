@@ -1,188 +1,71 @@
-"""What is left of a page as its article once the site's template is known."""
+"""What a page adds to the count of its site's template, and what is left once that is deleted.
 
-import re
-from collections.abc import Iterable, Iterator, Set
-from itertools import accumulate
+An element can recur on a site in three ways, each with a hash of its own: as the same subtree,
+text and all; in the same shape with other text, as an advert does; or just in the same slot of the
+page, if it also looks like furniture, as a list of comments does.
+"""
 
-from rinkside.llm.markup import Block, Element, Page
+from collections.abc import Set
+from typing import NamedTuple
 
-PROSE_KINDS = frozenset("p h1 h2 h3 h4 h5 h6 li td th dd dt pre blockquote".split())
-CONTAINER_TAGS = frozenset("article body center div form main section td".split())
-# How much text that recurs on the site weighs in the search for the article.
+from xxhash import xxh3_64_intdigest
+
+from rinkside.llm.layout import Layout, covered
+from rinkside.llm.markup import HEADINGS, Element, Page
+
+PROSE_KINDS = frozenset([*HEADINGS, *"p li td th dd dt pre blockquote".split()])
+# How much text that recurs on the site weighs in the search for the main text.
 RECURRING_WEIGHT = 0.01
-# The least share of a page's text in the article's core, with and without a headline to go by.
-SHARE_WITH_HEADLINE = 0.15
-SHARE_WITHOUT_HEADLINE = 0.7
-# So many characters under a headline are an article's core, whatever else the page holds.
-ENOUGH_TEXT = 400
-MAX_LINK_SHARE = 0.7
-# A few words without a stop, such as "Imprint".
-LABEL = re.compile(r"[^.!?…。！？]{1,40}")
-
-
-def article_text(
-    page: Page,
-    recurring: Set[int] = frozenset(),
-    sitewide: Set[int] = frozenset(),
-    core_only: bool = False,
-) -> str:
-    """The blocks of the article, one per line.
-
-    Subtrees that are `recurring` on the site are deleted, and so is what the page itself marks as
-    furniture, which may differ on every page. Articles do quote each other, so a paragraph of the
-    running text goes only if it is `sitewide`, and not even then if most of the article is.
-
-    An article that is not marked as one may run over several containers. With `core_only`, just
-    the one that has its headline or the bulk of its text is read.
-    """
-    if not page.blocks:
-        return ""
-    template = [element for element in page.elements if element.subtree in recurring]
-    in_template = _covered(page, template)
-    weights = [
-        max(len(block.text) - block.link_chars, 0) * (RECURRING_WEIGHT if recurs else 1)
-        for block, recurs in zip(page.blocks, in_template, strict=True)
-    ]
-    in_furniture = _in_furniture(page, weights)
-    weights = [weight * (not gone) for weight, gone in zip(weights, in_furniture, strict=True)]
-    core, scope = _find_core(page, weights)
-    article = core
-    if core is not scope and not core_only:
-        gone = [recurs or marked for recurs, marked in zip(in_template, in_furniture, strict=True)]
-        article = _extended(page, core, scope, gone)
-
-    places = [place for place in range(article.start, article.end) if not in_furniture[place]]
-    prose = PROSE_KINDS | {page.blocks[n].tag.kind for n in places if not in_template[n]}
-    inside = [e for e in template if _within(e, article) and not _within(core, e)]
-    deleted = [e for e in inside if e.tag.kind not in prose]
-    everywhere = [e for e in inside if e.subtree in sitewide]
-
-    def rest(elements: list[Element]) -> str:
-        gone = _covered(page, elements)
-        blocks = (page.blocks[place] for place in places if not gone[place])
-        return "\n".join(
-            block.text
-            for block in blocks
-            if block.link_chars <= MAX_LINK_SHARE * len(block.text)
-            or (article.tag.is_article and block.tag.name not in ("div", "li"))
-        )
-
-    text = rest(deleted)
-    shorter = rest(deleted + everywhere) if everywhere else text
-    return shorter if 2 * len(shorter) >= len(text) else text
-
-
-def _within(inner: Element, outer: Element) -> bool:
-    return outer.start <= inner.start and inner.end <= outer.end
-
-
-def _covered(page: Page, elements: Iterable[Element]) -> list[int]:
-    """How many of these elements each block lies in."""
-    steps = [0] * (len(page.blocks) + 1)
-    for element in elements:
-        steps[element.start] += 1
-        steps[element.end] -= 1
-    return list(accumulate(steps[:-1]))
-
-
-class _Sums:
-    """Sums of one number per block over the blocks of an element."""
-
-    def __init__(self, values: Iterable[float]):
-        self._before = [0, *accumulate(values)]
-
-    def __call__(self, element: Element) -> float:
-        return self._before[element.end] - self._before[element.start]
-
-
-def _in_furniture(page: Page, weights: list[float]) -> list[bool]:
-    """Whether each block is hidden or marked, not counting marks on wrappers of the whole page.
-
-    Of an article's own header, only the headline stays.
-    """
-    is_headline = [block.tag.name == "h1" for block in page.blocks]
-    in_article = _covered(page, (e for e in page.elements if e.tag.is_article or e.tag.is_main))
-    headlines, half = _Sums(is_headline), sum(weights) / 2
-    paragraphs = _Sums(w * (b.tag.name == "p") for w, b in zip(weights, page.blocks, strict=True))
-    furniture, headers = [], []
-    for element in (e for e in page.elements if e.tag.is_unseen or e.tag.is_furniture):
-        is_content = in_article[element.start] or paragraphs(element) > half
-        if element.tag.is_unseen or not (headlines(element) and is_content):
-            furniture.append(element)
-        elif "header" in element.tag.kind:
-            headers.append(element)
-    marks = zip(_covered(page, furniture), _covered(page, headers), is_headline, strict=True)
-    return [bool(marked or (in_header and not headline)) for marked, in_header, headline in marks]
-
-
-def _find_core(page: Page, weights: list[float]) -> tuple[Element, Element]:
-    """The article's core, and the element within which the article may go on.
-
-    The core is the weightiest element marked as an article, or else the tightest around the text.
-    """
-    is_headline = [block.tag.name == "h1" for block in page.blocks]
-    headline = _Sums(w * is_one for w, is_one in zip(weights, is_headline, strict=True))
-    weight = _Sums(weights)
-    elements = [element for element in page.elements if weight(element) > 0]
-    if articles := [element for element in elements if element.tag.is_article]:
-        article = max(articles, key=lambda element: (headline(element) > 0, weight(element)))
-        return article, article
-
-    scope = max((e for e in elements if e.tag.is_main), key=weight, default=page.elements[-1])
-    has_headline, text = headline(scope) >= 1, weight(scope) - headline(scope)
-    if scope.tag.is_main and not has_headline:
-        return scope, scope
-    needed = SHARE_WITHOUT_HEADLINE * text
-    if has_headline:
-        needed = min(SHARE_WITH_HEADLINE * text, ENOUGH_TEXT)
-    for element in elements:
-        if (
-            element.tag.name in CONTAINER_TAGS
-            and element.end - element.start > 1
-            and _within(element, scope)
-            and (not has_headline or 2 * headline(element) > headline(scope))
-            and weight(element) - headline(element) >= needed
-        ):
-            return element, scope
-    return scope, scope
-
-
-def _extended(page: Page, core: Element, scope: Element, gone: list[int]) -> Element:
-    """The core, widened over every part of the scope with prose of its own, from the headline on.
-
-    A lone label outside a main element is not prose, and a part that mostly quotes the core is a
-    reply to it.
+
+
+class Template(NamedTuple):
+    """The hashes that are `recurring` on a site, and the `sitewide` ones among them.
+
+    Unless the site `is_well_known`, it has too few pages for all its furniture to recur.
     """
 
-    def own_blocks(start: int, end: int) -> list[Block]:
-        blocks = (page.blocks[place] for place in range(start, end) if not gone[place])
-        return [block for block in blocks if block.link_chars <= MAX_LINK_SHARE * len(block.text)]
+    recurring: Set[int] = frozenset()
+    sitewide: Set[int] = frozenset()
+    is_well_known: bool = True
+
+
+UNKNOWN_SITE = Template(is_well_known=False)
+
 
-    def has_headline(blocks: list[Block]) -> bool:
-        return any(block.tag.name == "h1" for block in blocks)
+def page_hashes(page: Page) -> tuple[int, list[int]]:
+    """A hash that copies and revisions of an article share, and the hashes to count for it."""
+    layout = Layout(page)
+    identity = "\n".join(page.blocks[place].text for place in layout.anchors)
+    hashes = {element.subtree for element in page.elements}
+    hashes.update(e.shape for e in page.elements if layout.may_be_frame(e))
+    hashes.update(e.slot for e in page.elements if layout.looks_like_furniture(e))
+    return xxh3_64_intdigest(identity.encode()) >> 1, list(hashes)
 
-    def is_prose(blocks: list[Block]) -> bool:
-        is_bare = len(blocks) == 1 and blocks[0].tag.name in CONTAINER_TAGS
-        if is_bare and not scope.tag.is_main and LABEL.fullmatch(blocks[0].text):
+
+def article_text(page: Page, template: Template = UNKNOWN_SITE) -> str:
+    """All the visible blocks of a page that its site's template leaves, one per line.
+
+    Articles do quote each other, so a paragraph of the running text goes only if it is sitewide.
+    On a site that is not well known, what looks like furniture goes without having to recur.
+    Neither can take the headline or the longest running text.
+    """
+    blocks, (recurring, sitewide, is_well_known) = page.blocks, template
+    recurs = covered(page, (e for e in page.elements if e.subtree in recurring))
+    framed = covered(page, (e for e in page.elements if e.shape in sitewide))
+    shares = (0 if frame else RECURRING_WEIGHT if n else 1 for frame, n in zip(framed, recurs))
+    layout = Layout(page, [block.own_chars * share for block, share in zip(blocks, shares)])
+    prose = PROSE_KINDS | {block.tag.kind for block, n in zip(blocks, recurs) if not n}
+
+    def is_template(element: Element) -> bool:
+        if layout.is_vital(element):
             return False
-        quoted = sum(len(block.text) for block in blocks if block.text in said)
-        return 2 * quoted < sum(len(block.text) for block in blocks)
-
-    opening = own_blocks(core.start, core.end)
-    said, is_headed = {block.text for block in opening}, has_headline(opening)
-    article = Element(core.tag, core.start, core.end)
-    for start, end in _parts_beside(page, core, scope):
-        blocks = own_blocks(start, end)
-        if is_prose(blocks) and (start >= core.end or not is_headed or has_headline(blocks)):
-            article.start, article.end = min(article.start, start), max(article.end, end)
-    return article
-
-
-def _parts_beside(page: Page, core: Element, scope: Element) -> Iterator[tuple[int, int]]:
-    """The blocks of each sibling of the core or of its ancestors, and each block between them."""
-    widest = {e.start: e.end for e in page.elements if e.end <= core.start or e.start >= core.end}
-    for start, limit in ((scope.start, core.start), (core.end, scope.end)):
-        while start < limit:
-            end = widest.get(start, start + 1)
-            yield start, end
-            start = end
+        is_prose = element.tag.kind in prose and not layout.is_outside(element)
+        if element.subtree in (sitewide if is_prose else recurring):
+            return True
+        if element.shape in sitewide and layout.may_be_frame(element):
+            return True
+        is_usual = element.slot in recurring or not is_well_known
+        return is_usual and layout.looks_like_furniture(element)
+
+    gone = covered(page, (e for e in page.elements if e.tag.is_unseen or is_template(e)))
+    return "\n".join(block.text for block, count in zip(blocks, gone, strict=True) if not count)

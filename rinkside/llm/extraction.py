@@ -1,8 +1,8 @@
 """Extracting the main text of web pages by removing each site's template.
 
-Every element's subtree is hashed and the hashes are counted per host. Those that recur across many
-of a host's pages are its template. Pages are parsed once to count and once more to extract, which
-costs less than storing every parsed page in between.
+Every element is hashed, with and without its text, and the hashes are counted per host. Those that
+recur across many of a host's pages are its template. Pages are parsed once to count and once more
+to extract, which costs less than storing every parsed page in between.
 """
 
 from dataclasses import dataclass
@@ -10,9 +10,8 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from rinkside.llm.article import article_text
+from rinkside.llm.article import Template, article_text, page_hashes
 from rinkside.llm.batches import Columns, map_texts
 from rinkside.llm.frames import per_key, whole_text
 from rinkside.llm.markup import Page
@@ -34,17 +33,20 @@ def extract_main_text(
     pages: DataFrame,
     recurring: Recurrence = Recurrence(3, 0.02),
     sitewide: Recurrence = Recurrence(5, 0.6),
+    well_known_pages: int = 30,
 ) -> DataFrame:
     """`page_id`, `url` and `text`: the article in each row's `html`, one block per line.
 
-    Subtrees that are `recurring` on the page's host are deleted, though a paragraph inside the
-    article only if it is `sitewide`. Scripts, styles and whatever is marked as menu, advert,
-    comment and the like go as well, also on a host with a single page. Character references are
+    It is the whole page less its host's template: subtrees that are `recurring`, though paragraphs
+    of the article only if `sitewide`, and parts whose text changes but whose shape or slot recurs.
+    Only on a host with fewer than `well_known_pages` does a page's own marking of menus, adverts
+    and comments count by itself. Scripts, styles and hidden text go, character references are
     decoded, and white space inside a block becomes one space.
 
     Pages that carry the same article, such as repeated rows, count as one page of their host, and
-    each gets its row. A null, empty or textless page gives an empty text. A page without a host
-    has no template. Other columns are ignored.
+    each gets its row. A null, empty or textless page gives an empty text, and one of any length is
+    read whole. A page without a host has no template. Other columns are ignored, and no pages give
+    no rows.
     """
     name = F.regexp_extract(F.lower(F.col("url").cast("string")), HOST, 1)
     hosted = pages.select(
@@ -56,14 +58,15 @@ def extract_main_text(
     templates = materialize(site_templates(hosted, recurring, sitewide))
     if (templates.agg(F.sum(F.size("recurring"))).first()[0] or 0) <= MAX_BROADCAST_ROWS:
         templates = F.broadcast(templates)
-    joined = hosted.join(templates, "host", "left")
+    is_well_known = F.zeroifnull("pages") >= well_known_pages
+    joined = hosted.join(templates, "host", "left").withColumn("is_well_known", is_well_known)
     return map_texts(joined, _extract, "page_id bigint, url string, text string")
 
 
 def site_templates(hosted: DataFrame, recurring: Recurrence, sitewide: Recurrence) -> DataFrame:
-    """Per `host`, the hashes of its `recurring` subtrees and of the `sitewide` ones among them.
+    """Per `host` with a template, its `pages`, its `recurring` hashes and the `sitewide` ones.
 
-    However many pages a host has, the list is no longer than its mean number of elements per page
+    However many pages a host has, the list is no longer than its mean number of hashes per page
     divided by `recurring.share`.
     """
     hashed = map_texts(
@@ -83,18 +86,15 @@ def site_templates(hosted: DataFrame, recurring: Recurrence, sitewide: Recurrenc
     counts = uses.groupBy("host", "subtree").count().where(F.col("count") >= recurring.pages)
     frequent = materialize(counts.join(hosts, "host").where(reaches(recurring)))
     return frequent.groupBy("host").agg(
+        F.max("pages").alias("pages"),
         F.collect_list("subtree").alias("recurring"),
         F.collect_list(F.when(reaches(sitewide), F.col("subtree"))).alias("sitewide"),
     )
 
 
 def _hash_subtrees(batch: pa.RecordBatch) -> Columns:
-    articles, subtrees = [], []
-    for page in map(Page, batch["text"].to_numpy(zero_copy_only=False)):
-        # Copies of an article must count as one page even where the text around them differs.
-        articles.append(xxh3_64_intdigest(article_text(page, core_only=True).encode()) >> 1)
-        subtrees.append([element.subtree for element in page.elements])
-    return batch["host"], articles, subtrees
+    pages = map(Page, batch["text"].to_numpy(zero_copy_only=False))
+    return batch["host"], *map(list, zip(*map(page_hashes, pages), strict=True))
 
 
 def _extract(batch: pa.RecordBatch) -> Columns:
@@ -102,6 +102,7 @@ def _extract(batch: pa.RecordBatch) -> Columns:
     pages = zip(batch["host"].to_pylist(), batch["text"].to_pylist(), strict=True)
     for row, (host, html) in enumerate(pages):
         if host not in templates:
-            templates[host] = [set(batch[n][row].as_py() or ()) for n in ("recurring", "sitewide")]
-        texts.append(article_text(Page(html), *templates[host]))
+            recurring, sitewide, is_well_known = (batch[n][row].as_py() for n in Template._fields)
+            templates[host] = Template(set(recurring or ()), set(sitewide or ()), is_well_known)
+        texts.append(article_text(Page(html), templates[host]))
     return batch["page_id"], batch["url"], texts

@@ -1,7 +1,8 @@
-"""A web page as blocks of text and the elements around them, each with a hash of its subtree."""
+"""A web page as blocks of text and the elements around them, each with hashes to count it by."""
 
 import re
 from dataclasses import dataclass, field
+from enum import IntEnum
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
@@ -14,6 +15,11 @@ BLOCK_TAGS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav "
     "ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+# Those of them that divide a page into parts, rather than a text into paragraphs.
+CONTAINER_TAGS = frozenset(
+    "article aside body center dialog div footer form header html main nav section td".split()
+)
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # Elements that have no content.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose text a reader never sees as part of the page.
@@ -28,13 +34,19 @@ IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 # Tags, roles and words in class names or ids by which pages mark what surrounds an article.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog disclaimer footer gdpr header "
-    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
-    "replies reply search share sharing sidebar social sponsor sponsored subscribe toolbar "
-    "widget".split()
+FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+COMMENT_WORDS = frozenset("comment comments replies reply".split())
+FURNITURE_WORDS = (ADVERT_WORDS | COMMENT_WORDS).union(
+    "breadcrumb breadcrumbs complementary consent contentinfo cookie cookies dialog disclaimer "
+    "discussion footer gdpr menu modal nav navbar navigation newsletter notice pagination popup "
+    "related search share sharing sidebar social subscribe toolbar".split()
+)
+# Words that parts of an article go by as well, and words that only say where or what sort of box.
+VAGUE_WORDS = frozenset("alert banner header masthead widget".split())
+BOX_WORDS = VAGUE_WORDS.union(
+    "area articles bar block bottom box buttons container inline item left links list main page "
+    "posts primary reader right section site slot thread top user wrap wrapper".split()
 )
 
 # A comment, an element whose content is not markup, a tag, or a declaration. One that is cut off
@@ -52,35 +64,58 @@ ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 # A class such as "has-sidebar" or "tag-cookies" says nothing about what its element is.
 MODIFIER = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+NUMBER = re.compile("[0-9]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+class Mark(IntEnum):
+    """How surely an element's tag or names say that it is no part of an article."""
+
+    NONE = 0
+    VAGUE = 1
+    PLAIN = 2
+
+
 class Tag(NamedTuple):
-    """What a start tag says about its element. `kind` is its name and class."""
+    """What a start tag says about its element. `kind` is its name and class, without numbers."""
 
     name: str
     kind: str
+    mark: Mark
     is_unseen: bool
-    is_furniture: bool
+    is_advert: bool
     is_article: bool
     is_main: bool
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Element:
-    """An element around `blocks[start:end]`. Its hash covers its tags and text, no attributes."""
+    """An element around `blocks[start:end]`, `depth` levels below the body.
+
+    It is hashed as a `slot`, by the kinds of itself and its ancestors; as a `shape`, by the slots
+    of all that it holds as well; and as a `subtree`, by its tags and text but no attributes.
+    """
 
     tag: Tag
     start: int
+    depth: int = 0
+    slot: int = 0
     end: int = 0
+    shape: int = 0
     subtree: int = 0
     content: list[str] = field(default_factory=list)
 
+    def holds(self, place: int) -> bool:
+        return self.start <= place < self.end
+
 
 class Block(NamedTuple):
+    """A block's text, its characters outside links, and the tag and container that it stands in."""
+
     text: str
-    link_chars: int
+    own_chars: int
     tag: Tag
+    container: Element
 
 
 class Page:
@@ -93,6 +128,7 @@ class Page:
         self.blocks: list[Block] = []
         self.elements: list[Element] = []
         self._open = [Element(read_tag("", ""), 0)]
+        self._containers = self._open.copy()
         self._open_names: dict[str, int] = {}
         self._text: list[str] = []
         self._link_chars, self._in_link = 0, False
@@ -118,7 +154,7 @@ class Page:
         if not self._muted_by:
             self._text.append(unescape(ENDLESS_REFERENCE.sub("\ufffd", raw)) if "&" in raw else raw)
             if self._in_link:
-                self._link_chars += len(self._text[-1].strip())
+                self._link_chars += sum(map(len, self._text[-1].split()))
 
     def _start(self, tag: Tag, is_empty: bool) -> None:
         name = tag.name
@@ -128,17 +164,25 @@ class Page:
             while name != "br" and ((last := self._open[-1].tag.name) == "p" or last in implied):
                 self._close()
             if name not in VOID_TAGS:
-                self._open.append(Element(tag, len(self.blocks)))
-                self._open_names[name] = self._open_names.get(name, 0) + 1
+                self._enter(tag)
         elif name in VOID_TAGS or (is_empty and name != "a"):
             return
-        elif tag.is_unseen or tag.is_furniture or name in self._muted_by[-1:]:
+        elif tag.is_unseen or tag.is_advert or name in self._muted_by[-1:]:
             if not self._muted_by:
                 self._muted_depth = len(self._open)
             self._muted_by.append(name)
         elif name == "a":
             self._in_link = True
 
+    def _enter(self, tag: Tag) -> None:
+        parent = self._open[-1]
+        depth = parent.depth + (tag.name not in ("html", "body"))
+        slot = _hash(tag.kind, parent.slot) if depth else 0
+        self._open.append(Element(tag, len(self.blocks), depth, slot, shape=_hash("", slot)))
+        self._open_names[tag.name] = self._open_names.get(tag.name, 0) + 1
+        if tag.name in CONTAINER_TAGS:
+            self._containers.append(self._open[-1])
+
     def _end(self, name: str) -> None:
         if name in BLOCK_TAGS:
             self._end_block()
@@ -153,7 +197,8 @@ class Page:
     def _end_block(self) -> None:
         if self._text:
             if text := " ".join("".join(self._text).split()):
-                self.blocks.append(Block(text, self._link_chars, self._open[-1].tag))
+                own_chars = len(text) - text.count(" ") - self._link_chars
+                self.blocks.append(Block(text, own_chars, self._open[-1].tag, self._containers[-1]))
                 self._open[-1].content.append(text)
             self._text, self._link_chars, self._in_link = [], 0, False
 
@@ -161,34 +206,61 @@ class Page:
         element = self._open.pop()
         name = element.tag.name
         self._open_names[name] = self._open_names.get(name, 0) - 1
+        if element is self._containers[-1]:
+            self._containers.pop()
         if self._muted_by and len(self._open) < self._muted_depth:
             self._muted_by.clear()
         if element.content:
             element.end = len(self.blocks)
-            element.subtree = xxh3_64_intdigest("\n".join([name, *element.content]).encode()) >> 1
+            element.subtree = _hash("\n".join([name, *element.content]))
             self.elements.append(element)
             if self._open:
-                self._open[-1].content.append(f" {element.subtree}")
+                parent = self._open[-1]
+                parent.content.append(f" {element.subtree}")
+                parent.shape = _hash(str(element.shape), parent.shape)
         return name
 
 
+def _hash(text: str, seed: int = 0) -> int:
+    return xxh3_64_intdigest(text.encode(), seed) >> 1
+
+
 @lru_cache(maxsize=1024)
 def read_tag(name: str, attributes: str) -> Tag:
     name = name.lower()
     values = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(attributes)}
     classes, role = values.get("class", ""), values.get("role", "")
-    words = NAME_WORD.findall(MODIFIER.sub("", f"{classes} {role} {values.get('id', '')}"))
-    is_main = "main" in (name, role)
-    # A heading's id usually repeats its words, and the classes of a whole page describe its layout.
-    is_named = name not in ("html", "body", "h1", "h2", "h3", "h4", "h5", "h6") and not is_main
+    is_article, is_main = "article" in (name, role), "main" in (name, role)
+    labels = [_words(label) for label in MODIFIER.sub("", f"{classes} {role}").split()]
+    # An id is often made of a heading's words, as in "related-work", most of all on a section.
+    own_id = _words(values.get("id", ""))
+    mark = Mark.NONE
+    if _mark_of(own_id) == Mark.PLAIN or own_id <= BOX_WORDS:
+        is_slug = name == "section" and not own_id & COMMENT_WORDS
+        mark = min(_mark_of(own_id), Mark.VAGUE if is_slug else Mark.PLAIN)
+    mark = max([mark, *map(_mark_of, labels)])
+    # The classes of a whole page or article describe its layout.
+    if name in ("html", "body", *HEADINGS) or is_main or (is_article and mark == Mark.VAGUE):
+        mark = Mark.NONE
     return Tag(
         name=name,
-        kind=f"{name} {classes}".strip(),
+        kind=f"{name} {NUMBER.sub('', classes)}".strip(),
+        mark=Mark.PLAIN if name in FURNITURE_TAGS else max(mark, _mark_of({name} & VAGUE_WORDS)),
         is_unseen=name in UNSEEN_TAGS
         or "hidden" in values
         or bool(HIDING_STYLE.search(values.get("style", ""))),
-        is_furniture=name in FURNITURE_TAGS
-        or (is_named and any(word.lower() in FURNITURE_WORDS for word in words)),
-        is_article="article" in (name, role),
+        is_advert=mark == Mark.PLAIN and any(words & ADVERT_WORDS for words in [own_id, *labels]),
+        is_article=is_article,
         is_main=is_main,
     )
+
+
+def _words(label: str) -> set[str]:
+    return {word.lower() for word in NAME_WORD.findall(label)}
+
+
+def _mark_of(words: set[str]) -> Mark:
+    """Plain if a name says furniture and nothing else, like `share-bar` but not `share-price`."""
+    if words & FURNITURE_WORDS and words <= FURNITURE_WORDS | BOX_WORDS:
+        return Mark.PLAIN
+    return Mark.VAGUE if words & (FURNITURE_WORDS | VAGUE_WORDS) else Mark.NONE

@@ -1,15 +1,19 @@
 """Extraction from made-up pages of made-up hosts."""
 
 import random
+import re
 import time
+from collections import Counter, defaultdict
+from xml.etree import ElementTree
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from rinkside.llm import extraction
-from rinkside.llm.article import article_text
-from rinkside.llm.extraction import extract_main_text
+from rinkside.llm.article import Template, article_text
+from rinkside.llm.extraction import Recurrence, extract_main_text
 from rinkside.llm.markup import Page
 from rinkside.session import local_frame
 from tests.llm.corpus import prose, sentence, tuples, with_clashing_columns
@@ -46,18 +50,22 @@ def test_markup_becomes_blocks_of_text(html, text):
     "html",
     [
         f"<header><h1>Site</h1></header><nav>{MENU}</nav><main><article><header><h1>Title</h1>"
-        f"<p>By me</header>{BODY}<div class='shareBar'>Share</div><footer>Tags</footer></article>"
+        f"</header>{BODY}<div class='shareBar'>Share</div><footer>Tags</footer></article>"
         f"<section id=comments><article>{BODY * 3}</article></section></main><aside>More</aside>",
         f"<body class=has-sidebar><form><div class=cookie-note>We count</div><div class=post>"
         f"<h1>Title</h1>{BODY}</div><div class=sidebar>About us</div></form></body>",
-        f"<div>{MENU}</div><div><h1>Title</h1><div>{BODY}</div>{MENU}</div><div>Imprint</div>",
-        f"<table><tr><td>{MENU}<td><h2>Title</h2>{BODY}<tr><td>Imprint</table>",
+        f"<div>{MENU}</div><div><h1>Title</h1><div>{BODY}</div></div>{MENU}",
+        f"<table><tr><td>{MENU}<td><h2>Title</h2>{BODY}</table>",
         f"<div class='page with-sidebar'><main><h2>Title</h2>{BODY}</main><div>About</div></div>",
-        f"<main><div><h1>Title</h1>{BODY}</div><div><p>A reader wrote.{BODY}</div></main>",
+        f"<article class='post comments-open'><h2>Title</h2>{BODY}</article>",
+        f"<div class=content-sidebar-wrap><article><h2>Title</h2>{BODY}</article></div><p>Legal.",
+        f"<div><h1>Title</h1>{BODY}</div><article><a href=/next>Another story</a></article>",
+        f"<div><h1>Title</h1>{BODY}</div><div id=discussion><h2>Readers</h2>{BODY * 3}</div>",
+        f"<header><h1>Site</h1></header><form><h2>Title</h2>{BODY}</form><footer><p>Legal.",
     ],
-    ids=["elements", "classes", "bare", "table", "modifier", "unmarked comments"],
+    ids="elements classes bare table modifier state wrapper teaser discussion form".split(),
 )
-def test_a_page_on_its_own_loses_what_surrounds_its_article(html):
+def test_a_page_on_its_own_loses_what_it_marks_but_never_its_article(html):
     assert article_text(Page(html)) == TEXT
 
 
@@ -65,13 +73,20 @@ def test_a_page_on_its_own_loses_what_surrounds_its_article(html):
     "layout",
     [
         "<main><section><h1>{}</h1><p>{}</section><section>{}</section><section>{}</section>",
-        "<div><div><h1>{}</h1><p>{}</div></div><aside>More</aside><div><p>{}</div>{}<div>Imprint",
+        "<div><div><h1>{}</h1><p>{}</div></div><aside>More</aside><div><p>{}</div>{}",
         "<div><h1>{}</h1><p>{}</div><p>{}<p>{}<div class=comments><p>A reader wrote.</div>",
         "<div><h2>{}</h2></div><div><p>{}<p>{}</div><div><p>{}</div>",
+        "<div><h2>{}</h2><section id=related-work><p>{}</section><section id=binary-search><p>{}"
+        "</section><section id=social-policy><p>{}</section></div>",
+        "<article><h1>{}</h1><p>{}<p>{}</article><article><p>{}</article>",
+        "<article><header><h2>{}</h2><p>{}</header><p>{}<section id=discussion>{}</article>",
+        "<article><h1>{}</h1><ul><li><a href=/x>{}</a></ul><p>{}"
+        "<pre><span class='token comment'>{}</span></pre></article>",
+        "<div><h1>{}</h1><p>{}<p>{}<ul><li><a href=/x>{}</a></ul></div>",
     ],
-    ids=["sections", "nested opening", "loose paragraphs", "no headline"],
+    ids="sections nested loose untitled ids articles header code links".split(),
 )
-def test_an_article_over_several_containers_is_kept_whole(layout):
+def test_every_part_of_an_article_is_kept(layout):
     draw = random.Random(3)
     blocks = ["Title", prose(draw, 12), prose(draw, 300), prose(draw, 1)]
     assert article_text(Page(MENU + layout.format(*blocks))) == "\n".join(blocks)
@@ -89,6 +104,59 @@ def test_sections_lose_the_template_between_them_and_copies_stay_whole(spark):
     assert extracted(spark, rows) == expected
 
 
+def test_a_host_sheds_furniture_that_is_unmarked_or_changes_from_page_to_page(spark):
+    layouts = [
+        "<div>{menu}</div><div><h1>{title}</h1><div>{body}</div>{menu}</div><div>Imprint</div>",
+        "<table><tr><td>{menu}<td><h2>{title}</h2>{body}<tr><td>Imprint</table>",
+        "<div class=a>{noise}</div><div><h1>{title}</h1>{body}</div><div class=b>{noise}</div>",
+        "<div><h1>{title}</h1>{body}</div><div class=comments>{body}{body}</div>",
+    ]
+    draw, rows, expected = random.Random(5), [], []
+    for number in range(160):
+        title, *paragraphs = blocks = [prose(draw, 2) for _ in range(draw.randint(3, 7))]
+        parts = {"title": title, "body": "".join(f"<p>{own}</p>" for own in paragraphs)}
+        html = layouts[number % 4].format(menu=MENU, noise=sentence(draw, 5), **parts)
+        rows.append((number, f"http://host{number % 4}.test/{number}", html))
+        expected.append((number, "\n".join(blocks)))
+    assert extracted(spark, rows) == expected
+
+
+def test_exactly_the_subtrees_that_a_count_by_hand_finds_recurring_go(spark):
+    draw, pages, counts = random.Random(6), [], defaultdict(Counter)
+    boxes = [f"<div class='box'><p>{sentence(draw, 4)}</p></div>" for _ in range(12)]
+    for number in range(90):
+        host, own = min(number % 9, 3), "".join(draw.sample(boxes, draw.randrange(5)))
+        html = f"<body><div><h1>{sentence(draw)}</h1><p>{prose(draw, 9)}</p></div>{own}</body>"
+        parts = ["\n".join(part.itertext()) for part in ElementTree.fromstring(html)]
+        pages.append((host, html, parts))
+        counts[host].update([None, *parts])
+
+    rows = [(n, f"//host{host}.test", html) for n, (host, html, _) in enumerate(pages)]
+    frame = local_frame(spark, rows, "page_id bigint, url string, html string")
+    expected = [
+        "\n".join(part for part in parts if counts[host][part] < max(3, counts[host][None] / 6))
+        for host, _, parts in pages
+    ]
+    found = extract_main_text(frame, recurring=Recurrence(3, 1 / 6))
+    assert tuples(found, "page_id", "text") == list(enumerate(expected))
+    assert 20 < sum(text == "\n".join(parts) for text, (*_, parts) in zip(expected, pages)) < 70
+
+
+def test_the_template_alone_cleans_the_sample_pages_and_nothing_else_does(spark, test_data):
+    rows = [[*row.values()] for row in pq.read_table(test_data / "sf0.1/pages.parquet").to_pylist()]
+    articles = (re.search("<article>.*</article>", html, re.DOTALL)[0] for *_, html in rows)
+    texts = ["\n".join(block.text for block in Page(article).blocks) for article in articles]
+    assert all(article_text(Page(row[2]), Template()) != text for row, text in zip(rows, texts))
+
+    def unmarked(html):
+        html = re.sub("<(nav|article|footer)>", lambda tag: f"<div class={tag[1][::-1]}>", html)
+        return re.sub("</(nav|article|footer)>", "</div>", html).replace('class="ad"', "class=da")
+
+    expected = sorted((row[0], text) for row, text in zip(rows, texts))
+    assert extracted(spark, rows) == expected
+    assert extracted(spark, ((*row[:2], unmarked(row[2])) for row in rows)) == expected
+
+
 @given(st.lists(st.sampled_from(PIECES.split()), max_size=30).map(" ".join))
 def test_any_string_is_a_page(html):
     lines = article_text(Page(html)).splitlines()
