@@ -38,18 +38,19 @@ SPANS_SCHEMA = (
 class SpanSize:
     """How long a run of sentences must be to count as a span.
 
-    It needs `sentences` sentences and `min_words` words, since very short sentences recur by
-    chance. Fewer sentences will do if they have `enough_words` words.
+    Every run of `sentences` sentences is one, unless `min_words` asks for more, as it may where
+    very short sentences recur by chance. Fewer sentences will do if they have `enough_words` words.
+    A repeated passage of `passage_words` words loses its whole sentences, however few they are.
     """
 
     sentences: int = 3
-    min_words: int = 20
+    min_words: int = 0
     enough_words: int = 30
+    passage_words: int = 51
 
-    @property
-    def passage_words(self) -> int:
-        """A repeated passage of this many words loses its whole sentences, however few they are."""
-        return self.min_words + self.enough_words + 1
+    def __post_init__(self):
+        if self.passage_words <= self.enough_words:
+            raise ValueError("passage_words must exceed enough_words")
 
 
 def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataFrame:
@@ -62,9 +63,9 @@ def remove_repeated_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataF
     A repeated passage of `size.passage_words` words, by default any of over 50, loses every
     sentence that is whole in both places. The parts of sentences at its two ends stay.
 
-    Every row is returned. Null, empty and too short texts are unchanged. Null ids come last, and
-    rows with equal ids, such as repeated rows, lose nothing to each other. Other columns are
-    kept, but for one named `removed_chars`.
+    Every row is returned, so no rows give none. Null, empty and too short texts are unchanged, and
+    very long ones are read whole. Null ids come last, and rows with equal ids, such as repeated
+    rows, lose nothing to each other. Other columns are kept, but for one named `removed_chars`.
     """
     keys = doc_keys()
     texts = docs.select(*(key.alias(n) for n, key in keys.items()), whole_text().alias("text"))

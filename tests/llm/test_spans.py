@@ -23,7 +23,10 @@ def by_brute_force(texts, size):
     return results
 
 
-@pytest.mark.parametrize("size", [SpanSize(), SpanSize(3, 0, 10**6), SpanSize(2, 5, 10)])
+@pytest.mark.parametrize(
+    "size",
+    [SpanSize(), SpanSize(min_words=20), SpanSize(3, 0, 10**6, 10**7), SpanSize(2, 5, 10, 16)],
+)
 def test_exactly_the_sentences_of_later_spans_go(spark, many_partitions, size):
     draw = random.Random(1)
     stock = [sentence(draw, length) for length in (1, 1, 2, 3, 5, 8, 9, 12, 14, 31)]
@@ -70,6 +73,15 @@ def test_a_long_passage_cut_inside_sentences_loses_its_whole_ones(spark, lengths
     assert tuples(cleaned, "doc_id", "text") == list(enumerate(expected))
 
 
+def test_a_short_notice_of_three_sentences_survives_once(spark):
+    draw = random.Random(6)
+    # A made-up notice.
+    notice = "This site uses cookies. They help us to count you. Please say yes to them all."
+    own = [prose(draw, 4) + " " for _ in range(4)]
+    cleaned = remove_repeated_spans(documents(spark, enumerate(text + notice for text in own)))
+    assert tuples(cleaned, "doc_id", "text") == list(enumerate([own[0] + notice, *own[1:]]))
+
+
 def test_a_short_sentence_that_recurs_between_new_long_ones_stays(spark):
     draw = random.Random(5)
     texts = [f"{sentence(draw, 40)} Thank you. {sentence(draw, 40)}" for _ in range(20)]
@@ -91,7 +103,8 @@ def test_odd_rows_have_defined_results(spark):
         (5, "🙂 中文。" + shared.replace(" ", " \t") + f"\n“{own}”", f"🙂 中文。“{own}”"),
         (6, f"{long} {long}", f"{long} "),
         (7, "Yes. No. Yes.", "Yes. No. Yes."),
-        (8, "Yes. No. Yes.", "Yes. No. Yes."),
+        (8, "Yes. No. Yes.", ""),
+        (9, "Yes. No.", "Yes. No."),
     ]
     docs = with_clashing_columns(documents(spark, (case[:2] for case in cases)))
     cleaned = remove_repeated_spans(docs)
