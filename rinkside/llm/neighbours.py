@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from rinkside.llm.arrays import as_lists, bounds_of, ranges, run_bounds
 from rinkside.llm.batches import Batches, Columns, map_partitions
@@ -69,15 +70,16 @@ def nearest(
     are all vectors of their length with another id; queries with one id share a ranking. `score` is
     the inner product of the original vectors in double precision, and ties go to the smaller id.
 
-    Every task measures its recall against brute force on a few of its queries, and widens the
-    search until that reaches `target_recall`. Vectors so alike that the graph cannot rank them at
-    any width make it score its shard exactly.
+    Every task measures its recall against brute force on a few of its queries, drawn by hash, and
+    widens the search until that reaches `target_recall`. Vectors so alike that the graph cannot
+    rank them at any width make it score its shard exactly. No queries or no vectors give no rows.
     """
 
     def search(shard: Arrays, block: Arrays) -> Columns:
         vectors, asked = _matrix(shard, "copies"), _matrix(block, "ids")
         graph = Graph(_on_sphere(vectors), shard["neighbours"])
-        beam = _sufficient_beam(graph, vectors, asked[:PROBE_QUERIES], k + 1, target_recall)
+        probes = asked[np.argsort(_lots(block["ids"]))[:PROBE_QUERIES]]
+        beam = _sufficient_beam(graph, vectors, probes, k + 1, target_recall)
         if beam is None:
             return _exact_hits(shard, block, k)
         step = min(SEARCHES_IN_STEP, math.ceil(RESCORED_NUMBERS / (beam * asked.shape[1])))
@@ -141,6 +143,10 @@ def _search(
     return best_hits(hits, k).withColumnRenamed("id", "vec_id")
 
 
+def _lots(ids: np.ndarray) -> np.ndarray:
+    return np.array([xxh3_64_intdigest(own.tobytes()) for own in ids], np.uint64)
+
+
 def _matrix(arrays: Arrays, one_per_row: str) -> np.ndarray:
     return arrays["vectors"].reshape(len(arrays[one_per_row]), -1)
 

@@ -65,6 +65,17 @@ def test_recall_holds_among_vectors_that_differ_only_in_their_last_digits(spark)
     assert len({hit[::2] for hit in found} & {hit[::2] for hit in true}) >= 0.9 * len(true)
 
 
+def test_recall_holds_when_the_lowest_query_ids_are_the_easy_ones(spark):
+    draw = np.random.default_rng(4)
+    matrix = (1 + 1e-6 * draw.standard_normal((3000, 16))).astype("f4")
+    matrix[:600] = draw.standard_normal((600, 16)) - 1
+    vectors = vectors_frame(spark, enumerate(matrix.tolist()))
+    queries = vectors.where("vec_id < 60 OR vec_id BETWEEN 600 AND 699")
+    found = tuples(nearest(build_index(vectors), queries, 20))
+    true = by_brute_force(matrix, range(600, 700), 20)
+    assert len({hit[::2] for hit in found} & {hit[::2] for hit in true}) >= 0.9 * len(true)
+
+
 def test_odd_rows_have_defined_results(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     usable = [[1.0, 0.0], [2.0, 5.0], [2.0, -5.0], [-3.0, 0.0], [1.0, 1.0, 1.0], [2.0, 2.0, 2.0]]
