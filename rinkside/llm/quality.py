@@ -11,25 +11,25 @@ from rinkside.llm.arrays import as_binary, as_matrix
 from rinkside.llm.batches import Columns, map_texts, text_slices
 from rinkside.llm.frames import uniform, whole_text
 from rinkside.llm.positive_unlabelled import LinearModel, fit
-from rinkside.llm.text_features import text_features
+from rinkside.llm.text_features import WordFeatures, text_features
 from rinkside.llm.words import lower_words
 from rinkside.session import materialize, ship_package
 
 SAMPLE_SIZE = 10_000
 MIN_SCORE = 0.3
-# A word is a feature if its share of trusted and of unlabelled texts differs by so many standard
-# errors, and it is among the most telling ones.
+# A word is telling if its share of trusted and of unlabelled texts differs by so many standard
+# errors. All such words count; beyond this many, those with like evidence share a feature.
 MIN_EVIDENCE = 4.0
-MAX_TELLING_WORDS = 128
+WORD_FEATURES = 192
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    telling_words: np.ndarray
+    telling_words: WordFeatures
     classifier: LinearModel
 
 
-UNINFORMED = QualityModel(np.zeros(0, np.int64), LinearModel(np.zeros(1), intercept=0.0, prior=0.5))
+UNINFORMED = QualityModel(WordFeatures.of([], 1), LinearModel(np.zeros(1), 0.0, prior=0.5))
 
 
 def fit_quality_model(
@@ -86,8 +86,10 @@ def _sample(docs: DataFrame, size: int, seed: int) -> DataFrame:
     return materialize(texts.where(F.col("draw") < size / max(docs.count(), 1)).distinct())
 
 
-def _telling_words(trusted: DataFrame, unlabelled: DataFrame, known: int, mixed: int) -> np.ndarray:
-    """The sorted hashes of the words that set the `known` trusted texts apart from the `mixed`."""
+def _telling_words(
+    trusted: DataFrame, unlabelled: DataFrame, known: int, mixed: int
+) -> WordFeatures:
+    """The words that set the `known` trusted texts of a sample apart from the `mixed`."""
 
     def holders(sample: DataFrame, is_trusted: bool) -> DataFrame:
         def distinct_words(batch: pa.RecordBatch) -> Columns:
@@ -102,8 +104,8 @@ def _telling_words(trusted: DataFrame, unlabelled: DataFrame, known: int, mixed:
     error = F.sqrt(share * (1 - share) * (1 / known + 1 / mixed))
     telling = (
         uses.groupBy("word")
-        .agg(F.try_divide(F.abs(difference), error).alias("evidence"))
-        .where(F.col("evidence") >= MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "word")
+        .agg(F.try_divide(difference, error).alias("evidence"))
+        .where(F.abs("evidence") >= MIN_EVIDENCE)
+        .select("evidence", "word")
     )
-    return np.sort(np.array([row.word for row in telling.take(MAX_TELLING_WORDS)], np.int64))
+    return WordFeatures.of([word for _, word in sorted(telling.collect())], WORD_FEATURES)

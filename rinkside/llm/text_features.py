@@ -1,6 +1,8 @@
 """What a text looks like, in a fixed number of features that do not drift with its length."""
 
 import string
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,11 +39,26 @@ STRETCH_WORDS = 200
 PHRASE_WORDS = 5
 
 
-def text_features(texts: pa.Array, telling_words: np.ndarray) -> np.ndarray:
+class WordFeatures(NamedTuple):
+    """Sorted word `hashes`, and for each the one of `width` features that it switches on."""
+
+    hashes: np.ndarray
+    features: np.ndarray
+    width: int
+
+    @classmethod
+    def of(cls, hashes: Sequence[int], max_width: int) -> "WordFeatures":
+        """A feature for each word or, if they are too many, for each run of neighbouring ones."""
+        hashes, width = np.array(hashes, np.int64), min(len(hashes), max_width)
+        order = np.argsort(hashes)
+        return cls(hashes[order], order * width // max(len(hashes), 1), width)
+
+
+def text_features(texts: pa.Array, telling: WordFeatures) -> np.ndarray:
     """One row per non-null text, whose last number is 0 only if the text has no words.
 
-    It holds the shares of character classes, word lengths and repeats, which of the sorted word
-    hashes `telling_words` occur, and the text's size.
+    It holds the shares of character classes, word lengths and repeats, which of the `telling`
+    words occur, and the text's size.
     """
     words = lower_words(texts)
     holders, codes, uses = words.frequencies()
@@ -52,9 +69,10 @@ def text_features(texts: pa.Array, telling_words: np.ndarray) -> np.ndarray:
     shares = np.hstack([_byte_shares(texts), per_word / (words.counts[:, None] + SMOOTHING_WORDS)])
 
     hashes = hashes.view(np.int64)
-    tells = np.isin(hashes, telling_words)[codes]
-    present = np.zeros((len(texts), len(telling_words)))
-    present[holders[tells], np.searchsorted(telling_words, hashes[codes[tells]])] = 1
+    tells = np.isin(hashes, telling.hashes)[codes]
+    features = telling.features[np.searchsorted(telling.hashes, hashes[codes[tells]])]
+    present = np.zeros((len(texts), telling.width))
+    present[holders[tells], features] = 1
     size = np.log1p(np.minimum(words.counts, STRETCH_WORDS)) / 10
     return np.column_stack([shares, np.sqrt(shares), present, size])
 

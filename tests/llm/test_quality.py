@@ -1,12 +1,13 @@
 """The quality model on made-up prose and on text that is deliberately turned into junk."""
 
+import math
 import random
 import zlib
 
 import numpy as np
 import pytest
 
-from rinkside.llm import positive_unlabelled, recipe
+from rinkside.llm import positive_unlabelled, quality, recipe
 from rinkside.llm.quality import MIN_SCORE, fit_quality_model, keep_good, quality_score
 from rinkside.session import local_frame
 from tests.llm.corpus import documents, prose, tuples, with_clashing_columns
@@ -68,22 +69,43 @@ def test_a_model_that_could_memorize_its_examples_keeps_the_risk_from_going_nega
     assert as_negative[0] - 0.5 * as_negative[1] == pytest.approx(0, abs=0.02)
 
 
+@pytest.mark.parametrize("prior", [0.3, 0.99], ids=["risk above zero", "risk below zero"])
+def test_the_gradient_is_that_of_the_risk_summed_example_by_example(prior):
+    draw = np.random.default_rng(3)
+    known, mixed = two_clouds(draw, 30, 1)[0], two_clouds(draw, 50, 0.5)[0]
+    weights = np.array([1.0, 0.2, -0.3, 0.0, 0.5])
+
+    def objective(own):
+        def mean_loss(rows, label):
+            return sum(math.log1p(math.exp(-label * (row @ own))) for row in rows) / len(rows)
+
+        negatives = mean_loss(mixed, -1) - prior * mean_loss(known, -1)
+        assert (negatives < 0) == (prior > 0.5)
+        return -negatives if negatives < 0 else prior * mean_loss(known, 1) + negatives
+
+    steps = 1e-6 * np.eye(len(weights))
+    slopes = [(objective(weights + step) - objective(weights - step)) / 2e-6 for step in steps]
+    gradient = positive_unlabelled._risk_gradient(known, mixed, prior, weights)
+    assert gradient == pytest.approx(slopes, abs=1e-7)
+
+
 def test_unseen_documents_are_told_apart(spark, rows, model):
     right = [(score >= MIN_SCORE) == is_good(n) for n, score in scores(spark, model, rows[1000:])]
     assert np.mean(right) >= 0.98
     assert model.classifier.prior == pytest.approx(0.75, abs=0.06)
 
 
-def test_junk_that_differs_only_in_its_words_is_told_apart(spark):
+@pytest.mark.parametrize("lures", [["Casino"], ["Casino", "Tablet", "Ransom", "Dealer"]])
+def test_junk_that_differs_only_in_its_words_is_told_apart_however_many(spark, monkeypatch, lures):
+    monkeypatch.setattr(quality, "WORD_FEATURES", 3)
     draw = random.Random(2)
-    rows = [
-        (n, f"{prose(draw, 5)} {'Sunset' if is_good(n) else 'Casino'}. {prose(draw, 5)}")
-        for n in range(1200)
-    ]
+    telling = ("Sunset" if is_good(n) else lures[n // 4 % len(lures)] for n in range(1200))
+    rows = [(n, f"{prose(draw, 5)} {word}. {prose(draw, 5)}") for n, word in enumerate(telling)]
     trusted = [row for row in rows[:600] if is_good(row[0])]
     model = fit_quality_model(documents(spark, trusted), documents(spark, rows[:1000]))
     right = [(score >= MIN_SCORE) == is_good(n) for n, score in scores(spark, model, rows[1000:])]
     assert np.mean(right) >= 0.98
+    assert len(model.telling_words.hashes) == len(lures) + 1
 
 
 def test_odd_rows_have_defined_results(spark, rows, model):
