@@ -26,10 +26,11 @@ MAX_LOCAL_CELLS = 500_000
 MAX_SWEEPS = 1000
 MAX_WEIGHT = 1e9
 TOLERANCE = 1e-7
-UNMET_TARGETS = "the targets cannot all be met; one is off by %.2g of the mix"
 
 Target = Mapping[Any, float] | DataFrame
 Targets = Mapping[str, Target]
+# The cells' levels and `probability`, and the share of the mix by which a target is missed.
+Raked = tuple[DataFrame, float]
 
 log = logging.getLogger(__name__)
 
@@ -58,18 +59,19 @@ def mix(
     keys: Sequence[str] = ("doc_id",),
     seed: int = 0,
 ) -> DataFrame:
-    """Add each row's calibrated `probability`, and whether it is `sampled`.
+    """Add each row's calibrated `probability`, whether it is `sampled`, and `target_miss`.
 
     The sample is expected to hold `keep_share` of all `tokens`, divided as `targets` say: for each
     column, a share for each listed value, as a mapping or as a frame of `value` and `share`. Null
     is a value like any other. Values that a mapping does not list share what it leaves of 1, and
     those that a frame does not list get nothing. Nothing is drawn twice: a value with too few
-    tokens gives them all, and the others make up for it. Targets that contradict each other are
-    logged, and those of the last column hold.
+    tokens gives them all, and the others make up for it. Of targets that contradict each other,
+    those of the last column hold. `target_miss`, equal in all rows, is the largest share of the mix
+    by which any was still off in the last sweep; it is at most `TOLERANCE` if all are met.
 
     The draw is a hash of `seed` and the columns `keys`, so it is repeatable and repeated rows fare
-    alike. Null or negative `tokens` count as 0. All rows and columns are kept, but for any of the
-    two added names.
+    alike. Null or negative `tokens` count as 0. All rows, if any, and all columns are kept, but for
+    any of the three added names.
     """
     if not targets or not 0 < keep_share <= 1:
         raise ValueError("give at least one target, and a keep_share above 0 and at most 1")
@@ -81,19 +83,21 @@ def mix(
         cells = cells.join(shares.toDF(name, f"{name}_share"), name, "left")
     cells = materialize(cells.fillna(0))
     if cells.count() <= MAX_LOCAL_CELLS:
-        lookup = F.broadcast(_rake_in_memory(cells, list(levels), keep_share))
+        lookup, miss = _rake_in_memory(cells, list(levels), keep_share)
     else:
-        lookup = broadcast_if_small(_rake_by_joins(cells, list(levels), keep_share))
+        lookup, miss = _rake_by_joins(cells, list(levels), keep_share)
+    if miss > TOLERANCE:
+        log.warning("the targets cannot all be met; one is off by %.2g of the mix", miss)
 
     draw = uniform(F.lit(seed), *(F.col("row")[key] for key in keys))
-    probability = F.col("probability")
-    return enrich(docs, levels, lookup, probability=probability, sampled=draw < probability)
+    added = {"probability": F.col("probability"), "sampled": draw < F.col("probability")}
+    return enrich(docs, levels, broadcast_if_small(lookup), **added, target_miss=F.lit(miss))
 
 
 def rake(
     levels: np.ndarray, tokens: np.ndarray, shares: Sequence[np.ndarray], keep_share: float
-) -> np.ndarray:
-    """Each cell's probability: the product of one factor per column, cut off at 1.
+) -> tuple[np.ndarray, float]:
+    """Each cell's probability, the product of one factor per column cut off at 1, and the miss.
 
     Cell `i` holds `tokens[i]` and has level `levels[c, i]` of column `c`, whose levels should get
     `shares[c]` of the tokens that are kept.
@@ -113,9 +117,7 @@ def rake(
             weights = np.clip(weights * factors[own], 1 / MAX_WEIGHT, MAX_WEIGHT) * wanted
         if miss <= TOLERANCE * budget:
             break
-    else:
-        log.warning(UNMET_TARGETS, miss / budget)
-    return np.minimum(weights, 1)
+    return np.minimum(weights, 1), float(miss / (budget or 1))
 
 
 def _affordable(shares: np.ndarray, supply: np.ndarray, budget: float) -> np.ndarray:
@@ -129,21 +131,21 @@ def _affordable(shares: np.ndarray, supply: np.ndarray, budget: float) -> np.nda
         exhausted |= goal > supply
 
 
-def _rake_in_memory(cells: DataFrame, names: list[str], keep_share: float) -> DataFrame:
+def _rake_in_memory(cells: DataFrame, names: list[str], keep_share: float) -> Raked:
     """The levels and `probability` of few cells, without a job for each step of raking."""
     table = cells.toArrow().sort_by([(name, "ascending") for name in names])
-    levels, shares, probabilities = [], [], np.empty(0)
+    levels, shares, probabilities, miss = [], [], np.empty(0), 0.0
     for name in names:
         _, firsts, own = np.unique(table[name].to_numpy(), return_index=True, return_inverse=True)
         levels.append(own)
         shares.append(table[f"{name}_share"].to_numpy()[firsts])
     if len(table):
-        probabilities = rake(np.array(levels), table["tokens"].to_numpy(), shares, keep_share)
+        probabilities, miss = rake(np.array(levels), table["tokens"].to_numpy(), shares, keep_share)
     lookup = table.select(names).append_column("probability", pa.array(probabilities))
-    return cells.sparkSession.createDataFrame(lookup)
+    return cells.sparkSession.createDataFrame(lookup), miss
 
 
-def _rake_by_joins(cells: DataFrame, names: list[str], keep_share: float) -> DataFrame:
+def _rake_by_joins(cells: DataFrame, names: list[str], keep_share: float) -> Raked:
     """The levels and `probability` of any number of cells, by the same steps as in `rake`."""
     tokens, weight = F.col("tokens"), F.col("weight")
     wanted = reduce(and_, (F.col(f"{name}_share") > 0 for name in names)).cast("double")
@@ -170,9 +172,7 @@ def _rake_by_joins(cells: DataFrame, names: list[str], keep_share: float) -> Dat
             step.unpersist()
         if miss <= TOLERANCE * budget:
             break
-    else:
-        log.warning(UNMET_TARGETS, miss / budget)
-    return cells.select(*names, probability.alias("probability"))
+    return cells.select(*names, probability.alias("probability")), miss / (budget or 1)
 
 
 def _affordable_goals(cells: DataFrame, name: str, budget: float) -> DataFrame:

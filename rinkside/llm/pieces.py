@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from rinkside.llm.arrays import bounds_of, ranges
 from rinkside.llm.batches import Columns, map_texts
 from rinkside.llm.frames import whole_text
-from rinkside.llm.words import CACHED_SLICE_BYTES, WordCache, spaced_words
+from rinkside.llm.words import CACHED_SLICE_BYTES, WordCache, Words, spaced_words
 
 SEQUENCE_TOKENS = 2048
 ID_TYPE = np.dtype("<u4")
@@ -49,6 +49,11 @@ def tokenize_pieces(
     return map_texts(texts, cut, PIECE_SCHEMA, CACHED_SLICE_BYTES)
 
 
+def count_ids(texts: pa.Array, words: Words, tokenizer_path: str) -> np.ndarray:
+    """How many ids each of some texts has, given also their `spaced_words`."""
+    return _encoder(tokenizer_path).count(texts, words)
+
+
 class _Encoder:
     """A tokenizer that encodes each distinct word once, if its ids never depend on the next."""
 
@@ -58,8 +63,14 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._cache = WordCache(self._ids, pa.list_(pa.uint32()))
         probe = pa.array([SPACING_PROBE])
-        separable = np.array_equal(self._by_word(probe)[0], self._by_text(probe)[0])
-        self.encode = self._by_word if separable else self._by_text
+        self._is_separable = np.array_equal(self._by_word(probe)[0], self._by_text(probe)[0])
+        self.encode = self._by_word if self._is_separable else self._by_text
+
+    def count(self, texts: pa.Array, words: Words) -> np.ndarray:
+        if not self._is_separable:
+            return self._by_text(texts)[1]
+        lengths = pc.list_value_length(self._cache.lookup(words.vocabulary)).to_numpy()
+        return words.totals(lengths[words.codes])
 
     def _ids(self, texts: Sequence[str]) -> list[list[int]]:
         return [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]

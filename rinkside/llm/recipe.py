@@ -39,6 +39,6 @@ def fit_from_labels(docs: DataFrame, labels: DataFrame) -> LinearModel:
 
 
 def balanced_mix(docs: DataFrame) -> DataFrame:
-    """Draw half of the words, with sources, languages and topics at the roots of their shares."""
-    described = describe_documents(docs)
+    """Draw half of the tokens, with sources, languages and topics at the root of their share."""
+    described = describe_documents(docs, tokenizer_path(PACKING_TOKENIZER))
     return mix(described, tempered_targets(described, MIXED_COLUMNS), keys=("doc_id", "text_id"))

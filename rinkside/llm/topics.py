@@ -1,16 +1,19 @@
 """Topic labels and sizes for corpora that come without them, to mix by."""
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkside.llm.arrays import as_binary, as_matrix
 from rinkside.llm.batches import Batches, Columns, map_partitions, map_texts
 from rinkside.llm.frames import text_hash, whole_text
-from rinkside.llm.words import lower_words
+from rinkside.llm.pieces import count_ids
+from rinkside.llm.words import CACHED_SLICE_BYTES, Words, spaced_words
 from rinkside.session import materialize
 
 TOPICS = 8
@@ -22,12 +25,13 @@ KEPT_SCHEMA = "doc_id bigint, text_id bigint, source string, lang string, tokens
 Grouping = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
-def describe_documents(docs: DataFrame, topics: int = TOPICS) -> DataFrame:
-    """Each row's `doc_id`, `text_id`, `source`, `lang`, `tokens` (its words) and `topic`.
+def describe_documents(docs: DataFrame, tokenizer_path: str, topics: int = TOPICS) -> DataFrame:
+    """Each row's `doc_id`, `text_id`, `source`, `lang`, `tokens` by this tokenizer, and `topic`.
 
     Topics are found by spherical k-means over the hashed word counts of all documents. What all
     texts of a language have in common is taken out first, so that topics cut across languages.
-    A text without words has topic 0. Other columns are ignored.
+    Texts of any length are read whole; a null or empty one has no tokens and topic 0. Other columns
+    are ignored, and no rows give none.
     """
     rows = docs.select(
         F.col("doc_id").cast("bigint"),
@@ -36,7 +40,8 @@ def describe_documents(docs: DataFrame, topics: int = TOPICS) -> DataFrame:
         F.col("lang").cast("string"),
         whole_text().alias("text"),
     )
-    profiles = materialize(map_texts(rows, _profile, f"{KEPT_SCHEMA}, profile binary"))
+    profile, schema = partial(_profile, tokenizer_path), f"{KEPT_SCHEMA}, profile binary"
+    profiles = materialize(map_texts(rows, profile, schema, CACHED_SLICE_BYTES))
     profiles = profiles.withColumn("slot", F.pmod(F.xxhash64("lang"), F.lit(LANGUAGE_SLOTS)))
     languages = _mean_directions(profiles, lambda points, slots: (points, slots), LANGUAGE_SLOTS)
 
@@ -59,15 +64,18 @@ def describe_documents(docs: DataFrame, topics: int = TOPICS) -> DataFrame:
     return materialize(map_partitions(profiles, label, f"{KEPT_SCHEMA}, topic int"))
 
 
-def _profile(batch: pa.RecordBatch) -> Columns:
-    """The roots of each text's word counts, hashed with signs into a vector of small integers."""
-    words = lower_words(batch["text"])
+def _profile(tokenizer_path: str, batch: pa.RecordBatch) -> Columns:
+    """Each text's tokens, and the roots of its word counts hashed with signs into a vector."""
+    spaced = spaced_words(batch["text"])
+    tokens = count_ids(batch["text"], spaced, tokenizer_path)
+    plain = pc.utf8_lower(pc.utf8_trim_whitespace(spaced.vocabulary)).dictionary_encode()
+    words = Words(plain.dictionary, plain.indices.to_numpy()[spaced.codes], spaced.bounds)
     owners, codes, uses = words.frequencies()
     signs, places = np.divmod(words.hashes() % (2 * PROFILE_SIZE), PROFILE_SIZE)
     cells = owners * PROFILE_SIZE + places.astype(np.int64)[codes]
     sums = np.bincount(cells, np.sqrt(uses) * (2.0 * signs - 1)[codes], len(batch) * PROFILE_SIZE)
     profiles = np.rint(127 * _unit(sums.reshape(len(batch), -1))).astype(np.int8)
-    return *batch.drop_columns("text").columns, words.counts, as_binary(profiles)
+    return *batch.drop_columns("text").columns, tokens, as_binary(profiles)
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:

@@ -13,7 +13,7 @@ SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe ri so tu va wé xi yo zü".spli
 INTERNAL_NAMES = (
     "row text_id doc_order cuts span start end path size slot shard serial position level_0 "
     "probability sampled score rank id host tokens topic removed_chars offset sequence_id _key "
-    "segment band block count window words place shingle"
+    "segment band block count window words place shingle target_miss"
 ).split()
 
 

@@ -4,9 +4,11 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from rinkside.llm import mixing
 from rinkside.llm.mixing import mix, rake, tempered_targets
+from rinkside.llm.recipe import PACKING_TOKENIZER, tokenizer_path
 from rinkside.llm.topics import describe_documents
 from rinkside.session import local_frame
 from tests.llm.corpus import tuples, with_clashing_columns, words
@@ -16,31 +18,70 @@ HALVES = np.array([0.5, 0.5])
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 
 
+def describe(docs):
+    return describe_documents(docs, tokenizer_path(PACKING_TOKENIZER), topics=4)
+
+
 def test_raking_meets_the_margins_and_keeps_the_odds_ratio():
     tokens = np.array([800.0, 100.0, 200.0, 100.0])
-    kept = tokens * rake(TWO_BY_TWO, tokens, [HALVES, HALVES], 0.1)
+    kept = tokens * rake(TWO_BY_TWO, tokens, [HALVES, HALVES], 0.1)[0]
     assert kept == pytest.approx([40, 20, 20, 40], rel=1e-5)
 
 
 def test_a_cell_that_runs_out_is_made_up_for_by_its_neighbours():
     tokens = np.array([800.0, 100.0, 200.0, 100.0])
-    kept = tokens * rake(TWO_BY_TWO, tokens, [HALVES, HALVES], 0.3)
+    kept = tokens * rake(TWO_BY_TWO, tokens, [HALVES, HALVES], 0.3)[0]
     assert kept == pytest.approx([100, 80, 80, 100], rel=1e-5)
 
 
 def test_a_value_that_runs_out_gives_all_it_has():
     shares = [np.array([0.5, 0.3, 0.2, 0.0])]
     tokens = np.array([10.0, 500.0, 400.0, 90.0])
-    kept = tokens * rake(np.arange(4)[None], tokens, shares, 0.51)
+    kept = tokens * rake(np.arange(4)[None], tokens, shares, 0.51)[0]
     assert kept == pytest.approx([10, 300, 200, 0])
 
 
-def test_of_contradictory_targets_the_last_holds(caplog):
-    probabilities = rake(np.array([[0, 1]] * 2), np.ones(2), [HALVES, np.array([0.2, 0.8])], 0.5)
-    assert probabilities == pytest.approx([0.2, 0.8])
+def test_of_contradictory_targets_the_last_holds_and_the_miss_is_returned(spark, caplog):
+    docs = spark.range(2).selectExpr("id AS doc_id", "id AS source", "id AS lang", "1 AS tokens")
+    mixed = mix(docs, {"source": {0: 0.5, 1: 0.5}, "lang": {0: 0.2, 1: 0.8}})
+    found = np.array(tuples(mixed, "probability", "target_miss"))
+    assert found == pytest.approx(np.array([[0.2, 0.3], [0.8, 0.3]]))
     assert "cannot all be met" in caplog.text
 
 
+def test_probabilities_equal_those_of_raking_document_by_document(spark):
+    draw, targets = random.Random(2), {"a": [0.2, 0.5, 0.3], "b": [0.6, 0.4], "c": [0.5, 0.5]}
+    rows = [
+        (n, draw.randint(1, 99), *(draw.randrange(len(own)) for own in targets.values()))
+        for n in range(200)
+    ]
+    weights, budget = [1.0] * len(rows), 0.1 * sum(row[1] for row in rows)
+    for _ in range(50):
+        for column, shares in enumerate(targets.values(), start=2):
+            drawn = Counter()
+            for row in rows:
+                drawn[row[column]] += row[1] * weights[row[0]]
+            for row in rows:
+                weights[row[0]] *= shares[row[column]] * budget / drawn[row[column]]
+
+    docs = local_frame(spark, rows, "doc_id int, tokens int, a int, b int, c int")
+    mixed = mix(docs, {name: dict(enumerate(own)) for name, own in targets.items()}, 0.1)
+    _, probabilities, misses = zip(*tuples(mixed, "doc_id", "probability", "target_miss"))
+    assert probabilities == pytest.approx(weights) and max(misses) <= mixing.TOLERANCE
+
+
+def test_shares_are_of_tokens_even_in_a_language_without_spaces(spark):
+    draw, tokenizer = random.Random(3), Tokenizer.from_file(tokenizer_path(PACKING_TOKENIZER))
+    rows = [(n, " ".join(words(draw, 60)), "en", "a") for n in range(30)]
+    rows += [(n, "".join(draw.choices("冰球比赛", k=90)), "zh", "a") for n in range(30, 50)]
+    described = describe(local_frame(spark, rows, DOCUMENTS))
+    mixed = mix(described, {"lang": {"en": 0.3, "zh": 0.7}}, keep_share=0.2)
+    drawn = Counter()
+    for (_, text, lang, _), (_, probability) in zip(rows, tuples(mixed, "doc_id", "probability")):
+        drawn[lang] += probability * len(tokenizer.encode(text, add_special_tokens=False))
+    assert drawn["zh"] / drawn.total() == pytest.approx(0.7)
+
+
 def test_the_sample_has_the_target_shares_of_all_three_columns(spark):
     def corpus(partitions):
         return spark.range(0, 60_000, 1, partitions).selectExpr(
@@ -87,7 +128,7 @@ def test_each_of_a_thousand_sources_gets_its_own_target(spark):
 
 def test_a_tiny_share_is_still_a_target():
     shares = [np.array([1e-8, 1 - 1e-8])]
-    assert rake(np.arange(2)[None], 1e9 * shares[0], shares, 0.5) == pytest.approx([0.5, 0.5])
+    assert rake(np.arange(2)[None], 1e9 * shares[0], shares, 0.5)[0] == pytest.approx([0.5, 0.5])
 
 
 def test_raking_by_joins_equals_raking_in_memory(spark, monkeypatch):
@@ -121,12 +162,12 @@ def test_texts_on_one_subject_share_a_topic_in_any_partitioning(spark):
     draw = random.Random(1)
     common, subjects = words(draw, 30), [words(draw, 40) for _ in range(4)]
     texts = [" ".join(draw.choices(common + subjects[n % 4], k=300)) for n in range(200)]
-    odd = [(None, None, None, None), (200, "", "en", "a"), (201, "word " * 200_000, "en", "a")]
+    odd = [(None, None, None, None), (200, "", "en", "a"), (201, " word" * 200_000, "en", "a")]
     rows = [(n, text, "en", "a") for n, text in enumerate(texts)] + odd * 2
     docs = with_clashing_columns(local_frame(spark, rows, DOCUMENTS))
 
-    described = tuples(describe_documents(docs.repartition(3), 4), "doc_id", "tokens", "topic")
-    assert described == tuples(describe_documents(docs.coalesce(1), 4), "doc_id", "tokens", "topic")
+    described = tuples(describe(docs.repartition(3)), "doc_id", "tokens", "topic")
+    assert described == tuples(describe(docs.coalesce(1)), "doc_id", "tokens", "topic")
     assert described[:2] + described[-4:-2] == [(None, 0, 0)] * 2 + [(200, 0, 0)] * 2
     assert described[-1][1] == 200_000
     pairs = Counter((doc_id % 4, topic) for doc_id, _, topic in described[2:-4])

@@ -17,7 +17,7 @@ import corpus_pipeline
 from rinkside.llm import queries, recipe, sql
 from rinkside.session import local_frame, materialize
 from tests.comparing import assert_matches_sql
-from tests.llm.corpus import edited, prose, tuples, with_clashing_columns
+from tests.llm.corpus import documents, edited, prose, tuples, with_clashing_columns
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -141,6 +141,28 @@ def test_each_stage_takes_effect_on_odd_rows_with_extra_columns(spark, tmp_path)
     assert ids(packed.where(F.col("piece") == 0)) == ids(mixed)
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        (corpus_pipeline.deduplicate, [1, 4]),
+        (corpus_pipeline.remove_repeats, [4]),
+        (corpus_pipeline.pack, [None, 1, 1, 2, 3, 4]),
+    ],
+)
+def test_a_stage_on_its_own_takes_null_and_empty_texts(spark, stage, kept):
+    rows = [(None, None), (1, None), (1, None), (2, ""), (3, " \n"), (4, "Some words.")]
+    result = stage(spark, docs := with_clashing_columns(documents(spark, rows)), "")
+    assert tuples(result, "doc_id") == [(doc_id,) for doc_id in kept]
+    assert stage is corpus_pipeline.pack or result.dtypes == docs.dtypes
+
+
+def test_mixing_on_its_own_draws_half_of_the_tokens_among_null_and_empty_texts(spark):
+    rows = [(n, [None, "", "word"][n % 3], None, None, None) for n in range(300)]
+    drawn = tuples(corpus_pipeline.mix_sources(spark, local_frame(spark, rows, DOCUMENTS), ""))
+    assert set(drawn) < set(rows)
+    assert 35 < sum(text == "word" for _, text, *_ in drawn) < 65
+
+
 @pytest.mark.parametrize("text", ["NULL", "X'61FF62'"], ids=["null", "not UTF-8"])
 def test_a_corpus_of_one_unreadable_text_is_counted_and_packed(spark, tmp_path, text):
     docs = spark.sql(f"SELECT 1L AS doc_id, CAST({text} AS string) AS text")
