@@ -73,6 +73,7 @@ def top_matches(
     `ln(1 + (N - df + 0.5) / (df + 0.5)) * tf * (k1 + 1) / (tf + k1 * (1 - b + b * dl / avgdl))`.
     Ties go to the smaller `doc_id`. Only documents that share a term are returned, so a null or
     empty query has no rows. Rows with one `query_id` are one query; those with none are ignored.
+    No queries or an empty index give no rows.
     """
     words = F.aggregate("doc_lengths", F.lit(0).cast("bigint"), lambda total, n: total + n)
     documents, length = index.agg(F.sum(F.size("doc_ids")), F.sum(words)).first()

@@ -34,7 +34,8 @@ def jaccard_classes(
 
     Words lie between white space and are compared in lower case. A text shorter than a shingle is
     one shingle, so null, empty and blank texts are copies of each other. So are repeated rows.
-    A class without any id has a null `class_id`. Other columns are ignored.
+    A class without any id has a null `class_id`. Very long texts are compared whole, other columns
+    are ignored, and no rows give none.
     """
     texts = _linked_texts(docs, search, shingle_words)
     rows = docs.select(F.col("doc_id").cast("bigint"), text_hash().alias("text_id"))

@@ -28,7 +28,7 @@ def with_shard(
     100 times the number of shards to keep them within 1% of each other.
 
     Equal keys share a shard, as do all null keys, so key by something that tells rows apart.
-    All rows and columns are kept, but for a column named `shard`, which is replaced.
+    All rows, if any, and all columns are kept, but for a column named `shard`, which is replaced.
     """
     owners = F.split(F.lit(",".join(map(str, fill_table(shards, slots)))), ",").cast("array<int>")
     one_row = rows.sparkSession.range(1, numPartitions=1)

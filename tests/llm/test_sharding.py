@@ -1,5 +1,7 @@
 import re
+import struct
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +17,20 @@ def test_shards_take_turns_at_their_first_free_preference(monkeypatch):
     assert fill_table([2, 0, 1], 7) == [1, 0, 1, 0, 2, 2, 0]
 
 
+@pytest.mark.parametrize(("shards", "slots"), [([4], 2), ([9, 2, 5], 13), (range(17), 211)])
+def test_the_table_equals_one_filled_from_whole_permutations(shards, slots):
+    wishes, table = {}, [None] * slots
+    for shard in sorted(shards):
+        first, step = struct.unpack(">QQ", sha256(str(shard).encode()).digest()[:16])
+        wishes[shard] = [(first + n * (step % (slots - 1) + 1)) % slots for n in range(slots)]
+        assert sorted(wishes[shard]) == list(range(slots))
+    while None in table:
+        for shard, own in wishes.items():
+            if free := [slot for slot in own if table[slot] is None]:
+                table[free[0]] = shard
+    assert fill_table(shards, slots) == table
+
+
 def test_shards_own_equally_many_slots():
     assert set(Counter(fill_table(range(100))).values()) == {655, 656}
 
