@@ -2,7 +2,7 @@
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the input
 tables. All but the last return documents with the columns they were given, extra ones included.
-An empty input gives an empty output.
+Texts of any length are read whole, and an empty input gives an empty output.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,18 +38,20 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occurred before, recount `n_chars`, and drop documents left without text.
 
-    Null ids come last, and rows with one id lose nothing to each other.
+    So null and empty texts go. Null ids come last, and rows with one id lose nothing to each other.
     """
     cut = remove_repeated_spans(boxed(spread(docs), {"doc_id": doc_order(), "text": F.col("text")}))
     row = F.col("row").withField("text", F.col("text"))
-    row = row.withField("n_chars", F.length("text").cast("bigint"))
+    if "n_chars" in docs.columns:
+        row = row.withField("n_chars", F.length("text").cast("bigint"))
     return cut.where(F.col("text").rlike(r"\S")).select(row.alias("row")).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw half of the words, evening out sources, languages and topics.
+    """Draw half of the tokens, evening out sources, languages and topics.
 
-    A null source or language is a value of its own, and repeated rows stay or go together.
+    A null source or language is a value of its own, and repeated rows stay or go together. A null
+    or empty text weighs nothing, and has the chance of its source, language and topic.
     """
     drawn = recipe.balanced_mix(spread(docs)).where("sampled")
     keys = drawn.select(doc_order().alias("doc_order"), "text_id")
