@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from rinkside.llm.frames import boxed, doc_keys, whole_text
 from rinkside.session import broadcast_if_small, materialize
 
-# A run of lower-case letters, digits and anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Spelled by what a word holds, since Java matches a negated list of ranges many times slower.
+WORD = r"[0-9a-z\P{ASCII}]+"
 # The sieve has at most two to this power rows, of 64 bits each.
 SIEVE_BITS = 20
 # Documents are walked in runs of so many words, so that no row carries a long one whole.
