@@ -27,6 +27,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Split a join's hot key even where the next aggregation then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A table has a few dozen partitions, which are listed sooner than a job for it is started.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Wide rows make generated methods so long that the JVM would only ever interpret them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }

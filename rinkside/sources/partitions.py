@@ -8,7 +8,9 @@ to a new numbered folder, and a read takes each partition from the newest comple
     feature_snapshots/version=00000002/game_season=20242025/month=2025-01/
 """
 
+import re
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from hashlib import md5
 from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
@@ -22,11 +24,18 @@ Partition = tuple[str | None, ...]
 
 # How Spark spells null in a folder name.
 _NULL = "__HIVE_DEFAULT_PARTITION__"
+_PLAIN_SEASON = "[0-9]{1,20}"
 
 
 def season_partition(season: Column) -> Column:
     """A season as a folder name: itself if it is a number, and else a hash, whatever its text."""
-    return F.when(season.rlike(r"^[0-9]{1,20}\z"), season).otherwise(F.md5(season))
+    return F.when(season.rlike(rf"^{_PLAIN_SEASON}\z"), season).otherwise(F.md5(season))
+
+
+def season_folder(season: str | None) -> str | None:
+    """What `season_partition` makes of one season."""
+    is_plain = season is None or re.fullmatch(_PLAIN_SEASON, season)
+    return season if is_plain else md5(season.encode()).hexdigest()
 
 
 class PartitionedFolder:

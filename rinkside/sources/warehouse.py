@@ -12,7 +12,12 @@ from rinkside.operators.diff import BEFORE, as_inserted, differs
 from rinkside.operators.merge import INCOMING, allot_ids, insert_missing, upsert, with_keys_of
 from rinkside.session import MAX_BROADCAST_ROWS, local_frame, materialize, new_run_folder
 from rinkside.sources.folders import VersionedFolder, exists
-from rinkside.sources.partitions import Partition, PartitionedFolder, season_partition
+from rinkside.sources.partitions import (
+    Partition,
+    PartitionedFolder,
+    season_folder,
+    season_partition,
+)
 from rinkside.tables import GAME_SEASON, GAMES, Table
 
 # In the stream of a followed table, a number that rises with every write; 0 for landed rows.
@@ -59,12 +64,13 @@ class Warehouse:
 
     def read_season(self, table: Table, season: str | None) -> DataFrame:
         """The rows that are kept under one season; None stands for unknown games."""
+        name = season_folder(season)
         if self.is_written(table):
-            rows = self.read_partitions(table)
+            partitions = self._folder_of(table).partitions()
+            rows = self.read_partitions(table, [each for each in partitions if each[0] == name])
         else:
             rows = self.with_partition(table, self.read_input(table))
-        wanted = season_partition(F.lit(season).cast("string"))
-        return rows.where(F.col(GAME_SEASON).eqNullSafe(wanted)).drop(*table.partition_columns)
+        return rows.where(F.col(GAME_SEASON).eqNullSafe(name)).drop(*table.partition_columns)
 
     def read_partitions(
         self, table: Table, partitions: Collection[Partition] | None = None

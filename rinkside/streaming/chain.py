@@ -54,8 +54,9 @@ def follow_feed_to_predictions(warehouse: Warehouse, clock: Clock, pace: Pace =
 
 def game_board(warehouse: Warehouse) -> DataFrame:
     """Every game with key figures of its snapshot, its label and its current probability."""
-    games = overview(warehouse, warehouse.read(GAMES)).drop("home_team")
-    return games.join(warehouse.read(GAME_PROBABILITIES).drop("as_of_ts_utc"), "game_id", "left")
+    games = overview(warehouse, warehouse.read(GAMES), warehouse.read(FEATURE_SNAPSHOTS))
+    probabilities = warehouse.read(GAME_PROBABILITIES).drop("as_of_ts_utc")
+    return games.drop("home_team").join(probabilities, "game_id", "left")
 
 
 def _withdraw_superseded(warehouse: Warehouse, rebuilt: DataFrame) -> None:
