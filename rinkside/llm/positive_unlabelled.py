@@ -59,17 +59,26 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
 
 
 def minimize_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> LinearModel:
-    """Minimize the non-negative risk with the logistic loss, by full-batch Adam."""
-    centre, spread = unlabelled.mean(axis=0), np.maximum(unlabelled.std(axis=0), MIN_SPREAD)
-    known, mixed = (
-        np.column_stack([(rows - centre) / spread, np.ones(len(rows))])
-        for rows in (positives, unlabelled)
-    )
-    strength = PENALTY / len(known) + PENALTY_PER_VARIANCE * mixed.var(axis=0).sum()
+    """Minimize the non-negative risk with the logistic loss, by full-batch Adam.
+
+    The examples are copied only once, and stay in their own precision.
+    """
+    centre, deviation = unlabelled.mean(axis=0), unlabelled.std(axis=0)
+    spread = np.maximum(deviation, MIN_SPREAD)
+
+    def standardized(rows: np.ndarray) -> np.ndarray:
+        with_intercept = np.ones((len(rows), len(centre) + 1), rows.dtype)
+        np.subtract(rows, centre, out=with_intercept[:, :-1])
+        with_intercept[:, :-1] /= spread
+        return with_intercept
+
+    known, mixed = standardized(positives), standardized(unlabelled)
+    strength = PENALTY / len(known) + PENALTY_PER_VARIANCE * ((deviation / spread) ** 2).sum()
     penalty = np.append(np.full(len(centre), strength), 0)
     weights, momentum, variance = np.zeros((3, len(penalty)))
     for step in range(1, STEPS + 1):
-        gradient = _risk_gradient(known, mixed, prior, weights) + penalty * weights
+        gradient = _risk_gradient(known, mixed, prior, weights.astype(known.dtype))
+        gradient = gradient + penalty * weights
         momentum += 0.1 * (gradient - momentum)
         variance += 0.01 * (gradient**2 - variance)
         scale = np.sqrt(variance / (1 - 0.99**step)) + 1e-8

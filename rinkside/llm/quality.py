@@ -48,12 +48,12 @@ def fit_quality_model(
     words = _telling_words(*samples, *sizes)
 
     def describe(batch: pa.RecordBatch) -> Columns:
-        return batch["draw"], as_binary(text_features(batch["text"], words))
+        return batch["draw"], as_binary(text_features(batch["text"], words).astype(np.float32))
 
     def features(sample: DataFrame) -> np.ndarray:
         rows = map_texts(sample, describe, "draw double, features binary")
         first = rows.orderBy("draw").limit(sample_size).toArrow()
-        return as_matrix(first["features"].combine_chunks(), np.float64)
+        return as_matrix(first["features"].combine_chunks(), np.float32)
 
     return QualityModel(words, fit(*map(features, samples)))
 
