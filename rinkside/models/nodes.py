@@ -4,6 +4,7 @@ Rounds and nodes count from 1. Node n sends values below its threshold to node 2
 node 2n + 1. Features are given by name, so the table outlives any change of the catalogue.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -59,12 +60,12 @@ class TabledTrees:
         """
 
         def leaf_value(tree: Column) -> Column:
-            def descend(place: Column, _: Column) -> Column:
-                node = tree["nodes"][place]
-                value = F.coalesce(F.get("features", node["feature"]), F.lit(0.0))
-                return F.coalesce(node["left"] + (value >= node["threshold"]).cast("int"), place)
+            def descend(node: Column, _: Column) -> Column:
+                is_below = F.col("features")[node["feature"]] < node["threshold"]
+                child = tree["nodes"][F.when(is_below, node["left"]).otherwise(node["right"])]
+                return F.when(node["is_leaf"], node).otherwise(child)
 
-            return tree["nodes"][F.aggregate(tree["levels"], F.lit(0), descend)]["leaf_value"]
+            return F.aggregate(tree["levels"], tree["nodes"][0], descend)["leaf_value"]
 
         forest = F.col("_forest")
         margin = F.aggregate(forest, F.lit(0.0), lambda total, tree: total + leaf_value(tree))
@@ -78,12 +79,15 @@ class TabledTrees:
         )
         # In the order of the ids, the children of the k-th split are at the places 2k - 1 and 2k.
         splits = F.count("feature").over(Window.partitionBy("boost_round").orderBy("node_id"))
-        feature = F.array_position(F.lit(list(FEATURE_NAMES)), F.col("feature")) - 1
+        place = F.array_position(F.lit(list(FEATURE_NAMES)), F.col("feature")).cast("int") - 1
+        as_for_zero = F.when(F.col("threshold") > 0, math.inf).otherwise(-math.inf)
         node = F.struct(
             "node_id",
-            feature.cast("int").alias("feature"),
-            "threshold",
+            F.col("feature").isNull().alias("is_leaf"),
+            F.greatest(place, F.lit(0)).alias("feature"),
+            F.when(place >= 0, F.col("threshold")).otherwise(as_for_zero).alias("threshold"),
             (2 * splits - 1).cast("int").alias("left"),
+            (2 * splits).cast("int").alias("right"),
             "leaf_value",
         )
         levels = F.array_repeat(F.lit(0), F.length(F.bin(F.max("node_id"))) - 1)
