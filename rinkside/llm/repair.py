@@ -156,7 +156,10 @@ def _in_python(function: Callable, result_type: str, *columns: Column | str) ->
 
 
 def _routes(marked: DataFrame) -> DataFrame:
-    """The states in which the best plan enters and leaves each segment, and its `first_turn`."""
+    """The states in which the best plan enters and leaves each segment, and its `first_turn`.
+
+    The task that routes a conversation holds at most 16 small tuples per segment, and no text.
+    """
 
     def route(segments: Iterator[dict]) -> Iterator[tuple]:
         first_turn, ways = 0, [[Passage(**way) for way in own["ways"]] for own in segments]
