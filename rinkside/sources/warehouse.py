@@ -20,8 +20,10 @@ from rinkside.sources.partitions import (
 )
 from rinkside.tables import GAME_SEASON, GAMES, Table
 
-# In the stream of a followed table, a number that rises with every write; 0 for landed rows.
+# In the stream of a followed table: a number that rises with every write, 0 for landed rows, and
+# whether that write took the row out.
 CHANGE_NO = "change_no"
+IS_REMOVED = "is_removed"
 
 # Is shown the rows that a merge is about to insert or update, each with the row `before` it.
 Announce = Callable[[DataFrame], None]
@@ -83,16 +85,19 @@ class Warehouse:
         path = f"{self.data_dir}/{table.name}.parquet"
         if table.must_exist and not exists(self.spark, path):
             raise FileNotFoundError(f"{self.data_dir} has no {table.name}.parquet")
-        return self._scan(table, path)
+        return self._scan(table.schema, path)
 
     def history(self, table: Table) -> DataFrame:
-        """All rows that `stream` would deliver if it were started now."""
-        return self.read_input(table).union(self._scan(table, self._changes_path(table)))
+        """All rows that `stream` would deliver if it were started now, but for removals."""
+        logged = self._scan(_log_schema(table), self._changes_path(table))
+        added = logged.where(~F.col(IS_REMOVED)).drop(CHANGE_NO, IS_REMOVED)
+        return self.read_input(table).union(added)
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The files of an input table as they land, and of a followed table each changed row.
 
-        If a merge is stopped before it ends and is run again, its rows can come twice.
+        A removed row has only its key. If a merge is stopped before it ends and is run again, its
+        rows can come twice.
         """
 
         def files(folder: str, name: str, schema: str) -> DataFrame:
@@ -106,8 +111,8 @@ class Warehouse:
         if not table.followed:
             return landed
         folder, _, name = self._changes_path(table).rpartition("/")
-        changed = files(folder, name, f"{table.schema}, {CHANGE_NO} int")
-        return landed.withColumn(CHANGE_NO, F.lit(0)).union(changed)
+        landed = landed.withColumns({CHANGE_NO: F.lit(0), IS_REMOVED: F.lit(False)})
+        return landed.union(files(folder, name, _log_schema(table)))
 
     def with_partition(self, table: Table, rows: DataFrame) -> DataFrame:
         """The table's columns of `rows`, and the partition that each belongs in as of now."""
@@ -156,13 +161,13 @@ class Warehouse:
             self._exchange(table, leaving, changes, announce)
 
     def replace(self, table: Table, keys: DataFrame, rows: DataFrame | None = None) -> None:
-        """Take out the rows with these keys and put in `rows`, whatever their versions.
-
-        Streams that follow the table are told of the rows put in, but not of those taken out.
-        """
+        """Take out the rows with these keys and put in `rows`, whatever their versions."""
         if rows is None:
             rows = local_frame(self.spark, [], table.schema)
         rows = rows.selectExpr(*table.columns)
+        if table.followed:
+            gone = with_keys_of(keys, rows, table.key, present=False)
+            self._log(table, gone.select(*table.key), is_removed=True)
         keys = keys.select(*table.key).union(rows.select(*table.key))
         if not self.is_written(table):
             self._publish(table, as_inserted(rows), None)
@@ -234,9 +239,12 @@ class Warehouse:
         if announce is not None:
             announce(changes)
         if table.followed:
-            number = f"{self.folder(table.name).next_number()} AS {CHANGE_NO}"
-            logged = changes.selectExpr(*table.columns, number)
-            logged.write.mode("append").parquet(self._changes_path(table))
+            self._log(table, changes.selectExpr(*table.columns), is_removed=False)
+
+    def _log(self, table: Table, rows: DataFrame, is_removed: bool) -> None:
+        number = self.folder(table.name).next_number()
+        logged = rows.withColumns({CHANGE_NO: F.lit(number), IS_REMOVED: F.lit(is_removed)})
+        logged.write.mode("append").parquet(self._changes_path(table))
 
     def _changes_path(self, table: Table) -> str:
         return f"{self.output_dir}/{table.name}_changes"
@@ -245,10 +253,14 @@ class Warehouse:
         folder = PartitionedFolder(self.folder(table.name), table.partition_columns)
         return self._table_folders.setdefault(table.name, folder)
 
-    def _scan(self, table: Table, path: str) -> DataFrame:
+    def _scan(self, schema: str, path: str) -> DataFrame:
         if not exists(self.spark, path):
-            return local_frame(self.spark, [], table.schema)
-        return self.spark.read.schema(table.schema).parquet(path)
+            return local_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
+
+def _log_schema(table: Table) -> str:
+    return f"{table.schema}, {CHANGE_NO} int, {IS_REMOVED} boolean"
 
 
 def _complete(table: Table, rows: DataFrame, now: datetime | None) -> DataFrame:

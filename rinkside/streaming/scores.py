@@ -10,7 +10,7 @@ from rinkside.functions.probability import forecast_columns
 from rinkside.models.linear import newest_saved_model
 from rinkside.operators.metrics import PROBABILITY
 from rinkside.session import materialize
-from rinkside.sources.warehouse import CHANGE_NO, Warehouse
+from rinkside.sources.warehouse import CHANGE_NO, IS_REMOVED, Warehouse
 from rinkside.streaming.runner import CATCH_UP, Pace, for_each_batch
 from rinkside.streaming.standings import LIVE_SNAPSHOTS
 from rinkside.tables import (
@@ -27,7 +27,7 @@ from rinkside.tracking.log import COUNTED_KEY, PREDICTION_ORDER, last_before_sta
 from rinkside.tracking.performance import daily_scores
 
 # A live snapshot is newer than a stored one, and a rebuilt one is newer than the one that landed.
-_SNAPSHOT_VERSION = {"is_live": "boolean", CHANGE_NO: "int"}
+_SNAPSHOT_VERSION = {"is_live": "boolean", CHANGE_NO: "int", IS_REMOVED: "boolean"}
 SCORED_SNAPSHOTS = Table(
     "scored_snapshots",
     {
@@ -63,15 +63,15 @@ SCOREBOARD = Table(
 def score_arriving_snapshots(warehouse: Warehouse, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep one forecast per snapshot from the newest saved logistic model, and return them all.
 
-    Snapshots come as they land, are rebuilt or are refreshed live. The forecast of a newer version
-    replaces that of an older one, in whichever order they come.
+    Snapshots come as they land, are rebuilt, are refreshed live or are taken back. What becomes of
+    a newer version replaces the forecast of an older one, in whichever order they come.
     """
     model = newest_saved_model(warehouse.read(MODEL_RUNS))
 
     def arriving(table: Table) -> DataFrame:
         is_live = F.lit(table is LIVE_SNAPSHOTS).alias("is_live")
         snapshots = warehouse.stream(table, pace.files_per_batch)
-        return snapshots.select(*EXAMPLE_KEY, "feature_json", is_live, CHANGE_NO)
+        return snapshots.select(*EXAMPLE_KEY, "feature_json", is_live, CHANGE_NO, IS_REMOVED)
 
     def apply(snapshots: DataFrame, _: int) -> None:
         forecasts = model.score(with_feature_array(snapshots)).select(
@@ -82,7 +82,7 @@ def score_arriving_snapshots(warehouse: Warehouse, pace: Pace = CATCH_UP) -> Dat
     if model is not None:
         source = arriving(FEATURE_SNAPSHOTS).union(arriving(LIVE_SNAPSHOTS))
         for_each_batch(warehouse, SCORED_SNAPSHOTS.name, source, apply, pace)
-    return warehouse.read(SCORED_SNAPSHOTS).drop(*_SNAPSHOT_VERSION)
+    return warehouse.read(SCORED_SNAPSHOTS).where(~F.col(IS_REMOVED)).drop(*_SNAPSHOT_VERSION)
 
 
 def follow_scoreboard(warehouse: Warehouse, pace: Pace = CATCH_UP) -> None:
@@ -96,8 +96,9 @@ def follow_scoreboard(warehouse: Warehouse, pace: Pace = CATCH_UP) -> None:
         games = warehouse.read(GAMES)
         warehouse.merge(COUNTED_PREDICTIONS, materialize(last_before_start(batch, games)))
         results = warehouse.read(OUTCOMES).select("game_id", "home_win")
-        counted = _of_touched_days(warehouse.read(COUNTED_PREDICTIONS), batch, games)
-        warehouse.merge(SCOREBOARD, materialize(daily_scores(counted.join(results, "game_id"))))
+        counted = materialize(_of_touched_days(warehouse.read(COUNTED_PREDICTIONS), batch, games))
+        recounted = materialize(daily_scores(counted.join(results, "game_id")))
+        warehouse.replace(SCOREBOARD, counted.withColumnRenamed("day", "game_day"), recounted)
 
     predictions, forecasts, outcomes = (
         warehouse.stream(each, pace.files_per_batch) for each in (PREDICTIONS, FORECASTS, OUTCOMES)
