@@ -48,6 +48,8 @@ def map_texts(
         for batch in batches:
             for rows in text_slices(batch["text"], slice_bytes):
                 yield function(batch[rows])
+        # An idle worker would otherwise hold on to what its largest slice needed.
+        pa.default_memory_pool().release_unused()
 
     return map_partitions(frame, run, schema)
 
