@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by inner product, with one HNSW graph per shard.
 
-Vectors are dealt to shards by hash, so shards are even whatever the data, and equal vectors in a
-shard share one node. The index is a table with one row of flat arrays per graph; it can be written
-as Parquet and searched again.
+Vectors that point alike share a shard, so a query searches only the few shards near it, and equal
+vectors in a shard share one node. The index is a table with one row of flat arrays per graph; it
+can be written as Parquet and searched again.
 """
 
 import math
@@ -12,30 +12,35 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from rinkside.llm.arrays import as_lists, bounds_of, ranges, run_bounds
 from rinkside.llm.batches import Batches, Columns, map_partitions
-from rinkside.llm.hnsw import DEGREE, NO_NODE, SEARCHES_IN_STEP, Graph
-from rinkside.llm.searching import Arrays, best_hits, deal, search_shards
-from rinkside.session import materialize
+from rinkside.llm.cells import WIDEST_GAP, Cells, sample
+from rinkside.llm.hnsw import NO_NODE, SEARCHES_IN_STEP, Graph
+from rinkside.llm.searching import HITS_SCHEMA, Arrays, arrays_of, best_hits, search_routes
+from rinkside.session import materialize, ship_package
 
-MIN_SHARDS = 6
 # The numbers, components and neighbours together, in a shard and in a block of queries.
 SHARD_NUMBERS = 4_000_000
 BLOCK_NUMBERS = 1_000_000
 SEARCH_BEAM = 64
 MAX_BEAM = 2048
 PROBE_QUERIES = 48
+ROUTE_PROBES = 256
 TARGET_RECALL = 0.95
+# The share of the allowed misses that may lie in shards to which a query is not sent.
+ROUTING_MISSES = 0.2
 RESCORED_NUMBERS = 2_000_000
 # How far, relative to the largest possible score, the order of a sum can move its result.
 ROUNDING = 1e-12
 
 # Given some queries, pairs of a query's place among them and a node to score for it.
 Finder = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+# Given a shard and a block of queries of its vectors' length, their hits.
+Search = Callable[[Arrays, Arrays], Columns]
 
 
 def build_index(vectors: DataFrame, shard_numbers: int = SHARD_NUMBERS) -> DataFrame:
@@ -43,22 +48,27 @@ def build_index(vectors: DataFrame, shard_numbers: int = SHARD_NUMBERS) -> DataF
 
     Rows without an id take no part, nor do vectors that are null, zero, or hold a null or
     non-finite component. Repeated rows count once, and other columns are ignored. Vectors of
-    different lengths get graphs of their own. Node `i` of a graph stands for `copies[i]` ids.
+    different lengths get graphs of their own. Node `i` of a graph stands for `copies[i]` ids. Only
+    the shards' centres are fitted on a sample (see `cells`). No vectors give an empty index.
     """
+    rows = _usable(vectors)
+    cells = Cells.fit(rows, shard_numbers)
 
     def build(batches: Batches) -> Iterator[Columns]:
-        for ids, matrix in _by_length(batches):
-            distinct, nodes = np.unique(matrix, axis=0, return_inverse=True)
-            order = np.random.default_rng(0).permutation(len(distinct))
-            distinct, nodes = distinct[order], np.argsort(order)[nodes.ravel()]
-            graph = Graph.build(_on_sphere(distinct))
-            by_node = ids[np.argsort(nodes, kind="stable")]
-            yield map(as_lists, (by_node, np.bincount(nodes), distinct.ravel(), graph.neighbours))
-
-    rows = _dealt(vectors, shard_numbers, MIN_SHARDS)
-    vector_type = dict(rows.dtypes)["embedding"]
-    schema = f"ids array<bigint>, copies array<int>, vectors {vector_type}, neighbours array<int>"
-    return materialize(map_partitions(rows, build, schema))
+        if batches := list(batches):
+            stored = pa.concat_batches(batches)
+            shard = stored["shard"][0].as_py()
+            for length in pc.list_value_length(stored["embedding"]).unique().to_pylist():
+                graph = _graph_arrays(_of_length(stored, length))
+                yield [shard], *map(as_lists, (cells.centre_of(shard), *graph))
+
+    placed = rows.withColumn("shard", cells.home_shard())
+    placed = placed.repartitionById(max(cells.shards, 1), F.col("shard").cast("int"))
+    schema = (
+        "shard bigint, centre array<float>, ids array<bigint>, copies array<int>, "
+        f"vectors {dict(rows.dtypes)['embedding']}, neighbours array<int>"
+    )
+    return materialize(map_partitions(placed, build, schema))
 
 
 def nearest(
@@ -70,27 +80,32 @@ def nearest(
     are all vectors of their length with another id; queries with one id share a ranking. `score` is
     the inner product of the original vectors in double precision, and ties go to the smaller id.
 
-    Every task measures its recall against brute force on a few of its queries, drawn by hash, and
-    widens the search until that reaches `target_recall`. Vectors so alike that the graph cannot
-    rank them at any width make it score its shard exactly. No queries or no vectors give no rows.
+    Recall is measured against brute force twice, each time on queries drawn by hash. Over the whole
+    index, that sets how far from its own cell a query is sent. In each task, it widens the graph
+    search until both together reach `target_recall`. Vectors so alike that the graph cannot rank
+    them at any width make a task score its shard exactly. No queries or no vectors give no rows.
     """
+    routing_recall = 1 - ROUTING_MISSES * (1 - target_recall)
 
     def search(shard: Arrays, block: Arrays) -> Columns:
         vectors, asked = _matrix(shard, "copies"), _matrix(block, "ids")
         graph = Graph(_on_sphere(vectors), shard["neighbours"])
         probes = asked[np.argsort(_lots(block["ids"]))[:PROBE_QUERIES]]
-        beam = _sufficient_beam(graph, vectors, probes, k + 1, target_recall)
+        beam = _sufficient_beam(graph, vectors, probes, k + 1, target_recall / routing_recall)
         if beam is None:
             return _exact_hits(shard, block, k)
         step = min(SEARCHES_IN_STEP, math.ceil(RESCORED_NUMBERS / (beam * asked.shape[1])))
         return _rescored(shard, block, partial(_found_nodes, graph, beam), step, k)
 
-    return _search(index, queries, search, k)
+    cells, asking = Cells.of_index(index), _asking(queries)
+    gap = _sufficient_gap(index, cells, asking, k, routing_recall)
+    return _search(index, asking, cells.shards_within(gap, k + 1), search, k)
 
 
 def exact_nearest(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """What `nearest` approximates, by scoring every vector of the index for every query."""
-    return _search(index, queries, partial(_exact_hits, k=k), k)
+    everywhere = Cells.of_index(index).shards_within(WIDEST_GAP, k + 1)
+    return _search(index, _asking(queries), everywhere, partial(_exact_hits, k=k), k)
 
 
 def measure_recall(index: DataFrame, queries: DataFrame, k: int) -> float | None:
@@ -100,10 +115,10 @@ def measure_recall(index: DataFrame, queries: DataFrame, k: int) -> float | None
     return true.agg(F.avg(F.coalesce("found", F.lit(0)))).first()[0]
 
 
-def _dealt(vectors: DataFrame, numbers_per_part: int, min_parts: int) -> DataFrame:
-    """The distinct usable rows, in partitions of about `numbers_per_part` numbers."""
+def _usable(vectors: DataFrame) -> DataFrame:
+    ship_package(vectors.sparkSession)
     single = dict(vectors.dtypes)["embedding"] == "array<float>"
-    usable = vectors.select(
+    return vectors.select(
         F.col("vec_id").cast("bigint"),
         F.col("embedding").cast("array<float>" if single else "array<double>"),
     ).where(
@@ -111,36 +126,63 @@ def _dealt(vectors: DataFrame, numbers_per_part: int, min_parts: int) -> DataFra
         & F.forall("embedding", lambda x: F.abs(x) < math.inf)
         & F.exists("embedding", lambda x: x != 0)
     )
-    numbers = usable.agg(F.sum(F.size("embedding") + DEGREE)).first()[0] or 0
-    parts = max(min_parts, math.ceil(numbers / numbers_per_part))
-    return deal(usable.distinct(), F.struct("vec_id", "embedding"), parts)
 
 
-def _by_length(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """A partition's sorted ids and their vectors, for each length of vector."""
-    if batches := list(batches):
-        rows = pa.concat_batches(batches).sort_by("vec_id")
-        lengths = pc.list_value_length(rows["embedding"])
-        for length in lengths.unique():
-            ids, vectors = rows.filter(pc.equal(lengths, length)).columns
-            yield ids.to_numpy(), vectors.flatten().to_numpy().reshape(len(ids), -1)
+def _asking(queries: DataFrame) -> DataFrame:
+    return materialize(_usable(queries).distinct())
+
+
+def _of_length(rows: pa.RecordBatch, length: int) -> Arrays:
+    """The `ids` (the first column) and flat `vectors` of the rows whose vectors are so long."""
+    rows = rows.filter(pc.equal(pc.list_value_length(rows["embedding"]), length))
+    return {"ids": rows.column(0).to_numpy(), "vectors": rows["embedding"].flatten().to_numpy()}
+
+
+def _graph_arrays(rows: Arrays) -> tuple[np.ndarray, ...]:
+    """The `ids`, `copies`, `vectors` and `neighbours` of the graph of these rows."""
+    distinct, nodes = np.unique(_matrix(rows, "ids"), axis=0, return_inverse=True)
+    order = np.random.default_rng(0).permutation(len(distinct))
+    nodes, ids = np.unique([np.argsort(order)[nodes.ravel()], rows["ids"]], axis=1)
+    graph = Graph.build(_on_sphere(distinct[order]))
+    return ids.copy(), np.bincount(nodes), distinct[order].ravel(), graph.neighbours
 
 
 def _search(
-    index: DataFrame, queries: DataFrame, search: Callable[[Arrays, Arrays], Columns], k: int
+    index: DataFrame, queries: DataFrame, shards: Column, search: Search, k: int
 ) -> DataFrame:
-    def pack(batches: Batches) -> Iterator[Columns]:
-        for ids, matrix in _by_length(batches):
-            yield as_lists(ids), as_lists(matrix.ravel())
+    """Search the `shards` that each query names, and merge their hits."""
+    query_id, shard = F.col("vec_id").alias("query_id"), F.explode(shards).alias("shard")
+    routes = queries.select(query_id, "embedding", shard)
+    share = F.size("embedding") / BLOCK_NUMBERS
+    hits = search_routes(index, routes, share, partial(_search_comparable, search))
+    return best_hits(hits, k).withColumnRenamed("id", "vec_id")
 
-    def search_same_length(shard: Arrays, block: Arrays) -> Columns:
-        comparable = _matrix(shard, "copies").shape[1] == _matrix(block, "ids").shape[1]
-        return search(shard, block) if comparable else ([], [], [])
 
-    rows = _dealt(queries, BLOCK_NUMBERS, 1)
-    blocks = materialize(map_partitions(rows, pack, "ids array<bigint>, vectors array<double>"))
-    hits = search_shards(index, blocks, search_same_length)
-    return best_hits(hits, k).withColumnRenamed("id", "vec_id")
+def _search_comparable(search: Search, shard: Arrays, queries: pa.RecordBatch) -> Columns:
+    """Search a shard with those of the queries that are as long as its vectors."""
+    block = _of_length(queries, _matrix(shard, "copies").shape[1])
+    if not len(block["ids"]):
+        return [], [], []
+    return search(shard, block | {"vectors": block["vectors"].astype(np.float64)})
+
+
+def _sufficient_gap(
+    index: DataFrame, cells: Cells, queries: DataFrame, k: int, recall: float
+) -> float:
+    """The narrowest gap whose cells hold this share of some queries' true `k` nearest."""
+    if not (count := queries.count()):
+        return 0.0
+    probes = sample(queries, ROUTE_PROBES, count).sort_by("vec_id")
+
+    def score(batches: Batches) -> Iterator[Columns]:
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            hits = _search_comparable(partial(_exact_hits, k=k), arrays_of(row), probes)
+            gaps = cells.gaps_to(row["shard"].as_py(), probes["embedding"])
+            yield *hits, gaps[probes["vec_id"].to_numpy().searchsorted(hits[0])]
+
+    true = best_hits(map_partitions(index, score, f"{HITS_SCHEMA}, gap float"), k, "gap")
+    gaps = [min(row.gap, WIDEST_GAP) for row in true.select("gap").collect()]
+    return float(np.quantile(gaps, recall, method="higher")) if gaps else 0.0
 
 
 def _lots(ids: np.ndarray) -> np.ndarray:

@@ -4,14 +4,18 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from rinkside.llm.batches import Batches, Columns, map_partitions
+from rinkside.session import broadcast_if_small, materialize, ship_package
 
 HITS_SCHEMA = "query_id bigint, id bigint, score double"
+_HITS = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float64()})
 # The hits of so many tasks are merged before a query's hits meet in one place.
 MERGE_FAN_IN = 4096
+# Partitions per block of routed queries: with some to spare, two blocks seldom share a task.
+PARTITIONS_PER_BLOCK = 4
 
 Arrays = dict[str, np.ndarray]
 
@@ -21,6 +25,47 @@ def deal(rows: DataFrame, key: Column, parts: int) -> DataFrame:
     return rows.repartitionById(parts, F.pmod(F.xxhash64(key), F.lit(parts)).cast("int"))
 
 
+def arrays_of(row: pa.StructScalar) -> Arrays:
+    """The array columns of a stored row."""
+    lists = ((name, value) for name, value in row.items() if isinstance(value, pa.ListScalar))
+    return {name: value.values.to_numpy() for name, value in lists}
+
+
+def search_routes(
+    shards: DataFrame,
+    routes: DataFrame,
+    share: Column,
+    search: Callable[[Arrays, pa.RecordBatch], Columns],
+) -> DataFrame:
+    """The `query_id`, `id` and `score` of the hits that `search` finds where queries are sent.
+
+    A row of `routes` sends a `query_id` to a `shard`, and fills this `share` of a block. A shard
+    that draws many queries is copied to one task per block; one that draws none is not moved.
+    """
+
+    def run(stored: pa.Table, asked: pa.Table) -> pa.Table:
+        hits = []
+        if len(stored) and len(asked):
+            block = pa.concat_batches(asked.drop_columns(["shard", "block"]).to_batches())
+            block = block.sort_by("query_id")
+            hits = [search(arrays_of(row), block) for row in stored.to_struct_array()]
+        return pa.Table.from_batches([pa.record_batch(list(own), _HITS) for own in hits], _HITS)
+
+    ship_package(shards.sparkSession)
+    routes = materialize(routes)
+    loads = materialize(routes.groupBy("shard").agg(F.ceil(F.sum(share)).alias("blocks")))
+    partitions = PARTITIONS_PER_BLOCK * (loads.agg(F.sum("blocks")).first()[0] or 1)
+    loads = broadcast_if_small(loads)
+
+    def by_block(rows: DataFrame, block: Column) -> GroupedData:
+        numbered = rows.join(loads, "shard").withColumn("block", block).drop("blocks")
+        return numbered.repartition(partitions, "shard", "block").groupBy("shard", "block")
+
+    copies = by_block(shards, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    blocks = by_block(routes, F.pmod(F.xxhash64("query_id"), "blocks"))
+    return copies.cogroup(blocks).applyInArrow(run, HITS_SCHEMA)
+
+
 def search_shards(
     shards: DataFrame, blocks: DataFrame, search: Callable[[Arrays, Arrays], Columns]
 ) -> DataFrame:
@@ -30,13 +75,10 @@ def search_shards(
     each where it lies, so neither side is shuffled or broadcast.
     """
 
-    def arrays(row: pa.StructScalar) -> Arrays:
-        return {name: column.values.to_numpy() for name, column in row.items()}
-
     def run(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             for shard, block in zip(batch["shard"], batch["block"], strict=True):
-                yield search(arrays(shard), arrays(block))
+                yield search(arrays_of(shard), arrays_of(block))
 
     tasks = shards.select(F.struct("*").alias("shard")).join(
         blocks.select(F.struct("*").alias("block")).hint("shuffle_replicate_nl")
@@ -44,10 +86,10 @@ def search_shards(
     return map_partitions(tasks, run, HITS_SCHEMA)
 
 
-def best_hits(hits: DataFrame, k: int) -> DataFrame:
-    """Each query's `k` best hits, with their `rank` from 1. Ties go to the smaller id."""
+def best_hits(hits: DataFrame, k: int, *columns: str) -> DataFrame:
+    """Each query's `k` best hits, with `rank` from 1 and `columns`. Ties go to the smaller id."""
     hits = hits.withColumn("tasks", F.floor(F.spark_partition_id() / MERGE_FAN_IN))
     for group in (["query_id", "tasks"], ["query_id"]):
         best_first = Window.partitionBy(*group).orderBy(F.desc("score"), "id")
         hits = hits.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
-    return hits.select("query_id", "rank", "id", "score")
+    return hits.select("query_id", "rank", "id", "score", *columns)

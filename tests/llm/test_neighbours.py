@@ -3,8 +3,10 @@ import math
 import numpy as np
 import pytest
 
+from rinkside.llm import neighbours
 from rinkside.llm.hnsw import DEGREE, NO_NODE, Graph
 from rinkside.llm.neighbours import build_index, exact_nearest, measure_recall, nearest
+from rinkside.llm.searching import search_routes
 from rinkside.session import local_frame
 from tests.llm.corpus import tuples, with_clashing_columns
 
@@ -76,6 +78,40 @@ def test_recall_holds_when_the_lowest_query_ids_are_the_easy_ones(spark):
     assert len({hit[::2] for hit in found} & {hit[::2] for hit in true}) >= 0.9 * len(true)
 
 
+def test_queries_visit_only_the_shards_near_them(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    topics = draw.standard_normal((40, 24))
+    matrix = (topics[draw.integers(40, size=6000)] + draw.normal(0, 0.2, (6000, 24))).astype("f4")
+    vectors = vectors_frame(spark, enumerate(matrix.tolist()))
+    index, visits = build_index(vectors, shard_numbers=30_000), []
+
+    def counting(shards, routes, *rest):
+        visits.append(routes.count())
+        return search_routes(shards, routes, *rest)
+
+    monkeypatch.setattr(neighbours, "search_routes", counting)
+    hits = nearest(index, vectors.where("vec_id % 5 = 0"), 20)
+    found, true = tuples(hits), by_brute_force(matrix, range(0, 6000, 5), 20)
+    assert [hit[:2] for hit in found] == [hit[:2] for hit in true]
+    assert len({hit[::2] for hit in found} & {hit[::2] for hit in true}) >= 0.95 * len(true)
+    assert visits[0] < 0.2 * 1200 * index.count()
+    assert "CartesianProduct" not in hits._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_crowded_cell_is_split_and_a_lonely_query_still_gets_all_its_hits(spark, monkeypatch):
+    draw = np.random.default_rng(6)
+    matrix = np.zeros((1500, 4), "f4")
+    matrix[:, 0] = draw.uniform(1, 2, 1500)
+    matrix[0] = [-1, 1, 0, 0]
+    vectors = vectors_frame(spark, enumerate(matrix.tolist()))
+    index = build_index(vectors)
+    assert max(len(row.ids) for row in index.select("ids").collect()) < 350
+
+    monkeypatch.setattr(neighbours, "BLOCK_NUMBERS", 400)
+    found = tuples(nearest(index, vectors.where("vec_id % 5 = 0"), 20))
+    assert found == by_brute_force(matrix, range(0, 1500, 5), 20)
+
+
 def test_odd_rows_have_defined_results(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     usable = [[1.0, 0.0], [2.0, 5.0], [2.0, -5.0], [-3.0, 0.0], [1.0, 1.0, 1.0], [2.0, 2.0, 2.0]]
@@ -91,3 +127,5 @@ def test_odd_rows_have_defined_results(spark):
     nothing = vectors_frame(spark, [])
     assert nearest(index, nothing, 20).collect() == []
     assert nearest(build_index(nothing), vectors, 20).collect() == []
+    repeated = build_index(vectors_frame(spark, [(7, [3.0, 1.0])] * 50_000))
+    assert tuples(nearest(repeated, vectors.where("vec_id = 0"), 20)) == [(0, 1, 7, 3.0)]
