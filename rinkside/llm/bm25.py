@@ -4,6 +4,11 @@ Shards are cut from the documents where they lie, so indexing shuffles nothing a
 is never gathered. The number of documents, their mean length and each term's document frequency
 are summed over all shards. A document therefore scores the same in any shard, and the best of the
 shards' best are exactly the best of the corpus.
+
+A few pilot shards are searched first, and give each query a floor. A query that can beat its floor
+only by rare terms is then sent to just the shards that might hold a better document. The others,
+such as most whole texts, need nearly every shard; they are read in blocks where the shards lie,
+since a copy of them per shard would outgrow the corpus.
 """
 
 import math
@@ -15,26 +20,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rinkside.llm.arrays import as_lists, run_bounds
+from rinkside.llm.arrays import as_lists, bounds_of, run_bounds
 from rinkside.llm.batches import Batches, Columns, map_partitions, map_texts, text_slices
 from rinkside.llm.frames import per_key, whole_text
-from rinkside.llm.searching import Arrays, best_hits, deal, search_shards
+from rinkside.llm.searching import Arrays, best_hits, deal, search_routes, search_shards
+from rinkside.llm.term_bounds import SCORE_UNIT, promising_shards, term_peaks, with_key_terms
 from rinkside.llm.wand import PostingLists
 from rinkside.llm.words import terms
 from rinkside.session import materialize
 
 K1 = 1.2
 B = 0.75
-# A term's score is rounded up to a multiple of this, so that sums are the same in any order.
-SCORE_UNIT = 2.0**-32
 SHARD_POSTINGS = 2_500_000
 BLOCK_TERMS = 1_000_000
-# One in so many shards is searched first; its hits give the others a threshold to start from.
-PILOT_STEP = 6
+# A query is routed if it is certain to visit at most this share of the shards.
+ROUTED_SHARE = 0.5
 INDEX_SCHEMA = (
-    "doc_ids array<bigint>, doc_lengths array<int>, "
-    "terms array<bigint>, list_sizes array<int>, docs array<int>, uses array<int>"
+    "doc_ids array<bigint>, doc_lengths array<int>, terms array<bigint>, list_sizes array<int>, "
+    "docs array<int>, uses array<int>, most_uses array<int>, least_spacings array<int>"
 )
+TERM_COLUMNS = ["query_id", "term", "weight", "floor"]
 
 
 def build_index(docs: DataFrame, shard_postings: int = SHARD_POSTINGS) -> DataFrame:
@@ -61,7 +66,8 @@ def build_index(docs: DataFrame, shard_postings: int = SHARD_POSTINGS) -> DataFr
         if parts:
             yield _invert(parts)
 
-    return materialize(map_partitions(_identified(docs, "doc_id"), index, INDEX_SCHEMA))
+    shards = map_partitions(_identified(docs, "doc_id"), index, INDEX_SCHEMA)
+    return materialize(shards.withColumn("shard", F.monotonically_increasing_id()))
 
 
 def top_matches(
@@ -76,18 +82,38 @@ def top_matches(
     No queries or an empty index give no rows.
     """
     words = F.aggregate("doc_lengths", F.lit(0).cast("bigint"), lambda total, n: total + n)
-    documents, length = index.agg(F.sum(F.size("doc_ids")), F.sum(words)).first()
+    shards, documents, length = index.agg(
+        F.count("*"), F.zeroifnull(F.sum(F.size("doc_ids"))), F.sum(words)
+    ).first()
     mean_length = length / documents if length else 1.0
     search = partial(_search, k=k, k1=k1, b=b, mean_length=mean_length)
-    asked = materialize(_weighted_terms(index, queries, documents or 0))
+    peaks = term_peaks(index, k1, b, mean_length)
+    asked = materialize(_weighted_terms(peaks, queries, documents))
+
+    pilots = max(math.ceil(math.sqrt(shards)), 1)
+    drawn = index.select("shard").orderBy(F.xxhash64("shard")).take(pilots)
+    is_pilot = F.col("shard").isin([row.shard for row in drawn])
+    pilot = materialize(index.where(is_pilot).repartitionByRange(pilots, "shard"))
+    cores = index.sparkSession.sparkContext.defaultParallelism
+    blocks = _query_blocks(asked.withColumn("floor", F.lit(0.0)), max(cores // pilots, 1))
+    first = materialize(best_hits(search_shards(pilot, blocks, search), k))
 
-    is_pilot = F.pmod(F.xxhash64(F.get("doc_ids", 0)), F.lit(PILOT_STEP)) == 0
-    blocks = _query_blocks(asked.withColumn("floor", F.lit(0.0)))
-    first = materialize(best_hits(search_shards(index.where(is_pilot), blocks, search), k))
     just_below = (F.col("score") - SCORE_UNIT).alias("floor")
     floors = first.where(F.col("rank") == k).select("query_id", just_below)
-    blocks = _query_blocks(asked.join(floors, "query_id", "left").fillna({"floor": 0.0}))
-    hits = search_shards(index.where(~is_pilot), blocks, search).union(first.drop("rank"))
+    keyed = materialize(with_key_terms(asked.join(floors, "query_id", "left").fillna(0.0, "floor")))
+    is_routed = F.col("key_lists") <= ROUTED_SHARE * shards
+    routed = keyed.where(is_routed)
+    visits = promising_shards(routed, peaks.where(~is_pilot))
+    routes, rest = routed.select(TERM_COLUMNS).join(visits, "query_id"), index.where(~is_pilot)
+
+    def search_routed(shard: Arrays, rows: pa.RecordBatch) -> Columns:
+        return search(shard, {f"{name}s": rows[name].to_numpy() for name in TERM_COLUMNS})
+
+    hits = (
+        first.drop("rank")
+        .union(search_routes(rest, routes, F.lit(1 / BLOCK_TERMS), search_routed))
+        .union(search_shards(rest, _query_blocks(keyed.where(~is_routed), 1), search))
+    )
     return best_hits(hits, k).withColumnRenamed("id", "doc_id")
 
 
@@ -96,19 +122,24 @@ def _identified(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _invert(parts: list[tuple[np.ndarray, ...]]) -> Columns:
-    """Empty `parts` into a shard, with documents numbered by id and postings sorted by term."""
+    """Empty `parts` into a shard, with documents numbered by id and postings sorted by term.
+
+    A posting's spacing is its document's length per use of the term, rounded down.
+    """
     ids, lengths, hashes, docs, uses = map(np.concatenate, zip(*parts, strict=True))
     parts.clear()
     by_id = np.argsort(ids, kind="stable")
     docs = np.argsort(by_id).astype(np.int32)[docs]
     vocabulary, numbers, sizes = np.unique(hashes, return_inverse=True, return_counts=True)
     order = np.argsort(numbers << 32 | docs)
-    arrays = ids[by_id], lengths[by_id], vocabulary, sizes, docs[order], uses[order]
+    lengths, docs, uses, starts = lengths[by_id], docs[order], uses[order], bounds_of(sizes)[:-1]
+    extremes = np.maximum.reduceat(uses, starts), np.minimum.reduceat(lengths[docs] // uses, starts)
+    arrays = ids[by_id], lengths, vocabulary, sizes, docs, uses, *extremes
     return [as_lists(array) for array in arrays]
 
 
-def _weighted_terms(index: DataFrame, queries: DataFrame, documents: int) -> DataFrame:
-    """Each query's distinct terms that the corpus has, with their `weight` in all of it."""
+def _weighted_terms(peaks: DataFrame, queries: DataFrame, documents: int) -> DataFrame:
+    """Each query's distinct known terms, with `weight`, `peak` and `holders` over all shards."""
 
     def split(batch: pa.RecordBatch) -> Columns:
         words = terms(batch["text"])
@@ -116,21 +147,23 @@ def _weighted_terms(index: DataFrame, queries: DataFrame, documents: int) -> Dat
         return batch["query_id"].take(owners), words.hashes().view(np.int64)[codes]
 
     asked = map_texts(_identified(queries, "query_id"), split, "query_id bigint, term bigint")
-    lists = index.select(F.inline(F.arrays_zip("terms", "list_sizes"))).toDF("term", "size")
-    frequencies = per_key(lists, "term", F.sum("size").alias("df"))
+    totals = F.sum("size").alias("df"), F.max("peak").alias("peak"), F.count("*").alias("holders")
+    known = asked.distinct().join(per_key(peaks, "term", *totals), "term")
     weight = F.log(1 + (documents - F.col("df") + 0.5) / (F.col("df") + 0.5)).alias("weight")
-    return asked.distinct().join(frequencies, "term").select("query_id", "term", weight)
+    return known.select("query_id", "term", weight, "peak", "holders")
 
 
-def _query_blocks(asked: DataFrame) -> DataFrame:
+def _query_blocks(asked: DataFrame, least_blocks: int) -> DataFrame:
     """Rows of `query_id`, `term`, `weight` and `floor`, as one row of arrays per block."""
+    asked = asked.select(TERM_COLUMNS)
 
     def pack(batches: Batches) -> Iterator[Columns]:
         if batches := list(batches):
             rows = pa.concat_batches(batches).sort_by("query_id")
             yield [as_lists(column.to_numpy()) for column in rows.columns]
 
-    dealt = deal(asked, F.col("query_id"), max(math.ceil(asked.count() / BLOCK_TERMS), 1))
+    blocks = max(math.ceil(asked.count() / BLOCK_TERMS), least_blocks)
+    dealt = deal(asked, F.col("query_id"), blocks)
     schema = ", ".join(f"{name}s array<{data_type}>" for name, data_type in asked.dtypes)
     return materialize(map_partitions(dealt, pack, schema))
 

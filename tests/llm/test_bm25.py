@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from rinkside.llm import bm25
+from rinkside.llm.searching import search_routes
 from rinkside.llm.wand import PostingLists
 from tests.llm.corpus import documents, prose, tuples, with_clashing_columns
 
@@ -73,6 +74,28 @@ def test_any_sharding_gives_the_results_of_the_whole_corpus(spark, monkeypatch):
     assert search(spark, rows, queries, 10, shard_postings=1) == found
 
 
+def test_queries_with_rare_terms_visit_few_shards_and_lose_no_hit(spark, monkeypatch):
+    draw = random.Random(3)
+    rows = [
+        (n, prose(draw, draw.randint(1, 6)) + f" name{n // 4}" * draw.randint(1, 3))
+        for n in range(800)
+    ]
+    common = Counter(re.findall(r"\w+", " ".join(text for _, text in rows).lower())).most_common(1)
+    queries = [(n, f"name{n} {common[0][0]}" if n % 2 else f"name{n}") for n in range(60)]
+    index, visits = bm25.build_index(documents(spark, rows).repartition(16)), []
+
+    def recording(shards, routes, *rest):
+        visits.extend(routes.select("query_id", "shard").distinct().collect())
+        return search_routes(shards, routes, *rest)
+
+    monkeypatch.setattr(bm25, "search_routes", recording)
+    asked = documents(spark, queries).toDF("query_id", "text")
+    assert_same_hits(tuples(bm25.top_matches(index, asked, 2)), by_brute_force(rows, queries, 2))
+    per_query = Counter(query_id for query_id, _ in visits)
+    assert len(per_query) >= 25 and max(per_query.values()) <= 4
+    assert any(query_id % 2 for query_id in per_query)
+
+
 def test_odd_rows_have_defined_results(spark):
     long = prose(random.Random(2), 20_000) + " puck"
     rows = [(1, None), (2, ""), (3, "Puck, ice"), (3, "Puck, ice"), (4, "ÉTÉ—中文 ice"), (5, long)]
