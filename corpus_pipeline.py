@@ -13,10 +13,13 @@ from rinkside.llm.frames import boxed, doc_keys, doc_order
 from rinkside.llm.jaccard import drop_near_duplicates
 from rinkside.llm.packing import pack_pieces
 from rinkside.llm.pieces import tokenize_pieces
+from rinkside.llm.publishing import publish_sequences
 from rinkside.llm.quality import keep_good
 from rinkside.llm.spans import remove_repeated_spans
 from rinkside.session import new_run_folder, spread
 
+TRAINING_SHARDS = 64
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the trusted documents in `labels` rejects, and texts without words.
@@ -84,3 +87,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def training_shards(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
+    """Run all stages, write the sequences as training shards, and return each shard's totals.
+
+    Without a `path`, the shards go to a new folder in the shared one.
+    """
+    path = path or f"{new_run_folder(spark)}/shards"
+    return publish_sequences(run(spark, sf_dir), path, range(TRAINING_SHARDS))
