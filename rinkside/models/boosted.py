@@ -67,7 +67,13 @@ class BoostedModel:
         return replace(self, forest=self.forest[:trees])
 
     def score(self, examples: DataFrame) -> DataFrame:
-        return self.score_in_stages(examples, [self.trees]).drop("trees")
+        """Add each row's probability, as a plain column that Spark can batch with others."""
+
+        def probability(features: pa.Array) -> pa.Array:
+            return pa.array(self.probabilities(feature_matrix(features), [self.trees]).ravel())
+
+        ship_package(examples.sparkSession)
+        return examples.withColumn(PROBABILITY, F.arrow_udf(probability, "double")("features"))
 
     def probabilities(self, matrix: np.ndarray, stages: list[int]) -> np.ndarray:
         """By row of features and stage, the probability from that many trees."""

@@ -33,12 +33,13 @@ class CalibratedModel:
     members: tuple[CalibratedMember, ...]
 
     def score(self, examples: DataFrame) -> DataFrame:
-        scored = examples.withColumn("_total", F.lit(0.0))
-        for member in self.members:
-            total = F.col("_total") + calibrate(F.col(PROBABILITY), member.cal_a, member.cal_b)
-            scored = member.model.score(scored).withColumn("_total", total).drop(PROBABILITY)
-        mean = clip(F.col("_total") / len(self.members))
-        return scored.withColumn(PROBABILITY, mean).drop("_total")
+        """Add each row's probability; the features are handed to all members in one pass."""
+        scored, total = examples, F.lit(0.0)
+        names = [f"_member_{number}" for number in range(len(self.members))]
+        for name, member in zip(names, self.members, strict=True):
+            scored = member.model.score(scored).withColumnRenamed(PROBABILITY, name)
+            total += calibrate(F.col(name), member.cal_a, member.cal_b)
+        return scored.withColumn(PROBABILITY, clip(total / len(self.members))).drop(*names)
 
 
 def fit_calibrated(

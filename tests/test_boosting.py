@@ -11,12 +11,12 @@ from rinkside.features.catalogue import FEATURE_NAMES
 from rinkside.models import backtest, boosted, training
 from rinkside.models.binning import MAX_BINS, bin_edges
 from rinkside.models.boosted import Fit, fit_boosted, fit_together
-from rinkside.models.calibrated import fit_calibrated
+from rinkside.models.calibrated import CalibratedMember, CalibratedModel, fit_calibrated
 from rinkside.models.examples import load_examples, split_in_time
 from rinkside.models.logistic import fit_logistic
 from rinkside.models.params import BoostingParams, resolve_params
 from rinkside.models.store import load_model, save_model
-from rinkside.operators.metrics import evaluate
+from rinkside.operators.metrics import PROBABILITY, evaluate
 from rinkside.session import materialize
 from rinkside.sources.warehouse import Warehouse
 from rinkside.tables import MODEL_RUNS
@@ -174,6 +174,18 @@ def test_no_tree_is_grown_once_patience_has_run_out(examples, monkeypatch):
     assert len(rounds) == model.trees + 2 < 30
 
 
+def test_the_members_of_a_calibrated_model_are_scored_in_one_pass(examples):
+    trees = fit_boosted(examples, BoostingParams(n_estimators=3, max_depth=2))
+    members = [CalibratedMember(trees.first(n), -1.0 - n, 0.5) for n in (1, 2, 3)]
+    scored = CalibratedModel(tuple(members)).score(examples)
+    assert scored._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
+
+    rows = scored.collect()
+    staged = trees.probabilities(np.array([row.features for row in rows]), [1, 2, 3])
+    expected = (1 / (1 + np.exp(staged * [-2.0, -3.0, -4.0] + 0.5))).mean(axis=1)
+    assert [row[PROBABILITY] for row in rows] == pytest.approx(expected)
+
+
 def test_saved_models_score_as_before(examples, warehouse_with):
     warehouse = warehouse_with(
         model_runs=[{"model_id": 3, "model_kind": "boosted"}],
