@@ -14,6 +14,8 @@ from rinkside.models.trees import GRADIENT_UNIT, add_trees, find_leaves
 MAX_BINS = 32
 # Values are counted to this many binary digits, which bounds how many distinct ones there are.
 COUNTED_BITS = 11
+# Rows are added to histograms so many at a time, which keeps their cells in the processor's cache.
+SUMMED_ROWS = 1024
 
 Edges = list[np.ndarray]
 
@@ -43,25 +45,43 @@ def bin_edges(examples: DataFrame, training_sets: int) -> list[Edges]:
     return [[np.sort(values) for values in own_edges] for own_edges in edges]
 
 
-def binned_blocks(examples: DataFrame, edges: Sequence[Edges]) -> DataFrame:
-    """The examples as rows that `Block.of` reads, each with up to an Arrow batch of one set."""
+def binned_rows(examples: DataFrame, edges: Sequence[Edges]) -> DataFrame:
+    """The examples with `bins` in place of `features`: a byte for each, instead of eight."""
+
+    def reduce_to_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, rows in _by_set(batches):
+            columns = rows["features"].flatten().to_numpy().reshape(len(rows), -1).T
+            bins = [own.searchsorted(x, "right") for own, x in zip(edges[number], columns)]
+            buffers = [None, pa.py_buffer(np.column_stack(bins).astype(np.uint8))]
+            packed = pa.Array.from_buffers(pa.binary(len(bins)), len(rows), buffers)
+            yield rows.drop_columns("features").append_column("bins", packed.cast(pa.binary()))
+
+    rows = examples.select("training_set", "lot", "home_win", "features")
+    schema = "training_set int, lot bigint, home_win boolean, bins binary"
+    return rows.mapInArrow(reduce_to_bins, schema)
+
+
+def in_blocks(binned: DataFrame) -> DataFrame:
+    """Binned examples as rows that `Block.of` reads, each with up to an Arrow batch of one set."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number in batch["training_set"].unique().to_pylist():
-                rows = batch.filter(batch["training_set"].to_numpy() == number)
-                columns = rows["features"].flatten().to_numpy().reshape(len(rows), -1).T
-                bins = [own.searchsorted(x, "right") for own, x in zip(edges[number], columns)]
-                yield pa.record_batch(
-                    {
-                        "training_set": [number],
-                        "bins": [np.column_stack(bins).astype(np.uint8).tobytes()],
-                        "labels": [rows["home_win"].to_numpy(zero_copy_only=False).tobytes()],
-                        "lots": [rows["lot"].to_numpy().tobytes()],
-                    }
-                )
-
-    return examples.mapInArrow(pack, "training_set bigint, bins binary, labels binary, lots binary")
+        for number, rows in _by_set(batches):
+            yield pa.record_batch(
+                {
+                    "training_set": [number],
+                    "bins": [b"".join(rows["bins"].to_numpy(zero_copy_only=False))],
+                    "labels": [rows["home_win"].to_numpy(zero_copy_only=False).tobytes()],
+                    "lots": [rows["lot"].to_numpy().tobytes()],
+                }
+            )
+
+    return binned.mapInArrow(pack, "training_set bigint, bins binary, labels binary, lots binary")
+
+
+def _by_set(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in batches:
+        for number in batch["training_set"].unique().to_pylist():
+            yield number, batch.filter(batch["training_set"].to_numpy() == number)
 
 
 @dataclass(frozen=True)
@@ -120,12 +140,15 @@ class Block:
 def add_up(
     bins: np.ndarray, lines: np.ndarray, slots: np.ndarray, nodes: int, first_cells: np.ndarray
 ) -> np.ndarray:
-    """The histograms of so many nodes, from rows that each have their node's slot."""
-    width = first_cells[-1]
-    cells = bins + first_cells[:-1]
-    cells += slots[:, None] * width
-    sums = np.empty((nodes, len(lines), width), np.int64)
-    for number, line in enumerate(lines.astype(float)):
-        units = np.repeat(line, bins.shape[1])
-        sums[:, number] = np.bincount(cells.ravel(), units, nodes * width).reshape(nodes, width)
-    return sums
+    """The histograms of so many nodes, from rows that each have their node's slot.
+
+    The two lines are added in one go, as the two parts of a complex number.
+    """
+    width, both = first_cells[-1], lines[0] + 1j * lines[1]
+    sums = np.zeros((nodes, width), complex)
+    for start in range(0, len(bins), SUMMED_ROWS):
+        rows = slice(start, start + SUMMED_ROWS)
+        cells = bins[rows] + first_cells[:-1]
+        cells += slots[rows, None] * width
+        np.add.at(sums.ravel(), cells.ravel(), np.repeat(both[rows], bins.shape[1]))
+    return np.stack([sums.real, sums.imag], axis=1).astype(np.int64)

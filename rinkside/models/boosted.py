@@ -7,11 +7,13 @@ Bins come from all training rows, sums are integers and random choices are hashe
 model does not depend on the number of cores or on how the rows are partitioned.
 """
 
+import gc
 import math
 from collections import defaultdict, deque
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import cache, partial, reduce
+from itertools import accumulate, count
 from typing import NamedTuple
 
 import numpy as np
@@ -22,13 +24,13 @@ from pyspark.sql import functions as F
 
 from rinkside.features.catalogue import FEATURE_NAMES
 from rinkside.features.datasets import EXAMPLE_KEY
-from rinkside.models.binning import Block, Edges, Request, bin_edges, binned_blocks
-from rinkside.models.examples import SEED
+from rinkside.models.binning import Block, Edges, Request, bin_edges, binned_rows, in_blocks
+from rinkside.models.examples import SEED, LabelCounts
 from rinkside.models.params import DEFAULT_PARAMS, BoostingParams
 from rinkside.models.subtrees import MAX_NODE_ROWS, Share, grow_subtree, join_shares, shares_of
 from rinkside.models.trees import GrowingTree, add_trees
 from rinkside.operators.metrics import PROBABILITY
-from rinkside.session import materialize, ship_package
+from rinkside.session import materialize, ship_package, spread
 
 # Rows times fits in a task: passes are many, so tasks should be neither tiny nor long.
 MIN_TASK_ROWS = 4_000
@@ -38,6 +40,9 @@ MIN_TASKS = 2
 FAN_IN = 16
 # Logits are brought up to date and checkpointed every so many rounds.
 ROUNDS_PER_CHECKPOINT = 8
+# In between, they are brought up to date once a task's rows times the trees that they lack reach
+# this. From there on, walking those trees at every level costs more than storing new logits.
+MAX_TASK_WALKS = 50_000
 SCORED_LEAVES = 500_000
 # Beyond so many leaves in a round, splits are chosen by the executors rather than by the driver.
 MAX_DRIVER_LEAVES = 2048
@@ -151,28 +156,34 @@ def boost(
     A round is grown only when it is asked for. Fits on one training set share its bins. A fit goes
     on from its model in `begun`, if it has one, and ends as if it had never been interrupted.
     """
-    examples, odds, most_rows = _stack(training_sets, fits)
+    examples, labels = _stack(training_sets, fits)
     edges, earlier = bin_edges(examples, len(training_sets)), dict(enumerate(begun))
-    running = {}
+    running, loads = {}, [0] * len(training_sets)
     for number, fit in enumerate(fits):
-        if fit.training_set in odds:
-            model = earlier.get(number) or BoostedModel(math.log(odds[fit.training_set]))
+        if (own := labels[fit.training_set]).rarer:
+            model = earlier.get(number) or BoostedModel(math.log(own.wins / own.losses))
             running[number] = _Progress(fit, edges[fit.training_set], model)
+            loads[fit.training_set] += own.rows
     leaves = sum(2**fit.params.max_depth for fit in fits)
-    by_node = leaves > MAX_DRIVER_LEAVES or most_rows <= MAX_NODE_ROWS
+    by_node = leaves > MAX_DRIVER_LEAVES or max(own.rows for own in labels) <= MAX_NODE_ROWS
     starts = {n: (each.fit.training_set, each.model.base) for n, each in running.items()}
+    blocks = materialize(in_blocks(_in_even_tasks(binned_rows(examples, edges), loads)))
     # An RDD, because a fit is hundreds of short jobs and planning a query would double each.
-    rows = materialize(binned_blocks(examples, edges)).rdd.map(partial(_start, starts))
+    rows = blocks.rdd.map(partial(_start, starts))
+    task_rows = sum(loads) / max(rows.getNumPartitions(), 1)
     cached = [rows.persist(StorageLevel.MEMORY_AND_DISK)]
     try:
-        while True:
+        for rounds in count():
             yield [running[n].model if n in running else None for n in range(len(fits))]
             unfinished = {n: each for n, each in running.items() if not each.is_finished}
             if not unfinished:
                 return
-            if any(len(each.recent) >= ROUNDS_PER_CHECKPOINT for each in unfinished.values()):
+            lacking = max(len(each.recent) for each in unfinished.values())
+            is_checkpoint = lacking > 0 and rounds % ROUNDS_PER_CHECKPOINT == 0
+            if is_checkpoint or lacking * task_rows >= MAX_TASK_WALKS:
                 rows = rows.map(partial(_advance, {n: e.settle() for n, e in unfinished.items()}))
                 cached.append(rows.persist(StorageLevel.MEMORY_AND_DISK))
+            if is_checkpoint:
                 rows.checkpoint()
             _grow_round(rows, unfinished, by_node)
             if len(cached) > 1:
@@ -229,11 +240,8 @@ def _rescaled(nodes: np.ndarray, convert: Callable[[int, float], float]) -> np.n
 
 def _stack(
     training_sets: Sequence[DataFrame], fits: Sequence[Fit]
-) -> tuple[DataFrame, dict[int, float], int]:
-    """The used sets as one frame in even tasks, their odds of a win, and the size of the largest.
-
-    A set that lacks either label has no odds.
-    """
+) -> tuple[DataFrame, list[LabelCounts]]:
+    """The used sets as one frame, and how often each set has either label in it."""
     lot = F.xxhash64(*EXAMPLE_KEY).alias("lot")
     examples = reduce(
         DataFrame.union,
@@ -243,13 +251,21 @@ def _stack(
         ),
     )
     ship_package(examples.sparkSession)
-    counts = examples.groupBy("training_set").agg(F.count("*"), F.count_if("home_win")).collect()
-    work = sum(rows for fit in fits for n, rows, _ in counts if n == fit.training_set)
-    cores = examples.sparkSession.sparkContext.defaultParallelism
+    labels, won = [LabelCounts(0, 0)] * len(training_sets), F.col("home_win")
+    counts = examples.groupBy("training_set").agg(F.count_if(won), F.count_if(~won))
+    for number, wins, losses in counts.collect():
+        labels[number] = LabelCounts(wins, losses)
+    return spread(examples), labels
+
+
+def _in_even_tasks(examples: DataFrame, loads: Sequence[int]) -> DataFrame:
+    """The sets laid end to end over the tasks, each taking room by its load of rows times fits."""
+    cores, work = examples.sparkSession.sparkContext.defaultParallelism, max(sum(loads), 1)
     tasks = max(min(work // MIN_TASK_ROWS, cores), work // MAX_TASK_ROWS, MIN_TASKS)
-    odds = {n: wins / (rows - wins) for n, rows, wins in counts if 0 < wins < rows}
-    most_rows = max((rows for _, rows, _ in counts), default=0)
-    return examples.repartitionByRange(tasks, "training_set", "lot"), odds, most_rows
+    bounds = F.lit([0, *accumulate(loads)]).cast("array<bigint>")
+    start, end = bounds[F.col("training_set")], bounds[F.col("training_set") + 1]
+    place = start + F.pmod("lot", end - start)
+    return examples.where(start < end).repartitionById(tasks, (place / work * tasks).cast("int"))
 
 
 def _start(starts: Mapping[int, tuple[int, float]], row: Row) -> Rows:
@@ -281,8 +297,9 @@ def _split_on_driver(
     rows: RDD, requests: Mapping[int, Request], trees: Mapping[int, GrowingTree]
 ) -> None:
     histograms, tasks = rows.map(partial(_histograms, requests)), rows.getNumPartitions()
-    depth = max(1, math.ceil(math.log(tasks, FAN_IN)))
-    for n, sums in histograms.treeReduce(_add, depth).items():
+    depth = math.ceil(math.log(tasks, FAN_IN))
+    totals = histograms.treeReduce(_add, depth) if depth > 1 else histograms.reduce(_add)
+    for n, sums in totals.items():
         trees[n].split(sums)
 
 
@@ -304,12 +321,24 @@ def _split_in_executors(
         trees[n].graft(subtrees[n])
 
 
+@cache
+def _freeze_modules() -> None:
+    """Once per Python worker, put what it has loaded out of the garbage collector's reach.
+
+    Spark has a worker collect after every task, and going through all modules outlasts a pass.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 def _histograms(requests: Mapping[int, Request], rows: Rows) -> dict[int, np.ndarray]:
+    _freeze_modules()
     block, logits = rows
     return {n: block.histograms(logits[n], requests[n]) for n in logits if n in requests}
 
 
 def _shares(requests: Mapping[int, Request], max_rows: int, rows: Rows) -> Iterator[_NodeShare]:
+    _freeze_modules()
     block, logits = rows
     for n in logits.keys() & requests.keys():
         for place, share in shares_of(block, logits[n], requests[n], max_rows):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rinkside.features.catalogue import FEATURE_NAMES
 from rinkside.models import backtest, boosted, training
-from rinkside.models.binning import MAX_BINS, bin_edges
+from rinkside.models.binning import MAX_BINS, SUMMED_ROWS, add_up, bin_edges
 from rinkside.models.boosted import Fit, fit_boosted, fit_together
 from rinkside.models.calibrated import CalibratedMember, CalibratedModel, fit_calibrated
 from rinkside.models.examples import load_examples, split_in_time
@@ -147,6 +147,54 @@ def test_cores_and_partitioning_do_not_change_the_model(spark, monkeypatch):
     assert tasks == {(2, False), (7, False), (3, True)}
 
 
+def test_storing_logits_every_round_and_losing_them_changes_nothing(examples, monkeypatch):
+    params = replace(BASE, n_estimators=5)
+    expected = fit_boosted(examples, params)
+    grow_round, lacking = boosted._grow_round, []
+
+    def forgetful_round(rows, running, by_node):
+        lacking.append(len(running[0].recent))
+        grow_round(rows, running, by_node)
+        rows.unpersist(blocking=True)
+
+    monkeypatch.setattr(boosted, "MAX_TASK_WALKS", 1)
+    monkeypatch.setattr(boosted, "ROUNDS_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(boosted, "_grow_round", forgetful_round)
+    found = fit_boosted(examples, params)
+    assert lacking == [0] * 5
+    assert np.concatenate(found.forest).tobytes() == np.concatenate(expected.forest).tobytes()
+
+
+def test_tasks_get_even_shares_of_rows_times_fits(spark):
+    rows = spark.range(21_000).selectExpr(
+        "if(id < 16000, 0, if(id < 20000, 2, 1)) AS training_set", "xxhash64(id) AS lot"
+    )
+    dealt = boosted._in_even_tasks(rows, [16_000, 0, 4 * 4_000])
+    work = F.sum(F.expr("if(training_set = 2, 4, 1)"))
+    loads = [load for _, load in dealt.groupBy(F.spark_partition_id()).agg(work).collect()]
+    assert sum(loads) == 32_000
+    assert len(loads) >= boosted.MIN_TASKS and max(loads) < 1.2 * min(loads)
+
+
+def test_histograms_are_exact_however_many_rows_they_sum():
+    draw, rows = np.random.default_rng(1), 2 * SUMMED_ROWS + 7
+    bins = draw.integers(0, [2, 1, 5], (rows, 3), np.uint8)
+    lines, slots = draw.integers(-(2**24), 2**24, (2, rows), np.int32), draw.integers(0, 3, rows)
+    first_cells, expected = np.array([0, 2, 3, 8]), np.zeros((4, 2, 8), np.int64)
+    for own_bins, own_lines, slot in zip(bins, lines.T, slots, strict=True):
+        for cell in first_cells[:-1] + own_bins:
+            expected[slot, :, cell] += own_lines
+    assert np.array_equal(add_up(bins, lines, slots, 4, first_cells), expected)
+    assert not add_up(bins[:0], lines[:, :0], slots[:0], 4, first_cells).any()
+
+
+def test_a_set_without_both_labels_gets_no_model_and_disturbs_no_other(examples):
+    unusable = [examples.where("home_win"), examples.limit(0)]
+    *nothing, model = boosted.fit_boosted_each([*unusable, examples], BASE)
+    assert nothing == boosted.fit_boosted_each(unusable, BASE) == [None, None]
+    assert model.gains() == fit_boosted(examples, BASE).gains()
+
+
 def test_a_split_that_gains_exactly_gamma_is_made(examples):
     stump = replace(BASE, n_estimators=1, max_depth=1)
     gain = fit_boosted(examples, stump).forest[0]["gain"][0]
