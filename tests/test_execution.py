@@ -73,6 +73,14 @@ def test_scans_are_pruned_and_filtered(spark, small, plan_of):
     assert "GreaterThan(game_date," in plan_of(features.upcoming_games(spark, small))
 
 
+def test_form_reads_its_measures_once_for_both_rows(spark, small, plan_of):
+    form = features.rolling_form(spark, small)
+    form.collect()
+    final_plan = plan_of(form).partition("== Initial Plan ==")[0]
+    # The games are scanned twice, and the standings once for their days and once for measures.
+    assert final_plan.count("Scan parquet") == 4 and "ReusedExchange" in final_plan
+
+
 def test_a_snapshot_reads_only_the_days_and_rows_that_it_rests_on(warehouse_with, plan_of):
     days = ("2024-09-01", "2024-10-01", "2024-10-20", "2024-10-30", "2024-11-05")
     warehouse = warehouse_with(
