@@ -75,19 +75,15 @@ def _grouped(
 def _tiles(cells: DataFrame, members: DataFrame, contents: DataFrame) -> DataFrame:
     """Each text once for every block of the groups that it shares a cell with, but its own core.
 
-    Two texts thus meet in at most one tile, however many cells they share.
+    Two texts thus meet in at most one tile, however many cells they share. A cell's groups stay
+    rows of their own, so that Spark can split the join of a hot cell with them.
     """
-    present = F.collect_set(F.expr("(group AS other, blocks AS other_blocks)")).alias("groups")
-    cell_groups = per_key(cells.join(members, "text_id"), "leader", present)
-    neighbours = (
-        cells.join(cell_groups, "leader")
-        .groupBy("text_id")
-        .agg(F.array_distinct(F.flatten(F.collect_list("groups"))).alias("groups"))
-    )
+    groups = members.selectExpr("text_id", "group AS other", "blocks AS other_blocks")
+    present = cells.join(groups, "text_id").drop("text_id").distinct()
+    neighbours = cells.join(present, "leader").drop("leader").repartition("text_id").distinct()
     return (
         members.join(neighbours, "text_id")
         .join(contents.select("text_id", "text"), "text_id")
-        .select("*", F.inline("groups"))
         .where("NOT is_core OR other != group")
         .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
         .selectExpr(

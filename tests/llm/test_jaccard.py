@@ -64,6 +64,25 @@ def test_a_crowd_of_close_copies_is_linked_without_comparing_its_pairs(spark, mo
     assert tile_rows[0] < 2 * 3000
 
 
+def test_a_cell_with_many_groups_is_compared_without_gathering_them(spark, capsys):
+    """Each text is in a cell with its neighbour, and all are in one more with a later leader."""
+    draw = random.Random(6)
+    originals = [prose(draw, 10) for _ in range(7)]
+    texts = [edited(draw, originals[n % 7], draw.randrange(4)) for n in range(120)]
+    memberships = [(n, leader) for n in range(120) for leader in (n - n % 2, 500)]
+    cells = local_frame(spark, memberships, "text_id bigint, leader bigint")
+    contents = local_frame(
+        spark,
+        [(n, 1, len(shingles(text)), text) for n, text in enumerate(texts)],
+        "text_id bigint, copies bigint, shingles bigint, text string",
+    )
+    links = tiles.exact_links(cells, contents, 0.8, 5)
+    expected = [(n, count) for n, _, count in by_brute_force(texts) if count]
+    assert tuples(links.groupBy("text_id").sum("links")) == expected
+    links.explain()
+    assert "collect_" not in capsys.readouterr().out
+
+
 def test_pairs_at_the_threshold_are_found_as_often_as_promised(spark):
     draw, texts = random.Random(2), []
     for number in range(600):
