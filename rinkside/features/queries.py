@@ -17,7 +17,7 @@ from rinkside.features.sides import at_default_cutoff, by_side, rest_comparison,
 from rinkside.functions.documents import top_level_keys
 from rinkside.measures import ADDED_LATER, RANKS, SPLIT_TOTALS
 from rinkside.operators.asof import Lookup
-from rinkside.session import spread
+from rinkside.session import never_broadcast, spread
 from rinkside.sources.bucketed import BucketedTables
 from rinkside.sources.warehouse import Warehouse
 from rinkside.tables import FEATURE_SNAPSHOTS, GAMES, OUTCOMES, SNAPSHOT_REQUESTS, TEAM_STATS
@@ -231,9 +231,9 @@ def upgrade_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     identity = ["snapshot_id", *EXAMPLE_KEY]
     return (
         with_features(warehouse.read(FEATURE_SNAPSHOTS).withColumn("key_count", key_count), shown)
-        .join(warehouse.read(upgrade.UPGRADE_LOG), identity, "left")
+        .join(never_broadcast(warehouse.read(upgrade.UPGRADE_LOG)), identity, "left")
         .join(served, list(EXAMPLE_KEY), "left")
-        .join(warehouse.read(GAMES).select("game_id", "season"), "game_id", "left")
+        .join(never_broadcast(warehouse.read(GAMES).select("game_id", "season")), "game_id", "left")
         .select(*identity, "season", "action", "created_at", "key_count", *shown, "dataset")
         .fillna({"action": "complete"})
     )

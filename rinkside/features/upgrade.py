@@ -12,7 +12,7 @@ from rinkside.features.snapshots import build_snapshots, encode
 from rinkside.functions.documents import top_level_keys
 from rinkside.operators.merge import with_keys_of
 from rinkside.reporting import report
-from rinkside.session import local_frame, materialize
+from rinkside.session import local_frame, materialize, never_broadcast
 from rinkside.sources.warehouse import Warehouse
 from rinkside.tables import FEATURE_SNAPSHOTS, GAME_SEASON, GAMES, TEAM_STATS, Table
 
@@ -85,7 +85,7 @@ def _upgrade_season(warehouse: Warehouse, season: str | None, now: datetime) ->
     outdated = materialize(
         warehouse.read_season(_STORE, season)
         .where(F.size(lacking) > 0)
-        .join(warehouse.read_season(GAMES, season), "game_id", "left")
+        .join(never_broadcast(warehouse.read_season(GAMES, season)), "game_id", "left")
         .select(*_STORE.key, "home_team_id", "away_team_id", action.alias("action"))
     )
     stuck_before = warehouse.read_season(UPGRADE_LOG, season).where(F.col("action") != REBUILT)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rinkside.features import queries as features
+from rinkside.features.datasets import labelled_games
 from rinkside.features.lookups import found_rows
 from rinkside.features.sides import at_default_cutoff, by_side
 from rinkside.features.snapshots import locate_inputs
@@ -16,7 +17,7 @@ from rinkside.operators.asof import Lookup, as_of_join
 from rinkside.operators.merge import upsert
 from rinkside.operators.metrics import evaluate, in_quantile_bands
 from rinkside.sources.warehouse import Warehouse
-from rinkside.tables import API_RESPONSES, GAMES, TEAM_CODES, TEAM_STATS, TEAMS
+from rinkside.tables import API_RESPONSES, FEATURE_SNAPSHOTS, GAMES, TEAM_CODES, TEAM_STATS, TEAMS
 from rinkside.tracking import queries as tracking
 from rinkside.tracking.performance import head_to_head
 from tests import league
@@ -186,3 +187,14 @@ def test_a_much_predicted_game_is_split(spark, data_dir, tiny_is_large, plan_of)
     report = tracking.calibration_report(spark, data_dir)
     assert [row.games for row in report.collect()] == [1]
     assert "skew=true" in plan_of(report)
+
+
+def test_filing_and_labelling_snapshots_broadcasts_no_whole_table(spark, small, plan_of):
+    warehouse = Warehouse(spark, small)
+    snapshots = warehouse.read(FEATURE_SNAPSHOTS)
+    for frame in (
+        warehouse.with_partition(FEATURE_SNAPSHOTS, snapshots),
+        upsert(snapshots, snapshots, FEATURE_SNAPSHOTS.key),
+        labelled_games(warehouse),
+    ):
+        assert "Broadcast" not in plan_of(frame)
