@@ -9,13 +9,22 @@ from pyspark.sql import functions as F
 
 from rinkside.features.catalogue import FEATURE_NAMES
 from rinkside.models import backtest, boosted, training
-from rinkside.models.binning import MAX_BINS, SUMMED_ROWS, add_up, bin_edges
+from rinkside.models.binning import (
+    MAX_BINS,
+    SUMMED_ROWS,
+    Block,
+    add_up,
+    bin_edges,
+    binned_rows,
+    in_blocks,
+)
 from rinkside.models.boosted import Fit, fit_boosted, fit_together
 from rinkside.models.calibrated import CalibratedMember, CalibratedModel, fit_calibrated
 from rinkside.models.examples import load_examples, split_in_time
 from rinkside.models.logistic import fit_logistic
 from rinkside.models.params import BoostingParams, resolve_params
 from rinkside.models.store import load_model, save_model
+from rinkside.models.trees import find_leaves
 from rinkside.operators.metrics import PROBABILITY, evaluate
 from rinkside.session import materialize
 from rinkside.sources.warehouse import Warehouse
@@ -188,6 +197,28 @@ def test_histograms_are_exact_however_many_rows_they_sum():
     assert not add_up(bins[:0], lines[:, :0], slots[:0], 4, first_cells).any()
 
 
+@pytest.mark.parametrize("nodes", [1, 8, 300])
+def test_features_summed_in_bundles_get_their_own_exact_histograms(nodes):
+    draw, rows, bin_counts = np.random.default_rng(2), 30_000, [32, 1, 7, 2, 32, 11, 3]
+    bins = draw.integers(0, bin_counts, (rows, len(bin_counts)), np.uint8)
+    first_cells = np.cumsum([0, *bin_counts])
+    lines, slots = draw.integers(-(2**24), 2**24, (2, rows)), draw.integers(0, nodes, rows)
+    expected = np.zeros((nodes, 2, first_cells[-1]), np.int64)
+    for line in range(2):
+        np.add.at(expected, (slots[:, None], line, bins + first_cells[:-1]), lines[line, :, None])
+    assert np.array_equal(add_up(bins, lines, slots, nodes, first_cells), expected)
+
+
+def test_a_block_outgrows_an_arrow_batch_and_finds_the_same_leaves_as_its_parts(spark, examples):
+    rows = made_up_examples(spark, 25_000, levels=12).coalesce(1)
+    rows = rows.selectExpr("*", "0 AS training_set", "game_id AS lot")
+    (block,) = map(Block.of, in_blocks(binned_rows(rows, bin_edges(rows, 1))).collect())
+    assert block.bins.shape == (25_000, len(FEATURE_NAMES))
+    forest, features = fit_boosted(examples, BASE).forest, block.bins / 12 - 0.5
+    in_parts = [find_leaves(forest, part) for part in np.split(features, 1250)]
+    assert np.array_equal(find_leaves(forest, features), np.hstack(in_parts))
+
+
 def test_a_set_without_both_labels_gets_no_model_and_disturbs_no_other(examples):
     unusable = [examples.where("home_win"), examples.limit(0)]
     *nothing, model = boosted.fit_boosted_each([*unusable, examples], BASE)
