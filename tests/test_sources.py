@@ -198,3 +198,27 @@ def test_older_standings_files_read_their_missing_measures_as_zero(spark, wareho
     rows.write.parquet(paths[1])
     mixed = read_mixed_standings(spark, paths)
     assert values(mixed, "ot_losses", "league_sequence", "points") == [(0, 0, None), (3, 0, None)]
+
+
+def test_a_first_merge_is_computed_once_and_counts_only_when_announced(
+    spark, warehouse_with, monkeypatch
+):
+    stored = [snapshot(game_id, "2024-10-01", text) for game_id, text in zip((1, 1, 2, 3), "xabc")]
+    warehouse, merges, announced = warehouse_with(feature_snapshots=stored), [], []
+    rows = new_snapshots(spark, *((game_id, "2024-10-01", "a") for game_id in (1, 2, 4)))
+    upsert = warehouses.upsert
+    monkeypatch.setattr(warehouses, "upsert", lambda *given: merges.append(given) or upsert(*given))
+
+    def stop_once(changes):
+        announced.append(values(changes, "game_id", "before.feature_json"))
+        if len(announced) == 1:
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        warehouse.merge(FEATURE_SNAPSHOTS, rows, NOW, stop_once)
+    assert not warehouse.is_written(FEATURE_SNAPSHOTS)
+    merges.clear()
+    warehouse.merge(FEATURE_SNAPSHOTS, rows, NOW, stop_once)
+    assert len(merges) == 1 and announced == [[(2, "b"), (4, None)]] * 2
+    logged = warehouse.history(FEATURE_SNAPSHOTS).where("created_at IS NOT NULL")
+    assert values(logged, "game_id", "feature_json") == [(2, "a"), (4, "a")]
