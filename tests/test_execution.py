@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rinkside.features import queries as features
 from rinkside.features.datasets import labelled_games
-from rinkside.features.lookups import found_rows
+from rinkside.features.lookups import found_rows, within_reach
 from rinkside.features.sides import at_default_cutoff, by_side
 from rinkside.features.snapshots import locate_inputs
 from rinkside.ingest import outcomes
@@ -198,3 +198,15 @@ def test_filing_and_labelling_snapshots_broadcasts_no_whole_table(spark, small,
         labelled_games(warehouse),
     ):
         assert "Broadcast" not in plan_of(frame)
+
+
+def test_standings_that_every_lookup_sees_past_are_out_of_reach(warehouse_with):
+    days = {1: ("2023-01-01", "2024-10-10", "2024-10-11", "2024-10-12"), 2: ("2024-10-12",)}
+    warehouse = warehouse_with(
+        games=[game(1, "2024-11-01")],
+        team_stats=[standing(team_id, each) for team_id in days for each in days[team_id]],
+    )
+    sides = by_side(at_default_cutoff(warehouse.read(GAMES)))
+    reachable = values(within_reach(warehouse.read(TEAM_STATS), sides), "team_id", "stat_date")
+    expected = [(1, "2024-10-11"), (1, "2024-10-12"), (2, "2024-10-12")]
+    assert reachable == [(team_id, league.day(each)) for team_id, each in expected]
