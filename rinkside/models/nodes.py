@@ -1,19 +1,22 @@
-"""Boosted trees as a table of nodes, and scoring straight from that table in the JVM.
+"""Boosted trees as a table of nodes, and scoring from that table.
 
 Rounds and nodes count from 1. Node n sends values below its threshold to node 2n and the others to
 node 2n + 1. Features are given by name, so the table outlives any change of the catalogue.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import attrgetter
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rinkside.features.catalogue import FEATURE_NAMES
 from rinkside.models.boosted import BoostedModel
+from rinkside.models.trees import NODE
 from rinkside.operators.metrics import PROBABILITY
 from rinkside.session import local_frame
 
@@ -55,46 +58,25 @@ class TabledTrees:
     def score(self, examples: DataFrame) -> DataFrame:
         """Add each row's probability. A feature that is no longer extracted counts as 0.
 
-        The trees are folded into one value that Spark sends to the rows; its size is set by their
-        number and depth.
+        The trees are read once and sent to the rows; their size is set by their number and depth.
         """
-
-        def leaf_value(tree: Column) -> Column:
-            def descend(node: Column, _: Column) -> Column:
-                is_below = F.col("features")[node["feature"]] < node["threshold"]
-                child = tree["nodes"][F.when(is_below, node["left"]).otherwise(node["right"])]
-                return F.when(node["is_leaf"], node).otherwise(child)
-
-            return F.aggregate(tree["levels"], tree["nodes"][0], descend)["leaf_value"]
-
-        forest = F.col("_forest")
-        margin = F.aggregate(forest, F.lit(0.0), lambda total, tree: total + leaf_value(tree))
-        scored = examples.withColumn("_forest", self._folded().scalar())
-        return scored.withColumn(PROBABILITY, 0.5 + 0.5 * F.tanh(margin / 2)).drop("_forest")
-
-    def _folded(self) -> DataFrame:
-        """One array of all trees, the base margin coming first as a tree of one leaf."""
-        base = self.nodes.selectExpr(
-            "0 AS boost_round", "1 AS node_id", "max(base_margin) AS leaf_value"
-        )
-        # In the order of the ids, the children of the k-th split are at the places 2k - 1 and 2k.
-        splits = F.count("feature").over(Window.partitionBy("boost_round").orderBy("node_id"))
-        place = F.array_position(F.lit(list(FEATURE_NAMES)), F.col("feature")).cast("int") - 1
-        as_for_zero = F.when(F.col("threshold") > 0, math.inf).otherwise(-math.inf)
-        node = F.struct(
-            "node_id",
-            F.col("feature").isNull().alias("is_leaf"),
-            F.greatest(place, F.lit(0)).alias("feature"),
-            F.when(place >= 0, F.col("threshold")).otherwise(as_for_zero).alias("threshold"),
-            (2 * splits - 1).cast("int").alias("left"),
-            (2 * splits).cast("int").alias("right"),
-            "leaf_value",
-        )
-        levels = F.array_repeat(F.lit(0), F.length(F.bin(F.max("node_id"))) - 1)
-        trees = (
-            self.nodes.unionByName(base, allowMissingColumns=True)
-            .withColumn("node", node)
-            .groupBy("boost_round")
-            .agg(levels.alias("levels"), F.sort_array(F.collect_list("node")).alias("nodes"))
-        )
-        return trees.agg(F.sort_array(F.collect_list(F.struct("*"))))
+        nodes = sorted(self.nodes.select(*NODE_COLUMNS).collect(), key=lambda node: node[:2])
+        if not nodes:
+            return examples.withColumn(PROBABILITY, F.lit(None).cast("double"))
+        forest = tuple(_tree(own) for _, own in groupby(nodes, attrgetter("boost_round")))
+        return BoostedModel(nodes[0].base_margin, forest).score(examples)
+
+
+def _tree(nodes: Iterable[Row]) -> np.ndarray:
+    """A tree to score with. By id, the children of the k-th split are at places 2k - 1 and 2k."""
+    tree, splits = [], 0
+    for place, node in enumerate(nodes):
+        splits += node.feature is not None
+        if node.feature is None:
+            shape = 0, math.nan, place, node.leaf_value
+        elif node.feature in FEATURE_NAMES:
+            shape = FEATURE_NAMES.index(node.feature), node.threshold, 2 * splits - 1, 0
+        else:
+            shape = 0, math.inf if node.threshold > 0 else -math.inf, 2 * splits - 1, 0
+        tree.append((*shape, 0, 0, 0))
+    return np.array(tree, NODE)
