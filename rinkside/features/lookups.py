@@ -13,7 +13,7 @@ from rinkside.functions.dates import midnight, next_cutoff_day
 from rinkside.measures import RATES
 from rinkside.operators.asof import Lookup, as_of_join
 from rinkside.operators.merge import last_per_key
-from rinkside.session import MAX_BROADCAST_ROWS
+from rinkside.session import MAX_BROADCAST_ROWS, never_broadcast
 
 LOAD_ORDER = ("created_at", "stat_id")
 STANDINGS_ORDER = ("stat_date", *LOAD_ORDER)
@@ -130,4 +130,4 @@ def on_cutoff_day(sides: DataFrame, team_stats: DataFrame, columns: Sequence[str
     day = midnight(F.col("stat_date")).alias("_day")
     daily = daily.select("team_id", day, "stat_date", *columns)
     asked = sides.withColumn("_day", midnight(F.col("cutoff")))
-    return asked.join(daily, ["team_id", "_day"]).drop("_day")
+    return never_broadcast(asked).join(daily, ["team_id", "_day"]).drop("_day")

@@ -210,3 +210,7 @@ def test_standings_that_every_lookup_sees_past_are_out_of_reach(warehouse_with):
     reachable = values(within_reach(warehouse.read(TEAM_STATS), sides), "team_id", "stat_date")
     expected = [(1, "2024-10-11"), (1, "2024-10-12"), (2, "2024-10-12")]
     assert reachable == [(team_id, league.day(each)) for team_id, each in expected]
+
+
+def test_no_task_holds_all_sides_for_a_lookup_of_the_cutoff_day(spark, small, plan_of):
+    assert "Broadcast" not in plan_of(features.standings_on_cutoff_day(spark, small))
