@@ -1,14 +1,41 @@
 """Standings that lie outside the tables: a folder of cached documents, and older Parquet files."""
 
 from collections.abc import Sequence
+from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rinkside.measures import ADDED_LATER
+from rinkside.sources.folders import locate, mark_complete
 from rinkside.tables import TEAM_STATS
 
 
+def write_document_folder(documents: DataFrame, folder: str) -> None:
+    """Fill a new folder with one file per `body`, each of its own `league_id` and `request_date`.
+
+    On a mounted folder, tasks write the files themselves: without its native library, Hadoop would
+    start three processes per file just to set permissions.
+    """
+    spark, request = documents.sparkSession, ["league_id", "request_date"]
+    dealt = documents.repartition(spark.sparkContext.defaultParallelism, *request)
+    system, path = locate(spark, folder)
+    if system.getUri().getScheme() != "file":
+        dealt.select(*request, "body").write.partitionBy(*request).text(folder)
+        return
+    root = system.makeQualified(path).toUri().getPath()
+
+    def write(row: Row) -> None:
+        own = Path(root, f"league_id={row.league_id}", f"request_date={row.request_date}")
+        own.mkdir(parents=True, exist_ok=True)
+        # The line ends as in Spark's text files, so an empty body is not skipped as an empty file.
+        (own / "standings.json").write_bytes(row.body + b"\n")
+
+    system.mkdirs(path)
+    dealt.selectExpr("league_id", "string(request_date)", "binary(body)").foreach(write)
+    mark_complete(spark, folder)
+
+
 def read_document_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file under `<folder>/league_id=<id>/request_date=<day>/`, its text as `body`.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rinkside.ingest.standings import summarize_documents
 from rinkside.session import concurrently, local_frame, materialize, shared_folder
 from rinkside.sources import warehouse as warehouses
-from rinkside.sources.files import read_document_folder, read_mixed_standings
+from rinkside.sources.files import read_document_folder, read_mixed_standings, write_document_folder
 from rinkside.sources.warehouse import Warehouse
 from rinkside.tables import (
     FEATURE_SNAPSHOTS,
@@ -191,6 +191,16 @@ def test_cached_documents_are_read_one_per_file(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("bodies", [[], ["", '{\n "team": "Montréal"\n}']], ids=["none", "some"])
+def test_each_cached_document_takes_just_one_file(spark, tmp_path, bodies):
+    rows = [(league, day("2024-10-15"), body) for league, body in enumerate(bodies)]
+    folder, schema = tmp_path / "cache", "league_id bigint, request_date date, body string"
+    write_document_folder(local_frame(spark, rows, schema), str(folder))
+    assert len(list(folder.glob("*/*/*"))) == len(rows)
+    found = values(read_document_folder(spark, str(folder)), "league_id", "request_date", "body")
+    assert found == [(*request, f"{body}\n") for *request, body in rows]
+
+
 def test_older_standings_files_read_their_missing_measures_as_zero(spark, warehouse_with, tmp_path):
     rows = warehouse_with(team_stats=[standing(1, "2022-01-01", ot_losses=3)]).read(TEAM_STATS)
     paths = [str(tmp_path / name) for name in ("older", "newer")]
