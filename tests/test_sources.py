@@ -232,3 +232,5 @@ def test_a_first_merge_is_computed_once_and_counts_only_when_announced(
     assert len(merges) == 1 and announced == [[(2, "b"), (4, None)]] * 2
     logged = warehouse.history(FEATURE_SNAPSHOTS).where("created_at IS NOT NULL")
     assert values(logged, "game_id", "feature_json") == [(2, "a"), (4, "a")]
+    log = spark.read.parquet(f"{warehouse.output_dir}/feature_snapshots_changes")
+    assert values(log, warehouses.CHANGE_NO) == [(1,), (1,)]
