@@ -233,4 +233,5 @@ def test_a_first_merge_is_computed_once_and_counts_only_when_announced(
     logged = warehouse.history(FEATURE_SNAPSHOTS).where("created_at IS NOT NULL")
     assert values(logged, "game_id", "feature_json") == [(2, "a"), (4, "a")]
     log = spark.read.parquet(f"{warehouse.output_dir}/feature_snapshots_changes")
-    assert values(log, warehouses.CHANGE_NO) == [(1,), (1,)]
+    # The stopped attempt used up number 1.
+    assert values(log, warehouses.CHANGE_NO) == [(2,), (2,)]
