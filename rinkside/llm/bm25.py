@@ -172,10 +172,12 @@ def _search(
     shard: Arrays, block: Arrays, k: int, k1: float, b: float, mean_length: float
 ) -> Columns:
     """The best documents of one shard for each query of one block."""
-    known = np.isin(block["terms"], shard["terms"])
+    places = np.searchsorted(shard["terms"], block["terms"])
+    known = places < len(shard["terms"])
+    known[known] = shard["terms"][places[known]] == block["terms"][known]
     if not known.any():
         return [], [], []
-    query_ids, places = block["query_ids"][known], np.searchsorted(shard["terms"], block["terms"])
+    query_ids = block["query_ids"][known]
     weights = np.zeros(len(shard["terms"]))
     weights[places[known]] = block["weights"][known]
     damping = k1 * (1 - b + b * shard["doc_lengths"] / mean_length)

@@ -3,11 +3,17 @@
 The cursors of a query's lists move forward together through the documents, and the score of the
 k-th best document so far is the threshold that a later one must beat. To run as array operations,
 a step takes all pivots of a window of blocks at once, and not one pivot at a time.
+
+A whole text has so many common terms that their block maxima add up to more than any threshold.
+For such a query the long lists are bounded in blocks of one document, by maxima that are rounded
+up to a byte (Dimopoulos et al., 2013). All of them can then trail, and hardly a pivot is in vain.
 """
 
+from functools import cached_property
+
 import numpy as np
 
-from rinkside.llm.arrays import ranges, run_bounds
+from rinkside.llm.arrays import bounds_of, ranges, run_bounds
 
 BLOCK_DOCS = 512
 # Windows start small, unless a threshold is known beforehand, and grow as it settles.
@@ -15,6 +21,13 @@ WINDOW_GROWTH = 4
 # Lists may trail while their maxima add up to no more than the threshold. Each one that does costs
 # a cursor move per pivot, so the more there are, the nearer their allowance is to this share of it.
 TRAILING_SHARE = 0.2
+# A list is long if it holds one in so many documents, which bounds its fine maxima per posting.
+LONG_SPACING = 24
+# From so many long lists on, a query goes by their fine maxima.
+MANY_LISTS = 24
+# A fine maximum is at most so many steps, so that those of so many lists add up within a byte.
+FINE_STEPS = 63
+LISTS_PER_BYTE = 4
 
 
 class PostingLists:
@@ -38,9 +51,18 @@ class PostingLists:
         self._run_maxima = np.maximum.reduceat(scores, self._run_bounds[:-1])
         self._first_runs = np.searchsorted(run_lists, np.arange(len(sizes) + 1))
         self._maxima = np.maximum.reduceat(self._run_maxima, self._first_runs[:-1])
+        self._starts, self._sizes = bounds_of(sizes)[:-1], sizes
+        self._is_long = sizes >= doc_count / LONG_SPACING
+        self._long_numbers = np.cumsum(self._is_long)
 
     def top(self, lists: np.ndarray, k: int, floor: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
         """The `k` documents with the highest sums above `floor`; ties go to the first."""
+        is_long = self._is_long[lists]
+        if np.count_nonzero(is_long) >= MANY_LISTS:
+            docs, scores = self._fine_step(lists[~is_long], lists[is_long], k, floor)
+            order = np.argsort(-scores, kind="stable")[:k]
+            return docs[order], scores[order]
+
         lists = lists[np.argsort(self._maxima[lists])]
         runs, maxima = self._block_table(lists)
         reach = np.cumsum(maxima, axis=0)
@@ -99,3 +121,69 @@ class PostingLists:
         self.postings_read += len(docs) + len(targets)
         totals = known.ravel()[pivots] + np.bincount(which, rest, len(pivots))
         return first_doc + pivots[totals > threshold], totals[totals > threshold]
+
+    def _sum(self, lists: np.ndarray) -> np.ndarray:
+        """Each document's score from these lists, which are read whole."""
+        postings = ranges(self._starts[lists], self._sizes[lists])
+        self.postings_read += len(postings)
+        return np.bincount(self._docs.take(postings), self._scores.take(postings), self._stride)
+
+    @cached_property
+    def _long_lists(self) -> "_LongLists":
+        kept, sizes = np.repeat(self._is_long, self._sizes), self._sizes[self._is_long]
+        return _LongLists(self._docs[kept], self._scores[kept], sizes, self._stride)
+
+    def _fine_step(
+        self, leading: np.ndarray, trailing: np.ndarray, k: int, floor: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Documents above `floor` that include the `k` best, and their scores."""
+        long, numbers = self._long_lists, self._long_numbers[trailing]
+        known, at_most = self._sum(leading), long.bounds(numbers)
+        at_most += known
+
+        # Either comparison leaves one step for the rounding of the bounds themselves.
+        pivots = np.flatnonzero(at_most > max(floor - long.step, 0))
+        if len(pivots) > k:
+            bounds = at_most[pivots]
+            pivots = pivots[bounds >= np.partition(bounds, -k)[-k] - (len(numbers) + 1) * long.step]
+        if not len(pivots):
+            return pivots, np.empty(0)
+        if (sought := long.counts[pivots].sum()) < self._sizes[trailing].sum():
+            totals = known[pivots] + long.scores(numbers, pivots)
+            self.postings_read += sought
+        else:
+            totals = known[pivots] + self._sum(trailing)[pivots]
+        return pivots[totals > floor], totals[totals > floor]
+
+
+class _LongLists:
+    """A shard's long lists, numbered from 1: their fine maxima, and their postings by document."""
+
+    def __init__(self, docs: np.ndarray, scores: np.ndarray, sizes: np.ndarray, doc_count: int):
+        numbers = np.repeat(np.arange(1, len(sizes) + 1, dtype=np.int32), sizes)
+        self.step = scores.max() / (FINE_STEPS - 1)
+        self._steps = np.zeros((len(sizes) + 1, doc_count), np.uint8)
+        self._steps[numbers, docs] = (scores / self.step).astype(np.uint8) + 1
+
+        by_doc = np.argsort(docs.astype(np.min_scalar_type(doc_count)), kind="stable")
+        self._numbers, self._scores = numbers[by_doc], scores[by_doc]
+        self.counts = np.bincount(docs, minlength=doc_count)
+        self._starts = bounds_of(self.counts)
+
+    def bounds(self, numbers: np.ndarray) -> np.ndarray:
+        """Each document's score from these lists, too high by at most one `step` per list."""
+        padded = np.zeros(-(-len(numbers) // LISTS_PER_BYTE) * LISTS_PER_BYTE, np.intp)
+        padded[: len(numbers)] = numbers
+        first, *others = padded.reshape(LISTS_PER_BYTE, -1)
+        steps = self._steps[first]
+        for more in others:
+            steps += self._steps[more]
+        return steps.sum(axis=0, dtype=np.min_scalar_type(FINE_STEPS * len(numbers))) * self.step
+
+    def scores(self, numbers: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """The exact scores of some documents from these lists."""
+        is_asked = np.zeros(len(self._steps), bool)
+        is_asked[numbers] = True
+        postings = ranges(self._starts[docs], self.counts[docs])
+        scores = self._scores.take(postings) * is_asked.take(self._numbers.take(postings))
+        return np.bincount(np.repeat(np.arange(len(docs)), self.counts[docs]), scores, len(docs))

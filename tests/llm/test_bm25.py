@@ -63,6 +63,28 @@ def test_pruning_skips_postings_and_changes_no_result(terms, most_read):
     assert lists.postings_read < most_read * postings
 
 
+@pytest.mark.parametrize(("copies", "most_read"), [(0, 0.15), (900, 1)])
+def test_long_queries_skip_their_common_lists_and_lose_no_hit(copies, most_read):
+    draw = np.random.default_rng(copies)
+    shares = np.minimum(12 / np.arange(1, 1501)[:, None], 0.95)
+    scores = np.ceil(-np.log(shares) * draw.integers(800, 1700, (1500, 4000)))
+    scores *= draw.random(scores.shape) < shares
+    scores[:, :copies] = scores[:, :1]
+    numbers, docs = np.nonzero(scores)
+    lists = PostingLists(docs, scores[numbers, docs], np.bincount(numbers), 4000)
+
+    postings = 0
+    for asking in range(0, 4000, 200):
+        chosen = np.flatnonzero(scores[:, asking])
+        totals = scores[chosen].sum(axis=0)
+        best = np.argsort(-totals, kind="stable")[:10]
+        for floor in (0, totals[best[4]] - 1, totals[best[4]], totals.max()):
+            above = best[totals[best] > floor]
+            assert np.array_equal(lists.top(chosen, 10, floor), (above, totals[above]))
+            postings += np.count_nonzero(scores[chosen])
+    assert lists.postings_read < most_read * postings
+
+
 def test_any_sharding_gives_the_results_of_the_whole_corpus(spark, monkeypatch):
     draw = random.Random(1)
     copied = prose(draw, 4)
