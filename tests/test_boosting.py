@@ -13,6 +13,7 @@ from rinkside.models.binning import (
     MAX_BINS,
     SUMMED_ROWS,
     Block,
+    Request,
     add_up,
     bin_edges,
     binned_rows,
@@ -24,7 +25,8 @@ from rinkside.models.examples import load_examples, split_in_time
 from rinkside.models.logistic import fit_logistic
 from rinkside.models.params import BoostingParams, resolve_params
 from rinkside.models.store import load_model, save_model
-from rinkside.models.trees import find_leaves
+from rinkside.models.subtrees import shares_of
+from rinkside.models.trees import NODE, find_leaves
 from rinkside.operators.metrics import PROBABILITY, evaluate
 from rinkside.session import materialize
 from rinkside.sources.warehouse import Warehouse
@@ -209,6 +211,19 @@ def test_features_summed_in_bundles_get_their_own_exact_histograms(nodes):
     assert np.array_equal(add_up(bins, lines, slots, nodes, first_cells), expected)
 
 
+def test_few_rows_of_a_large_node_travel_as_sums_and_those_of_a_small_one_as_rows():
+    draw, first_cells = np.random.default_rng(3), np.array([0, 2, 10])
+    bins = draw.integers(0, [2, 8], (900, 2), np.uint8)
+    block = Block(bins, draw.random(900) < 0.5, np.arange(900, dtype=np.uint64))
+    leaves = [(0, np.nan, place, 0, 0, 0, weight) for place, weight in ((1, 5000), (2, 110))]
+    nodes = np.array([(0, 1, 1, 0, 0, 0, 5110), *leaves], NODE)
+    request = Request([], nodes, np.array([1, 2]), np.arange(2), first_cells, 1.0, 0)
+    shares = dict(shares_of(block, np.zeros(900), request, 2048))
+    assert shares[1].bins is None and np.array_equal(shares[2].bins, bins[bins[:, 0] == 1])
+    sums = np.vstack([shares[place].histogram() for place in (1, 2)])
+    assert np.array_equal(sums, block.histograms(np.zeros(900), request))
+
+
 def test_a_block_outgrows_an_arrow_batch_and_finds_the_same_leaves_as_its_parts(spark, examples):
     rows = made_up_examples(spark, 25_000, levels=12).coalesce(1)
     rows = rows.selectExpr("*", "0 AS training_set", "game_id AS lot")
