@@ -13,7 +13,7 @@ from rinkside.features.form import fetch_rows, locate_rows
 from rinkside.features.lookups import LOAD_ORDER, within_reach
 from rinkside.features.matrix import streak_value
 from rinkside.features.sides import at_default_cutoff, by_side, games_where
-from rinkside.features.snapshots import assemble, encode
+from rinkside.features.snapshots import as_documents, assemble
 from rinkside.functions.dates import midnight
 from rinkside.operators.merge import last_per_key
 from rinkside.session import local_frame, materialize
@@ -74,7 +74,7 @@ def follow_snapshots(warehouse: Warehouse, clock: Clock, pace: Pace = CATCH_UP)
         else:
             changed = materialize(_look_up(_all_sides(warehouse), loads))
         # In this order, a stop in between makes the replayed batch find the same games.
-        warehouse.merge(LIVE_SNAPSHOTS, encode(assemble(changed)), clock())
+        warehouse.merge(LIVE_SNAPSHOTS, as_documents(assemble(changed)), clock())
         warehouse.merge(inputs, changed)
 
     source = warehouse.stream(TEAM_STATS, pace.files_per_batch)
@@ -87,7 +87,9 @@ def _all_sides(warehouse: Warehouse) -> DataFrame:
 
 def _look_up(sides: DataFrame, loads: DataFrame) -> DataFrame:
     team_stats = last_per_key(loads, TEAM_STATS.key, _NEWEST_LAST)
-    return fetch_rows(locate_rows(sides, team_stats), team_stats, COPIED.values(), both=["origin"])
+    located = locate_rows(sides, team_stats)
+    # The rows already lie by team and day, so fetching them by day does not move them again.
+    return fetch_rows(located, team_stats, COPIED.values(), both=["origin"], by="stat_date")
 
 
 def _changed_inputs(warehouse: Warehouse, held: DataFrame, loads: DataFrame) -> DataFrame:

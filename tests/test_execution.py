@@ -17,6 +17,7 @@ from rinkside.operators.asof import Lookup, as_of_join
 from rinkside.operators.merge import upsert
 from rinkside.operators.metrics import evaluate, in_quantile_bands
 from rinkside.sources.warehouse import Warehouse
+from rinkside.streaming import standings as streamed
 from rinkside.tables import API_RESPONSES, FEATURE_SNAPSHOTS, GAMES, TEAM_CODES, TEAM_STATS, TEAMS
 from rinkside.tracking import queries as tracking
 from rinkside.tracking.performance import head_to_head
@@ -214,3 +215,10 @@ def test_standings_that_every_lookup_sees_past_are_out_of_reach(warehouse_with):
 
 def test_no_task_holds_all_sides_for_a_lookup_of_the_cutoff_day(spark, small, plan_of):
     assert "Broadcast" not in plan_of(features.standings_on_cutoff_day(spark, small))
+
+
+def test_streamed_standings_are_fetched_where_their_last_loads_lie(spark, small, plan_of):
+    warehouse = Warehouse(spark, small)
+    plan = plan_of(streamed._look_up(streamed._all_sides(warehouse), warehouse.read(TEAM_STATS)))
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert sum("streak_code" in columns or "recent#" in columns for columns in shuffled) == 1
