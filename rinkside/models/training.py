@@ -94,8 +94,8 @@ def grow_while_improving(
             if model is None:
                 break
             if model.trees >= max(min(best + patience, params.n_estimators), 1):
-                staged = model.score_in_stages(validation, range(len(aucs) + 1, model.trees + 1))
-                curve = evaluate(staged, ["trees"]).select("trees", "auc").collect()
+                staged = model.evaluate_stages(validation, range(len(aucs) + 1, model.trees + 1))
+                curve = staged.select("trees", "auc").collect()
                 aucs += [auc for _, auc in sorted(curve)]
                 best = best_stage(aucs, patience)
                 if model.trees >= best + patience:
@@ -130,8 +130,7 @@ def learning_curve(
         return local_frame(training.sparkSession, [], _CURVE_SCHEMA)
 
     def curve(examples: DataFrame, name: str) -> DataFrame:
-        staged = model.score_in_stages(examples, range(1, model.trees + 1))
-        return evaluate(staged, ["trees"]).select(
+        return model.evaluate_stages(examples, range(1, model.trees + 1)).select(
             F.col("trees").alias("boost_round"),
             *(F.col(figure).alias(f"{name}_{figure}") for figure in ("games", "log_loss", "auc")),
         )
