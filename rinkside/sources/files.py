@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rinkside.measures import ADDED_LATER
-from rinkside.sources.folders import locate, mark_complete
+from rinkside.session import local_frame
+from rinkside.sources.folders import exists, locate, mark_complete
 from rinkside.tables import TEAM_STATS
 
 
@@ -40,8 +41,11 @@ def read_document_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file under `<folder>/league_id=<id>/request_date=<day>/`, its text as `body`.
 
     League and day come from the path. A file is read whole, so a document may span lines and a
-    broken one affects no other.
+    broken one affects no other. An empty cache has no rows.
     """
+    system, leagues = locate(spark, f"{folder}/league_id=*")
+    if exists(spark, folder) and not system.globStatus(leagues):
+        return local_frame(spark, [], "league_id bigint, request_date date, body string")
     schema = "value string, league_id bigint, request_date date"
     files = spark.read.schema(schema).text(folder, wholetext=True)
     return files.select("league_id", "request_date", F.col("value").alias("body"))
