@@ -17,7 +17,7 @@ from rinkside.models.store import load_model, register
 from rinkside.operators.asof import Ticks, as_known_join
 from rinkside.operators.metrics import PROBABILITY, evaluate
 from rinkside.reporting import report
-from rinkside.session import broadcast_if_small, materialize, spread
+from rinkside.session import broadcast_if_small, in_bounded_tasks, materialize
 from rinkside.sources.warehouse import Warehouse
 from rinkside.tables import FEATURE_SNAPSHOTS, GAMES, REPLAYED_PREDICTIONS
 from rinkside.tracking.log import counted_predictions
@@ -70,8 +70,7 @@ def replay_forecasts(
     )
     used = materialize(used.withColumnRenamed("tick", "predicted_at"))
     if model_id is not None:
-        ids = broadcast_if_small(used.select("snapshot_id").distinct())
-        needed = spread(snapshots).join(ids, "snapshot_id", "left_semi")
+        needed = _snapshots_behind(used, snapshots)
         scored = score(load_model(warehouse, model_id), with_feature_array(needed))
         forecasts = used.join(scored.select("snapshot_id", PROBABILITY), "snapshot_id")
         logged = forecasts.withColumn("model_id", F.lit(model_id).cast("bigint"))
@@ -79,6 +78,14 @@ def replay_forecasts(
     return Replay(model_id, known.count(), used)
 
 
+def _snapshots_behind(used: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The used snapshots in even tasks. Being the newest, they lie together in the table."""
+    ids = materialize(used.select("snapshot_id").distinct())
+    documents = snapshots.select("snapshot_id", "feature_json")
+    needed = documents.join(broadcast_if_small(ids), "snapshot_id", "left_semi")
+    return in_bounded_tasks(needed, ids.count())
+
+
 def track_replay(warehouse: Warehouse, replay: Replay, now: datetime) -> DataFrame:
     """The last logged forecast of each game decided by `now`, beside the scores of them all."""
     played = warehouse.read(GAMES).where(starts_before(now))
