@@ -13,7 +13,7 @@ from rinkside.models.linear import fold_saved_models, score_with_each
 from rinkside.models.logistic import fit_logistic
 from rinkside.models.params import DEFAULT_PARAMS, BoostingParams
 from rinkside.models.splits import CALIBRATION_FOLDS
-from rinkside.models.store import load_model, register
+from rinkside.models.store import Recipe, load_model, register_each
 from rinkside.models.training import fit_best_round
 from rinkside.operators.metrics import PROBABILITY, evaluate
 from rinkside.reporting import report
@@ -54,14 +54,11 @@ def train_and_select(
     if count_labels(training).rarer < CALIBRATION_FOLDS or validation.isEmpty():
         return local_frame(warehouse.spark, [], MODEL_CONTESTS.schema)
     recipes = (
-        (fit_logistic, [training], None),
-        (fit_best_round, [training, validation], boosted),
-        (fit_calibrated, [training], calibrated),
+        Recipe(fit_logistic, [training]),
+        Recipe(fit_best_round, [training, validation], boosted),
+        Recipe(fit_calibrated, [training], calibrated),
     )
-    new_ids = [
-        register(warehouse, fit, example_sets, now, params, id_holders=[MODEL_RUNS])
-        for fit, example_sets, params in recipes
-    ]
+    new_ids = register_each(warehouse, recipes, now, id_holders=[MODEL_RUNS])
     scores = evaluate(_scored_by_all(warehouse, new_ids[1:], validation), ["model_id"])
     scores = materialize(scores.withColumn("log_loss", F.round("log_loss", LOSS_DECIMALS)))
     best = scores.orderBy("log_loss", "model_id").first()

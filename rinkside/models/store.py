@@ -10,6 +10,7 @@ from dataclasses import asdict
 from datetime import datetime
 from functools import reduce
 from hashlib import sha256
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -25,7 +26,7 @@ from rinkside.models.linear import fold_saved_models
 from rinkside.models.logistic import LogisticModel
 from rinkside.models.nodes import NODE_COLUMNS, TabledTrees, node_table
 from rinkside.models.params import BoostingParams
-from rinkside.session import local_frame
+from rinkside.session import concurrently, local_frame
 from rinkside.sources.warehouse import Warehouse
 from rinkside.tables import FORECASTS, MODEL_RUNS, PREDICTIONS, Division, Table
 
@@ -41,6 +42,18 @@ MODEL_NODES = Table(
 ID_HOLDERS = (MODEL_RUNS, PREDICTIONS, FORECASTS)
 
 
+class Recipe(NamedTuple):
+    """A function that fits a model, and the examples and parameters to call it with."""
+
+    fit: Callable[..., Model | None]
+    example_sets: Sequence[DataFrame]
+    params: BoostingParams | None = None
+
+    def fitted(self) -> Model | None:
+        settings = () if self.params is None else (self.params,)
+        return self.fit(*self.example_sets, *settings)
+
+
 def register(
     warehouse: Warehouse,
     fit: Callable[..., Model | None],
@@ -54,15 +67,36 @@ def register(
     Fits are repeatable, so a model is known by a fingerprint of what goes into it. If one with the
     same fingerprint is saved already, nothing is fitted or added.
     """
-    ingredients = (fit.__name__, params, FEATURE_NAMES, *map(_checksum, example_sets))
-    fingerprint = sha256(repr(ingredients).encode()).hexdigest()
-    is_same = F.get_json_object("config_json", "$.fingerprint") == fingerprint
-    if saved := warehouse.read(MODEL_RUNS).where(is_same).select("model_id").first():
-        return saved.model_id
-    model = fit(*example_sets) if params is None else fit(*example_sets, params)
-    if model is None:
-        return None
-    return save_model(warehouse, model, now, params, fingerprint, id_holders)
+    return register_each(warehouse, [Recipe(fit, example_sets, params)], now, id_holders)[0]
+
+
+def register_each(
+    warehouse: Warehouse,
+    recipes: Sequence[Recipe],
+    now: datetime,
+    id_holders: Sequence[Table] = ID_HOLDERS,
+) -> list[int | None]:
+    """The ids that `register` would give one after the other, with the fits run side by side.
+
+    A fit is hundreds of short jobs, and between two of them the cores are free for another fit.
+    """
+    example_sets = {examples for recipe in recipes for examples in recipe.example_sets}
+    checksums = {examples: _checksum(examples) for examples in example_sets}
+
+    def fingerprint_of(recipe: Recipe) -> str:
+        own = map(checksums.get, recipe.example_sets)
+        ingredients = (recipe.fit.__name__, recipe.params, FEATURE_NAMES, *own)
+        return sha256(repr(ingredients).encode()).hexdigest()
+
+    fingerprints = list(map(fingerprint_of, recipes))
+    ids = {fingerprint: _saved_id(warehouse, fingerprint) for fingerprint in fingerprints}
+    missing = {own: recipe for own, recipe in zip(fingerprints, recipes) if ids[own] is None}
+    fits = [recipe.fitted for recipe in missing.values()]
+    models = concurrently(warehouse.spark, fits) if len(fits) > 1 else [fit() for fit in fits]
+    for (fingerprint, (*_, params)), model in zip(missing.items(), models, strict=True):
+        if model is not None:
+            ids[fingerprint] = save_model(warehouse, model, now, params, fingerprint, id_holders)
+    return [ids[fingerprint] for fingerprint in fingerprints]
 
 
 def save_model(
@@ -112,6 +146,12 @@ def load_model(warehouse: Warehouse, model_id: int) -> Model:
     return members[0].model if members[0].cal_a is None else CalibratedModel(members)
 
 
+def _saved_id(warehouse: Warehouse, fingerprint: str) -> int | None:
+    is_same = F.get_json_object("config_json", "$.fingerprint") == fingerprint
+    saved = warehouse.read(MODEL_RUNS).where(is_same).select("model_id").first()
+    return saved.model_id if saved else None
+
+
 def _checksum(examples: DataFrame) -> tuple:
     each = F.xxhash64(*EXAMPLE_KEY, "features", "home_win").cast("decimal(20)")
     return tuple(examples.agg(F.count("*"), F.sum(each)).first())
